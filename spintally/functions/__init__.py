@@ -1 +1 @@
-"""Column expressions: zone-free time arithmetic and CSV field handling."""
+"""Column expressions: zone-free time arithmetic, CSV fields and column names."""

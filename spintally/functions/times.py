@@ -4,7 +4,7 @@ Most of Spark's time functions first cast to the session's zone, which shifts va
 changes. These use interval arithmetic only, so results are the same in every session.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _SECONDS_BEFORE_1970 = (date(1970, 1, 1) - date(1, 1, 1)).days * 86_400
 
 
+def today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def run_date_of(run_timestamp: str | date) -> date:
     """The date of a run: the first ten characters of its ISO timestamp, whatever its offset."""
     return date.fromisoformat(str(run_timestamp)[:10])

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,21 +38,21 @@ def predict_churn(plays: DataFrame, cutoff: date) -> DataFrame:
     A logistic regression on recency and frequency is trained on the same question asked one horizon earlier, whose
     answers were all known by the cutoff. Later plays only fill in ``churned``.
     """
-    features = array_to_vector(F.array(F.log("days_silent"), F.log("active_days"))).alias("features")
+    features = [F.log("days_silent"), F.log("active_days")]
     # Listeners with the same features and outcome become one weighted example, which bounds the training set.
     cases = activity_at(plays, cutoff - HORIZON).groupBy("days_silent", "active_days", "churned").count()
     label = F.col("churned").cast("double")
     past = save(cases, "churn-cases", churned_share=F.sum(label * F.col("count")) / F.sum("count"))
     churned_share = past.figures["churned_share"]
 
-    current = activity_at(plays, cutoff)
     if churned_share in (None, 0, 1):
         probability = F.lit(0.5 if churned_share is None else churned_share)
     else:
-        examples = past.rows.select(features, label.alias("label"), "count")
+        examples = past.rows.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"), "count")
         model = LogisticRegression(weightCol="count", regParam=1e-3).fit(examples)
-        current, probability = model.transform(current.select("*", features)), vector_to_array(F.col("probability"))[1]
-    return current.select("user_id", "days_silent", probability.alias("churn_probability"), "churned")
+        log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
+        probability = 1 / (1 + F.exp(-log_odds))
+    return activity_at(plays, cutoff).select("user_id", "days_silent", probability.alias("churn_probability"), "churned")
 
 
 def predict_listener_churn(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 12)) -> DataFrame:

@@ -9,15 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spintally.functions.names import quoted
 from spintally.operators.quality import drop_null_rows, is_complete
 from spintally.schemas import PLAY_KEY, InputSpec
 
 
-def quoted(name: str) -> Column:
-    """The column called ``name``, even if the name holds dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def least_row(rows: DataFrame, columns: Sequence[str], *first_by: Column) -> Column:
     """An aggregate that picks a struct of ``columns``: least by ``first_by``, then column by column, nulls last."""
     types = dict(rows.dtypes)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spintally.functions.names import rename_clashes
 from spintally.functions.times import slot_number
 from spintally.operators.quality import drop_null_rows
 
@@ -40,21 +41,6 @@ def join_users(plays: DataFrame, users: DataFrame, how: str = "inner") -> DataFr
     return lookup(plays, _without_clashes(users, plays, "user_id", "user_"), "user_id", how)
 
 
-def rename_clashes(rows: DataFrame, columns: Sequence[str], taken: Sequence[str], prefix: str) -> DataFrame:
-    """Prefix those of ``columns`` whose name is among ``taken``, in any case, until it is free."""
-    reserved = {name.lower() for name in taken}
-    used = reserved | {name.lower() for name in rows.columns}
-    renames = {}
-    for column in columns:
-        if column.lower() in reserved:
-            name = prefix + column
-            while name.lower() in used:
-                name = prefix + name
-            used.add(name.lower())
-            renames[column] = name
-    return rows.withColumnsRenamed(renames) if renames else rows
-
-
 def _without_clashes(dimension: DataFrame, plays: DataFrame, key: str, prefix: str) -> DataFrame:
     return rename_clashes(dimension, [column for column in dimension.columns if column != key], plays.columns, prefix)
 

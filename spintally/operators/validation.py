@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spintally.operators.dedup import dedup_dimension, dedup_events, quoted, usable_rows
-from spintally.operators.joins import join_songs, join_users, rename_clashes
+from spintally.functions.names import quoted, rename_clashes
+from spintally.operators.dedup import dedup_dimension, dedup_events, usable_rows
+from spintally.operators.joins import join_songs, join_users
 from spintally.operators.quality import (
     drop_null_rows,
     has_positive_values,

@@ -1,10 +1,11 @@
 """The metrics job: genre metrics, top songs and top genres from one day's validated plays."""
 
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.functions.times import today
 from spintally.operators.metrics import (
     METRIC_INPUT_COLUMNS,
     genre_metrics,
@@ -76,7 +77,7 @@ def run_metrics(validated: Table, tables: MetricTables, status: StatusLog, run_d
         count = write_reports(tables, genre_metrics(plays), song_play_counts(plays), metric_date)
         return Outcome(SUCCESS, f"reports computed from {count} plays", count)
 
-    return status.run(JOB, metric_date or datetime.now(timezone.utc).date(), work)
+    return status.run(JOB, metric_date or today(), work)
 
 
 def stacked_reports(tables: MetricTables) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.functions.names import quoted
 from spintally.functions.times import date_literal, run_date_of
 from spintally.operators.validation import LOST, VALID, Validation, validate
 from spintally.plans.outputs import Outputs, ProgressListener, ignore_progress
@@ -76,7 +77,7 @@ def validate_and_enrich(
     outputs = Outputs(spark, output_root)
     run_validation(register_inputs(spark, data_dir), outputs, run_timestamp)
     validated = outputs.validated.read([run_date_of(run_timestamp)])
-    return validated.select(*ENRICHED_COLUMNS, *validated.drop(*ENRICHED_COLUMNS).columns)
+    return validated.select(*ENRICHED_COLUMNS, *map(quoted, validated.drop(*ENRICHED_COLUMNS).columns))
 
 
 def quarantine_rejects(

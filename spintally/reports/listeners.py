@@ -3,11 +3,12 @@
 Plays are always aggregated by listener and something finer first, so a very busy account never fills one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import listen_date, week_start
 from spintally.operators.joins import lookup
+from spintally.operators.metrics import user_genre_totals
 from spintally.operators.quality import drop_null_rows
 from spintally.operators.ranking import most_frequent, top_k, with_overall_rank
 from spintally.operators.sequences import session_extent, session_fragments, with_session_no, with_streak
@@ -102,6 +103,32 @@ def implausible_listener_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return implausible_days(read_valid_plays(spark, data_dir))
 
 
+def genre_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each genre's plays and time comes from implausible listener days, and its rank without them."""
+    columns = ["user_id", "listen_date", "track_id", "track_genre", "duration_ms"]
+    plays = materialize(read_valid_plays(spark, data_dir).select(*columns), "plays")
+    flagged = implausible_days(plays).select("user_id", "listen_date", F.lit(True).alias("suspect"))
+    daily = user_genre_totals(plays, ["listen_date"])
+
+    def suspect(measure: str) -> Column:
+        return F.sum(F.when(F.col("suspect"), F.col(measure)).otherwise(0))
+
+    def rank_by(count: Column) -> Column:
+        return F.row_number().over(Window.orderBy(count.desc(), "track_genre"))
+
+    genres = (
+        lookup(daily, flagged, ["user_id", "listen_date"], "left")
+        .groupBy("track_genre")
+        .agg(
+            F.sum("plays").alias("listen_count"),
+            suspect("plays").alias("suspect_plays"),
+            (suspect("user_total") / F.sum("user_total")).alias("suspect_time_share"),
+        )
+    )
+    counted = F.col("listen_count")
+    return genres.withColumns({"rank": rank_by(counted), "clean_rank": rank_by(counted - F.col("suspect_plays"))})
+
+
 def implausible_days(valid: DataFrame) -> DataFrame:
     return (
         valid.groupBy("user_id", "listen_date", "track_id")

@@ -1,5 +1,6 @@
 """What is wrong with the raw data, and what it costs the reports."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from spintally.functions.csv_fields import header_names, split_fields
-from spintally.functions.times import arrival_date, listen_date, seconds_between
+from spintally.functions.times import arrival_date, listen_date, seconds_between, slot_number
 from spintally.operators.dedup import dedup_events
 from spintally.operators.joins import lookup
+from spintally.operators.metrics import genre_listen_count
 from spintally.operators.quality import is_complete
 from spintally.operators.validation import INCOMPLETE, LOST, NONPOSITIVE, VALID, VERDICT, judge_plays
 from spintally.schemas import PLAY_KEY, SONGS, STREAMS, USERS, InputSpec
-from spintally.sources.dataset import read_complete_rows, read_plays, read_table, read_usable
+from spintally.sources.dataset import read_complete_rows, read_plays, read_table, read_usable, read_valid_plays
 from spintally.sources.landing import missing_names
 
 
@@ -113,6 +115,44 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_outages(spark: SparkSession, data_dir: str, interval: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """Stretches in which at least one whole delivery interval passed without a row, and the rush that ended them.
+
+    ``catch_up_ratio`` compares the rows of the first interval after the outage with those of the last one before.
+    """
+    timeline = Window.orderBy("slot")
+    return (
+        read_table(spark, data_dir, "streams")
+        .groupBy(slot_number("arrived_at", interval).alias("slot"))
+        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"), F.count("*").alias("rows"))
+        .select(
+            F.lag("last").over(timeline).alias("silent_from"),
+            F.col("first").alias("silent_until"),
+            (F.col("slot") - F.lag("slot").over(timeline) - 1).alias("missed_deliveries"),
+            (F.col("rows") / F.lag("rows").over(timeline)).alias("catch_up_ratio"),
+        )
+        .where(F.col("missed_deliveries") > 0)
+    )
+
+
+def genre_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that the reports keep apart only for their case, padding or Unicode form.
+
+    Each spelling comes with its group's most played one and the share of the group's plays that it holds.
+    """
+    group = Window.partitionBy(F.collate(F.trim("track_genre"), "UNICODE_CI"))
+    return (
+        genre_listen_count(read_valid_plays(spark, data_dir))
+        .select(
+            F.first("track_genre").over(group.orderBy(F.desc("listen_count"), "track_genre")).alias("usual_spelling"),
+            "track_genre",
+            "listen_count",
+            (F.col("listen_count") / F.sum("listen_count").over(group)).alias("share"),
+        )
+        .where(F.col("share") < 1)
+    )
+
+
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """Nulls, empty text, non-positive integers, exact cardinality and the commonest value's rows, for every column.
 

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared folder, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from spintally.folders import OwnFolder
 
+_open_scopes: list[list[OwnFolder]] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -23,7 +27,24 @@ def shared_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty place in the shared folder."""
-    return OwnFolder(spark, shared_root(spark), purpose)
+    folder = OwnFolder(spark, shared_root(spark), purpose)
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_workspaces() -> Iterator[None]:
+    """Remove, on leaving the block, the workspaces that this process made within it.
+
+    Results are lazy and may read from a workspace, so use them inside the block.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.remove()
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ commit takes over the partitions found there.
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spintally.folders import Folder, OwnFolder
+from spintally.functions.names import quoted
 from spintally.sources.parquet import no_rows
 
 _WRITE = "write_id"
@@ -70,6 +72,13 @@ class Table:
         values = sorted({unquote(path.split("/")[0].partition("=")[2]) for path in paths})
         return [None if value == _NULL_PARTITION else value for value in values]
 
+    def locations(self) -> dict[str, list[str]]:
+        """The full paths of the current folders, by partition such as ``metric_date=2025-06-25``."""
+        found: dict[str, list[str]] = {}
+        for folder in self.head().folders:
+            found.setdefault(_partition_of(folder), []).append(self.root.at(folder))
+        return found
+
     def read(self, partitions: Iterable | None = None, after_version: int = -1, **options: str) -> DataFrame:
         """The rows of all or some partitions, or those written since a version. No other folder is listed."""
         head = self.head()
@@ -178,20 +187,25 @@ class Table:
         self._retired = []
 
     def _scan(self, folders: list[str], schema: StructType | None, options: Mapping[str, str]) -> DataFrame:
-        reader = self.spark.read.options(basePath=self.root.path, **options)
-        reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
-        scans = []
-        for taken_over in (False, True):
-            paths = [self.root.at(folder) for folder in folders if (_version_of(folder) == 0) == taken_over]
-            try:
-                scans += [reader.parquet(*paths).drop(_WRITE)] if paths else []
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
+        # Spark cannot read folders of different depths in one scan, and those taken over have no write level.
+        layouts = [[folder for folder in folders if (_version_of(folder) > 0) == own] for own in (True, False)]
+        scans = [self._scan_layout(layout, schema, options) for layout in layouts if layout]
         if not scans:
             return no_rows(self.spark, schema or self._declared or StructType())
-        rows = scans[0] if len(scans) == 1 else scans[0].unionByName(scans[1])
-        return rows.select(*(f"`{name}`" for name in schema.names)) if schema else rows
+        rows = reduce(DataFrame.unionByName, scans)
+        return rows.select(*map(quoted, schema.names)) if schema else rows
+
+    def _scan_layout(self, folders: list[str], schema: StructType | None, options: Mapping[str, str]) -> DataFrame:
+        paths = [self.root.at(folder) for folder in folders]
+        reader = self.spark.read.options(basePath=self.root.path, **options)
+        if schema:
+            return reader.schema(schema).parquet(*paths).drop(_WRITE)
+        try:
+            return reader.parquet(*paths, mergeSchema=True)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return reader.schema(self._declared or StructType()).parquet(*paths)
 
     def _path_of(self, partition: object) -> str:
         values = partition if isinstance(partition, tuple) else (partition,)

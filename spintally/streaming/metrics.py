@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from spintally.operators.metrics import GENRE_MEASURES, audience_measures, song_play_counts, summed_totals, user_genre_totals
 from spintally.operators.validation import VALID, JudgedPlays
 from spintally.plans.metrics import write_reports
-from spintally.plans.outputs import Outputs
 from spintally.plans.publish import publish_metrics
 from spintally.schemas import DEFAULT_RUN_DATE
+from spintally.scratch import workspace
 from spintally.session import run_together
 from spintally.sinks.status import SUCCESS, SUCCESS_NO_DATA, Outcome
 from spintally.sinks.table import Table
@@ -29,10 +29,10 @@ class RefreshMetrics(ValidatePlays):
     A refresh therefore never reads an earlier play, yet equals a batch run over all of them.
     """
 
-    def __init__(self, outputs: Outputs, dimensions: Dimensions, run_date: date | None = None):
-        super().__init__(outputs, dimensions, run_date)
-        self.listener_totals = Table(self.spark, f"{outputs.root}/totals/user_genre")
-        self.song_totals = Table(self.spark, f"{outputs.root}/totals/song")
+    def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, run_date: date | None = None):
+        super().__init__(spark, root, dimensions, run_date)
+        self.listener_totals = Table(self.spark, f"{root}/totals/user_genre")
+        self.song_totals = Table(self.spark, f"{root}/totals/song")
 
     def accept(self, judged: JudgedPlays, day: date, batch_id: int) -> None:
         outputs = self.outputs
@@ -56,6 +56,6 @@ class RefreshMetrics(ValidatePlays):
 
 def stream_refresh_metrics(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Replay a data folder's plays through :class:`RefreshMetrics` and return the genre metrics."""
-    job = RefreshMetrics(Outputs(spark), read_dimensions(spark, data_dir), run_date)
+    job = RefreshMetrics(spark, workspace(spark, "run").path, read_dimensions(spark, data_dir), run_date)
     replay(job, read_table(spark, data_dir, "streams"))
     return job.outputs.metrics.genre_metrics.read().select("metric_date", "track_genre", *GENRE_MEASURES)

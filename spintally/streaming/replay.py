@@ -2,22 +2,13 @@
 
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.folders import Folder
 from spintally.functions.times import whole_seconds
-from spintally.schemas import TABLE_SCHEMAS
 from spintally.scratch import workspace
-from spintally.streaming.runtime import StreamJob
-
-# Spark would otherwise overlook a file whose modification time lies over a week behind the newest one's.
-ANY_FILE_AGE = "36500d"
-
-
-def play_feed(spark: SparkSession, folder: str, schema=TABLE_SCHEMAS["streams"], **options: str) -> DataFrame:
-    """The plays of the Parquet files that appear anywhere under ``folder``, as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE, **options).parquet(folder)
+from spintally.streaming.runtime import StreamJob, play_feed
 
 
 def replay(job: StreamJob, log: DataFrame, batches_per_run: tuple[int, ...] = (2, 1)) -> None:

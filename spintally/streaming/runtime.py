@@ -6,15 +6,16 @@ last batch it took in, in the same commit as the rows, and skips a batch that it
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from spintally.operators.quality import drop_null_rows, require_columns
-from spintally.schemas import PLAY_KEY
+from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
 from spintally.session import cached, scoped_settings
 from spintally.sinks.merge import accumulate
 from spintally.sinks.table import Table
@@ -22,6 +23,9 @@ from spintally.sinks.table import Table
 FEED_COLUMNS = (*PLAY_KEY, "arrived_at")
 EVERY_QUARTER_HOUR = "15 minutes"
 
+# Spark would otherwise overlook a file whose modification time lies over a week behind the newest one's.
+ANY_FILE_AGE = "36500d"
+
 # State lives on the executors' disks rather than in their heaps, and a batch uploads only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -48,15 +52,17 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It works through what has arrived and stops, unless told to run ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.plan(feed).writeStream.outputMode("update").foreachBatch(self._on_batch).trigger(**trigger)
+        writer = self.plan(feed).writeStream.outputMode("update").foreachBatch(self.receive).trigger(**trigger)
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         with scoped_settings(self.spark, unset):
             return writer.start(checkpointLocation=checkpoint)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off in the session of a stateful query. Handing the batch to the job's own
-        # session gives its joins their skew handling back.
+    def receive(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute the batch once and apply it in the job's own session.
+
+        Spark turns adaptive execution off in the session of a stateful query, and with it the splitting of hot keys.
+        """
         view = f"batch_{uuid4().hex}"
         with cached(batch):
             batch.count()
@@ -67,6 +73,14 @@ class StreamJob(ABC):
                 self.spark.catalog.dropGlobalTempView(view)
 
 
+def play_feed(
+    spark: SparkSession, folder: str, schema: StructType | str = TABLE_SCHEMAS["streams"], **options: str
+) -> DataFrame:
+    """The plays of the Parquet files that appear anywhere under ``folder``, as a stream."""
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **options)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
 def checked_feed(feed: DataFrame) -> DataFrame:
     """The feed's play columns; fails before the job starts if one is missing."""
     return require_columns(feed, FEED_COLUMNS, "streams").select(*FEED_COLUMNS)
@@ -130,7 +144,3 @@ def accumulate_once(
 ) -> None:
     if is_pending(table, batch_id):
         accumulate(table, increments, measures, partitions, batch_id=batch_id, **marks)
-
-
-def today_unless(run_date: date | None) -> date:
-    return run_date or datetime.now(timezone.utc).date()

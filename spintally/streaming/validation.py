@@ -5,16 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.functions.times import date_literal
+from spintally.functions.times import date_literal, today
 from spintally.operators.validation import INCOMPLETE, NONPOSITIVE, VALID, JudgedPlays, judge_plays
 from spintally.plans.outputs import Outputs
 from spintally.plans.validation import ENRICHED_COLUMNS
 from spintally.schemas import DEFAULT_RUN_DATE
+from spintally.scratch import workspace
 from spintally.session import cached, run_together
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, append_once, checked_feed, first_sightings, today_unless
+from spintally.streaming.runtime import StreamJob, append_once, checked_feed, first_sightings
 
 
 class ValidatePlays(StreamJob):
@@ -23,9 +24,9 @@ class ValidatePlays(StreamJob):
     Rows are filed under ``run_date``, or else under the UTC date on which they are processed.
     """
 
-    def __init__(self, outputs: Outputs, dimensions: Dimensions, run_date: date | None = None):
-        super().__init__(outputs.spark)
-        self.outputs = outputs
+    def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, run_date: date | None = None):
+        super().__init__(spark)
+        self.outputs = Outputs(spark, root)
         self.dimensions = dimensions
         self.run_date = run_date
 
@@ -33,7 +34,7 @@ class ValidatePlays(StreamJob):
         return first_sightings(checked_feed(feed))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        day = today_unless(self.run_date)
+        day = self.run_date or today()
         judged = judge_plays(batch, self.dimensions.users, self.dimensions.songs)
         with cached(judged.rows):
             run_together(
@@ -50,7 +51,7 @@ class ValidatePlays(StreamJob):
 
 def stream_validate_plays(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Replay a data folder's plays through :class:`ValidatePlays` and return the validated table."""
-    job = ValidatePlays(Outputs(spark), read_dimensions(spark, data_dir), run_date)
+    job = ValidatePlays(spark, workspace(spark, "run").path, read_dimensions(spark, data_dir), run_date)
     replay(job, read_table(spark, data_dir, "streams"))
     return job.outputs.validated.read().select(*ENRICHED_COLUMNS)
 

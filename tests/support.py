@@ -26,8 +26,8 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def local_session(shared_folder: Path, **settings: str) -> SparkSession:
-    """A small local session. Its time zone has daylight saving, so that any dependence on the zone shows."""
+def local_session(shared_folder: Path) -> SparkSession:
+    """A local session for tiny data. Its time zone has daylight saving, so that any dependence on the zone shows."""
     spark = build_session(
         "spintally-tests",
         {
@@ -35,8 +35,8 @@ def local_session(shared_folder: Path, **settings: str) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(shared_folder),
+            "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
             "spark.buffer.pageSize": "1m",
-            **settings,
         },
     )
     spark.sparkContext.setLogLevel("ERROR")
