@@ -1,13 +1,16 @@
-WITH counts AS (
-    SELECT (SELECT count(*) FROM valid_plays) AS valid,
-           (SELECT count(*) FROM matched_plays) AS matched,
+WITH sizes AS (
+    SELECT (SELECT count(DISTINCT (user_id, track_id, listen_time)) FROM streams) AS deduplicated,
            (SELECT count(*) FROM distinct_plays) AS complete,
-           (SELECT count(DISTINCT (user_id, track_id, listen_time)) FROM streams) - complete + matched - valid
-               + (SELECT count(*) FROM kept_users) - (SELECT count(*) FROM usable_users)
-               + (SELECT count(*) FROM kept_songs) - (SELECT count(*) FROM usable_songs) AS rejected,
+           (SELECT count(*) FROM matched_plays) AS matched,
+           (SELECT count(*) FROM valid_plays) AS valid,
+           (SELECT count(*) FROM kept_users) - (SELECT count(*) FROM usable_users) AS bad_users,
+           (SELECT count(*) FROM kept_songs) - (SELECT count(*) FROM usable_songs) AS bad_songs,
            (SELECT count(*) FROM genre_totals WHERE track_genre <> '') AS loaded,
-           (SELECT count(*) FROM genre_totals WHERE track_genre = '') AS failed,
+           (SELECT count(*) FROM genre_totals WHERE track_genre = '') AS failed
+), counts AS (
+    SELECT *, deduplicated - complete + matched - valid + bad_users + bad_songs AS rejected,
            if(valid > 0, 'SUCCESS', 'SUCCESS_NO_DATA') AS outcome
+    FROM sizes
 )
 SELECT job, DATE '2025-06-25' AS run_date, * EXCLUDE (job)
 FROM (
