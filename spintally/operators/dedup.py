@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.names import quoted
-from spintally.operators.quality import drop_null_rows, is_complete
+from spintally.operators.quality import drop_null_rows, is_complete, reject_null_rows
 from spintally.schemas import PLAY_KEY, InputSpec
 
 
 def least_row(rows: DataFrame, columns: Sequence[str], *first_by: Column) -> Column:
     """An aggregate that picks a struct of ``columns``: least by ``first_by``, then column by column, nulls last."""
     types = dict(rows.dtypes)
-    sortable = [quoted(column) for column in columns if "map<" not in types[column] and "variant" not in types[column]]
+    sortable = [quoted(name) for name in columns if "map<" not in types[name] and "variant" not in types[name]]
     order = [*first_by, *(part for column in sortable for part in (column.isNull(), column))]
     return F.min_by(F.struct(*map(quoted, columns)), F.struct(*order))
 
@@ -35,6 +35,11 @@ def usable_rows(rows: DataFrame, spec: InputSpec) -> DataFrame:
     return dedup_dimension(drop_null_rows(rows, spec.mandatory), spec)
 
 
+def unusable_rows(rows: DataFrame, spec: InputSpec) -> DataFrame:
+    """The rows that are quarantined: the least one of each key that has no complete row."""
+    return reject_null_rows(dedup_dimension(rows, spec), spec.mandatory)
+
+
 def dedup_events(streams: DataFrame) -> DataFrame:
     """One row per play, nulls equalling each other. Other columns come from the copy that arrived first."""
     extras = sorted((column for column in streams.columns if column not in PLAY_KEY), key=lambda c: c != "arrived_at")

@@ -55,7 +55,12 @@ def genre_metrics(validated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Grouping by genre and listener first spreads a dominant genre over all tasks; the second step then moves
     one row per genre and task.
     """
-    return user_genre_totals(validated, by).groupBy(*by, "track_genre").agg(*audience_measures())
+    return genre_metrics_of_totals(user_genre_totals(validated, by), by)
+
+
+def genre_metrics_of_totals(user_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same measures from totals that hold one row per genre and listener."""
+    return user_totals.groupBy(*by, "track_genre").agg(*audience_measures())
 
 
 def genre_listen_count(validated: DataFrame) -> DataFrame:

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.names import quoted, rename_clashes
-from spintally.operators.dedup import dedup_dimension, dedup_events, usable_rows
+from spintally.operators.dedup import dedup_events, unusable_rows, usable_rows
 from spintally.operators.joins import join_songs, join_users
 from spintally.operators.quality import (
     drop_null_rows,
     has_positive_values,
     is_complete,
     keep_positive_rows,
-    reject_null_rows,
     require_columns,
 )
 from spintally.schemas import PLAY_KEY, SONGS, STREAMS, USERS, InputSpec
 
 # What becomes of a deduplicated play.
 VERDICT = "_verdict"
-INCOMPLETE, LOST, NONPOSITIVE, VALID = "incomplete", "lost", "nonpositive", "valid"
+INCOMPLETE, LOST, NONPOSITIVE, VALID = VERDICTS = ("incomplete", "lost", "nonpositive", "valid")
+MATCHED = (NONPOSITIVE, VALID)
+
+# The reject sets that hold plays, and the verdict that each takes.
+PLAY_REJECTS = {"streams": INCOMPLETE, "joined": NONPOSITIVE}
 
 _RESERVED_COLUMNS = (*STREAMS.columns, *SONGS.columns, *USERS.columns, "processed_date")
 
@@ -37,25 +40,17 @@ def enrich(plays: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
     return keep_positive_rows(join_users(join_songs(drop_null_rows(plays, PLAY_KEY), songs), users))
 
 
-def valid_plays(streams: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
-    """The validated plays of raw tables, for readers that do not need the rejects."""
-    return enrich(dedup_events(streams), usable_rows(users, USERS), usable_rows(songs, SONGS))
-
-
 @dataclass(frozen=True)
 class JudgedPlays:
-    """Distinct plays with their song, user and verdict. Persist ``rows`` before taking several subsets."""
+    """Distinct plays with their song, user and verdict. Every subset taken from lazy ``rows`` joins them anew."""
 
     rows: DataFrame
     play_columns: list[str]
 
     def having(self, verdict: str) -> DataFrame:
+        """The plays with one verdict; those that were not matched keep just their own columns."""
         chosen = self.rows.where(F.col(VERDICT) == verdict).drop(VERDICT)
-        return chosen.select(*map(quoted, self.play_columns)) if verdict in (INCOMPLETE, LOST) else chosen
-
-    def tally(self) -> dict[str, int]:
-        counts = [F.count_if(F.col(VERDICT) == name).alias(name) for name in (INCOMPLETE, LOST, NONPOSITIVE, VALID)]
-        return self.rows.agg(*counts).first().asDict()
+        return chosen if verdict in MATCHED else chosen.select(*map(quoted, self.play_columns))
 
 
 def judge_plays(plays: DataFrame, users: DataFrame, songs: DataFrame) -> JudgedPlays:
@@ -72,11 +67,10 @@ def judge_plays(plays: DataFrame, users: DataFrame, songs: DataFrame) -> JudgedP
 
 @dataclass(frozen=True)
 class Validation:
-    """The deduplicated users and songs, and the judged plays."""
+    """The judged plays, and the rejected rows of the ``users`` and ``songs`` tables."""
 
-    users: DataFrame
-    songs: DataFrame
     plays: JudgedPlays
+    dimension_rejects: dict[str, DataFrame]
 
     @property
     def validated(self) -> DataFrame:
@@ -85,18 +79,11 @@ class Validation:
     @property
     def rejects(self) -> dict[str, DataFrame]:
         """The four reject sets. Plays of an unknown or rejected user or song are lost and in none of them."""
-        return {
-            "users": reject_null_rows(self.users, USERS.mandatory),
-            "songs": reject_null_rows(self.songs, SONGS.mandatory),
-            "streams": self.plays.having(INCOMPLETE),
-            "joined": self.plays.having(NONPOSITIVE),
-        }
+        return self.dimension_rejects | {name: self.plays.having(verdict) for name, verdict in PLAY_REJECTS.items()}
 
 
 def validate(streams: DataFrame, users: DataFrame, songs: DataFrame) -> Validation:
     """Check, deduplicate and match the three raw tables. Extra columns are carried through."""
-    kept_users = dedup_dimension(checked_input(users, USERS), USERS)
-    kept_songs = dedup_dimension(checked_input(songs, SONGS), SONGS)
-    plays = dedup_events(checked_input(streams, STREAMS))
-    judged = judge_plays(plays, drop_null_rows(kept_users, USERS.mandatory), drop_null_rows(kept_songs, SONGS.mandatory))
-    return Validation(kept_users, kept_songs, judged)
+    streams, users, songs = checked_input(streams, STREAMS), checked_input(users, USERS), checked_input(songs, SONGS)
+    judged = judge_plays(dedup_events(streams), usable_rows(users, USERS), usable_rows(songs, SONGS))
+    return Validation(judged, {USERS.name: unusable_rows(users, USERS), SONGS.name: unusable_rows(songs, SONGS)})

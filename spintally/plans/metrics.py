@@ -9,7 +9,6 @@ from spintally.functions.times import today
 from spintally.operators.metrics import (
     METRIC_INPUT_COLUMNS,
     genre_metrics,
-    genre_play_counts,
     song_play_counts,
     stamp_metric_date,
     top_genres_report,
@@ -22,7 +21,7 @@ from spintally.scratch import workspace
 from spintally.session import run_together
 from spintally.sinks.status import FAILED, SUCCESS, SUCCESS_NO_DATA, Outcome, StatusLog
 from spintally.sinks.table import Table
-from spintally.sources.dataset import read_valid_plays
+from spintally.sources.dataset import read_play_log
 
 JOB = "metrics"
 
@@ -88,7 +87,8 @@ def stacked_reports(tables: MetricTables) -> DataFrame:
         ("daily_genre_metrics", tables.genre_metrics, "listen_count"),
     )
     songs, chart, genres = (
-        table.read().withColumnRenamed(count, "plays").withColumn("report", F.lit(name)) for name, table, count in reports
+        table.read().withColumnRenamed(count, "plays").withColumn("report", F.lit(name))
+        for name, table, count in reports
     )
     leading = songs.select("report", "metric_date", "track_genre", "rank", "track_name", "plays")
     return leading.unionByName(chart, allowMissingColumns=True).unionByName(genres, allowMissingColumns=True)
@@ -98,7 +98,7 @@ def daily_genre_metrics(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, metrics_root: str | None = None
 ) -> DataFrame:
     """The main report, straight from a data folder: plays, listeners and listening time for each genre."""
-    report = stamp_metric_date(genre_metrics(read_valid_plays(spark, data_dir)), run_date)
+    report = stamp_metric_date(read_play_log(spark, data_dir).genre_metrics(), run_date)
     return write_metrics(_tables(spark, metrics_root).genre_metrics, report, run_date)
 
 
@@ -106,7 +106,7 @@ def top_songs_per_genre(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, metrics_root: str | None = None
 ) -> DataFrame:
     """The three most played songs of each genre, straight from a data folder."""
-    report = top_songs_report(song_play_counts(read_valid_plays(spark, data_dir)), run_date)
+    report = top_songs_report(read_play_log(spark, data_dir).song_counts(), run_date)
     return write_metrics(_tables(spark, metrics_root).top_songs, report, run_date)
 
 
@@ -114,7 +114,7 @@ def top_genres(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, metrics_root: str | None = None
 ) -> DataFrame:
     """The five most played genres, straight from a data folder."""
-    report = top_genres_report(genre_play_counts(read_valid_plays(spark, data_dir)), run_date)
+    report = top_genres_report(read_play_log(spark, data_dir).genre_counts(), run_date)
     return write_metrics(_tables(spark, metrics_root).top_genres, report, run_date)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from spintally.functions.names import quoted
 from spintally.functions.times import date_literal, run_date_of
-from spintally.operators.validation import LOST, VALID, Validation, validate
+from spintally.operators.validation import LOST, PLAY_REJECTS, VALID, Validation, validate
 from spintally.plans.outputs import Outputs, ProgressListener, ignore_progress
+from spintally.plans.verdicts import stored_verdicts
 from spintally.schemas import DEFAULT_RUN_DATE, SONGS, STREAMS, USERS
-from spintally.session import cached, run_together
+from spintally.session import run_together
 from spintally.sinks.status import SUCCESS, SUCCESS_NO_DATA, Outcome
 from spintally.sinks.table import Table
 from spintally.sources.inputs import Inputs, register_inputs
@@ -27,15 +28,27 @@ def write_processed(table: Table, rows: DataFrame, run_date: date) -> int:
     return table.replace_partition(rows.withColumn("processed_date", date_literal(run_date)), run_date).row_count
 
 
-def write_validated(outputs: Outputs, validation: Validation, run_date: date) -> int:
-    return write_processed(outputs.validated, validation.validated, run_date)
+def write_validation(
+    outputs: Outputs, validation: Validation, run_date: date, rejects_only: bool = False
+) -> dict[str, int]:
+    """Replace one date of the validated table and of the four reject sets; return the counts by verdict and by set.
 
+    An empty set leaves no partition and clears an earlier run's. The plays are deduplicated and joined only once.
+    """
+    tables = {verdict: outputs.rejects[name] for name, verdict in PLAY_REJECTS.items()}
+    if not rejects_only:
+        tables[VALID] = outputs.validated
+
+    def write_plays() -> dict[str, int]:
+        with stored_verdicts(validation.plays, outputs.root, list(tables)) as plays:
+            for verdict, table in tables.items():
+                table.replace_partitions(plays.stage(verdict, table, run_date), [run_date])
+        return plays.counts | {name: plays.counts[verdict] for name, verdict in PLAY_REJECTS.items()}
 
-def write_quarantine(outputs: Outputs, validation: Validation, run_date: date) -> dict[str, int]:
-    """Write each reject set to its own table. An empty set leaves no partition and clears an earlier run's."""
-    rejects = validation.rejects
+    rejects = validation.dimension_rejects
     writes = (partial(write_processed, outputs.rejects[name], rows, run_date) for name, rows in rejects.items())
-    return dict(zip(rejects, run_together(outputs.spark, *writes)))
+    play_counts, *dimension_counts = run_together(outputs.spark, write_plays, *writes)
+    return play_counts | dict(zip(rejects, dimension_counts))
 
 
 def run_validation(
@@ -43,29 +56,22 @@ def run_validation(
 ) -> Outcome:
     """Write the validated plays and the four reject sets under the run's date, and record the outcome.
 
-    A table that lacks required columns fails the job before any table is written. The plays are deduplicated and
-    joined once; all outputs are cut from that one result.
+    A table that lacks required columns fails the job before any table is written.
     """
     run_date = run_date_of(run_timestamp)
 
     def work() -> Outcome:
         raw = inputs.load(outputs.spark)
-        validation = validate(raw.streams, raw.users, raw.songs)
-        with cached(validation.users), cached(validation.songs), cached(validation.plays.rows):
-            verdicts = validation.plays.tally()
-            _, rejected = run_together(
-                outputs.spark,
-                partial(write_validated, outputs, validation, run_date),
-                partial(write_quarantine, outputs, validation, run_date),
-            )
-        counts = {"lost_plays": verdicts[LOST], **{f"rejected_{name}": count for name, count in rejected.items()}}
-        message = f"{verdicts[VALID]} plays validated, {verdicts[LOST]} lost for want of a usable user or song"
+        found = write_validation(outputs, validate(raw.streams, raw.users, raw.songs), run_date)
+        rejected = {f"rejected_{name}": found[name] for name in outputs.rejects}
+        counts = {"lost_plays": found[LOST], **rejected}
+        message = f"{found[VALID]} plays validated, {found[LOST]} lost for want of a usable user or song"
         if raw.refused_files is not None:
             counts["refused_files"] = write_processed(outputs.refused_files, raw.refused_files, run_date)
             message += f"; {counts['refused_files']} refused files are named in {outputs.refused_files.root.path}"
         on_progress(VALIDATED_WRITTEN)
-        status = SUCCESS if verdicts[VALID] else SUCCESS_NO_DATA
-        return Outcome(status, message, verdicts[VALID], sum(rejected.values()), counts)
+        status = SUCCESS if found[VALID] else SUCCESS_NO_DATA
+        return Outcome(status, message, found[VALID], sum(rejected.values()), counts)
 
     return outputs.status.run(JOB, run_date, work)
 
@@ -86,7 +92,7 @@ def quarantine_rejects(
     """Write the four reject sets of a data folder and return them stacked, named in ``reject_set``."""
     outputs = Outputs(spark, output_root)
     raw = register_inputs(spark, data_dir).load(spark)
-    write_quarantine(outputs, validate(raw.streams, raw.users, raw.songs), run_date)
+    write_validation(outputs, validate(raw.streams, raw.users, raw.songs), run_date, rejects_only=True)
     written = (table.read([run_date]).withColumn("reject_set", F.lit(name)) for name, table in outputs.rejects.items())
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)
     return stacked.select("reject_set", *ENRICHED_COLUMNS, "processed_date")

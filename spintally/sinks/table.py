@@ -51,7 +51,9 @@ class Staged:
 class Table:
     """A table at ``root``. ``schema`` gives the columns to report as long as nothing was written."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str | Sequence[str] = (), schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, partition_by: str | Sequence[str] = (), schema: str | None = None
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
@@ -98,8 +100,7 @@ class Table:
         Otherwise they are first gathered by partition, unless ``cluster`` is off; Spark then merges small
         partitions into one task and spreads a large one over many.
         """
-        version = self.head().version
-        target = OwnFolder(self.spark, self.root.path, f"{_WRITE}={version + 1:08d}")
+        target = self._new_folder()
         watch = Observation()
 
         def writer(frame: DataFrame):
@@ -116,13 +117,14 @@ class Table:
             paths = [""]
             writer(rows).parquet(target.path)
 
-        row_count = watch.get["rows"]
-        if not row_count:
-            target.remove()
-            paths = []
-        folders = [f"{target.name}/{path}".rstrip("/") for path in paths]
-        self._written.update(dict.fromkeys(folders, target))
-        return Staged(folders, rows.schema, row_count, version)
+        return self._staged_in(target, paths, rows.schema, watch.get["rows"])
+
+    def stage_files(self, source: OwnFolder, name: str, schema: StructType, rows: int, partition: object) -> Staged:
+        """Stage as one partition the ``rows`` that this run has written to a subfolder of ``source``, by moving it."""
+        target, path = self._new_folder(), self._path_of(partition)
+        if rows:
+            target.take(source.at(name), path)
+        return self._staged_in(target, [path], schema, rows)
 
     def append(self, rows: DataFrame | Staged, **marks: object) -> Staged:
         return self._commit(self._staged(rows), lambda folder: False, marks)
@@ -158,6 +160,17 @@ class Table:
         current = set(self.head().folders)
         return [self.root.at(name) for pattern in patterns for name in self.root.glob(pattern) if name not in current]
 
+    def _new_folder(self) -> OwnFolder:
+        return OwnFolder(self.spark, self.root.path, f"{_WRITE}={self.head().version + 1:08d}")
+
+    def _staged_in(self, target: OwnFolder, paths: list[str], schema: StructType, row_count: int) -> Staged:
+        if not row_count:
+            target.remove()
+            paths = []
+        folders = [f"{target.name}/{path}".rstrip("/") for path in paths]
+        self._written.update(dict.fromkeys(folders, target))
+        return Staged(folders, schema, row_count, _version_of(target.name) - 1)
+
     def _staged(self, rows: DataFrame | Staged) -> Staged:
         return rows if isinstance(rows, Staged) else self.stage(rows)
 

@@ -1,13 +1,14 @@
 """Read a data folder that holds each input table as ``<name>.parquet``."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.functions.times import listen_date
 from spintally.operators.dedup import distinct_plays, usable_rows
+from spintally.operators.playlog import PlayLog
 from spintally.operators.quality import drop_null_rows
-from spintally.operators.validation import checked_input, valid_plays
+from spintally.operators.validation import checked_input
 from spintally.schemas import PLAY_KEY, SONGS, TABLE_SCHEMAS, USERS, InputSpec
 from spintally.scratch import materialize
 from spintally.session import run_together
@@ -22,10 +23,9 @@ class Dimensions:
 
     @classmethod
     def clean(cls, users: DataFrame, songs: DataFrame) -> "Dimensions":
-        usable_users = usable_rows(checked_input(users, USERS), USERS)
-        usable_songs = usable_rows(checked_input(songs, SONGS), SONGS)
-        spark = users.sparkSession
-        return cls(*run_together(spark, lambda: materialize(usable_users, "users"), lambda: materialize(usable_songs, "songs")))
+        tables = ((users, USERS), (songs, SONGS))
+        writes = [partial(materialize, usable_rows(checked_input(raw, spec), spec), spec.name) for raw, spec in tables]
+        return cls(*run_together(users.sparkSession, *writes))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,10 +52,13 @@ def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_plays(read_table(spark, data_dir, "streams"))
 
 
+def read_play_log(spark: SparkSession, data_dir: str) -> PlayLog:
+    return PlayLog.of(*(read_table(spark, data_dir, name) for name in ("streams", "users", "songs")))
+
+
 def read_valid_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid play once, with its song, its user and its ``listen_date``."""
-    streams, users, songs = (read_table(spark, data_dir, name) for name in ("streams", "users", "songs"))
-    return valid_plays(streams, users, songs).select("*", listen_date())
+    return read_play_log(spark, data_dir).valid()
 
 
 def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:

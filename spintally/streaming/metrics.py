@@ -5,10 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.operators.metrics import GENRE_MEASURES, audience_measures, song_play_counts, summed_totals, user_genre_totals
-from spintally.operators.validation import VALID, JudgedPlays
+from spintally.operators.metrics import (
+    GENRE_MEASURES,
+    genre_metrics_of_totals,
+    song_play_counts,
+    summed_totals,
+    user_genre_totals,
+)
+from spintally.operators.validation import VALID
 from spintally.plans.metrics import write_reports
 from spintally.plans.publish import publish_metrics
+from spintally.plans.verdicts import StoredVerdicts
 from spintally.schemas import DEFAULT_RUN_DATE
 from spintally.scratch import workspace
 from spintally.session import run_together
@@ -34,22 +41,22 @@ class RefreshMetrics(ValidatePlays):
         self.listener_totals = Table(self.spark, f"{root}/totals/user_genre")
         self.song_totals = Table(self.spark, f"{root}/totals/song")
 
-    def accept(self, judged: JudgedPlays, day: date, batch_id: int) -> None:
+    def accept(self, plays: StoredVerdicts, day: date, batch_id: int) -> None:
         outputs = self.outputs
 
         def refresh() -> Outcome:
-            valid = judged.having(VALID)
+            valid = plays.read(VALID)
             song_plays = F.sum("song_plays").alias("song_plays")
             run_together(
                 self.spark,
                 lambda: accumulate_once(self.listener_totals, user_genre_totals(valid), summed_totals(), batch_id),
                 lambda: accumulate_once(self.song_totals, song_play_counts(valid), [song_plays], batch_id),
             )
-            genres = self.listener_totals.read().groupBy("track_genre").agg(*audience_measures())
-            plays = write_reports(outputs.metrics, genres, self.song_totals.read(), day)
+            genres = genre_metrics_of_totals(self.listener_totals.read())
+            total = write_reports(outputs.metrics, genres, self.song_totals.read(), day)
             served = publish_metrics(outputs.metrics.genre_metrics, outputs.serving, day)
             counts = {"batch_id": batch_id, "items_loaded": served.row_count, "items_failed": served.error_count}
-            return Outcome(SUCCESS if plays else SUCCESS_NO_DATA, f"reports cover {plays} plays", plays, counts=counts)
+            return Outcome(SUCCESS if total else SUCCESS_NO_DATA, f"reports cover {total} plays", total, counts=counts)
 
         outputs.status.run(JOB, day, refresh)
 

@@ -7,16 +7,17 @@ last batch it took in, in the same commit as the rows, and skips a batch that it
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from spintally.folders import OwnFolder
 from spintally.operators.quality import drop_null_rows, require_columns
 from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
-from spintally.session import cached, scoped_settings
+from spintally.scratch import shared_root
+from spintally.session import scoped_settings
 from spintally.sinks.merge import accumulate
 from spintally.sinks.table import Table
 
@@ -28,7 +29,9 @@ ANY_FILE_AGE = "36500d"
 
 # State lives on the executors' disks rather than in their heaps, and a batch uploads only what it changed.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -50,7 +53,7 @@ class StreamJob(ABC):
         """Take in one batch of the plan's output. Being given the same batch again must change nothing."""
 
     def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It works through what has arrived and stops, unless told to run ``every`` so often."""
+        """Start or resume the job. It stops after what has arrived, unless told to run ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(feed).writeStream.outputMode("update").foreachBatch(self.receive).trigger(**trigger)
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
@@ -59,18 +62,16 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=checkpoint)
 
     def receive(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute the batch once and apply it in the job's own session.
+        """Write the batch to shared storage, so that its state is updated once, and apply it in the job's session.
 
         Spark turns adaptive execution off in the session of a stateful query, and with it the splitting of hot keys.
         """
-        view = f"batch_{uuid4().hex}"
-        with cached(batch):
-            batch.count()
-            batch.createGlobalTempView(view)
-            try:
-                self.apply(self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_id)
-            finally:
-                self.spark.catalog.dropGlobalTempView(view)
+        folder = OwnFolder(self.spark, shared_root(self.spark), "batch")
+        try:
+            batch.write.parquet(folder.path)
+            self.apply(self.spark.read.schema(batch.schema).parquet(folder.path), batch_id)
+        finally:
+            folder.remove()
 
 
 def play_feed(
@@ -125,7 +126,7 @@ def is_pending(table: Table, batch_id: int) -> bool:
     """Whether ``table`` has yet to take in this batch."""
     last = table.head().marks.get("batch_id", -1)
     if batch_id < last:
-        raise RuntimeError(f"{table.root.path} is at batch {last} but was offered {batch_id}: the checkpoint is not its own")
+        raise RuntimeError(f"{table.root.path} is at batch {last}, not {batch_id}: the checkpoint is not its own")
     return batch_id > last
 
 

@@ -1,21 +1,21 @@
 """Validate plays as they arrive."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.functions.times import date_literal, today
-from spintally.operators.validation import INCOMPLETE, NONPOSITIVE, VALID, JudgedPlays, judge_plays
+from spintally.functions.times import today
+from spintally.operators.validation import PLAY_REJECTS, VALID, judge_plays
 from spintally.plans.outputs import Outputs
 from spintally.plans.validation import ENRICHED_COLUMNS
+from spintally.plans.verdicts import StoredVerdicts, stored_verdicts
 from spintally.schemas import DEFAULT_RUN_DATE
 from spintally.scratch import workspace
-from spintally.session import cached, run_together
+from spintally.session import run_together
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, append_once, checked_feed, first_sightings
+from spintally.streaming.runtime import StreamJob, checked_feed, first_sightings, is_pending
 
 
 class ValidatePlays(StreamJob):
@@ -36,17 +36,17 @@ class ValidatePlays(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         day = self.run_date or today()
         judged = judge_plays(batch, self.dimensions.users, self.dimensions.songs)
-        with cached(judged.rows):
-            run_together(
-                self.spark,
-                partial(_append_processed, self.outputs.rejects["streams"], judged.having(INCOMPLETE), day, batch_id),
-                partial(_append_processed, self.outputs.rejects["joined"], judged.having(NONPOSITIVE), day, batch_id),
-                partial(self.accept, judged, day, batch_id),
-            )
-
-    def accept(self, judged: JudgedPlays, day: date, batch_id: int) -> None:
+        with stored_verdicts(judged, self.outputs.root) as plays:
+
+            def quarantine() -> None:
+                for name, verdict in PLAY_REJECTS.items():
+                    _append(self.outputs.rejects[name], plays, verdict, day, batch_id)
+
+            run_together(self.spark, quarantine, lambda: self.accept(plays, day, batch_id))
+
+    def accept(self, plays: StoredVerdicts, day: date, batch_id: int) -> None:
         """Do with the batch's valid plays what the job is for."""
-        _append_processed(self.outputs.validated, judged.having(VALID), day, batch_id)
+        _append(self.outputs.validated, plays, VALID, day, batch_id)
 
 
 def stream_validate_plays(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -56,5 +56,6 @@ def stream_validate_plays(spark: SparkSession, data_dir: str, run_date: date = D
     return job.outputs.validated.read().select(*ENRICHED_COLUMNS)
 
 
-def _append_processed(table: Table, rows: DataFrame, day: date, batch_id: int) -> None:
-    append_once(table, rows.withColumn("processed_date", date_literal(day)), batch_id, partition=day)
+def _append(table: Table, plays: StoredVerdicts, verdict: str, day: date, batch_id: int) -> None:
+    if is_pending(table, batch_id):
+        table.append(plays.stage(verdict, table, day), batch_id=batch_id)
