@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 
 from spintally.functions.times import today
 from spintally.plans.archive import run_archive
+from spintally.plans.audit import write_run_audit
 from spintally.plans.backfill import run_backfill
 from spintally.plans.compaction import TARGET_FILE_BYTES, compact_by_listen_date
+from spintally.plans.corrections import Corrections, StoredDimension, run_replay
 from spintally.plans.daily import RETRIES, run_daily
+from spintally.plans.incremental import IncrementalTables
 from spintally.plans.ingest import LandedTables, run_ingest
 from spintally.plans.metrics import run_metrics
 from spintally.plans.migration import migrate_date_layout
@@ -19,6 +22,7 @@ from spintally.plans.outputs import MetricTables, Outputs
 from spintally.plans.publish import run_publish
 from spintally.plans.validation import run_validation
 from spintally.queries import available_queries
+from spintally.schemas import SONGS, USERS
 from spintally.scratch import temporary_workspaces
 from spintally.session import build_session
 from spintally.sinks.catalog import expose_in_catalog
@@ -84,6 +88,38 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     run_backfill(_inputs(spark, args), Outputs(spark, args.output_root), args.first, args.last)
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Take in a delivery of plays: restate the listening days it adds to, and update the totals per listener."""
+    tables = IncrementalTables(spark, args.output_root)
+    restated = tables.take_in(spark.read.parquet(args.plays), _dimensions(spark, args))
+    logger.info("%d days restated", len(restated))
+
+
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Merge corrections into the stored user or song table."""
+    dimension = StoredDimension(spark, args.output_root, USERS if args.table == USERS.name else SONGS)
+    if args.start_from:
+        dimension.load(scan_dimension_parquet(spark, args.start_from))
+    dimension.merge(spark.read.parquet(args.corrections))
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Validate one date's plays again under corrected users and songs, then redo and publish its reports."""
+    outputs = Outputs(spark, args.output_root)
+    corrections = Corrections(*map(spark.read.parquet, args.corrections))
+    changes = run_replay(_inputs(spark, args).load(spark), corrections, outputs, args.run_date)
+    logger.info("%d plays changed", changes.count())
+    run_metrics(outputs.plays_of(args.run_date), outputs.metrics, outputs.status, args.run_date)
+    run_publish(outputs.metrics.genre_metrics, outputs.serving, outputs.status, args.run_date)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Fold a Parquet history of status writes into the audit table, and export it as JSON."""
+    table = Table(spark, f"{args.output_root}/run_audit")
+    export = write_run_audit(spark.read.parquet(args.writes), table, f"{args.output_root}/run_audit_json")
+    logger.info("exported to %s", export)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Read landed CSV files into a typed table."""
     run_ingest(args.landing_root, LandedTables(spark, args.output_root), today(), args.first, args.last)
@@ -101,8 +137,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if args.job in FEED_ONLY_JOBS:
         job = FEED_ONLY_JOBS[args.job](spark, args.output_root)
     elif args.dimensions:
-        dimensions = Dimensions.clean(*(scan_dimension_parquet(spark, path) for path in args.dimensions))
-        job = ENRICHING_JOBS[args.job](spark, args.output_root, dimensions)
+        job = ENRICHING_JOBS[args.job](spark, args.output_root, _dimensions(spark, args))
     else:
         raise SystemExit(f"the {args.job} job needs --dimensions USERS SONGS")
     feed = play_feed(spark, args.feed, **_batch_limit(args))
@@ -171,14 +206,25 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--first", type=day, required=True)
     options.add_argument("--last", type=day)
 
+    _with_dimensions(command(deliver, "plays", "output-root"), required=True)
+
+    options = command(correct, "corrections", "output-root")
+    options.add_argument("table", choices=[USERS.name, SONGS.name])
+    options.add_argument("--start-from", metavar="PATH", help="first load this raw table, replacing the stored one")
+
+    options = _with_inputs(command(replay, "output-root"))
+    options.add_argument("--corrections", nargs=2, metavar=("USERS", "SONGS"), required=True, help="Parquet locations")
+    options.add_argument("--run-date", type=day, required=True)
+
+    command(audit, "writes", "output-root")
+
     options = command(ingest, "landing-root", "output-root")
     options.add_argument("--first", type=day)
     options.add_argument("--last", type=day)
 
     _with_schedule(command(watch, "landing-root", "output-root"))
-    options = _with_schedule(command(stream, "feed", "output-root"))
+    options = _with_dimensions(_with_schedule(command(stream, "feed", "output-root")), required=False)
     options.add_argument("job", choices=[*ENRICHING_JOBS, *FEED_ONLY_JOBS])
-    options.add_argument("--dimensions", nargs=2, metavar=("USERS", "SONGS"), help="Parquet locations")
 
     command(register, "landing-root", "name")
     command(migrate, "landing-root")
@@ -208,6 +254,12 @@ def _with_inputs(options: ArgumentParser) -> ArgumentParser:
     return options
 
 
+def _with_dimensions(options: ArgumentParser, required: bool) -> ArgumentParser:
+    names = ("USERS", "SONGS")
+    options.add_argument("--dimensions", nargs=2, metavar=names, required=required, help="Parquet locations")
+    return options
+
+
 def _with_schedule(options: ArgumentParser) -> ArgumentParser:
     options.add_argument("--every", nargs="?", const=EVERY_QUARTER_HOUR, help="keep running; default: %(const)s")
     options.add_argument("--batch-bytes", help="take at most this many bytes of files per batch")
@@ -226,6 +278,10 @@ def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
     return LandingInputs(*args.landing) if args.landing else register_inputs(spark, args.data_dir)
 
 
+def _dimensions(spark: SparkSession, args: Namespace) -> Dimensions:
+    return Dimensions.clean(*(scan_dimension_parquet(spark, path) for path in args.dimensions))
+
+
 def _table(spark: SparkSession, args: Namespace) -> Table:
     return Table(spark, args.table, args.partition_by)
 

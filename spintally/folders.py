@@ -69,11 +69,20 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run creates under a new random name: the only kind the library can remove."""
+    """A folder that this run creates under a new random name: the only kind the library can remove.
+
+    Used in a ``with`` statement, it lasts for the block.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid4().hex[:12]}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self, name: str = "") -> None:
         self._fs.delete(self._hadoop_path(self.at(name)), True)

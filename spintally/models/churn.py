@@ -16,7 +16,7 @@ HORIZON = timedelta(days=14)
 
 
 def activity_at(plays: DataFrame, cutoff: date) -> DataFrame:
-    """For everyone who played in the 28 days before ``cutoff``: how they listened then, and whether they ``churned``."""
+    """For everyone who played in the 28 days before ``cutoff``: how they listened, and whether they ``churned``."""
     time, days_before = F.col("listen_time"), F.col("days_before")
     return (
         plays.where((time >= start_of(cutoff - RECENT)) & (time < start_of(cutoff + HORIZON)))
@@ -48,11 +48,12 @@ def predict_churn(plays: DataFrame, cutoff: date) -> DataFrame:
     if churned_share in (None, 0, 1):
         probability = F.lit(0.5 if churned_share is None else churned_share)
     else:
-        examples = past.rows.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"), "count")
+        examples = past.rows.withColumns({"features": array_to_vector(F.array(*features)), "label": label})
         model = LogisticRegression(weightCol="count", regParam=1e-3).fit(examples)
-        log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
-        probability = 1 / (1 + F.exp(-log_odds))
-    return activity_at(plays, cutoff).select("user_id", "days_silent", probability.alias("churn_probability"), "churned")
+        terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+        probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    listeners = activity_at(plays, cutoff)
+    return listeners.select("user_id", "days_silent", probability.alias("churn_probability"), "churned")
 
 
 def predict_listener_churn(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 12)) -> DataFrame:

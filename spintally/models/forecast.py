@@ -1,12 +1,12 @@
 """Forecast each genre's daily plays for the coming week, as a weekly level times a weekday share."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spintally.functions.times import date_literal, start_of
-from spintally.sources.dataset import read_valid_plays
+from spintally.functions.times import date_literal
+from spintally.sources.dataset import read_play_log
 
 BASELINE_DAYS = 28
 SEASON_WEEKS = 12
@@ -16,13 +16,13 @@ WEEKLY_DECAY = 0.6
 PRIOR_PLAYS = 30_000
 
 
-def forecast_week(valid: DataFrame, start: date) -> DataFrame:
+def forecast_week(daily_genre_counts: DataFrame, start: date) -> DataFrame:
     """For each genre played before ``start`` and each of the seven days from it: forecast, baseline and actual plays.
 
     The level is an exponentially weighted mean of past weeks. The weekday shares are the genre's own, shrunk
     toward those of all genres. The baseline is the plain mean of the last 28 days.
     """
-    offset, plays = F.col("offset"), F.col("count")
+    offset, plays = F.col("offset"), F.col("total_genre_listens")
     weeks_ago = F.floor((-offset - 1) / 7)
     in_season = weeks_ago.between(0, SEASON_WEEKS - 1)
     same_weekday = F.pmod(offset, F.lit(7)) == F.col("day")
@@ -31,9 +31,7 @@ def forecast_week(valid: DataFrame, start: date) -> DataFrame:
         return F.sum(F.when(condition, plays * weight).otherwise(0))
 
     cells = (
-        valid.where(F.col("listen_time") < start_of(start + timedelta(days=7)))
-        .groupBy("track_genre", F.datediff("listen_date", date_literal(start)).alias("offset"))
-        .count()
+        daily_genre_counts.withColumn("offset", F.datediff("listen_date", date_literal(start)))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("track_genre", "day")
         .agg(
@@ -62,4 +60,4 @@ def forecast_week(valid: DataFrame, start: date) -> DataFrame:
 
 def forecast_genre_plays(spark: SparkSession, data_dir: str, start: date = date(2025, 6, 19)) -> DataFrame:
     """The week from ``start`` for every genre of a data folder, learned only from the plays before it."""
-    return forecast_week(read_valid_plays(spark, data_dir), start)
+    return forecast_week(read_play_log(spark, data_dir).genre_counts(["listen_date"]), start)

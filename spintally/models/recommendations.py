@@ -6,7 +6,7 @@ history. No listener is ever scored against the whole catalog.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.functions.times import start_of
@@ -14,7 +14,7 @@ from spintally.operators.graph import both_ways
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import count_up_to, top_k, with_total_before
 from spintally.operators.sequences import track_transitions
-from spintally.scratch import materialize
+from spintally.scratch import materialize, saved
 from spintally.session import run_together
 from spintally.sources.dataset import read_plays
 
@@ -29,26 +29,27 @@ TIE_BANDS = 256
 
 
 def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
-    """``k`` unplayed tracks for every listener in ``plays``, fewer only if there are no more.
+    """``k`` unplayed tracks for every listener in distinct ``plays``, fewer only if there are no more.
 
     A candidate's ``score`` sums its affinity to each track the listener played, weighted by how often they did.
     Listeners with too few candidates are filled up with the most listened tracks, at negative scores.
     """
-    pairs = plays.groupBy("user_id", "track_id").agg(F.log1p(F.count("*")).alias("liking"))
-    transitions = both_ways(track_transitions(plays).toDF("src", "dst", "weight"))
-    played, edges = run_together(
-        plays.sparkSession,
-        lambda: materialize(pairs, "played"),
-        lambda: materialize(transitions.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "neighbours"),
-    )
+    with saved(plays, "history") as history:
+        pairs = history.rows.groupBy("user_id", "track_id").agg(F.log1p(F.count("*")).alias("liking"))
+        either_way = both_ways(track_transitions(history.rows)).groupBy("src", "dst")
+        played, edges = run_together(
+            plays.sparkSession,
+            lambda: materialize(pairs, "played"),
+            lambda: materialize(either_way.agg(F.sum("weight").alias("weight")), "neighbours"),
+        )
     audiences = materialize(played.groupBy("track_id").agg(F.count("*").alias("listeners")), "audiences")
 
-    points = (F.col("liking") * F.col("affinity") / SCORE_UNIT).cast("long").alias("points")
-    votes = lookup(played, _affinities(edges, audiences), "track_id").select("user_id", F.col("dst").alias("track_id"), points)
-    learned = materialize(_best_unplayed(votes, played, F.sum("points"), k), "learned")
+    points = (F.col("liking") * F.col("affinity") / SCORE_UNIT).cast("long")
+    suggested = lookup(played, _affinities(edges, audiences), "track_id")
+    votes = suggested.select("user_id", F.col("dst").alias("track_id"), points.alias("points"))
+    learned = materialize(_best_new(votes, played, k), "learned")
 
-    candidates = learned.drop("rank").unionByName(_popular_fill(played, learned, audiences, k))
-    best = _best_unplayed(candidates, played, F.max("points"), k)
+    best = learned.unionByName(_popular_fill(played, learned, audiences, k))
     return best.select("user_id", "rank", "track_id", (F.col("points") * SCORE_UNIT).alias("score"))
 
 
@@ -67,23 +68,30 @@ def _affinities(edges: DataFrame, audiences: DataFrame) -> DataFrame:
     )
 
 
-def _best_unplayed(candidates: DataFrame, played: DataFrame, points: Column, k: int) -> DataFrame:
-    """Each listener's top ``k`` by ``points``. Played tracks join the same aggregation, without points, as vetoes."""
-    rows = candidates.unionByName(played.select("user_id", "track_id"), allowMissingColumns=True)
-    totals = rows.groupBy("user_id", "track_id").agg(points.alias("points"), F.max(F.col("points").isNull()).alias("vetoed"))
+def _best_new(votes: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """Each listener's top ``k`` by summed ``points``. The ``known`` pairs join the same aggregation as vetoes."""
+    totals = (
+        votes.unionByName(known.select("user_id", "track_id"), allowMissingColumns=True)
+        .groupBy("user_id", "track_id")
+        .agg(F.sum("points").alias("points"), F.max(F.col("points").isNull()).alias("vetoed"))
+    )
     return top_k(totals.where(~F.col("vetoed")).drop("vetoed"), ["user_id"], "points", "track_id", k)
 
 
 def _popular_fill(played: DataFrame, learned: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
-    """For listeners short of ``k`` tracks: if they played n, the n + ``k`` most listened always hold enough new ones."""
+    """The ranks that ``learned`` leaves open. For someone who played n tracks, the n + ``k`` most listened suffice."""
     band = F.pmod(F.xxhash64("track_id"), F.lit(TIE_BANDS)) - F.col("listeners") * TIE_BANDS
     chart = with_total_before(audiences, F.lit(1), band, [F.col("track_id")], "ahead")
-    short = (
-        played.groupBy("user_id")
-        .agg((F.count("*") + k).alias("depth"))
-        .join(learned.where(F.col("rank") == k), "user_id", "left")
-        .where(F.col("rank").isNull())
-        .select("user_id", "depth")
+    places = chart.select("track_id", (F.col("ahead") + 1).alias("place"))
+
+    known = played.unionByName(learned, allowMissingColumns=True)
+    counts = known.groupBy("user_id").agg((F.count("liking") + k).alias("depth"), F.count("rank").alias("filled"))
+    short = materialize(counts.where(F.col("filled") < k), "short-lists")
+    offered = lookup(count_up_to(short, "depth", "place"), places, "place")
+    votes = offered.select("user_id", "track_id", (-F.col("place")).alias("points"))
+    return (
+        lookup(_best_new(votes, lookup(known, short, "user_id", "left_semi"), k), short, "user_id")
+        .withColumn("rank", (F.col("rank") + F.col("filled")).cast("int"))
+        .where(F.col("rank") <= k)
+        .drop("depth", "filled")
     )
-    fill = lookup(count_up_to(short, "depth", "place"), chart.select("track_id", (F.col("ahead") + 1).alias("place")), "place")
-    return fill.select("user_id", "track_id", (-F.col("place")).alias("points"))

@@ -6,37 +6,35 @@ from math import ceil
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import most_frequent
-from spintally.reports.genres import listener_genres
-from spintally.scratch import materialize, save
-from spintally.sources.dataset import read_valid_plays
+from spintally.reports.audiences import listener_genres
+from spintally.scratch import materialize, save, saved
+from spintally.sources.dataset import read_play_log
 
-# Beyond this many genres, the rarer ones share dimensions while clustering. Reported distances stay exact.
+# Beyond this many genres, the rarer ones share one dimension while clustering. Reported distances stay exact.
 MAX_DIMENSIONS = 1024
 
 
-def taste_segments(valid: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Cluster listeners with k-means on each genre's share of their plays.
+def taste_segments(listener_totals: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
+    """Cluster listeners with k-means on each genre's share of their ``plays``, given per genre and listener.
 
     Returns each listener's ``segment``, the ``squared_distance`` to its mean profile, and their ``top_genre``.
     """
     profiles = materialize(
-        valid.groupBy("user_id", "track_genre")
-        .count()
-        .groupBy("user_id")
+        listener_totals.groupBy("user_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("track_genre", "count"))).alias("shares"),
-            F.sum("count").alias("plays"),
-            most_frequent("track_genre", "count").alias("top_genre"),
+            F.map_from_entries(F.collect_list(F.struct("track_genre", "plays"))).alias("shares"),
+            F.sum("plays").alias("all_plays"),
+            most_frequent("track_genre", "plays").alias("top_genre"),
         )
-        .withColumn("shares", F.transform_values("shares", lambda _, plays: plays / F.col("plays"))),
+        .withColumn("shares", F.transform_values("shares", lambda _, plays: plays / F.col("all_plays"))),
         "profiles",
     )
-    assigned = materialize(_with_segment(profiles, segments, seed), "segments")
+    assigned = _with_segment(profiles, segments, seed)
 
     shares = assigned.select("user_id", "segment", "top_genre", F.explode("shares").alias("track_genre", "share"))
     segment = Window.partitionBy("segment")
@@ -56,9 +54,9 @@ def taste_segments(valid: DataFrame, segments: int = 8, seed: int = 1) -> DataFr
     )
 
 
-def frequent_sets(valid: DataFrame, min_share: Fraction = Fraction("0.02"), min_listeners: int = 10) -> DataFrame:
-    """Every set of two or more genres that enough listeners all played, found with FP-growth."""
-    baskets = save(listener_genres(valid).select("genres"), "baskets")
+def frequent_sets(audiences: DataFrame, min_share: Fraction = Fraction("0.02"), min_listeners: int = 10) -> DataFrame:
+    """Every set of two or more genres that enough listeners all played, by FP-growth over distinct pairs of both."""
+    baskets = save(listener_genres(audiences).select("genres"), "baskets")
     everyone = max(baskets.row_count, 1)
     needed = max(ceil(min_share * everyone), min_listeners)
     # Half a listener below the exact count keeps floating-point rounding from moving the threshold.
@@ -73,12 +71,12 @@ def frequent_sets(valid: DataFrame, min_share: Fraction = Fraction("0.02"), min_
 
 def listener_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight taste segments for the listeners of a data folder."""
-    return taste_segments(read_valid_plays(spark, data_dir))
+    return taste_segments(read_play_log(spark, data_dir).listener_totals())
 
 
 def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre combinations shared by at least 2% of a data folder's listeners, and by at least ten."""
-    return frequent_sets(read_valid_plays(spark, data_dir))
+    return frequent_sets(read_play_log(spark, data_dir).audiences())
 
 
 def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -87,14 +85,10 @@ def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if not genres:
         return profiles.withColumn("segment", F.lit(0))
 
-    def dimension(genre: Column) -> Column:
-        own = F.array_position(F.lit(genres), genre)
-        return F.when(own > 0, own - 1).otherwise(F.pmod(F.xxhash64(genre), F.lit(len(genres))))
-
-    def add(vector: Column, entry: Column) -> Column:
-        return F.transform(vector, lambda value, i: F.when(i == entry["dimension"], value + entry["share"]).otherwise(value))
-
-    placed = F.transform(F.map_entries("shares"), lambda e: F.struct(dimension(e["key"]).alias("dimension"), e["value"].alias("share")))
-    vectors = profiles.withColumn("features", array_to_vector(F.aggregate(placed, F.array_repeat(F.lit(0.0), len(genres)), add)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+    own = F.transform(F.lit(genres), lambda genre: F.coalesce(F.try_element_at("shares", genre), F.lit(0.0)))
+    rest = F.aggregate("point", F.lit(1.0), lambda left, share: left - share)
+    points = profiles.withColumn("point", own).withColumn("point", F.array_append("point", rest))
+    with saved(points, "taste-points") as stored:
+        vectors = stored.rows.withColumn("features", array_to_vector("point"))
+        model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(vectors)
+        return materialize(model.transform(vectors).drop("point", "features"), "segments")

@@ -4,16 +4,20 @@ Every step is an aggregation or a splittable join, so hubs cause no stragglers.
 storage, which keeps plans short and lets a job outlive lost executors; only convergence figures leave the cluster.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
-from math import inf
+from math import ceil, inf, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import most_frequent
-from spintally.scratch import Saved, save
+from spintally.scratch import Saved, save, saved
+
+# A node's id and two doubles, as Spark lays them out in memory.
+_VISITS_ROW_BYTES = 32
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -21,47 +25,88 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *edges.drop("src", "dst").columns)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, steps_per_pass: int = 6) -> DataFrame:
-    """Each ``node``'s PageRank ``score``, within the relative ``tolerance`` of its limit. Scores add up to 1.
+@dataclass(frozen=True)
+class NumberedGraph:
+    """A graph whose nodes go by 64-bit ids, which are much cheaper than text to join on again and again.
+
+    ``nodes`` holds each ``node`` with its ``id`` and the weight ``leaving`` and ``entering`` it. In ``edges``,
+    ``src`` and ``dst`` are structs of those three values.
+    """
+
+    nodes: Saved
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "NumberedGraph":
+        weight, nothing = F.col("weight"), F.lit(0)
+        traffic = F.array(
+            F.struct(F.col("src").alias("node"), weight.alias("leaving"), nothing.alias("entering")),
+            F.struct(F.col("dst").alias("node"), nothing.alias("leaving"), weight.alias("entering")),
+        )
+        totals = (
+            edges.select(F.inline(traffic))
+            .groupBy("node")
+            .agg(F.sum("leaving").alias("leaving"), F.sum("entering").alias("entering"))
+        )
+        # Ids are handed out by the write itself and only ever read back, so recomputed tasks cannot change them.
+        nodes = save(totals.withColumn("id", F.monotonically_increasing_id()), "nodes", weight=F.sum("entering"))
+        for side in ("src", "dst"):
+            ends = nodes.rows.select(F.col("node").alias(side), F.struct("id", "leaving", "entering").alias("end"))
+            edges = lookup(edges, ends, side).drop(side).withColumnRenamed("end", side)
+        return cls(nodes, edges)
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, steps_per_pass: int = 5) -> DataFrame:
+    """Each ``node``'s PageRank ``score``, within the relative ``tolerance``, and the weight ``entering`` it.
 
-    A walker restarts uniformly, both by chance and at a dead end, so the scores are proportional to the solution
-    of x = 1 + damping * P'x. If a step moves no node by more than d, then every node is within a share d of that
-    solution, and every score within 2d / (1 - d) of its limit. The iteration runs until this bound is met.
+    A walker restarts uniformly, both by chance and at a dead end, so the scores are the shares of the ``visits`` x
+    that solve x = 1 + damping * P'x. The iteration runs until :func:`_score_error` proves the tolerance.
     """
-    traffic = F.array(
-        F.struct("src", F.col("weight").alias("leaving"), F.lit(0).alias("entering")),
-        F.struct(F.col("dst").alias("src"), F.lit(0).alias("leaving"), F.col("weight").alias("entering")),
-    )
-    totals = edges.select(F.inline(traffic)).groupBy("src").agg(*(F.sum(way).alias(way) for way in ("leaving", "entering")))
-    nodes = save(totals, "nodes", weight=F.sum("entering"))
-    if not nodes.row_count:
-        return nodes.rows.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
-
-    shares = lookup(edges, nodes.rows, "src").select("src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("share"))
+    graph = NumberedGraph.of(edges)
+    nodes, size = graph.nodes.rows, graph.nodes.row_count
+    if not size:
+        return nodes.select("node", F.lit(0.0).alias("score"), "entering")
+
+    share = damping * F.col("weight") / F.col("src.leaving")
+    shares = graph.edges.select("src.id", "dst.id", share).toDF("src", "dst", "share")
     # A link from each node to itself, without a share, carries its restart, so a step reads the last one only once.
-    links = save(shares.union(nodes.rows.select("src", "src", F.lit(None))), "links")
-    is_restart = F.col("share").isNull()
-    arrivals = F.sum(F.when(is_restart, 1.0).otherwise(F.col("share") * F.col("visits"))).alias("visits")
-    before = F.sum(F.when(is_restart, F.col("visits"))).alias("before")
-    change = F.col("visits") - F.col("before")
+    # Links are stored by target, so that a task can add up most of a node's arrivals before the shuffle.
+    all_links = shares.union(nodes.select("id", "id", F.lit(None))).hint("rebalance", "dst")
+
+    visits, is_restart = F.col("visits"), F.col("share").isNull()
+    step = [
+        F.sum(F.when(is_restart, 1.0).otherwise(F.col("share") * visits)).alias("visits"),
+        F.sum(F.when(is_restart, visits)).alias("before"),
+    ]
+    change = visits - F.col("before")
+    figures = {
+        "greatest_move": F.max(F.abs(change) / (1 + visits / _mean_age_bound(size, damping))),
+        "summed_move": F.sum(F.abs(change)) / F.sum(visits),
+        "gained": F.sum(change),
+        "total": F.sum(visits),
+    }
 
     # The first guess shares out the walkers by incoming weight.
-    guess = 1 + F.col("entering") * (nodes.row_count * damping / (1 - damping) / nodes.figures["weight"])
-    current, least_moved = nodes, inf
-    while True:
-        visits = current.rows.select("src", guess.alias("visits"))
-        for _ in range(steps_per_pass):
-            visits = lookup(links.rows, visits.drop("before"), "src").groupBy(F.col("dst").alias("src")).agg(arrivals, before)
-        previous, current = current, save(visits, "visits", moved=F.max(F.abs(change)), gained=F.sum(change), total=F.sum("visits"))
-        previous.folder.remove()
-        moved, gained, total = (current.figures[name] for name in ("moved", "gained", "total"))
-        if moved <= tolerance / (2 + tolerance):
-            links.folder.remove()
-            return current.rows.select(F.col("src").alias("node"), (F.col("visits") / total).alias("score"))
-        # Rescaling so that restarts balance the walkers that leave removes the error that would fade slowest. It is
-        # skipped unless the last pass made clear progress, because plain steps are certain to converge.
-        balance = nodes.row_count / (nodes.row_count - gained) if moved < damping * least_moved else 1.0
-        guess, least_moved = 1 + balance * (F.col("visits") - 1), min(moved, least_moved)
+    per_weight = size * damping / (1 - damping) / graph.nodes.figures["weight"]
+    estimate = nodes.select("id", 1 + F.col("entering") * per_weight).toDF("src", "visits")
+    current, least_move = None, inf
+    with saved(all_links, "links") as links:
+        while True:
+            for _ in range(steps_per_pass):
+                arrivals = lookup(links.rows, estimate.drop("before"), "src", keyed_bytes=size * _VISITS_ROW_BYTES)
+                estimate = arrivals.groupBy(F.col("dst").alias("src")).agg(*step)
+            previous, current = current, save(estimate, "visits", **figures)
+            if previous:
+                previous.folder.remove()
+            greatest_move, summed_move, gained, total = (current.figures[name] for name in figures)
+            if _score_error(greatest_move, summed_move, damping) <= tolerance:
+                scores = current.rows.select(F.col("src").alias("id"), (visits / total).alias("score"))
+                return nodes.join(scores, "id").select("node", "score", "entering")
+            # Rescaling so that restarts balance the walkers that leave removes the error that would fade slowest.
+            # It is skipped unless the last pass made clear progress, because plain steps are certain to converge.
+            balance = size / (size - gained) if greatest_move < damping * least_move else 1.0
+            estimate = current.rows.select("src", (1 + balance * (visits - 1)).alias("visits"))
+            least_move = min(greatest_move, least_move)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,7 +132,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = with_least_neighbour(large).select(moved.alias("src"), F.col("least").alias("dst")).distinct()
         previous, current = current, save(small, "stars")
         previous.folder.remove()
-    return current.rows.select(F.explode(F.array("src", "dst")).alias("node"), F.col("dst").alias("component")).distinct()
+    members = F.explode(F.array("src", "dst"))
+    return current.rows.select(members.alias("node"), F.col("dst").alias("component")).distinct()
 
 
 def spread_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -95,32 +141,50 @@ def spread_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:
 
     At each ``distance``, a node takes the label with the greatest summed weight (``votes``) among its neighbours
     labelled so far, ties going to the least, and keeps it. Only the nodes labelled last can cast new votes, and
-    edges into labelled nodes are dropped, so passes shrink quickly. Nodes that are never reached get no row.
+    their labelled neighbours all belong to the last two waves. Nodes that are never reached get no row.
     """
+    waves: list[DataFrame] = []
+    into_unlabelled = lookup(both_ways(edges), labelled.select(F.col("node").alias("dst")), "dst", "left_anti")
+    with saved(into_unlabelled, "open-edges") as open_edges:
+        for distance in count(1):
+            voters = (waves[-1] if waves else labelled).select(F.col("node").alias("src"), "label")
+            ballots = lookup(open_edges.rows, voters, "src").withColumnRenamed("dst", "node")
+            if waves:
+                ballots = lookup(ballots, reduce(DataFrame.union, waves[-2:]).select("node"), "node", "left_anti")
+            winners = (
+                ballots.groupBy("node", "label")
+                .agg(F.sum("weight").alias("votes"))
+                .groupBy("node")
+                .agg(most_frequent("label", "votes"), F.lit(distance), F.max("votes"))
+            )
+            wave = save(winners.toDF("node", "label", "distance", "votes"), "labels")
+            waves.append(wave.rows)
+            if not wave.row_count:
+                return reduce(DataFrame.union, waves)
+
+
+def _mean_age_bound(size: int, damping: float) -> int:
+    """At most how many steps, its start included, the average visit to any one node has behind it.
+
+    At most ``size`` * damping^k visits are k steps old, so those older than the bound cannot add a whole step.
+    """
+    return ceil(log((1 - damping) ** 2 / size, damping)) + 1
 
-    def into_unlabelled(pairs: DataFrame, known: DataFrame) -> Saved:
-        return save(lookup(pairs, known.select(F.col("node").alias("dst")), "dst", "left_anti"), "open-edges")
 
-    waves = []
-    frontier, open_edges = labelled, into_unlabelled(both_ways(edges), labelled)
-    for distance in count(1):
-        wave = save(
-            lookup(open_edges.rows, frontier.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"), "label")
-            .agg(F.sum("weight").alias("votes"))
-            .groupBy("node")
-            .agg(most_frequent("label", "votes").alias("label"), F.lit(distance).alias("distance"), F.max("votes").alias("votes")),
-            "labels",
-        )
-        waves.append(wave.rows)
-        previous, frontier = open_edges, wave.rows
-        open_edges = into_unlabelled(previous.rows, frontier) if wave.row_count else None
-        previous.folder.remove()
-        if not open_edges or not open_edges.row_count:
-            return reduce(DataFrame.unionByName, waves)
+def _score_error(greatest_move: float, summed_move: float, damping: float) -> float:
+    """A bound on every score's relative error, from how far the last step moved the visits.
+
+    What is still to come is the last move, passed along the links forever. Passed on like that, 1 on every node
+    adds up to x, and x to at most x times the mean age. So if no node moved by more than m * (1 + x / age), each
+    is within a share 2m / (1 - m) of its limit. The total is off by at most the damped sum of all moves.
+    """
+    total_error = summed_move * damping / (1 - damping)
+    if max(greatest_move, total_error) >= 1:
+        return inf
+    return (1 + 2 * greatest_move / (1 - greatest_move)) / (1 - total_error) - 1
 
 
 def _forms_stars(pairs: DataFrame) -> bool:
     """True if every node with a lesser neighbour has no other neighbour."""
-    degrees = both_ways(pairs).groupBy("src").agg(F.count("*").alias("all"), F.count_if(F.col("dst") < F.col("src")).alias("lesser"))
-    return degrees.where((F.col("lesser") > 0) & (F.col("all") > 1)).isEmpty()
+    is_inner = (F.count_if(F.col("dst") < F.col("src")) > 0) & (F.count("*") > 1)
+    return both_ways(pairs).groupBy("src").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

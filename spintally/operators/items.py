@@ -60,7 +60,7 @@ def with_outcome(items: DataFrame) -> DataFrame:
     return items.withColumn("outcome", F.when(F.col("problem").isNull(), LOADED).otherwise(FAILED))
 
 
-def load_outcome_summary(outcomes: DataFrame) -> DataFrame:
+def load_outcome_summary(outcomes: DataFrame, *figures: Column) -> DataFrame:
     """One row with the ``loaded`` and ``failed`` counts of per-item outcomes, and the ``status`` they amount to."""
     loaded, failed = F.col("loaded"), F.col("failed")
     status = (
@@ -70,7 +70,7 @@ def load_outcome_summary(outcomes: DataFrame) -> DataFrame:
         .otherwise("FAILED")
     )
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (LOADED, FAILED)]
-    return outcomes.agg(*counts).withColumn("status", status)
+    return outcomes.agg(*counts, *figures).withColumn("status", status)
 
 
 def _text_or_zero(value: Column) -> Column:

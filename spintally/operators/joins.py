@@ -3,31 +3,45 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.names import rename_clashes
 from spintally.functions.times import slot_number
 from spintally.operators.quality import drop_null_rows
 
+# The most that a job broadcasts of its own accord, and only after measuring it.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def lookup(
-    facts: DataFrame, keyed: DataFrame, on: str | Sequence[str], how: str = "inner", where: Column | None = None
+    facts: DataFrame,
+    keyed: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    keyed_bytes: int | None = None,
 ) -> DataFrame:
     """An equi-join that stays parallel when one key holds most of ``facts``.
 
-    Nothing is hinted: Spark broadcasts ``keyed`` only if its size is under the session's threshold, and otherwise
-    shuffles both sides and splits the oversized partitions. It splits them only in a join that has shuffles of
-    its own, which a plain equality loses as soon as a neighbouring aggregate or window uses the same key. A
-    null-safe equality is partitioned differently from its neighbours, so it always keeps them. Null keys still
-    match nothing, because they are removed from ``keyed``.
+    Spark broadcasts ``keyed`` only if its size is under the session's threshold, and otherwise shuffles both sides
+    and splits the oversized partitions. It splits them only in a join that has shuffles of its own, which a plain
+    equality loses as soon as a neighbouring aggregate or window uses the same key. A null-safe equality is
+    partitioned differently from its neighbours, so it always keeps them. Null keys still match nothing, because
+    they are removed from ``keyed``.
+
+    Spark learns the size of a computed side only after it has shuffled ``facts`` too. A caller that has measured
+    it passes ``keyed_bytes``, which saves that shuffle as long as the side is small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    right = drop_null_rows(keyed, keys).withColumnsRenamed(aliases)
+    if keyed_bytes is not None and keyed_bytes <= BROADCAST_BYTES and _allows_broadcasts(facts.sparkSession):
+        right, condition = F.broadcast(right), [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    else:
+        condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if where is not None:
         condition.append(where)
-    right = drop_null_rows(keyed, keys).withColumnsRenamed(aliases)
     return facts.join(right, condition, how).drop(*aliases.values())
 
 
@@ -41,10 +55,6 @@ def join_users(plays: DataFrame, users: DataFrame, how: str = "inner") -> DataFr
     return lookup(plays, _without_clashes(users, plays, "user_id", "user_"), "user_id", how)
 
 
-def _without_clashes(dimension: DataFrame, plays: DataFrame, key: str, prefix: str) -> DataFrame:
-    return rename_clashes(dimension, [column for column in dimension.columns if column != key], plays.columns, prefix)
-
-
 def lookup_as_of(
     facts: DataFrame, versions: DataFrame, key: str, time: str, since: str, period: timedelta = timedelta(days=1)
 ) -> DataFrame:
@@ -56,7 +66,9 @@ def lookup_as_of(
     """
     values = F.struct(*(column for column in versions.columns if column not in (key, since)))
     dated = facts.withColumn("_period", slot_number(time, period))
-    changes = versions.select(key, slot_number(since, period).alias("_period"), F.col(since).alias("_from"), values.alias("version"))
+    changes = versions.select(
+        key, slot_number(since, period).alias("_period"), F.col(since).alias("_from"), values.alias("version")
+    )
 
     wanted = lookup(dated.select(key, "_period"), versions.select(key).distinct(), key, "left_semi")
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,8 +80,16 @@ def lookup_as_of(
         .where(F.col("version").isNotNull())
     )
 
-    in_period = Window.partitionBy(key, "_period").orderBy(F.col("_from").asc_nulls_first())
-    spans = changes.unionByName(openings, allowMissingColumns=True).withColumn("_until", F.lead("_from").over(in_period))
+    until = F.lead("_from").over(Window.partitionBy(key, "_period").orderBy(F.col("_from").asc_nulls_first()))
+    spans = changes.unionByName(openings, allowMissingColumns=True).withColumn("_until", until)
     begun = F.col("_from").isNull() | (F.col("_from") <= F.col(time))
     not_ended = F.col("_until").isNull() | (F.col(time) < F.col("_until"))
     return lookup(dated, spans, [key, "_period"], "left", begun & not_ended).drop("_period", "_from", "_until")
+
+
+def _without_clashes(dimension: DataFrame, plays: DataFrame, key: str, prefix: str) -> DataFrame:
+    return rename_clashes(dimension, [column for column in dimension.columns if column != key], plays.columns, prefix)
+
+
+def _allows_broadcasts(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

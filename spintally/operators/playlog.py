@@ -20,19 +20,22 @@ from spintally.schemas import PLAY_KEY, SONGS, USERS
 
 @dataclass(frozen=True)
 class PlayLog:
-    """Distinct complete plays with their ``listen_date``, and the users and songs that make a play valid.
+    """The complete ``rows`` of a play log, its distinct ``plays``, and the users and songs that make a play valid.
 
-    ``by`` names further columns of the plays to group by.
+    Rows and plays carry their ``listen_date``. In every method, ``by`` names further columns of theirs to group by.
     """
 
+    rows: DataFrame
     plays: DataFrame
     users: DataFrame
     songs: DataFrame
 
     @classmethod
     def of(cls, streams: DataFrame, users: DataFrame, songs: DataFrame) -> "PlayLog":
+        complete = drop_null_rows(streams, PLAY_KEY)
         return cls(
-            dedup_events(drop_null_rows(streams, PLAY_KEY)).select("*", listen_date()),
+            complete.withColumn("listen_date", listen_date()),
+            dedup_events(complete).withColumn("listen_date", listen_date()),
             usable_rows(users, USERS).where(F.col("user_age") > 0),
             usable_rows(songs, SONGS).where(F.col("duration_ms") > 0),
         )
@@ -41,6 +44,12 @@ class PlayLog:
         """Each valid play once, with its song and its user."""
         return join_users(join_songs(self.plays, self.songs), self.users)
 
+    def audiences(self, by: Sequence[str] = ()) -> DataFrame:
+        """Each genre and listener once. How often a track was played does not matter, so plays are never told apart."""
+        columns = [*by, "track_genre", "user_id"]
+        heard = self.rows.select(*by, "track_id", "user_id").distinct()
+        return join_users(join_songs(heard, self.songs).select(*columns).distinct(), self.users).select(*columns)
+
     def listener_totals(self, by: Sequence[str] = ()) -> DataFrame:
         """``plays`` and ``user_total`` per genre and listener, with the listener's columns."""
         return join_users(user_genre_totals(join_songs(self.plays, self.songs), by), self.users)
@@ -54,6 +63,6 @@ class PlayLog:
         counts = join_users(self.plays, self.users).groupBy(*by, "track_id").agg(F.count("*").alias("song_plays"))
         return join_songs(counts, self.songs)
 
-    def genre_counts(self, by: Sequence[str] = (), name: str = "total_genre_listens") -> DataFrame:
-        """The plays of each played genre."""
-        return self.song_counts(by).groupBy(*by, "track_genre").agg(F.sum("song_plays").alias(name))
+    def genre_counts(self, by: Sequence[str] = ()) -> DataFrame:
+        """The plays of each played genre, as ``total_genre_listens``."""
+        return self.song_counts(by).groupBy(*by, "track_genre").agg(F.sum("song_plays").alias("total_genre_listens"))

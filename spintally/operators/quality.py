@@ -54,7 +54,8 @@ def reject_nonpositive_rows(matched: DataFrame) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per table, computed in a single job."""
-    counts = (rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    row_count = F.count("*").alias("row_count")
+    counts = (rows.select(F.lit(name).alias("table_name"), row_count) for name, rows in tables.items())
     return reduce(DataFrame.unionByName, counts)
 
 

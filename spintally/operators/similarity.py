@@ -24,13 +24,11 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     every result but hardly ever propose a pair. Proposed pairs are bounded by size and overlap, then counted in full.
     """
     memberships = materialize(memberships, "memberships")
-    reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
+    reach = materialize(memberships.groupBy("member").agg(F.count("*").alias("reach")), "reach")
     rows = lookup(memberships, reach, "member")
-    prefixes = materialize(
-        lookup(rows, _prefix_ends(rows, threshold, min_size), "set_id", where=F.col("reach") <= F.col("long.reach")),
-        "prefixes",
-    )
-    candidates = _candidates(prefixes, threshold)
+    ends = materialize(_prefix_ends(rows, threshold, min_size), "prefix-ends")
+    in_prefix = lookup(rows.where(F.col("reach") > 1), ends, "set_id", where=F.col("reach") <= F.col("long.reach"))
+    candidates = materialize(_candidates(materialize(in_prefix, "prefixes"), threshold), "candidates")
 
     small_members = memberships.withColumnRenamed("set_id", "small")
     large_members = memberships.withColumnRenamed("set_id", "large")
@@ -57,12 +55,14 @@ def _prefix_ends(rows: DataFrame, threshold: Fraction, min_size: int) -> DataFra
     """
     by_reach = Window.partitionBy("set_id").orderBy("reach")
     size = F.sum("count").over(by_reach.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    tiers = rows.groupBy("set_id", "reach").count().withColumns({"size": size, "rest": size - F.sum("count").over(by_reach)})
+    rest = size - F.sum("count").over(by_reach)
+    tiers = rows.groupBy("set_id", "reach").count().withColumns({"size": size, "rest": rest})
 
     def end(least_overlap: Fraction) -> Column:
         padded = F.col("rest") + F.floor(F.col("size") / MEMBERS_PER_EXTRA)
         enough = (padded * least_overlap.denominator < F.col("size") * least_overlap.numerator) | (F.col("rest") == 0)
-        return F.struct(F.min(F.when(enough, F.col("reach"))).alias("reach"), F.max(F.when(enough, F.col("rest"))).alias("rest"))
+        last_reach, most_left = F.min(F.when(enough, F.col("reach"))), F.max(F.when(enough, F.col("rest")))
+        return F.struct(last_reach.alias("reach"), most_left.alias("rest"))
 
     return (
         tiers.where(F.col("size") >= min_size)
@@ -84,9 +84,10 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
         )
 
     small, large = side("small", "short"), side("large", "long")
-    pieces = small.groupBy("member").agg(F.ceil(F.count("*") / SETS_PER_PIECE).alias("pieces"))
-    small = lookup(small, pieces, "member").withColumn("piece", F.pmod(F.xxhash64("small"), F.col("pieces")))
-    large = lookup(large, pieces, "member").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    needed = small.groupBy("member").agg(F.ceil(F.count("*") / SETS_PER_PIECE).alias("pieces"))
+    crowded, pieces = materialize(needed.where(F.col("pieces") > 1), "crowded"), F.coalesce("pieces", F.lit(1))
+    small = lookup(small, crowded, "member", "left").withColumn("piece", F.pmod(F.xxhash64("small"), pieces))
+    large = lookup(large, crowded, "member", "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
 
     small_size, large_size = F.col("small_size"), F.col("large_size")
     in_order = (small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large")))

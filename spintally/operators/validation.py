@@ -26,11 +26,18 @@ MATCHED = (NONPOSITIVE, VALID)
 PLAY_REJECTS = {"streams": INCOMPLETE, "joined": NONPOSITIVE}
 
 _RESERVED_COLUMNS = (*STREAMS.columns, *SONGS.columns, *USERS.columns, "processed_date")
+_NUMBERS = ("user_age", "duration_ms")
 
 
 def checked_input(rows: DataFrame, spec: InputSpec) -> DataFrame:
-    """Check the required columns, and prefix extra ones that would shadow a column of the validated table."""
+    """Check the required columns, and prefix extra ones that would shadow a column of the validated table.
+
+    An age or length that comes as text is parsed. If it is no number, it is null and its row is quarantined.
+    """
     require_columns(rows, spec.columns, spec.name)
+    for column, kind in rows.dtypes:
+        if kind == "string" and column in _NUMBERS and column in spec.columns:
+            rows = rows.withColumn(column, F.col(column).try_cast(spec.types[column]))
     extras = [column for column in rows.columns if column not in spec.columns]
     return rename_clashes(rows, extras, _RESERVED_COLUMNS, f"{spec.name.removesuffix('s')}_")
 
@@ -85,5 +92,14 @@ class Validation:
 def validate(streams: DataFrame, users: DataFrame, songs: DataFrame) -> Validation:
     """Check, deduplicate and match the three raw tables. Extra columns are carried through."""
     streams, users, songs = checked_input(streams, STREAMS), checked_input(users, USERS), checked_input(songs, SONGS)
+    streams = _with_key_type(_with_key_type(streams, users, "user_id"), songs, "track_id")
     judged = judge_plays(dedup_events(streams), usable_rows(users, USERS), usable_rows(songs, SONGS))
     return Validation(judged, {USERS.name: unusable_rows(users, USERS), SONGS.name: unusable_rows(songs, SONGS)})
+
+
+def _with_key_type(streams: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """If just one side holds ``key`` as text, convert the plays' ids, so that a malformed one cannot fail the join."""
+    given, wanted = dict(streams.dtypes)[key], dict(dimension.dtypes)[key]
+    if given == wanted or "string" not in (given, wanted):
+        return streams
+    return streams.withColumn(key, F.col(key).try_cast(wanted))

@@ -26,7 +26,8 @@ def audit_status_writes(writes: DataFrame) -> DataFrame:
         # The parser stops after the first value. Inside brackets, anything that trails the object breaks the parse.
         F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]"))).alias("json"),
     )
-    is_one_value = F.try_variant_get("json", "$[1]", "int").eqNullSafe(0) & F.try_variant_get("json", "$[2]", "variant").isNull()
+    second, third = F.try_variant_get("json", "$[1]", "int"), F.try_variant_get("json", "$[2]", "variant")
+    is_one_value = second.eqNullSafe(0) & third.isNull()
     readable = is_one_value & (F.schema_of_variant(F.try_variant_get("json", "$[0].status", "variant")) == "STRING")
     decoded = named.where(F.col("run_date").isNotNull()).withColumns(
         {name: F.when(readable, F.try_variant_get("json", f"$[0].{name}", "string")) for name in ("status", "message")}

@@ -1,16 +1,17 @@
 """Backfill: genre metrics for past days, as if each day's arrivals had been a run of their own."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.functions.times import arrival_date, date_literal, start_of
-from spintally.operators.dedup import usable_rows
-from spintally.operators.metrics import GENRE_MEASURES, genre_metrics
+from spintally.operators.metrics import GENRE_MEASURES
+from spintally.operators.playlog import PlayLog
 from spintally.operators.quality import require_columns
-from spintally.operators.validation import checked_input, enrich
+from spintally.operators.validation import checked_input
 from spintally.plans.outputs import Outputs
 from spintally.schemas import PLAY_KEY, SONGS, USERS
 from spintally.sinks.merge import partition_values
@@ -64,14 +65,14 @@ def backfill_arrival_dates(
 
 def _metrics_by_arrival(raw: RawInputs, dates: Sequence[date]) -> DataFrame:
     streams = require_columns(raw.streams, [*PLAY_KEY, "arrived_at"], "streams")
-    users = usable_rows(checked_input(raw.users, USERS), USERS)
-    songs = usable_rows(checked_input(raw.songs, SONGS), SONGS)
+    log = PlayLog.of(streams, checked_input(raw.users, USERS), checked_input(raw.songs, SONGS))
     arrived = F.col("arrived_at")
     in_range = (arrived >= start_of(min(dates))) & (arrived < start_of(max(dates) + timedelta(days=1)))
     plays = (
-        streams.where(in_range)
+        log.rows.where(in_range)
         .select(*PLAY_KEY, arrival_date().alias("metric_date"))
         .where(F.col("metric_date").isin([date_literal(day) for day in dates]))
         .distinct()
     )
-    return genre_metrics(enrich(plays, users, songs), ["metric_date"]).select("track_genre", *GENRE_MEASURES, "metric_date")
+    genres = replace(log, plays=plays).genre_metrics(["metric_date"])
+    return genres.select("track_genre", *GENRE_MEASURES, "metric_date")

@@ -17,7 +17,7 @@ from spintally.plans.validation import run_validation, write_processed
 from spintally.schemas import DEFAULT_RUN_DATE, PLAY_KEY, SONGS, STREAMS, USERS, InputSpec
 from spintally.scratch import materialize, workspace
 from spintally.session import cached, run_together
-from spintally.sinks.merge import DEFAULT_BUCKETS, bucket_of, merge, partition_values
+from spintally.sinks.merge import DEFAULT_BUCKETS, bucket_of, merge
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_table
 from spintally.sources.inputs import RawInputs, register_inputs
@@ -66,13 +66,15 @@ class StoredDimension:
         """Upsert whole rows, rewriting only their buckets. Corrections that lack a mandatory value are set aside."""
         spec = self.spec
         require_columns(corrections, [*spec.columns, "delivered_at"], f"{spec.name} corrections")
+        if not self.table.head().version:
+            raise ValueError(f"{self.table.root.path} has to be loaded before corrections can be merged into it")
         bucket = bucket_of(*spec.key, self.table.head().marks["buckets"])
         usable = drop_null_rows(corrections, spec.mandatory).withColumn("bucket", bucket)
         unusable = reject_null_rows(corrections, spec.mandatory)
         known = self.quarantine.read() if self.quarantine.head().version else unusable.limit(0)
         run_together(
             self.table.spark,
-            lambda: merge(self.table, usable, partial(apply_corrections, spec=spec), partition_values(usable, "bucket")),
+            lambda: merge(self.table, usable, partial(apply_corrections, spec=spec)),
             lambda: self.quarantine.append(unusable.subtract(known)),
         )
 
@@ -89,11 +91,12 @@ class Corrections:
 def run_replay(raw: RawInputs, corrections: Corrections, outputs: Outputs, run_date: date) -> DataFrame:
     """Judge again the plays of every corrected user and track, and return those whose outcome changed.
 
-    Their rows are replaced in the date's validated partition and joined quarantine, which inserts recovered
-    plays, updates restated ones and moves withdrawn ones to the quarantine. Other plays cannot change and are
-    carried over without being deduplicated or matched again. A second replay finds no changes.
+    Their rows are replaced in the date's validated plays, archived or not, and in its joined quarantine. That inserts
+    recovered plays, updates restated ones and moves withdrawn ones to the quarantine. Other plays cannot change and
+    are carried over without being deduplicated or matched again. A second replay finds no changes.
     """
     spark = outputs.spark
+    validated = outputs.plays_of(run_date)
     users, songs = run_together(
         spark,
         lambda: materialize(apply_corrections(starting_rows(raw.users, USERS), corrections.users, USERS), "users"),
@@ -115,10 +118,9 @@ def run_replay(raw: RawInputs, corrections: Corrections, outputs: Outputs, run_d
     plays = dedup_events(affected(drop_null_rows(checked_input(raw.streams, STREAMS), PLAY_KEY)))
     judged = judge_plays(plays, users.drop(*_MERGE_COLUMNS), songs.drop(*_MERGE_COLUMNS))
     with cached(judged.rows):
-        changes = materialize(outcome_changes(affected(stored(outputs.validated)), judged.having(VALID)), "changes")
-        run_together(
-            spark, partial(rewrite, outputs.validated, VALID), partial(rewrite, outputs.rejects["joined"], NONPOSITIVE)
-        )
+        changes = materialize(outcome_changes(affected(stored(validated)), judged.having(VALID)), "changes")
+        quarantine = outputs.rejects["joined"]
+        run_together(spark, partial(rewrite, validated, VALID), partial(rewrite, quarantine, NONPOSITIVE))
     return changes
 
 

@@ -29,10 +29,6 @@ DAILY_METRICS_SCHEMA = (
 )
 
 
-def play_ledger(spark: SparkSession, root: str) -> Table:
-    return Table(spark, root, "listen_date", LEDGER_SCHEMA)
-
-
 def admit_delivery(ledger: Table, delivery: DataFrame, dimensions: Dimensions) -> int:
     """Append the delivery's valid plays that the ledger lacks, looking only at the dates that the delivery names."""
     plays = distinct_plays(delivery)
@@ -60,7 +56,8 @@ def update_user_genre_totals(ledger: Table, totals: Table, buckets: int = DEFAUL
     if head.version and not ledger.partitions(after_version=_reached(totals)):
         return
     buckets = head.marks.get("buckets", buckets)
-    measures = [*summed_totals(), F.min("first_listen").alias("first_listen"), F.max("last_listen").alias("last_listen")]
+    span = [F.min("first_listen").alias("first_listen"), F.max("last_listen").alias("last_listen")]
+    measures = [*summed_totals(), *span]
     plays = ledger.read(after_version=_reached(totals)).withColumns(
         {
             "plays": F.lit(1),
@@ -69,10 +66,26 @@ def update_user_genre_totals(ledger: Table, totals: Table, buckets: int = DEFAUL
             "last_listen": F.col("listen_time"),
         }
     )
-    increments = plays.groupBy("track_genre", "user_id").agg(*measures).withColumn("bucket", bucket_of("user_id", buckets))
+    bucket = bucket_of("user_id", buckets)
+    increments = plays.groupBy("track_genre", "user_id").agg(*measures).withColumn("bucket", bucket)
     accumulate(totals, increments, measures, ledger_version=ledger.head().version, buckets=buckets)
 
 
+class IncrementalTables:
+    """The ledger under ``root``, with the daily genre metrics and the listener totals that are derived from it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.ledger = Table(spark, f"{root}/plays", "listen_date", LEDGER_SCHEMA)
+        self.metrics = Table(spark, f"{root}/genre_metrics", "metric_date", DAILY_METRICS_SCHEMA)
+        self.totals = Table(spark, f"{root}/user_genre_totals", "bucket")
+
+    def take_in(self, delivery: DataFrame, dimensions: Dimensions) -> list[str]:
+        """Bring all three tables up to date with a delivery of raw plays, and return the restated dates."""
+        admit_delivery(self.ledger, delivery, dimensions)
+        update_user_genre_totals(self.ledger, self.totals)
+        return restate_days(self.ledger, self.metrics)
+
+
 def split_by_arrival(streams: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
     """The rows that arrived before the first cut, between each two cuts, and from the last one on."""
     deliveries = []
@@ -84,9 +97,8 @@ def split_by_arrival(streams: DataFrame, cuts: Sequence[date]) -> list[DataFrame
 
 def restate_late_days(spark: SparkSession, data_dir: str, cut: date = date(2025, 6, 19)) -> DataFrame:
     """Load daily genre metrics from what arrived before ``cut``, take in the rest, and show what that changed."""
-    root = workspace(spark, "restate")
-    ledger = play_ledger(spark, root.at("plays"))
-    metrics = Table(spark, root.at("genre_metrics"), "metric_date", DAILY_METRICS_SCHEMA)
+    tables = IncrementalTables(spark, workspace(spark, "restate").path)
+    ledger, metrics = tables.ledger, tables.metrics
     dimensions = read_dimensions(spark, data_dir)
     first, second = split_by_arrival(read_table(spark, data_dir, "streams"), [cut])
 
@@ -119,15 +131,13 @@ def merge_user_genre_totals(
 
     ``order`` lists the deliveries as they come in. Neither it nor a delivery that comes twice affects the result.
     """
-    root = workspace(spark, "totals")
-    ledger = play_ledger(spark, root.at("plays"))
-    totals = Table(spark, root.at("user_genre_totals"), "bucket")
+    tables = IncrementalTables(spark, workspace(spark, "totals").path)
     dimensions = read_dimensions(spark, data_dir)
     deliveries = split_by_arrival(read_table(spark, data_dir, "streams"), cuts)
     for number in order:
-        admit_delivery(ledger, deliveries[number], dimensions)
-        update_user_genre_totals(ledger, totals)
-    return totals.read().drop("bucket")
+        admit_delivery(tables.ledger, deliveries[number], dimensions)
+        update_user_genre_totals(tables.ledger, tables.totals)
+    return tables.totals.read().drop("bucket")
 
 
 def _reached(derived: Table) -> int:

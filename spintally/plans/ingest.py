@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from spintally.session import run_together
 from spintally.sinks.status import SUCCESS, SUCCESS_NO_DATA, Outcome, StatusLog
 from spintally.sinks.table import Table
-from spintally.sources.landing import DATE_COLUMNS, LANDED_SCHEMA, scan_partitioned_csv
+from spintally.sources.landing import DATE_COLUMNS, LANDED_SCHEMA, CsvFiles, date_folders, folder_numbers, scan_lines
 from spintally.sources.parquet import report_scan, scan_parquet_tolerant
 
 JOB = "ingest"
 SALVAGE_JOB = "salvage"
 
-REFUSED_SCHEMA = "file_uri string, missing_columns array<string>, record_count bigint"
+REFUSED_SCHEMA = "file_uri string, missing_columns array<string>, record_count bigint, year int, month int, day int"
 
 
 class LandedTables:
-    """The typed plays, partitioned like the landing folder, and the files refused for missing columns."""
+    """The typed plays and the files refused for missing columns, both partitioned like the landing folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.plays = Table(spark, f"{root}/plays", DATE_COLUMNS, LANDED_SCHEMA)
-        self.refused = Table(spark, f"{root}/refused_files", schema=REFUSED_SCHEMA)
+        self.refused = Table(spark, f"{root}/refused_files", DATE_COLUMNS, REFUSED_SCHEMA)
         self.status = StatusLog(spark, f"{root}/status")
 
 
@@ -35,11 +35,14 @@ def run_ingest(
     """
 
     def work() -> Outcome:
-        csv = scan_partitioned_csv(landed.spark, landing_root, first, last)
+        folders = date_folders(landed.spark, landing_root, first, last)
+        csv = CsvFiles.of(scan_lines(landed.spark, landing_root, folders))
+
+        def replace(table: Table, rows: DataFrame) -> int:
+            return table.replace_partitions(table.stage(rows, cluster=False), map(folder_numbers, folders)).row_count
+
         plays, refused = run_together(
-            landed.spark,
-            lambda: landed.plays.replace_partitions(landed.plays.stage(csv.plays(), cluster=False)).row_count,
-            lambda: landed.refused.overwrite(csv.refused()).row_count,
+            landed.spark, lambda: replace(landed.plays, csv.plays()), lambda: replace(landed.refused, csv.refused())
         )
         message = f"{plays} rows read; {refused} refused files are named in {landed.refused.root.path}"
         return Outcome(SUCCESS if plays else SUCCESS_NO_DATA, message, plays, counts={"refused_files": refused})

@@ -41,22 +41,19 @@ def write_metrics(table: Table, report: DataFrame, run_date: date) -> DataFrame:
 
 def write_reports(tables: MetricTables, genres: DataFrame, song_counts: DataFrame, run_date: date) -> int:
     """Write the three reports from genre metrics and song counts, and return the number of plays behind them."""
-    spark = genres.sparkSession
 
     def genre_reports() -> int:
-        written = write_metrics(tables.genre_metrics, stamp_metric_date(genres, run_date), run_date)
-        counts = written.select("track_genre", F.col("listen_count").alias("total_genre_listens"))
-        _, plays = run_together(
-            spark,
-            lambda: tables.top_genres.replace_partition(top_genres_report(counts, run_date), run_date),
-            lambda: written.agg(F.sum("listen_count")).first()[0],
-        )
-        return plays or 0
+        table, plays = tables.genre_metrics, F.sum("listen_count").alias("plays")
+        staged = table.stage(stamp_metric_date(genres, run_date), run_date, figures=[plays])
+        table.replace_partitions(staged, [run_date])
+        counts = table.read([run_date]).select("track_genre", F.col("listen_count").alias("total_genre_listens"))
+        tables.top_genres.replace_partition(top_genres_report(counts, run_date), run_date)
+        return staged.figures["plays"] or 0
 
     def song_report() -> None:
         tables.top_songs.replace_partition(top_songs_report(song_counts, run_date), run_date)
 
-    return run_together(spark, genre_reports, song_report)[0]
+    return run_together(genres.sparkSession, genre_reports, song_report)[0]
 
 
 def run_metrics(validated: Table, tables: MetricTables, status: StatusLog, run_date: date | None = None) -> Outcome:

@@ -1,6 +1,7 @@
 """The tables that a daily run keeps under its output root."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,8 @@ class Outputs:
         self.metrics = MetricTables(spark, f"{self.root}/metrics")
         self.serving = serving_table(spark, f"{self.root}/serving/genre_metrics")
         self.status = StatusLog(spark, f"{self.root}/status")
+
+    def plays_of(self, run_date: date) -> Table:
+        """The table that holds a date's validated plays: the archive, once they have been moved there."""
+        archived = str(run_date) in self.archive.partitions() and str(run_date) not in self.validated.partitions()
+        return self.archive if archived else self.validated

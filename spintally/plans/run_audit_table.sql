@@ -1,6 +1,7 @@
 WITH named AS (
     SELECT *,
-           regexp_extract(split_part(file_path, '/', -1), '^(.+)_status_(\d{4}-\d\d-\d\d)\.json$', ['job', 'day']) AS name,
+           regexp_extract(split_part(file_path, '/', -1), '^(.+)_status_(\d{4}-\d\d-\d\d)\.json$', ['job', 'day'])
+               AS name,
            CASE WHEN json_valid(payload) THEN payload END AS object
     FROM (SELECT DISTINCT * FROM status_writes)
 ), decoded AS (

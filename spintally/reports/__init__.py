@@ -1 +1,5 @@
-"""Read-only analyses of genres, songs, listeners and data quality."""
+"""Reports beyond the three daily ones.
+
+Each module first defines functions from DataFrames to a DataFrame, which work on tables from anywhere, and then
+the one-call queries that apply them to a data folder.
+"""

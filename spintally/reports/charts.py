@@ -4,63 +4,56 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import listen_date, week_start
-from spintally.operators.joins import join_users, lookup
-from spintally.operators.metrics import (
-    GENRES_IN_CHART,
-    SONGS_PER_GENRE,
-    genre_play_counts,
-    rank_genres,
-    rank_songs_in_genre,
-    song_play_counts,
-)
+from spintally.operators.joins import join_songs, join_users, lookup
+from spintally.operators.metrics import GENRES_IN_CHART, SONGS_PER_GENRE, rank_genres, rank_songs_in_genre
+from spintally.operators.playlog import PlayLog
 from spintally.operators.ranking import top_k
 from spintally.operators.sequences import with_streak
-from spintally.schemas import SONGS, USERS
+from spintally.schemas import SONGS
 from spintally.scratch import materialize
-from spintally.sources.dataset import read_complete_rows, read_plays, read_usable, read_valid_plays
+from spintally.sources.dataset import read_complete_rows, read_play_log, read_usable
 
 
-def top_songs_by_listen_date(spark: SparkSession, data_dir: str, k: int = SONGS_PER_GENRE) -> DataFrame:
-    """Each genre's most played songs on every day of listening, however late the plays arrived."""
-    counts = song_play_counts(read_valid_plays(spark, data_dir), ["listen_date"])
-    chart = rank_songs_in_genre(counts, ["listen_date"]).where(F.col("rank") <= k)
+def daily_song_chart(daily_song_counts: DataFrame, k: int = SONGS_PER_GENRE) -> DataFrame:
+    """Each genre's ``k`` most played songs on every ``listen_date``."""
+    chart = rank_songs_in_genre(daily_song_counts, ["listen_date"]).where(F.col("rank") <= k)
     return chart.select("listen_date", "track_genre", "rank", "track_id", "track_name", "song_plays")
 
 
-def genre_chart_movement(spark: SparkSession, data_dir: str, k: int = GENRES_IN_CHART) -> DataFrame:
-    """Each day's top genres, with their rank on the day before and their unbroken run in the chart."""
-    ranked = rank_genres(genre_play_counts(read_valid_plays(spark, data_dir), ["listen_date"]), ["listen_date"])
+def chart_movement(daily_genre_counts: DataFrame, k: int = GENRES_IN_CHART) -> DataFrame:
+    """Each day's top ``k`` genres, with their rank on the day before, even beyond ``k``, and their unbroken run."""
     history = Window.partitionBy("track_genre").orderBy("listen_date")
     played_yesterday = F.datediff("listen_date", F.lag("listen_date").over(history)) == 1
-    chart = ranked.withColumn("previous_rank", F.when(played_yesterday, F.lag("rank").over(history)))
-    return with_streak(chart.where(F.col("rank") <= k), "track_genre").select(
-        "listen_date", "rank", "track_genre", "total_genre_listens", "previous_rank", F.col("streak").alias("days_in_chart")
+    chart = (
+        rank_genres(daily_genre_counts, ["listen_date"])
+        .withColumn("previous_rank", F.when(played_yesterday, F.lag("rank").over(history)))
+        .where(F.col("rank") <= k)
+    )
+    days_in_chart = F.col("streak").alias("days_in_chart")
+    return with_streak(chart, "track_genre").select(
+        "listen_date", "rank", "track_genre", "total_genre_listens", "previous_rank", days_in_chart
     )
 
 
-def top_songs_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each country's songs with most listeners, so that looping cannot lift one. No country is a chart too."""
-    song = ["user_country", "track_id", "track_name"]
+def country_charts(log: PlayLog, k: int = 10) -> DataFrame:
+    """Each country's ``k`` songs with most listeners. Listeners without a country have a chart too."""
     counts = (
-        read_valid_plays(spark, data_dir)
-        .groupBy(*song)
+        join_users(log.plays, log.users)
+        .groupBy("user_country", "track_id")
         .agg(F.count_distinct("user_id").alias("unique_listeners"), F.count("*").alias("song_plays"))
     )
-    chart = top_k(counts, ["user_country"], "unique_listeners", "track_id", k)
+    chart = top_k(join_songs(counts, log.songs), ["user_country"], "unique_listeners", "track_id", k)
     return chart.select("user_country", "rank", "track_id", "track_name", "unique_listeners", "song_plays")
 
 
-def trending_songs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Each week's tracks that gained most listeners over the calendar week before."""
-    weekly = (
-        read_complete_rows(spark, data_dir)
-        .groupBy("track_id", week_start(listen_date()).alias("week_start"))
-        .agg(F.count_distinct("user_id").alias("listeners"))
-    )
+def weekly_risers(plays: DataFrame, k: int = 20) -> DataFrame:
+    """Each week's ``k`` tracks with the greatest positive ``gain`` in listeners over the calendar week before."""
     history = Window.partitionBy("track_id").orderBy("week_start")
     played_last_week = F.datediff("week_start", F.lag("week_start").over(history)) == 7
     rising = (
-        weekly.withColumn("previous_listeners", F.when(played_last_week, F.lag("listeners").over(history)).otherwise(0))
+        plays.groupBy("track_id", week_start(listen_date()).alias("week_start"))
+        .agg(F.count_distinct("user_id").alias("listeners"))
+        .withColumn("previous_listeners", F.when(played_last_week, F.lag("listeners").over(history)).otherwise(0))
         .withColumn("gain", F.col("listeners") - F.col("previous_listeners"))
         .where(F.col("gain") > 0)
     )
@@ -68,16 +61,16 @@ def trending_songs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     return chart.select("week_start", "rank", "track_id", "listeners", "previous_listeners", "gain")
 
 
-def song_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, listeners and share of genre for every usable song, unplayed ones included.
+def catalog_performance(log: PlayLog, catalog: DataFrame) -> DataFrame:
+    """Plays, listeners and share of genre for each song of ``catalog``, which holds one usable row per track.
 
     Plays are reduced to one row per track before they meet the songs, which saves a shuffle of all plays.
     """
-    listeners = read_usable(spark, data_dir, USERS).where(F.col("user_age") > 0)
+    per_listener = log.plays.groupBy("track_id", "user_id").agg(
+        F.count("*").alias("plays"), F.max("listen_time").alias("last_listen")
+    )
     played = (
-        join_users(read_plays(spark, data_dir), listeners, "left_semi")
-        .groupBy("track_id", "user_id")
-        .agg(F.count("*").alias("plays"), F.max("listen_time").alias("last_listen"))
+        join_users(per_listener, log.users)
         .groupBy("track_id")
         .agg(
             F.sum("plays").alias("song_plays"),
@@ -87,8 +80,8 @@ def song_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     counts = ["song_plays", "unique_listeners", "repeat_listeners"]
-    catalog = lookup(read_usable(spark, data_dir, SONGS), played, "track_id", "left", F.col("duration_ms") > 0)
-    songs = materialize(catalog.fillna(0, counts), "song-totals")
+    matched = lookup(catalog, played, "track_id", "left", F.col("duration_ms") > 0)
+    songs = materialize(matched.fillna(0, counts), "song-totals")
     genres = songs.groupBy("track_genre").agg(F.sum("song_plays").alias("genre_plays"))
     return lookup(songs, genres, "track_genre").select(
         "track_id",
@@ -99,3 +92,28 @@ def song_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_listen",
         F.try_divide("song_plays", "genre_plays").alias("genre_share"),
     )
+
+
+def top_songs_by_listen_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's three most played songs on every day of listening, however late the plays arrived."""
+    return daily_song_chart(read_play_log(spark, data_dir).song_counts(["listen_date"]))
+
+
+def genre_chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's top five genres, with yesterday's rank and their run in the chart."""
+    return chart_movement(read_play_log(spark, data_dir).genre_counts(["listen_date"]))
+
+
+def top_songs_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's ten songs with most listeners, so that looping cannot lift one."""
+    return country_charts(read_play_log(spark, data_dir))
+
+
+def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's twenty tracks that gained most listeners."""
+    return weekly_risers(read_complete_rows(spark, data_dir))
+
+
+def song_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every usable song did, unplayed ones included."""
+    return catalog_performance(read_play_log(spark, data_dir), read_usable(spark, data_dir, SONGS))

@@ -1,7 +1,8 @@
 WITH headers AS (
     SELECT file_path, fields AS names, ['listen_time', 'track_id', 'user_id'] AS required,
            list_filter(required, lambda name: NOT list_contains(fields, name)) AS missing,
-           list_sort(list_distinct(list_filter(fields, lambda name: name <> '' AND NOT list_contains(required, name)))) AS extra
+           list_sort(list_distinct(list_filter(fields, lambda name: name <> '' AND NOT list_contains(required, name))))
+               AS extra
     FROM csv_lines
     WHERE line_no = 1 AND line_text <> '' AND file_name GLOB 'stream_data_*.csv'
 )

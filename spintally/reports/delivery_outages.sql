@@ -1,5 +1,6 @@
 WITH deliveries AS (
-    SELECT floor(epoch(arrived_at) / 900)::BIGINT AS slot, min(arrived_at) AS began, max(arrived_at) AS ended, count(*) AS n
+    SELECT floor(epoch(arrived_at) / 900)::BIGINT AS slot,
+           min(arrived_at) AS began, max(arrived_at) AS ended, count(*) AS n
     FROM streams
     GROUP BY slot
 )

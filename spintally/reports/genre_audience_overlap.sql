@@ -1,5 +1,6 @@
 WITH audiences AS (
-    SELECT *, count(*) OVER (PARTITION BY track_genre) AS size FROM (SELECT DISTINCT track_genre, user_id FROM valid_plays)
+    SELECT *, count(*) OVER (PARTITION BY track_genre) AS size
+    FROM (SELECT DISTINCT track_genre, user_id FROM valid_plays)
 )
 SELECT a.track_genre AS genre_a, b.track_genre AS genre_b, count(*) AS shared_listeners,
        count(*) / (a.size + b.size - count(*)) AS jaccard,

@@ -1,37 +1,31 @@
-"""Genre metrics by listening period and audience, and how genres relate and develop.
+"""Genre metrics by the time of listening, and what lies behind them.
 
 Genres that differ in case, spacing or Unicode form stay apart, and the empty genre counts.
 """
 
-from collections.abc import Iterable, Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import date_literal, listen_date, periods_of, seconds_between
-from spintally.operators.dedup import least_row
+from spintally.operators.dedup import least_row, usable_rows
 from spintally.operators.joins import join_songs, lookup_as_of
-from spintally.operators.metrics import audience_measures, genre_metrics, summed_totals, user_genre_totals
+from spintally.operators.metrics import audience_measures, genre_metrics, summed_totals
 from spintally.operators.quality import drop_null_rows
-from spintally.operators.sequences import with_next_play_time
+from spintally.operators.sequences import sum_with_next_play
 from spintally.schemas import DEFAULT_RUN_DATE, SONGS
-from spintally.scratch import materialize
-from spintally.sources.dataset import read_plays, read_table, read_usable, read_valid_plays
+from spintally.sources.dataset import read_play_log, read_plays, read_table, read_valid_plays
 
-ROLLING_SPANS = (1, 7, 28)
 BASELINE_DAYS = 14
 SKIP_BELOW_MS = 30_000
 
 
-def genre_metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre metrics by the day, week and month of listening. Longer periods are merged from the daily totals."""
+def metrics_by_period(daily_totals: DataFrame) -> DataFrame:
+    """Genre metrics by day, week and month, merged from totals per ``listen_date``, genre and listener."""
     keys = ["grain", "period_start", "track_genre"]
     return (
-        user_genre_totals(read_valid_plays(spark, data_dir), ["listen_date"])
-        .select("*", periods_of("listen_date"))
+        daily_totals.select("*", periods_of("listen_date"))
         .groupBy(*keys, "user_id")
         .agg(*summed_totals())
         .groupBy(*keys)
@@ -39,98 +33,30 @@ def genre_metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def genre_metrics_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre metrics by country and ten-year age band, with every subtotal.
-
-    ``rolled_up`` adds 4 if genre is left out, 2 if country and 1 if age band. A listener has one country and
-    one age, so only leaving out the genre needs listeners to be counted anew; all other subtotals are sums.
-    """
-    plays = read_valid_plays(spark, data_dir).withColumn("age_band", F.col("user_age") - F.col("user_age") % 10)
-    listener = ["user_id", "user_country", "age_band"]
-    per_listener = (
-        user_genre_totals(plays, listener[1:])
-        .groupingSets([[*listener, "track_genre"], listener], *listener, "track_genre")
-        .agg(*summed_totals())
-    )
-    cells = per_listener.groupBy("track_genre", "user_country", "age_band").agg(*audience_measures())
-    subsets = [["track_genre", *kept] for kept in (["user_country", "age_band"], ["user_country"], ["age_band"], [])]
-    sums = ["listen_count", "unique_listeners", "total_listening_time_ms"]
-    return (
-        cells.groupingSets(subsets, *subsets[0])
-        .agg(F.grouping_id().alias("left_out"), *(F.sum(name).alias(name) for name in sums))
-        .select(
-            (F.col("left_out") + 4 * F.col("track_genre").isNull().cast("int")).cast("int").alias("rolled_up"),
-            *subsets[0],
-            *sums,
-            (F.col("total_listening_time_ms") / F.col("unique_listeners")).alias("avg_listening_time_per_user_ms"),
-        )
-    )
-
-
-def rolling_genre_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact 1, 7 and 28-day audiences of each genre, and ``stickiness``, the daily share of the 28-day one.
-
-    A day of listening keeps someone in a span until the span runs out or their next such day takes over. Each day
-    is thus one entry and one exit, and a running sum gives the audience without copying anyone into 28 windows.
-    """
-    visits = Window.partitionBy("track_genre", "user_id").orderBy("listen_date")
-    gap = F.least(F.datediff(F.lead("listen_date").over(visits), "listen_date"), F.lit(max(ROLLING_SPANS)))
-    stays = (
-        read_valid_plays(spark, data_dir)
-        .select("track_genre", "user_id", "listen_date")
-        .distinct()
-        .withColumn("gap", gap)
-        .groupBy("track_genre", "listen_date", "gap")
-        .count()
-    )
-
-    def move(span: int, after_days: Column, sign: int) -> Column:
-        day = F.date_add("listen_date", after_days).alias("listen_date")
-        return F.struct(day, F.lit(span).alias("span"), (F.col("count") * sign).alias("change"))
-
-    entries = [move(span, F.lit(0), 1) for span in ROLLING_SPANS]
-    exits = [move(span, F.least("gap", F.lit(span)), -1) for span in ROLLING_SPANS]
-    names = {span: f"listeners_{span}d" for span in ROLLING_SPANS}
-    so_far = Window.partitionBy("track_genre").orderBy("listen_date")
-    return (
-        stays.select("track_genre", F.inline(F.array(*entries, *exits)))
-        .groupBy("track_genre", "listen_date")
-        .agg(*(F.sum(F.when(F.col("span") == span, F.col("change")).otherwise(0)).alias(n) for span, n in names.items()))
-        .withColumns({name: F.sum(name).over(so_far) for name in names.values()})
-        .where(F.col("listeners_1d") > 0)
-        .withColumn("stickiness", F.col("listeners_1d") / F.col("listeners_28d"))
-    )
-
-
-def genre_play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each genre rests on a few hits: the top three's share, and the tracks needed for 50% and 90% of plays.
+def play_concentration(song_counts: DataFrame) -> DataFrame:
+    """For each genre, the top three tracks' share of its plays, and the tracks needed for 50% and 90% of them.
 
     Tracks with equal play counts form one tier. N plays make at most about the square root of 2N tiers, so even
     the largest genre's window is small.
     """
-    tiers = (
-        read_valid_plays(spark, data_dir)
-        .groupBy("track_genre", "track_id")
-        .agg(F.count("*").alias("plays_each"))
-        .groupBy("track_genre", "plays_each")
-        .agg(F.count("*").alias("tracks"))
-    )
-    each, tracks = F.col("plays_each"), F.col("tracks")
+    each, tracks = F.col("song_plays"), F.col("count")
     order = Window.partitionBy("track_genre").orderBy(each.desc())
-    placed = tiers.withColumns(
-        {
-            "tracks_above": F.sum(tracks).over(order) - tracks,
-            "plays_above": F.sum(each * tracks).over(order) - each * tracks,
-            "listen_count": F.sum(each * tracks).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
+    whole_genre = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placement = {
+        "tracks_above": F.sum(tracks).over(order) - tracks,
+        "plays_above": F.sum(each * tracks).over(order) - each * tracks,
+        "listen_count": F.sum(each * tracks).over(whole_genre),
+    }
+    tiers = song_counts.groupBy("track_genre", "song_plays").count().withColumns(placement)
 
     def tracks_for(percent: int) -> Column:
-        needed = F.expr(f"(listen_count * {percent} - plays_above * 100 + plays_each * 100 - 1) div (plays_each * 100)")
+        # Whole hundredths of a play keep the rounding up exact.
+        lacking, per_track = F.col("listen_count") * percent - F.col("plays_above") * 100, each * 100
+        needed = F.call_function("div", lacking + per_track - 1, per_track)
         return F.min(F.when(needed.between(1, tracks), F.col("tracks_above") + needed))
 
     in_top_three = F.greatest(F.least(tracks, 3 - F.col("tracks_above")), F.lit(0))
-    return placed.groupBy("track_genre", "listen_count").agg(
+    return tiers.groupBy("track_genre", "listen_count").agg(
         F.sum(tracks).alias("played_tracks"),
         (F.sum(in_top_three * each) / F.col("listen_count")).alias("top3_share"),
         tracks_for(50).alias("tracks_for_half"),
@@ -138,66 +64,17 @@ def genre_play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listener_genres(valid: DataFrame) -> DataFrame:
-    """One row per listener with the sorted ``genres`` they played; the list is bounded by the number of genres."""
-    heard = valid.select("user_id", "track_genre").distinct()
-    return heard.groupBy("user_id").agg(F.sort_array(F.collect_list("track_genre")).alias("genres"))
-
+def anomaly_scores(daily_genre_counts: DataFrame, until: date, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """Each genre's daily plays up to ``until``, as a z-score against the days before. Silent days count as 0.
 
-def genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listeners that each two genres share, as a count, a Jaccard index and a lift over chance.
-
-    Listeners with the same genres are counted together. Each task then multiplies its listener-by-genre matrix by
-    its transpose, so no row is ever made for a listener's pair of genres.
+    Every daily count is handed to the days after it, which also brings up the days on which data is missing.
     """
-
-    def shared_counts(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            genres = chunk["genres"].flatten().dictionary_encode()
-            # The extra, nameless genre belongs to everyone, so its own count is the number of all listeners.
-            names = pa.concat_arrays([genres.dictionary, pa.nulls(1, genres.dictionary.type)])
-            member = np.zeros((chunk.num_rows, len(names)))
-            member[chunk["genres"].value_parent_indices().to_numpy(), genres.indices.to_numpy()] = 1
-            member[:, -1] = 1
-            shared = (member.T * chunk["count"].to_numpy()) @ member
-            a, b = shared.nonzero()
-            yield pa.record_batch([names.take(a), names.take(b), shared[a, b].astype("int64")], ["genre_a", "genre_b", "part"])
-
-    tastes = listener_genres(read_valid_plays(spark, data_dir)).groupBy("genres").count()
-    parts = tastes.mapInArrow(shared_counts, "genre_a string, genre_b string, part bigint")
-    matrix = materialize(parts.groupBy("genre_a", "genre_b").agg(F.sum("part").alias("shared_listeners")), "overlap")
-
-    shared = F.col("shared_listeners")
-    diagonal = matrix.where(F.col("genre_a") == F.col("genre_b"))
-    everyone = matrix.agg(F.max(shared)).scalar()
-    return (
-        matrix.where(F.col("genre_a") < F.col("genre_b"))
-        .join(diagonal.select("genre_a", shared.alias("size_a")), "genre_a")
-        .join(diagonal.select("genre_b", shared.alias("size_b")), "genre_b")
-        .select(
-            "genre_a",
-            "genre_b",
-            shared,
-            (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"),
-            (shared.cast("double") * everyone / (F.col("size_a").cast("double") * F.col("size_b"))).alias("lift"),
-        )
-    )
-
-
-def genre_anomaly_days(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Each genre's daily plays as a z-score against its previous 14 days, where silent days count as 0.
-
-    Every daily count is handed to the 14 days after it, which also brings up the days on which data is missing.
-    """
-    plays, is_own = F.col("count"), F.col("days_later") == 0
+    plays, is_own = F.col("total_genre_listens"), F.col("days_later") == 0
     exact = F.when(~is_own, plays.cast("decimal(18,0)"))
     days = (
-        read_valid_plays(spark, data_dir)
-        .groupBy("track_genre", "listen_date")
-        .count()
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
+        daily_genre_counts.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
         .withColumn("listen_date", F.date_add("listen_date", "days_later"))
-        .where(F.col("listen_date") <= date_literal(run_date))
+        .where(F.col("listen_date") <= date_literal(until))
         .groupBy("track_genre", "listen_date")
         .agg(
             F.sum(F.when(is_own, plays).otherwise(0)).alias("listen_count"),
@@ -207,8 +84,8 @@ def genre_anomaly_days(spark: SparkSession, data_dir: str, run_date: date = DEFA
         .where(F.col("total") > 0)
     )
     # Whole-number sums make the deviation exactly 0 when all days are equal.
-    mean = F.col("total").cast("double") / BASELINE_DAYS
-    deviation = F.sqrt(BASELINE_DAYS * F.col("squares") - F.col("total") * F.col("total")) / BASELINE_DAYS
+    mean = F.col("total").cast("double") / baseline_days
+    deviation = F.sqrt(baseline_days * F.col("squares") - F.col("total") * F.col("total")) / baseline_days
     return days.select(
         "track_genre",
         "listen_date",
@@ -219,36 +96,70 @@ def genre_anomaly_days(spark: SparkSession, data_dir: str, run_date: date = DEFA
     )
 
 
-def heard_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and genre, the credited time beside the time that passed before the next play, and the skip rate."""
-    heard = F.least("duration_ms", (seconds_between("listen_time", "next_time") * 1000).cast("long"))
-    skips = F.count_if(F.col("heard_ms") < F.least("duration_ms", F.lit(SKIP_BELOW_MS)))
-    return (
-        with_next_play_time(read_valid_plays(spark, data_dir))
-        .withColumn("heard_ms", heard)
-        .groupBy("listen_date", "track_genre")
-        .agg(
-            F.count("*").alias("listen_count"),
-            F.sum("duration_ms").alias("total_listening_time_ms"),
-            F.sum("heard_ms").alias("heard_time_ms"),
-            skips.alias("skips"),
-            (skips / F.count("*")).alias("skip_rate"),
-        )
+def heard_time(valid: DataFrame, skip_below_ms: int = SKIP_BELOW_MS) -> DataFrame:
+    """Per day and genre, the credited time beside the time heard before the next play began, and the skips.
+
+    A play is skipped if it was cut short within ``skip_below_ms``. A listener's last play is heard in full.
+    """
+    length = F.col("duration_ms")
+    heard = F.least(length, (seconds_between("listen_time", "next_time") * 1000).cast("long"))
+    sums = sum_with_next_play(
+        valid.withColumn("listen_date", listen_date()),
+        ["listen_date", "track_genre"],
+        totals={"listen_count": F.lit(1), "total_listening_time_ms": length},
+        followed={"unheard_ms": length - heard, "skips": (heard < F.least(length, F.lit(skip_below_ms))).cast("int")},
+        uses=["duration_ms"],
+    )
+    return sums.select(
+        "listen_date",
+        "track_genre",
+        "listen_count",
+        "total_listening_time_ms",
+        (F.col("total_listening_time_ms") - F.col("unheard_ms")).alias("heard_time_ms"),
+        "skips",
+        (F.col("skips") / F.col("listen_count")).alias("skip_rate"),
     )
 
 
-def genre_metrics_as_of_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily genre metrics that credit each play to the song as it was listed when it was played.
+def with_song_as_of_play(plays: DataFrame, songs: DataFrame, song_updates: DataFrame) -> DataFrame:
+    """Give distinct ``plays`` the genre and length that their song had then; those without a positive length drop.
 
-    A correction counts from its delivery on and never changes earlier plays. Users are not checked.
+    A correction counts from its delivery on and never changes earlier plays.
     """
-    updates = drop_null_rows(read_table(spark, data_dir, "song_updates"), SONGS.mandatory)
+    updates = drop_null_rows(song_updates, SONGS.mandatory)
     versions = (
         updates.groupBy("track_id", "delivered_at")
         .agg(least_row(updates, ["track_name", "track_genre", "duration_ms"]).alias("kept"))
         .select("track_id", "delivered_at", "kept.track_genre", "kept.duration_ms")
     )
-    plays = lookup_as_of(read_plays(spark, data_dir), versions, "track_id", "listen_time", "delivered_at")
+    corrected = lookup_as_of(plays, versions, "track_id", "listen_time", "delivered_at")
     in_force = {name: F.coalesce(F.col("version")[name], name) for name in ("track_genre", "duration_ms")}
-    credited = join_songs(plays, read_usable(spark, data_dir, SONGS), "left").withColumns(in_force)
-    return genre_metrics(credited.where(F.col("duration_ms") > 0).select("*", listen_date()), ["listen_date"])
+    credited = join_songs(corrected, usable_rows(songs, SONGS), "left").withColumns(in_force)
+    return credited.where(F.col("duration_ms") > 0).select(*plays.columns, *in_force)
+
+
+def genre_metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre metrics by the day, week and month in which people listened."""
+    return metrics_by_period(read_play_log(spark, data_dir).listener_totals(["listen_date"]))
+
+
+def genre_play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each genre rests on a few hits or on its long tail."""
+    return play_concentration(read_play_log(spark, data_dir).song_counts())
+
+
+def genre_anomaly_days(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Each genre's daily plays against its previous two weeks, to spot surges and missing data."""
+    return anomaly_scores(read_play_log(spark, data_dir).genre_counts(["listen_date"]), run_date)
+
+
+def heard_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each genre's credited time was really heard, and its daily skip rate."""
+    return heard_time(read_valid_plays(spark, data_dir))
+
+
+def genre_metrics_as_of_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily genre metrics that credit each play to the song as it was listed then. Users are not checked."""
+    songs, updates = read_table(spark, data_dir, "songs"), read_table(spark, data_dir, "song_updates")
+    credited = with_song_as_of_play(read_plays(spark, data_dir), songs, updates)
+    return genre_metrics(credited.select("*", listen_date()), ["listen_date"])

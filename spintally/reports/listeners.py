@@ -3,15 +3,16 @@
 Plays are always aggregated by listener and something finer first, so a very busy account never fills one task.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import listen_date, week_start
 from spintally.operators.joins import lookup
-from spintally.operators.metrics import user_genre_totals
 from spintally.operators.quality import drop_null_rows
 from spintally.operators.ranking import most_frequent, top_k, with_overall_rank
-from spintally.operators.sequences import session_extent, session_fragments, with_session_no, with_streak
+from spintally.operators.sequences import SESSION_GAP, session_extent, session_fragments, with_session_no, with_streak
 from spintally.scratch import materialize
 from spintally.sources.dataset import read_complete_rows, read_table, read_valid_plays
 
@@ -21,13 +22,12 @@ LOOPING_PLAYS = 50
 LISTENING_TIME = "total_listening_time_ms"
 
 
-def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per session, with its plays, credited time and main genre. Over 30 minutes without a play end one."""
-    plays = read_valid_plays(spark, data_dir)
-    fragments = session_fragments(plays, F.sum("duration_ms").alias(LISTENING_TIME), by=["track_genre"])
+def sessions(valid: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One row per session, with its plays, credited time and main genre. More than ``gap`` without a play ends one."""
+    fragments = session_fragments(valid, F.sum("duration_ms").alias(LISTENING_TIME), by=["track_genre"], gap=gap)
     measures = [*session_extent(), F.sum(LISTENING_TIME).alias(LISTENING_TIME)]
     return (
-        with_session_no(fragments)
+        with_session_no(fragments, gap)
         .groupBy("user_id", "session_no", "track_genre")
         .agg(*measures)
         .groupBy("user_id", "session_no")
@@ -35,12 +35,11 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity(plays: DataFrame) -> DataFrame:
     """Each day's listeners, split into new, continuing and returning ones, and those active seven days running."""
-    days = read_complete_rows(spark, data_dir).select("user_id", listen_date()).distinct()
     is_new, streak = F.col("previous_day").isNull(), F.col("streak")
     return (
-        with_streak(days, "user_id")
+        with_streak(plays.select("user_id", listen_date()).distinct(), "user_id")
         .groupBy("listen_date")
         .agg(
             F.count("*").alias("active_listeners"),
@@ -52,35 +51,39 @@ def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each sign-up week's users who listen in that week and in each later one."""
-    signups = drop_null_rows(read_table(spark, data_dir, "users"), ["user_id", "created_at"])
+def cohort_retention(plays: DataFrame, users: DataFrame) -> DataFrame:
+    """Active listeners per sign-up week and later week. A user signs up on their earliest listed date."""
+    signups = drop_null_rows(users, ["user_id", "created_at"])
     cohorts = signups.groupBy("user_id").agg(week_start(F.min("created_at")).alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
-    weeks = read_complete_rows(spark, data_dir).select("user_id", week_start(listen_date()).alias("week")).distinct()
-    active = (
+    weeks = plays.select("user_id", week_start(listen_date()).alias("week")).distinct()
+    retention = (F.col("active_listeners") / F.col("cohort_size")).alias("retention")
+    return (
         lookup(weeks, cohorts, "user_id", where=F.col("week") >= F.col("cohort_week"))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
         .agg(F.count("*").alias("active_listeners"))
+        .join(sizes, "cohort_week")
+        .select("cohort_week", "week_no", "cohort_size", "active_listeners", retention)
     )
-    retention = (F.col("active_listeners") / F.col("cohort_size")).alias("retention")
-    return active.join(sizes, "cohort_week").select("cohort_week", "week_no", "cohort_size", "active_listeners", retention)
 
 
-def listener_recap(spark: SparkSession, data_dir: str, top_tracks: int = 3) -> DataFrame:
-    """A summary for every listener: time listened and its rank, longest streak, favourite genre and top tracks."""
-    columns = ["user_id", "track_id", "track_genre", "duration_ms", "listen_date"]
-    plays = materialize(read_valid_plays(spark, data_dir).select(*columns), "recap-plays")
+def daily_track_totals(valid: DataFrame) -> DataFrame:
+    """``plays`` and listening time per listener, ``listen_date`` and track, with the track's genre."""
+    return valid.groupBy("user_id", listen_date(), "track_id", "track_genre").agg(
+        F.count("*").alias("plays"), F.sum("duration_ms").alias(LISTENING_TIME)
+    )
+
+
+def recaps(valid: DataFrame, top_tracks: int = 3) -> DataFrame:
+    """For every listener: time listened and its rank, active days, longest streak, favourite genre and top tracks."""
+    columns = ["user_id", "track_id", "track_genre", F.col("duration_ms").alias(LISTENING_TIME), listen_date()]
+    plays = materialize(valid.select(*columns), "recap-plays").withColumn("plays", F.lit(1))
 
     totals = (
         plays.groupBy("user_id", "track_genre")
-        .agg(F.count("*").alias("plays"), F.sum("duration_ms").alias(LISTENING_TIME))
+        .agg(*_summed())
         .groupBy("user_id")
-        .agg(
-            F.sum("plays").alias("plays"),
-            F.sum(LISTENING_TIME).alias(LISTENING_TIME),
-            most_frequent("track_genre", "plays").alias("top_genre"),
-        )
+        .agg(*_summed(), most_frequent("track_genre", "plays").alias("top_genre"))
     )
     days = (
         with_streak(plays.select("user_id", "listen_date").distinct(), "user_id")
@@ -92,23 +95,31 @@ def listener_recap(spark: SparkSession, data_dir: str, top_tracks: int = 3) -> D
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "track_id")))["track_id"].alias("top_tracks"))
     )
-    recaps = materialize(totals.join(days, "user_id").join(favourites, "user_id"), "recaps")
-    return with_overall_rank(recaps, LISTENING_TIME, "time_rank").select(
+    unranked = materialize(totals.join(days, "user_id").join(favourites, "user_id"), "recaps")
+    return with_overall_rank(unranked, LISTENING_TIME, "time_rank").select(
         "user_id", "plays", LISTENING_TIME, "active_days", "longest_streak_days", "top_genre", "top_tracks", "time_rank"
     )
 
 
-def implausible_listener_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account was credited over 24 hours, or played one track at least 50 times."""
-    return implausible_days(read_valid_plays(spark, data_dir))
+def implausible_days(track_totals: DataFrame, looping_plays: int = LOOPING_PLAYS) -> DataFrame:
+    """From :func:`daily_track_totals`, the days on which an account was credited over 24 hours or looped a track."""
+    return (
+        track_totals.groupBy("user_id", "listen_date")
+        .agg(
+            *_summed(),
+            most_frequent("track_id", "plays").alias("top_track_id"),
+            F.max("plays").alias("top_track_plays"),
+        )
+        .withColumn("over_full_day", F.col(LISTENING_TIME) > DAY_MS)
+        .withColumn("looping", F.col("top_track_plays") >= looping_plays)
+        .where(F.col("over_full_day") | F.col("looping"))
+    )
 
 
-def genre_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each genre's plays and time comes from implausible listener days, and its rank without them."""
-    columns = ["user_id", "listen_date", "track_id", "track_genre", "duration_ms"]
-    plays = materialize(read_valid_plays(spark, data_dir).select(*columns), "plays")
-    flagged = implausible_days(plays).select("user_id", "listen_date", F.lit(True).alias("suspect"))
-    daily = user_genre_totals(plays, ["listen_date"])
+def inflation_by_genre(valid: DataFrame) -> DataFrame:
+    """The plays and share of time that each genre owes to implausible days, and its rank with and without them."""
+    totals = materialize(daily_track_totals(valid), "track-totals")
+    flagged = materialize(implausible_days(totals).select("user_id", "listen_date"), "implausible-days")
 
     def suspect(measure: str) -> Column:
         return F.sum(F.when(F.col("suspect"), F.col(measure)).otherwise(0))
@@ -117,29 +128,47 @@ def genre_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.row_number().over(Window.orderBy(count.desc(), "track_genre"))
 
     genres = (
-        lookup(daily, flagged, ["user_id", "listen_date"], "left")
+        lookup(totals, flagged.withColumn("suspect", F.lit(True)), ["user_id", "listen_date"], "left")
         .groupBy("track_genre")
         .agg(
             F.sum("plays").alias("listen_count"),
             suspect("plays").alias("suspect_plays"),
-            (suspect("user_total") / F.sum("user_total")).alias("suspect_time_share"),
+            (suspect(LISTENING_TIME) / F.sum(LISTENING_TIME)).alias("suspect_time_share"),
         )
     )
     counted = F.col("listen_count")
     return genres.withColumns({"rank": rank_by(counted), "clean_rank": rank_by(counted - F.col("suspect_plays"))})
 
 
-def implausible_days(valid: DataFrame) -> DataFrame:
-    return (
-        valid.groupBy("user_id", "listen_date", "track_id")
-        .agg(F.count("*").alias("track_plays"), F.sum("duration_ms").alias(LISTENING_TIME))
-        .groupBy("user_id", "listen_date")
-        .agg(
-            F.sum("track_plays").alias("plays"),
-            F.sum(LISTENING_TIME).alias(LISTENING_TIME),
-            most_frequent("track_id", "track_plays").alias("top_track_id"),
-            F.max("track_plays").alias("top_track_plays"),
-        )
-        .withColumns({"over_full_day": F.col(LISTENING_TIME) > DAY_MS, "looping": F.col("top_track_plays") >= LOOPING_PLAYS})
-        .where(F.col("over_full_day") | F.col("looping"))
-    )
+def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's sessions, which end after more than 30 minutes without a play."""
+    return sessions(read_valid_plays(spark, data_dir))
+
+
+def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's new, continuing and returning listeners, whether or not the user table lists them."""
+    return daily_activity(read_complete_rows(spark, data_dir))
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each sign-up week's users who listen in that week and in each later one."""
+    return cohort_retention(read_complete_rows(spark, data_dir), read_table(spark, data_dir, "users"))
+
+
+def listener_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A personal summary for every listener."""
+    return recaps(read_valid_plays(spark, data_dir))
+
+
+def implausible_listener_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account was credited over 24 hours, or played one track at least 50 times."""
+    return implausible_days(daily_track_totals(read_valid_plays(spark, data_dir)))
+
+
+def genre_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far implausible listener days inflate each genre and move it in the chart."""
+    return inflation_by_genre(read_valid_plays(spark, data_dir))
+
+
+def _summed() -> list[Column]:
+    return [F.sum("plays").alias("plays"), F.sum(LISTENING_TIME).alias(LISTENING_TIME)]

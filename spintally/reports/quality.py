@@ -1,29 +1,23 @@
-"""What is wrong with the raw data, and what it costs the reports."""
+"""What is wrong with the raw tables, and what it costs the reports."""
 
-from datetime import timedelta
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
-from spintally.functions.csv_fields import header_names, split_fields
-from spintally.functions.times import arrival_date, listen_date, seconds_between, slot_number
-from spintally.operators.dedup import dedup_events
-from spintally.operators.joins import lookup
-from spintally.operators.metrics import genre_listen_count
+from spintally.functions.times import arrival_date
 from spintally.operators.quality import is_complete
-from spintally.operators.validation import INCOMPLETE, LOST, NONPOSITIVE, VALID, VERDICT, judge_plays
-from spintally.schemas import PLAY_KEY, SONGS, STREAMS, USERS, InputSpec
-from spintally.sources.dataset import read_complete_rows, read_plays, read_table, read_usable, read_valid_plays
-from spintally.sources.landing import missing_names
+from spintally.operators.validation import INCOMPLETE, LOST, NONPOSITIVE, VALID, VERDICT, validate
+from spintally.schemas import SONGS, STREAMS, USERS, InputSpec
+from spintally.sources.dataset import read_play_log, read_plays, read_table
 
 
-def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw play row by arrival date. The five classes add up to ``raw_rows``."""
-    streams = read_table(spark, data_dir, "streams")
-    judged = judge_plays(dedup_events(streams), read_usable(spark, data_dir, USERS), read_usable(spark, data_dir, SONGS))
-    rows = judged.rows.select(arrival_date(), VERDICT).unionByName(streams.select(arrival_date()), allowMissingColumns=True)
+def reconcile_rows(streams: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per arrival date, how many raw play rows fall in each of five classes. The classes add up to ``raw_rows``."""
+    judged = validate(streams, users, songs).plays.rows.select(arrival_date(), VERDICT)
+    rows = judged.unionByName(streams.select(arrival_date()), allowMissingColumns=True)
     raw_rows = F.count_if(F.col(VERDICT).isNull())
     classes = {"null_rejects": INCOMPLETE, "lost_plays": LOST, "joined_rejects": NONPOSITIVE, "validated": VALID}
     return rows.groupBy("arrival_date").agg(
@@ -33,124 +27,58 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lost_play_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The played user and track ids that have no usable row, so that their plays vanish without being rejected."""
-    plays = read_plays(spark, data_dir)
-
-    def lost(spec: InputSpec) -> DataFrame:
-        listed = read_table(spark, data_dir, spec.name).groupBy(*spec.key).agg(F.max(is_complete(spec.mandatory)).alias("usable"))
-        played = plays.groupBy(*spec.key).agg(
-            F.count("*").alias("plays"), F.min("listen_time").alias("first_listen"), F.max("listen_time").alias("last_listen")
-        )
-        reason = F.when(F.col("usable").isNull(), "unknown").when(~F.col("usable"), "quarantined")
-        return (
-            played.join(listed, list(spec.key), "left")
-            .select(*_named_key(spec), reason.alias("reason"), "plays", "first_listen", "last_listen")
-            .where(F.col("reason").isNotNull())
-        )
-
-    return lost(USERS).unionByName(lost(SONGS))
-
-
-def conflicting_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users and songs listed with differing rows, the columns that differ, and the plays that depend on the choice."""
-    plays = read_plays(spark, data_dir)
-
-    def conflicts(spec: InputSpec) -> DataFrame:
-        def differs(column: str) -> Column:
-            return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
-
-        differing = F.array_compact(F.array(*(F.when(differs(c), c) for c in spec.columns if c not in spec.key)))
-        keys = (
-            read_table(spark, data_dir, spec.name)
-            .where(is_complete(spec.key))
-            .groupBy(*spec.columns)
-            .count()
-            .groupBy(*spec.key)
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"), differing.alias("differing_columns"))
-            .where(F.col("versions") > 1)
-        )
-        return keys.join(plays.groupBy(*spec.key).count(), list(spec.key), "left").select(
-            *_named_key(spec), "row_count", "versions", "differing_columns", F.coalesce("count", F.lit(0)).alias("plays")
-        )
-
-    return conflicts(USERS).unionByName(conflicts(SONGS))
-
-
-def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's plays arrive and how many are sent again, to tell when a day is final.
-
-    The percentiles are exact. They come from a count of plays per second of delay, whose size depends on the range
-    of delays and not on the number of plays.
-    """
-    plays = (
-        read_complete_rows(spark, data_dir)
-        .groupBy(*PLAY_KEY)
-        .agg(F.min("arrived_at").alias("arrived_at"), F.max("arrived_at").alias("last_arrival"))
-        .select(
-            listen_date(),
-            F.floor(seconds_between("listen_time", "arrived_at")).cast("long").alias("delay"),
-            (arrival_date() > listen_date()).alias("late"),
-            (F.col("last_arrival") > F.col("arrived_at")).alias("resent"),
+def lost_keys(plays: DataFrame, dimension: DataFrame, spec: InputSpec) -> DataFrame:
+    """The ids in distinct ``plays`` for which a raw user or song table has no row, or only quarantined ones."""
+    listed = dimension.groupBy(*spec.key).agg(F.max(is_complete(spec.mandatory)).alias("usable"))
+    reason = F.when(F.col("usable").isNull(), "unknown").when(~F.col("usable"), "quarantined")
+    return (
+        plays.groupBy(*spec.key)
+        .agg(
+            F.count("*").alias("plays"),
+            F.min("listen_time").alias("first_listen"),
+            F.max("listen_time").alias("last_listen"),
         )
-    )
-    by_delay = Window.partitionBy("listen_date").orderBy("delay")
-    whole_day = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    delays = (
-        plays.groupBy("listen_date", "delay")
-        .agg(F.count("*").alias("count"), F.count_if("late").alias("late"), F.count_if("resent").alias("resent"))
-        .withColumns({"reached": F.sum("count").over(by_delay), "plays": F.sum("count").over(whole_day)})
+        .join(listed, list(spec.key), "left")
+        .select(*_named_key(spec), reason.alias("reason"), "plays", "first_listen", "last_listen")
+        .where(F.col("reason").isNotNull())
     )
 
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("reached") * 100 >= F.col("plays") * percent, F.col("delay"))).alias(f"p{percent}_delay_s")
-
-    return delays.groupBy("listen_date", "plays").agg(
-        F.sum("late").alias("late_plays"),
-        F.sum(F.when(F.col("delay") < 0, F.col("count")).otherwise(0)).alias("early_plays"),
-        F.sum("resent").alias("resent_plays"),
-        percentile(50),
-        percentile(99),
-        F.max("delay").alias("max_delay_s"),
-    )
 
+def conflicting_keys(plays: DataFrame, dimension: DataFrame, spec: InputSpec) -> DataFrame:
+    """The ids that a raw user or song table lists with differing rows, with those columns and the ids' ``plays``."""
 
-def delivery_outages(spark: SparkSession, data_dir: str, interval: timedelta = timedelta(minutes=15)) -> DataFrame:
-    """Stretches in which at least one whole delivery interval passed without a row, and the rush that ended them.
+    def differs(column: str) -> Column:
+        return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
 
-    ``catch_up_ratio`` compares the rows of the first interval after the outage with those of the last one before.
-    """
-    timeline = Window.orderBy("slot")
+    values = [column for column in spec.columns if column not in spec.key]
+    differing = F.array_compact(F.array(*(F.when(differs(column), column) for column in values)))
+    played = F.coalesce("count", F.lit(0)).alias("plays")
     return (
-        read_table(spark, data_dir, "streams")
-        .groupBy(slot_number("arrived_at", interval).alias("slot"))
-        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"), F.count("*").alias("rows"))
-        .select(
-            F.lag("last").over(timeline).alias("silent_from"),
-            F.col("first").alias("silent_until"),
-            (F.col("slot") - F.lag("slot").over(timeline) - 1).alias("missed_deliveries"),
-            (F.col("rows") / F.lag("rows").over(timeline)).alias("catch_up_ratio"),
-        )
-        .where(F.col("missed_deliveries") > 0)
+        dimension.where(is_complete(spec.key))
+        .groupBy(*spec.columns)
+        .count()
+        .groupBy(*spec.key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"), differing.alias("differing_columns"))
+        .where(F.col("versions") > 1)
+        .join(plays.groupBy(*spec.key).count(), list(spec.key), "left")
+        .select(*_named_key(spec), "row_count", "versions", "differing_columns", played)
     )
 
 
-def genre_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genres that the reports keep apart only for their case, padding or Unicode form.
+def spelling_variants(genre_counts: DataFrame) -> DataFrame:
+    """Genres that differ only in case, padding or Unicode form.
 
     Each spelling comes with its group's most played one and the share of the group's plays that it holds.
     """
+    plays = F.col("total_genre_listens")
     group = Window.partitionBy(F.collate(F.trim("track_genre"), "UNICODE_CI"))
-    return (
-        genre_listen_count(read_valid_plays(spark, data_dir))
-        .select(
-            F.first("track_genre").over(group.orderBy(F.desc("listen_count"), "track_genre")).alias("usual_spelling"),
-            "track_genre",
-            "listen_count",
-            (F.col("listen_count") / F.sum("listen_count").over(group)).alias("share"),
-        )
-        .where(F.col("share") < 1)
+    spellings = genre_counts.select(
+        F.first("track_genre").over(group.orderBy(plays.desc(), "track_genre")).alias("usual_spelling"),
+        "track_genre",
+        plays.alias("listen_count"),
+        (plays / F.sum(plays).over(group)).alias("share"),
     )
+    return spellings.where(F.col("share") < 1)
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
@@ -160,7 +88,7 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """
     names = rows.columns
 
-    def any_of(kind: type, test) -> Column:
+    def any_of(kind: type[DataType], test: Callable[[Column], Column]) -> Column:
         tests = (test(F.col(field.name)) for field in rows.schema if isinstance(field.dataType, kind))
         return F.coalesce(*tests, F.lit(False))
 
@@ -171,7 +99,7 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
         .select(
             "column_name",
             "rows",
-            any_of(object, lambda value: F.when(value.isNotNull(), True)).alias("is_set"),
+            any_of(DataType, lambda value: F.when(value.isNotNull(), True)).alias("is_set"),
             any_of(StringType, lambda text: text == "").alias("is_empty"),
             any_of(IntegralType, lambda number: number <= 0).alias("is_nonpositive"),
         )
@@ -196,50 +124,35 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw play row: repeated, incomplete, lost in the joins, rejected after them, or validated."""
+    return reconcile_rows(*(read_table(spark, data_dir, spec.name) for spec in (STREAMS, USERS, SONGS)))
+
+
+def lost_play_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user and track ids whose plays vanish in the joins without being rejected, and why."""
+    plays = read_plays(spark, data_dir)
+    users, songs = (lost_keys(plays, read_table(spark, data_dir, spec.name), spec) for spec in (USERS, SONGS))
+    return users.unionByName(songs)
+
+
+def conflicting_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and songs listed with differing rows, and the plays that depend on which row survives."""
+    plays = read_plays(spark, data_dir)
+    users, songs = (conflicting_keys(plays, read_table(spark, data_dir, spec.name), spec) for spec in (USERS, SONGS))
+    return users.unionByName(songs)
+
+
+def genre_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that the reports keep apart only for their spelling."""
+    return spelling_variants(read_play_log(spark, data_dir).genre_counts())
+
+
 def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column profile of the raw plays, users and songs. Nothing is cleaned first."""
     profiles = (profile_columns(read_table(spark, data_dir, spec.name), spec.name) for spec in (STREAMS, USERS, SONGS))
     return reduce(DataFrame.unionByName, profiles)
 
 
-def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for every delivered file in ``stream_lines``, with its missing and extra columns and ragged records."""
-    lines = read_table(spark, data_dir, "stream_lines")
-    text = F.col("line_text")
-    is_play_file = F.col("file_path").rlike(r"(?:\A|/)stream_data_[^/]*\.csv\z")
-    headers = lines.where((F.col("line_no") == 1) & (text != "") & is_play_file).select(
-        "file_path", header_names(text).alias("names")
-    )
-    width = F.when((F.col("line_no") > 1) & (text != ""), F.size(split_fields(text)))
-    widths = lines.groupBy("file_path", width.alias("width")).count()
-
-    def records_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    names, none = F.col("names"), F.array().cast("array<string>")
-    verdict = (
-        F.when(~is_play_file, "ignored")
-        .when(names.isNull(), "empty")
-        .when(F.size(missing_names(names)) > 0, "missing_columns")
-        .otherwise("ok")
-    )
-    return (
-        widths.join(headers, "file_path", "left")
-        .groupBy("file_path", "names")
-        .agg(
-            records_where(F.col("width").isNotNull()).alias("record_count"),
-            records_where(F.col("width") != F.array_size(names)).alias("ragged_records"),
-        )
-        .select(
-            "file_path",
-            verdict.alias("verdict"),
-            F.coalesce(missing_names(names), none).alias("missing_columns"),
-            F.coalesce(F.sort_array(F.array_except(names, F.lit([*STREAMS.columns, ""]))), none).alias("extra_columns"),
-            "record_count",
-            "ragged_records",
-        )
-    )
-
-
 def _named_key(spec: InputSpec) -> list[Column]:
     return [F.lit(spec.name).alias("dimension"), F.col(*spec.key).cast("string").alias("key_value")]

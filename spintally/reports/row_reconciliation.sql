@@ -1,6 +1,7 @@
 WITH classed AS (
     SELECT arrived_at::DATE AS arrival_date,
-           CASE WHEN row_number() OVER (PARTITION BY user_id, track_id, listen_time ORDER BY arrived_at) > 1 THEN 'duplicate'
+           CASE WHEN row_number() OVER (PARTITION BY user_id, track_id, listen_time ORDER BY arrived_at) > 1
+                THEN 'duplicate'
                 WHEN user_id IS NULL OR track_id IS NULL OR listen_time IS NULL THEN 'null'
                 WHEN user_age IS NULL OR duration_ms IS NULL THEN 'lost'
                 WHEN user_age <= 0 OR duration_ms <= 0 THEN 'joined'

@@ -1,39 +1,37 @@
 """Approximate answers in bounded memory, and a stable sample of listeners."""
 
+from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import listen_date, periods_of, week_start
-from spintally.operators.metrics import user_genre_totals
 from spintally.scratch import workspace
 from spintally.sinks.merge import upsert
 from spintally.sinks.table import Table
-from spintally.sources.dataset import read_complete_rows, read_table, read_valid_plays
+from spintally.sources.dataset import read_complete_rows, read_play_log, read_table
 
 
-def approx_track_listeners(spark: SparkSession, data_dir: str, log2_entries: int = 12) -> DataFrame:
-    """Every track's weekly audience: exact up to 4,096 listeners, and within about 1.6% beyond.
+def weekly_audience_estimates(plays: DataFrame, log2_entries: int = 12) -> DataFrame:
+    """Every track's weekly audience: by default exact up to 4,096 listeners, and within about 1.6% beyond.
 
     A theta sketch keeps the smallest hashes it has seen. Unlike a HyperLogLog estimate, its result does not depend
     on the order or repetition of rows.
     """
-    listeners = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log2_entries))
-    return (
-        read_complete_rows(spark, data_dir)
-        .groupBy("track_id", week_start(listen_date()).alias("week_start"))
-        .agg(listeners.alias("approx_listeners"))
-    )
+    listeners = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log2_entries)).alias("approx_listeners")
+    return plays.groupBy("track_id", week_start(listen_date()).alias("week_start")).agg(listeners)
 
 
-def store_audience_sketches(valid: DataFrame, sketches: Table, log2_registers: int = 14) -> None:
-    """Store a play count and a HyperLogLog sketch of the listeners (at most 16 KB) for each day and genre in ``valid``.
+def store_audience_sketches(daily_totals: DataFrame, sketches: Table, log2_registers: int = 14) -> None:
+    """Store a play count and a HyperLogLog sketch of the listeners (at most 16 KB) for each day and genre.
 
-    ``sketches`` is partitioned by ``month``. The given days replace their earlier summaries; other days stay.
+    ``daily_totals`` holds the ``plays`` per ``listen_date``, genre and listener. ``sketches`` is partitioned by
+    ``month``. The given days and genres replace their earlier summaries; others stay.
     """
-    daily = valid.groupBy("listen_date", "track_genre").agg(
-        F.count("*").alias("listen_count"), F.hll_sketch_agg("user_id", log2_registers).alias("listeners")
+    daily = daily_totals.groupBy("listen_date", "track_genre").agg(
+        F.sum("plays").alias("listen_count"), F.hll_sketch_agg("user_id", log2_registers).alias("listeners")
     )
     upsert(sketches, daily.withColumn("month", F.trunc("listen_date", "month")), ["listen_date", "track_genre"])
 
@@ -50,58 +48,68 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
     )
 
 
-def listener_sketch_rollup(spark: SparkSession, data_dir: str, sketch_root: str | None = None) -> DataFrame:
-    """Store the daily audience summaries of a data folder and answer all periods from them."""
-    sketches = Table(spark, sketch_root or workspace(spark, "sketches").path, "month")
-    store_audience_sketches(read_valid_plays(spark, data_dir), sketches)
-    return roll_up_sketches(sketches.read())
-
-
-def approx_listening_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
-    """The median, 90th and 99th percentile of time per listener in each genre, to a rank error of 1 / ``accuracy``."""
-    percents = (50, 90, 99)
+def time_quantiles(totals: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
+    """Percentiles of each genre's totals per listener, to a rank error of 1 / ``accuracy``."""
     quantiles = F.percentile_approx("user_total", [percent / 100 for percent in percents], accuracy)
-    return (
-        user_genre_totals(read_valid_plays(spark, data_dir))
-        .groupBy("track_genre")
-        .agg(
-            F.count("*").alias("unique_listeners"),
-            *(quantiles[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)),
-        )
+    return totals.groupBy("track_genre").agg(
+        F.count("*").alias("unique_listeners"),
+        *(quantiles[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)),
     )
 
 
-def heavy_hitters(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
+def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: Fraction = Fraction("0.002")) -> DataFrame:
     """The values that hold at least ``share`` of a column's non-null rows, with their row counts.
 
     A first pass keeps 2 / ``share`` Misra-Gries counters per task, which cannot miss such a value. A second pass
-    counts just those candidates, so neither pass shuffles more than a bounded number of keys per task.
+    counts those candidates, and all other values as one. That number of keys bounds the broadcast, each task's
+    part of the shuffle, and the window.
     """
 
     def hitters(column: str) -> DataFrame:
         values = rows.select(F.col(column).alias("value")).dropna()
-        candidates = values.freqItems(["value"], share / 2).select(F.explode("value_freqItems").alias("value"))
+        candidates = values.freqItems(["value"], float(share / 2)).select(F.explode("value_freqItems").alias("value"))
+        named = candidates.withColumn("key_value", F.col("value").cast("string"))
         return (
-            values.join(F.broadcast(candidates), "value")
-            .groupBy(F.lit(column).alias("key_column"), F.col("value").cast("string").alias("key_value"))
+            values.join(F.broadcast(named), "value", "left")
+            .groupBy("key_value")
             .agg(F.count("*").alias("approx_rows"))
-            .where(F.col("approx_rows") >= values.agg(F.count("*") * F.lit(str(share)).cast("decimal(12,12)")).scalar())
+            .withColumn("all_rows", F.sum("approx_rows").over(Window.partitionBy()))
+            .where(F.col("key_value").isNotNull())
+            .where(F.col("approx_rows") * share.denominator >= F.col("all_rows") * share.numerator)
+            .select(F.lit(column).alias("key_column"), "key_value", "approx_rows")
         )
 
     return reduce(DataFrame.unionByName, map(hitters, columns))
 
 
-def heavy_hitter_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """The accounts and tracks that dominate the raw play log, repeats included."""
-    return heavy_hitters(read_table(spark, data_dir, "streams"), ["user_id", "track_id"], share)
-
-
 def in_sample(key: str, fraction: float, seed: int) -> Column:
     """True for a ``fraction`` of all non-null keys, decided by the key and the seed alone."""
     position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
     return F.col(key).isNotNull() & (position < fraction)
 
 
+def approx_track_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cheap estimate of every track's weekly audience."""
+    return weekly_audience_estimates(read_complete_rows(spark, data_dir))
+
+
+def listener_sketch_rollup(spark: SparkSession, data_dir: str, sketch_root: str | None = None) -> DataFrame:
+    """Store the daily audience summaries of a data folder and answer all periods from them."""
+    sketches = Table(spark, sketch_root or workspace(spark, "sketches").path, "month")
+    store_audience_sketches(read_play_log(spark, data_dir).listener_totals(["listen_date"]), sketches)
+    return roll_up_sketches(sketches.read())
+
+
+def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median, 90th and 99th percentile of time per listener in each genre, which the average hides."""
+    return time_quantiles(read_play_log(spark, data_dir).listener_totals())
+
+
+def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts and tracks that hold at least 0.2% of the raw play log, repeats included."""
+    return heavy_hitters(read_table(spark, data_dir, "streams"), ["user_id", "track_id"])
+
+
 def sample_listeners(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """The complete raw histories of a stable sample of listeners. Added data never changes who belongs to it."""
     return read_table(spark, data_dir, "streams").where(in_sample("user_id", fraction, seed))

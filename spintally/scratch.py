@@ -71,6 +71,14 @@ def save(rows: DataFrame, purpose: str, **figures: Column) -> Saved:
     return Saved(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("row_count"), measured, folder)
 
 
+@contextmanager
+def saved(rows: DataFrame, purpose: str, **figures: Column) -> Iterator[Saved]:
+    """Like :func:`save`, for a result that is needed only inside the block."""
+    result = save(rows, purpose, **figures)
+    with result.folder:
+        yield result
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once for several readers."""
     return save(rows, purpose).rows

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
+from decimal import Decimal
 from hashlib import sha256
 from uuid import uuid4
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.operators.items import ITEM_COLUMNS, ITEM_KEY, ITEM_SCHEMA, prune_empty_attributes, with_outcome
-from spintally.sinks.merge import upsert
+from spintally.sinks.merge import merge
 from spintally.sinks.table import Table
 
 # Stores a batch of items, each replacing the one with its key, and returns once they are durable. It raises if
@@ -27,9 +28,13 @@ def serving_table(spark: SparkSession, root: str) -> Table:
 
 def upsert_serving(serving: Table, items: DataFrame, dates: list[str] | None = None) -> None:
     """Store whole items by date and genre. Of several items with one key, the one with most plays is kept."""
-    measures = F.struct(*(column for column in ITEM_COLUMNS if column not in ITEM_KEY))
-    keyed = items.groupBy(*ITEM_KEY).agg(F.max(measures).alias("item")).select(*ITEM_KEY, "item.*")
-    upsert(serving, keyed, ITEM_KEY, dates)
+    winner = F.max(F.struct("is_new", *(column for column in ITEM_COLUMNS if column not in ITEM_KEY)))
+
+    def replace_keys(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
+        return both.groupBy(*ITEM_KEY).agg(winner.alias("item")).select(*ITEM_KEY, "item.*").drop("is_new")
+
+    merge(serving, items.select(*ITEM_COLUMNS), replace_keys, dates)
 
 
 def send_items(items: DataFrame, writer: BatchWriter, batch_size: int = ITEMS_PER_BATCH) -> DataFrame:
@@ -67,6 +72,9 @@ def folder_writer(root: str) -> BatchWriter:
     key_names = ITEM_KEY
     location = root if ":" in root else os.path.abspath(root)
 
+    def without_trailing_zeros(number: Decimal) -> str:
+        return f"{number:.18f}".rstrip("0").rstrip(".")
+
     def write(items: list[dict]) -> None:
         from pyarrow import fs
 
@@ -76,7 +84,7 @@ def folder_writer(root: str) -> BatchWriter:
             key = sha256(json.dumps([item[name] for name in key_names]).encode()).hexdigest()
             draft = f"{folder}/.{uuid4().hex}"
             with store.open_output_stream(draft) as stream:
-                stream.write(json.dumps(item, default=lambda number: format(number.normalize(), "f")).encode())
+                stream.write(json.dumps(item, default=without_trailing_zeros).encode())
             store.move(draft, f"{folder}/{key}.json")
 
     return write

@@ -4,11 +4,12 @@ Spark writes every change to a new folder, ``write_id=.../<partition>=.../``. A
 ``_commits/`` then lists the folders that make up the table. Readers follow the newest list, so a job that stops
 at any point leaves the previous table whole, and a job may read the very partitions it replaces.
 
-A table has one writer at a time. A plain partitioned Parquet folder can be opened as a table too; its first
-commit takes over the partitions found there.
+A table has one writer at a time. A plain partitioned Parquet folder can be opened as a table too. Its first
+commit takes over the partitions found there, and from then on other tools must not write to it.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -16,7 +17,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +26,11 @@ from spintally.functions.names import quoted
 from spintally.sources.parquet import no_rows
 
 _WRITE = "write_id"
+_TAKEN_OVER = "taken_over"
+
+# How partition folders spell a null value, and the characters that they percent-encode.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 @dataclass(frozen=True)
@@ -40,12 +45,13 @@ class Commit:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written, but not yet part of the table."""
+    """Rows that are written, but not yet part of the table, with the ``figures`` measured while writing them."""
 
     folders: list[str]
     schema: StructType
     row_count: int
     base_version: int
+    figures: dict = field(default_factory=dict)
 
 
 class Table:
@@ -61,12 +67,17 @@ class Table:
         self._partition_glob = "/".join(f"{column}=*" for column in self.partition_by)
         self._written: dict[str, OwnFolder] = {}
         self._retired: list[str] = []
+        self._head: Commit | None = None
 
     def head(self) -> Commit:
-        newest = self.root.last("_commits/*.json")
-        if newest:
-            return Commit(**json.loads(self.root.read_text(newest)))
-        return Commit(0, self.root.glob(self._partition_glob or "*.parquet"))
+        """The current state. The commits are listed again only if someone else has added one."""
+        if self._head is None or self.root.has(_commit_file(self._head.version + 1)):
+            newest = self.root.last("_commits/*.json")
+            if not newest:
+                found = self.root.glob(self._partition_glob or "*.parquet")
+                return Commit(0, found, marks={_TAKEN_OVER: found})
+            self._head = Commit(**json.loads(self.root.read_text(newest)))
+        return self._head
 
     def partitions(self, after_version: int = -1) -> list[str | None]:
         """The sorted values, as text, of the first partition column; optionally only those written since a version."""
@@ -93,8 +104,15 @@ class Table:
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._scan(staged.folders, staged.schema, {})
 
-    def stage(self, rows: DataFrame, partition: object = None, cluster: bool = True, **options: object) -> Staged:
-        """Write ``rows`` to a new folder without changing the table.
+    def stage(
+        self,
+        rows: DataFrame,
+        partition: object = None,
+        cluster: bool = True,
+        figures: Sequence[Column] = (),
+        **options: object,
+    ) -> Staged:
+        """Write ``rows`` to a new folder without changing the table, computing the aggregates ``figures`` on the way.
 
         With ``partition``, all rows belong to that one and are written as they are, with no sort or shuffle.
         Otherwise they are first gathered by partition, unless ``cluster`` is off; Spark then merges small
@@ -104,7 +122,7 @@ class Table:
         watch = Observation()
 
         def writer(frame: DataFrame):
-            return frame.observe(watch, F.count("*").alias("rows")).write.options(**options)
+            return frame.observe(watch, F.count("*").alias("rows"), *figures).write.options(**options)
 
         if partition is not None:
             paths = [self._path_of(partition)]
@@ -117,7 +135,7 @@ class Table:
             paths = [""]
             writer(rows).parquet(target.path)
 
-        return self._staged_in(target, paths, rows.schema, watch.get["rows"])
+        return self._staged_in(target, paths, rows.schema, **watch.get)
 
     def stage_files(self, source: OwnFolder, name: str, schema: StructType, rows: int, partition: object) -> Staged:
         """Stage as one partition the ``rows`` that this run has written to a subfolder of ``source``, by moving it."""
@@ -155,21 +173,26 @@ class Table:
             self._reclaim()
 
     def unused_folders(self) -> list[str]:
-        """Folders that earlier runs left behind. The library never removes them; a retention policy may."""
-        patterns = [f"{_WRITE}=*/{self._partition_glob}".rstrip("/"), self._partition_glob or "*.parquet"]
-        current = set(self.head().folders)
-        return [self.root.at(name) for pattern in patterns for name in self.root.glob(pattern) if name not in current]
+        """Folders that earlier runs left behind. The library never removes them; a retention policy may.
+
+        A write that may still be going on is not among them, nor is a folder that was never part of the table.
+        """
+        head = self.head()
+        written = self.root.glob(f"{_WRITE}=*/{self._partition_glob}".rstrip("/"))
+        finished = {name for name in written if _version_of(name) <= head.version}
+        taken_over = set(filter(self.root.has, head.marks[_TAKEN_OVER]))
+        return [self.root.at(name) for name in sorted((finished | taken_over) - set(head.folders))]
 
     def _new_folder(self) -> OwnFolder:
         return OwnFolder(self.spark, self.root.path, f"{_WRITE}={self.head().version + 1:08d}")
 
-    def _staged_in(self, target: OwnFolder, paths: list[str], schema: StructType, row_count: int) -> Staged:
-        if not row_count:
+    def _staged_in(self, target: OwnFolder, paths: list[str], schema: StructType, rows: int, **figures) -> Staged:
+        if not rows:
             target.remove()
             paths = []
         folders = [f"{target.name}/{path}".rstrip("/") for path in paths]
         self._written.update(dict.fromkeys(folders, target))
-        return Staged(folders, schema, row_count, _version_of(target.name) - 1)
+        return Staged(folders, schema, rows, _version_of(target.name) - 1, figures)
 
     def _staged(self, rows: DataFrame | Staged) -> Staged:
         return rows if isinstance(rows, Staged) else self.stage(rows)
@@ -186,8 +209,9 @@ class Table:
         )
         draft = f"_commits/{uuid4().hex}.draft"
         self.root.write_text(draft, json.dumps(asdict(commit)))
-        if not self.root.take(self.root.at(draft), f"_commits/{commit.version:08d}.json"):
+        if not self.root.take(self.root.at(draft), _commit_file(commit.version)):
             raise RuntimeError(f"another job changed {self.root.path} during this write")
+        self._head = commit
         # Folders stay for one more commit after they are replaced, so that reads in progress can finish.
         self._reclaim()
         self._retired = [folder for folder in head.folders if retires(folder) and folder in self._written]
@@ -210,25 +234,36 @@ class Table:
 
     def _scan_layout(self, folders: list[str], schema: StructType | None, options: Mapping[str, str]) -> DataFrame:
         paths = [self.root.at(folder) for folder in folders]
-        reader = self.spark.read.options(basePath=self.root.path, **options)
-        if schema:
-            return reader.schema(schema).parquet(*paths).drop(_WRITE)
+        reader = self.spark.read.schema(schema or self._schema_of_files(paths))
+        return reader.options(basePath=self.root.path, **options).parquet(*paths).drop(_WRITE)
+
+    def _schema_of_files(self, paths: list[str]) -> StructType | str:
+        """The columns of all readable files. A zero-byte file has none; a damaged one fails later, when it is read."""
+        reader = self.spark.read.options(basePath=self.root.path, mergeSchema=True, ignoreCorruptFiles=True)
         try:
-            return reader.parquet(*paths, mergeSchema=True)
+            return reader.parquet(*paths).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return reader.schema(self._declared or StructType()).parquet(*paths)
+            return self._declared or StructType()
 
     def _path_of(self, partition: object) -> str:
         values = partition if isinstance(partition, tuple) else (partition,)
-        texts = (_NULL_PARTITION if value is None else value for value in values)
+        texts = (_NULL_PARTITION if value is None else _encoded(str(value)) for value in values)
         return "/".join(f"{column}={text}" for column, text in zip(self.partition_by, texts, strict=True))
 
     def _paths_of(self, partitions: Iterable) -> set[str]:
         return {self._path_of(partition) for partition in partitions}
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
+def _encoded(value: str) -> str:
+    return _ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
+
 def _version_of(folder: str) -> int:
     """The commit that added ``folder``; 0 for one that was taken over."""
     return int(folder.partition("=")[2].partition("-")[0]) if folder.startswith(f"{_WRITE}=") else 0

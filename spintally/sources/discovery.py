@@ -1,14 +1,13 @@
 """Find out what the landing folder holds: its columns and their types, and the dates that have data."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spintally.folders import Folder
 from spintally.functions.csv_fields import parse_integer, parse_number, parse_time, split_fields, unquote
 from spintally.sources.landing import (
     DATE_COLUMNS,
-    DATE_FOLDERS,
     CsvFiles,
+    date_folders,
     describe_files,
     folder_date,
     scan_lines,
@@ -22,8 +21,11 @@ def infer_columns(csv: CsvFiles) -> DataFrame:
 
     Names are case-sensitive, and one repeated within a header counts at its first position.
     """
-    names = F.transform("names", lambda name, i: F.when((name != "") & (F.array_position("names", name) == i + 1), name))
-    files = csv.files.select("file_uri", "header", names.alias("names"))
+
+    def first_mention(name: Column, index: Column) -> Column:
+        return F.when((name != "") & (F.array_position("names", name) == index + 1), name)
+
+    files = csv.files.select("file_uri", "header", F.transform("names", first_mention).alias("names"))
     mentions = files.select(F.explode("names").alias("column_name"), F.lit(None).cast("string").alias("text"))
     values = (
         csv.records(files)
@@ -52,9 +54,8 @@ def infer_columns(csv: CsvFiles) -> DataFrame:
         .when(F.col("timestamp_values") == every, "timestamp")
         .otherwise("string")
     )
-    return counts.select(
-        "column_name", inferred.alias("inferred_type"), "file_count", "value_count", "integer_values", "timestamp_values"
-    )
+    evidence = ["file_count", "value_count", "integer_values", "timestamp_values"]
+    return counts.select("column_name", inferred.alias("inferred_type"), *evidence)
 
 
 def landing_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,7 @@ def landing_calendar(spark: SparkSession, root: str) -> DataFrame:
 
     A date without a folder, or with only zero-byte and header-only files, has none. A missing root has no dates.
     """
-    folders = [folder for folder in Folder(spark, root).glob(DATE_FOLDERS) if folder_date(folder)]
+    folders = [folder for folder in date_folders(spark, root) if folder_date(folder)]
     lines = scan_lines(spark, root, folders)
     day = F.make_date(*DATE_COLUMNS).alias("folder_date")
     listed = with_file_location(listed_files(lines)).select(day, F.lit(None).cast("long").alias("record_count"))

@@ -1,7 +1,8 @@
 """Read the landing folder: CSV play files under ``year=YYYY/month=MM/day=DD``, each bound by its own header.
 
 Files are read as text, so a large one is split over many tasks and no line can fail the job. A first pass
-reduces them to one row per file; the second joins that row back to the file's lines.
+reduces them to one row per file. That row is then joined back to the file's lines, without shuffling them unless
+there are too many files to broadcast.
 """
 
 import re
@@ -17,7 +18,7 @@ from spintally.functions.csv_fields import field_at, header_names, parse_as, spl
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import count_up_to
 from spintally.schemas import STREAMS
-from spintally.scratch import materialize
+from spintally.scratch import Saved, save
 from spintally.sources.parquet import no_rows
 
 PLAY_FILES = "stream_data_*.csv"
@@ -29,14 +30,28 @@ _IN_DATE_FOLDER = r"/(?:year=)?([0-9]{4})/(?:month=)?([0-9]{2})/(?:day=)?([0-9]{
 _LINE_SCHEMA = "file_uri string, file_size bigint, in_first_split boolean, line string"
 
 
+def folder_numbers(folder: str) -> tuple[int, ...]:
+    """The year, month and day in the name of a folder of either layout."""
+    return tuple(map(int, re.findall("[0-9]+", folder)))
+
+
 def folder_date(folder: str) -> date | None:
-    """The date that a folder of either layout stands for; None if the calendar has no such day."""
+    """The date that a folder stands for; None if the calendar has no such day."""
     try:
-        return date(*map(int, re.findall("[0-9]+", folder)))
+        return date(*folder_numbers(folder))
     except ValueError:
         return None
 
 
+def date_folders(spark: SparkSession, root: str, first: date | None = None, last: date | None = None) -> list[str]:
+    """The ``year=/month=/day=`` folders under ``root``: all of them, or those from ``first`` to ``last``."""
+    folders = Folder(spark, root).glob(DATE_FOLDERS)
+    if not (first or last):
+        return folders
+    days = {folder: folder_date(folder) for folder in folders}
+    return [folder for folder, day in days.items() if day and (first or day) <= day <= (last or day)]
+
+
 def lines_of(text_scan: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text scan, each with the file it came from."""
     return text_scan.select(
@@ -72,8 +87,13 @@ def describe_files(lines: DataFrame) -> DataFrame:
     position = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
     files = (
         lines.withColumn("position", position)
-        .groupBy("file_uri", "file_size")
-        .agg(F.min_by("line", "position").alias("header"), F.count_if(F.col("line") != "").alias("record_count"))
+        .groupBy("file_uri")
+        .agg(
+            # A set among the aggregates makes Spark keep a task's few files in a hash table, and not sort their lines.
+            F.collect_set("file_size")[0].alias("file_size"),
+            F.min_by("line", "position").alias("header"),
+            F.count_if(F.col("line") != "").alias("record_count"),
+        )
     )
     header = F.col("header")
     return with_file_location(files).withColumns(
@@ -90,11 +110,17 @@ class CsvFiles:
     """Lines of CSV files, with the stored description of each file."""
 
     lines: DataFrame
-    files: DataFrame
+    described: Saved
 
     @classmethod
     def of(cls, lines: DataFrame) -> "CsvFiles":
-        return cls(lines, materialize(describe_files(lines), "file-headers"))
+        # A file's row holds its name and its header twice at most, and some bookkeeping for each value.
+        row_bytes = 2 * (F.octet_length("file_uri") + F.octet_length("header")) + 16 * (F.size("names") + 10)
+        return cls(lines, save(describe_files(lines), "file-headers", bytes=F.sum(row_bytes)))
+
+    @property
+    def files(self) -> DataFrame:
+        return self.described.rows
 
     def records(self, files: DataFrame) -> DataFrame:
         """Each non-empty ``line`` after the header, with its row of ``files`` (``file_uri``, ``header`` and more).
@@ -102,7 +128,8 @@ class CsvFiles:
         A header repeated further down is a record too. Such lines are all alike, so they are counted and all
         but one are given back; that holds however Spark splits the files on this pass.
         """
-        lines = lookup(self.lines.select("file_uri", "line").where(F.col("line") != ""), files, "file_uri")
+        filled = self.lines.select("file_uri", "line").where(F.col("line") != "")
+        lines = lookup(filled, files, "file_uri", keyed_bytes=self.described.figures["bytes"])
         is_header = F.col("line") == F.col("header")
         repeats = lines.where(is_header).groupBy(*lines.columns).agg((F.count("*") - 1).alias("_copies"))
         return lines.where(~is_header).unionByName(count_up_to(repeats, "_copies", "_copy").select(*lines.columns))
@@ -123,7 +150,8 @@ class CsvFiles:
 
     def refused(self) -> DataFrame:
         """The other files, with the ``missing_columns`` of each."""
-        files = self.files.select("file_uri", missing_names(F.col("names")).alias("missing_columns"), "record_count")
+        missing = missing_names(F.col("names")).alias("missing_columns")
+        files = self.files.select("file_uri", missing, "record_count", *DATE_COLUMNS)
         return files.where(F.size("missing_columns") > 0)
 
 
@@ -131,8 +159,4 @@ def scan_partitioned_csv(
     spark: SparkSession, root: str, first: date | None = None, last: date | None = None, pattern: str = PLAY_FILES
 ) -> CsvFiles:
     """The play files under ``root``; with ``first`` or ``last``, only those dates' folders are opened."""
-    folders = Folder(spark, root).glob(DATE_FOLDERS)
-    if first or last:
-        days = {folder: folder_date(folder) for folder in folders}
-        folders = [folder for folder, day in days.items() if day and (first or day) <= day <= (last or day)]
-    return CsvFiles.of(scan_lines(spark, root, folders, pattern))
+    return CsvFiles.of(scan_lines(spark, root, date_folders(spark, root, first, last), pattern))

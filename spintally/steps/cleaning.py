@@ -24,7 +24,8 @@ def stored_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw users, provided that they have the required columns."""
-    return quality.require_columns(scan_dimension_parquet(spark, table_path(data_dir, USERS.name)), USERS.columns, USERS.name)
+    users = scan_dimension_parquet(spark, table_path(data_dir, USERS.name))
+    return quality.require_columns(users, USERS.columns, USERS.name)
 
 
 def deduplicated_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_with_songs_and_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete plays that have a usable song and a usable user."""
-    return joins.join_users(plays_with_songs(spark, data_dir), read_usable(spark, data_dir, USERS)).select(*ENRICHED_COLUMNS)
+    matched = joins.join_users(plays_with_songs(spark, data_dir), read_usable(spark, data_dir, USERS))
+    return matched.select(*ENRICHED_COLUMNS)
 
 
 def positive_plays(spark: SparkSession, data_dir: str) -> DataFrame:

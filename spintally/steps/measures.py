@@ -7,32 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from spintally.operators import metrics
 from spintally.schemas import DEFAULT_RUN_DATE
 from spintally.scratch import materialize
-from spintally.sources.dataset import read_valid_plays
+from spintally.sources.dataset import read_play_log, read_valid_plays
 
 
 def plays_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid plays of each genre."""
     return metrics.genre_listen_count(read_valid_plays(spark, data_dir))
 
 
 def listeners_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.genre_unique_listeners(read_valid_plays(spark, data_dir))
+    """The exact number of listeners of each genre."""
+    return metrics.genre_unique_listeners(read_play_log(spark, data_dir).audiences())
 
 
 def time_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listening time credited to each genre."""
     return metrics.genre_listening_time(read_valid_plays(spark, data_dir))
 
 
 def time_per_genre_and_listener(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.user_genre_totals(read_valid_plays(spark, data_dir))
+    """The plays and credited time of each listener in each genre."""
+    return read_play_log(spark, data_dir).listener_totals().select("track_genre", "user_id", "plays", "user_total")
 
 
 def average_time_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of those times over each genre's listeners."""
     return metrics.genre_avg_time_per_user(time_per_genre_and_listener(spark, data_dir))
 
 
 def separately_computed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four genre measures, each from its own aggregate: a cross-check of the single-pass report."""
-    plays = materialize(read_valid_plays(spark, data_dir).select("user_id", "track_id", "track_genre", "duration_ms"), "plays")
+    columns = ["user_id", "track_id", "track_genre", "duration_ms"]
+    plays = materialize(read_valid_plays(spark, data_dir).select(*columns), "plays")
     return metrics.join_genre_aggregates(
         metrics.genre_listen_count(plays),
         metrics.genre_unique_listeners(plays),
@@ -42,10 +48,12 @@ def separately_computed_measures(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def plays_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.song_play_counts(read_valid_plays(spark, data_dir))
+    """The counts behind the song ranking."""
+    return read_play_log(spark, data_dir).song_counts().select("track_genre", "track_id", "track_name", "song_plays")
 
 
 def genre_chart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts behind the genre ranking."""
     return metrics.genre_play_counts(read_valid_plays(spark, data_dir))
 
 

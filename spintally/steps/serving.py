@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.operators import items
-from spintally.operators.metrics import genre_metrics
 from spintally.plans.audit import audit_status_writes, audit_to_json
 from spintally.schemas import DEFAULT_RUN_DATE
-from spintally.sources.dataset import read_table, read_valid_plays
+from spintally.sources.dataset import read_play_log, read_table
 
 
 def serving_items(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The genre metrics as items, each with the ``problem`` that would keep it out of the store."""
-    return items.coerce_serving_item(genre_metrics(read_valid_plays(spark, data_dir)), run_date)
+    return items.coerce_serving_item(read_play_log(spark, data_dir).genre_metrics(), run_date)
 
 
 def decimal_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's and genre's average time per listener, beside the decimal that would be served for it."""
-    daily = genre_metrics(read_valid_plays(spark, data_dir), ["listen_date"])
+    daily = read_play_log(spark, data_dir).genre_metrics(["listen_date"])
     served = items.average_to_decimal(F.col(items.AVERAGE)).alias("served_average")
     return daily.select("listen_date", "track_genre", items.AVERAGE, served)
 

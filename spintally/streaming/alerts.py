@@ -66,7 +66,8 @@ def judge_hours(counts: DataFrame, feed_start: datetime, clock: datetime, rule:
         counts.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .withColumn("hour_start", F.col("hour_start") + F.lit(timedelta(days=1)) * F.col("days_later"))
         .withColumn("due", F.col("hour_start") + F.lit(timedelta(minutes=1)) * F.col("look"))
-        .where((F.col("due") <= time_literal(clock)) & (F.col("hour_start") >= time_literal(feed_start + timedelta(days=days))))
+        .where(F.col("due") <= time_literal(clock))
+        .where(F.col("hour_start") >= time_literal(feed_start + timedelta(days=days)))
         .groupBy("hour_start", "track_genre", "look", "due")
         .agg(
             F.sum(F.when(is_own, plays).otherwise(0)).alias("plays"),
@@ -85,7 +86,8 @@ def judge_hours(counts: DataFrame, feed_start: datetime, clock: datetime, rule:
         return F.min(F.when((kind == name) & (F.col("look") < CLOSING_LOOK), seen))
 
     hours = looks.groupBy("hour_start", "track_genre").agg(
-        F.array_compact(F.array(first_raised("surge"), first_raised("collapse"))).alias("raised"), F.max(seen).alias("latest")
+        F.array_compact(F.array(first_raised("surge"), first_raised("collapse"))).alias("raised"),
+        F.max(seen).alias("latest"),
     )
     state = (
         F.when(~F.col("latest.kind").eqNullSafe(F.col("raised.kind")), "retracted")
@@ -126,12 +128,13 @@ class SurgeAlerts(StreamJob):
         clock = feed_clock(self.counts, batch)
         if clock is None:
             return
-        feed_start = self.counts.head().marks.get("feed_start") or batch.agg(F.min("arrived_at")).first()[0].isoformat()
+        noted = self.counts.head().marks.get("feed_start")
+        start = datetime.fromisoformat(noted) if noted else batch.agg(F.min("arrived_at")).first()[0]
         increments = count_by_look(enrich(batch.where("is_new"), self.dimensions.users, self.dimensions.songs))
-        plays = F.sum("plays").alias("plays")
-        accumulate_once(self.counts, increments, [plays], batch_id, clock=clock.isoformat(), feed_start=feed_start)
+        marks = {"clock": clock.isoformat(), "feed_start": start.isoformat()}
+        accumulate_once(self.counts, increments, [F.sum("plays").alias("plays")], batch_id, **marks)
 
-        staged = self.alerts.stage(judge_hours(self.counts.read(), datetime.fromisoformat(feed_start), clock, self.rule))
+        staged = self.alerts.stage(judge_hours(self.counts.read(), start, clock, self.rule))
         changed = self.alerts.read_staged(staged).join(self.alerts.read(), [*_ALERT_KEY, "state"], "left_anti")
         append_once(self.notices, changed.withColumn("noticed_at", time_literal(clock)), batch_id)
         self.alerts.overwrite(staged)

@@ -24,7 +24,9 @@ class TopSongsChart(StreamJob):
     Plays are kept as counts per song and day, and days that have left the span are dropped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, days: int = CHART_DAYS, k: int = SONGS_PER_GENRE):
+    def __init__(
+        self, spark: SparkSession, root: str, dimensions: Dimensions, days: int = CHART_DAYS, k: int = SONGS_PER_GENRE
+    ):
         super().__init__(spark)
         self.dimensions = dimensions
         self.days = days
@@ -48,9 +50,12 @@ class TopSongsChart(StreamJob):
         accumulate_once(self.daily_counts, counts, [song_plays], batch_id, clock=clock.isoformat())
 
         totals = self.daily_counts.read(span).groupBy("track_genre", "track_id", "track_name").agg(song_plays)
-        chart = rank_songs_in_genre(totals).where(F.col("rank") <= self.k).withColumn("chart_date", date_literal(span[0]))
-        self.chart.overwrite(chart.select("chart_date", "track_genre", "rank", "track_id", "track_name", "song_plays"))
-        self.daily_counts.drop_partitions(day for day in self.daily_counts.partitions() if date.fromisoformat(day) < span[-1])
+        chart = rank_songs_in_genre(totals).where(F.col("rank") <= self.k)
+        chart_date = date_literal(span[0]).alias("chart_date")
+        self.chart.overwrite(chart.select(chart_date, "track_genre", "rank", "track_id", "track_name", "song_plays"))
+
+        expired = [day for day in self.daily_counts.partitions() if date.fromisoformat(day) < span[-1]]
+        self.daily_counts.drop_partitions(expired)
 
 
 def stream_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.plans.ingest import LandedTables
-from spintally.scratch import save
 from spintally.session import run_together
-from spintally.sources.landing import DATE_FOLDERS, PLAY_FILES, CsvFiles, describe_files, lines_of
+from spintally.sources.landing import DATE_FOLDERS, PLAY_FILES, CsvFiles, lines_of
 from spintally.streaming.runtime import ANY_FILE_AGE, StreamJob, append_once
 
 
@@ -29,14 +28,13 @@ class IngestFiles(StreamJob):
         return lines_of(feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        headers = save(describe_files(batch), "file-headers")
-        csv = CsvFiles(batch, headers.rows)
-        run_together(
-            self.spark,
-            lambda: append_once(self.landed.plays, csv.plays(), batch_id, cluster=False),
-            lambda: append_once(self.landed.refused, csv.refused(), batch_id),
-        )
-        headers.folder.remove()
+        csv = CsvFiles.of(batch)
+        with csv.described.folder:
+            run_together(
+                self.spark,
+                lambda: append_once(self.landed.plays, csv.plays(), batch_id, cluster=False),
+                lambda: append_once(self.landed.refused, csv.refused(), batch_id),
+            )
 
     def receive(self, batch: DataFrame, batch_id: int) -> None:
         """The plan has no state, so its batches are adaptive already and as cheap to read again as to cache."""

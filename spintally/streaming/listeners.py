@@ -1,14 +1,16 @@
 """Sessions and running totals per listener, kept current as plays arrive. Users and songs are not checked."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spintally.functions.times import listen_date
 from spintally.operators.joins import lookup
 from spintally.operators.quality import drop_null_rows
 from spintally.operators.sequences import SESSION_GAP, session_extent, session_fragments, with_session_no
 from spintally.schemas import PLAY_KEY
-from spintally.scratch import workspace
-from spintally.session import cached
+from spintally.scratch import saved, workspace
 from spintally.sinks.merge import DEFAULT_BUCKETS, bucket_of, partition_values
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_table
@@ -21,7 +23,8 @@ _SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end time
 class ListeningSessions(StreamJob):
     """Extend, join and add stored sessions. A late play is never dropped, and may join two sessions into one.
 
-    Sessions are filed under the date on which they end. A batch rewrites only the dates of the sessions it changes.
+    Sessions are filed under the date on which they end. A batch opens only the dates on which a session near one of
+    its plays can end, and rewrites only those of the sessions it changes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,19 +37,38 @@ class ListeningSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_pending(self.sessions, batch_id):
             return
-        gap, end_date = F.lit(SESSION_GAP), F.col("session_end").cast("date")
-        reach = batch.groupBy("user_id").agg((F.min("listen_time") - gap).alias("since"), (F.max("listen_time") + gap).alias("until"))
-        within_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-        nearby = lookup(self.sessions.read(), reach, "user_id", "left_semi", within_reach).withColumn("is_new", F.lit(False))
+        longest = self.sessions.head().marks.get("longest_days", 0)
+        end_date = F.col("session_end").cast("date")
         arrived = session_fragments(batch).withColumns({"end_date": end_date, "is_new": F.lit(True)})
-        has_new_play = F.max("is_new").over(Window.partitionBy("user_id", "session_no"))
-        parts = with_session_no(arrived.unionByName(nearby)).withColumn("changes", has_new_play).where("changes")
-
-        with cached(parts):
-            days = partition_values(parts, "end_date")
-            merged = parts.groupBy("user_id", "session_no").agg(*session_extent()).drop("session_no")
-            unchanged = self.sessions.read(days).join(parts.where(~F.col("is_new")), ["user_id", "session_start"], "left_anti")
-            self.sessions.replace_partitions(merged.withColumn("end_date", end_date).unionByName(unchanged), days, batch_id=batch_id)
+        nearby = self._stored_near(batch, longest).withColumn("is_new", F.lit(False))
+        session = Window.partitionBy("user_id", "session_no")
+        changed = (
+            with_session_no(arrived.unionByName(nearby))
+            .withColumns({"changes": F.max("is_new").over(session), "began": F.min("session_start").over(session)})
+            .where("changes")
+        )
+        figures = {"days": F.collect_set("end_date"), "longest": F.max(F.datediff("end_date", "began"))}
+
+        with saved(changed, "session-parts", **figures) as parts:
+            days, longest = parts.figures["days"], max(longest, parts.figures["longest"] or 0)
+            merged = parts.rows.groupBy("user_id", "session_no").agg(*session_extent()).drop("session_no")
+            superseded = parts.rows.where(~F.col("is_new"))
+            unchanged = self.sessions.read(days).join(superseded, ["user_id", "session_start"], "left_anti")
+            current = merged.withColumn("end_date", end_date).unionByName(unchanged)
+            self.sessions.replace_partitions(current, days, batch_id=batch_id, longest_days=longest)
+
+    def _stored_near(self, batch: DataFrame, longest_days: int) -> DataFrame:
+        """The stored sessions that the batch may touch, given the most midnights that any session spans."""
+        days = [date.fromisoformat(day) for day in self.sessions.partitions()]
+        if days:
+            played = [date.fromisoformat(day) for day in partition_values(batch, listen_date())]
+            days = [day for day in days if any(-1 <= (day - other).days <= longest_days + 1 for other in played)]
+        gap = F.lit(SESSION_GAP)
+        reach = batch.groupBy("user_id").agg(
+            (F.min("listen_time") - gap).alias("since"), (F.max("listen_time") + gap).alias("until")
+        )
+        within_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+        return lookup(self.sessions.read(days), reach, "user_id", "left_semi", within_reach)
 
 
 class ListenerTotals(StreamJob):
@@ -82,7 +104,8 @@ class ListenerTotals(StreamJob):
             time.alias("last_listen"),
             F.col("track_id").alias("last_track_id"),
         )
-        increments = contributions.groupBy("user_id").agg(*measures).withColumn("bucket", bucket_of("user_id", self.buckets))
+        bucket = bucket_of("user_id", self.buckets)
+        increments = contributions.groupBy("user_id").agg(*measures).withColumn("bucket", bucket)
         accumulate_once(self.totals, increments, measures, batch_id, buckets=self.buckets)
 
 

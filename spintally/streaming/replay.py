@@ -23,7 +23,8 @@ def replay(job: StreamJob, log: DataFrame, batches_per_run: tuple[int, ...] = (2
 
     total = sum(batches_per_run)
     arrival = whole_seconds("arrived_at")
-    cuts = log.select(arrival.alias("second")).approxQuantile("second", [i / total for i in range(1, total)] or [1.0], 0.01)
+    shares = [i / total for i in range(1, total)] or [1.0]
+    cuts = log.select(arrival.alias("second")).approxQuantile("second", shares, 0.01)
     number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     log.withColumn("batch", number).write.partitionBy("batch").parquet(work.at("outbox"))
     if not cuts:

@@ -17,6 +17,7 @@ from spintally.streaming.runtime import FEED_COLUMNS, StreamJob, append_once, ch
 
 LIVE = "live"
 HORIZON = timedelta(hours=24)
+DISORDER = timedelta(hours=1)
 
 
 class RouteLatePlays(StreamJob):
@@ -27,7 +28,7 @@ class RouteLatePlays(StreamJob):
     only be late. The feed must come in order of ``arrived_at``, give or take ``disorder``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = HORIZON, disorder: timedelta = timedelta(hours=1)):
+    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = HORIZON, disorder: timedelta = DISORDER):
         super().__init__(spark)
         self.horizon = horizon
         self.disorder = disorder
@@ -46,7 +47,8 @@ class RouteLatePlays(StreamJob):
         memory = int((self.horizon + self.disorder).total_seconds()) + 1
         live = routed.where(F.col("route") == LIVE).withColumn("event_time", as_instant("listen_time"))
         once = first_sightings(live.withWatermark("event_time", f"{memory} seconds"), [*PLAY_KEY, "event_time"])
-        return once.drop("event_time").withColumn("route", F.lit(LIVE)).unionByName(routed.where(F.col("route") != LIVE))
+        set_aside = routed.where(F.col("route") != LIVE)
+        return once.drop("event_time").withColumn("route", F.lit(LIVE)).unionByName(set_aside)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(

@@ -17,7 +17,7 @@ from spintally.folders import OwnFolder
 from spintally.operators.quality import drop_null_rows, require_columns
 from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
 from spintally.scratch import shared_root
-from spintally.session import scoped_settings
+from spintally.session import left_unset, scoped_settings
 from spintally.sinks.merge import accumulate
 from spintally.sinks.table import Table
 
@@ -57,8 +57,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(feed).writeStream.outputMode("update").foreachBatch(self.receive).trigger(**trigger)
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with scoped_settings(self.spark, unset):
+        with scoped_settings(self.spark, left_unset(self.spark, defaults)):
             return writer.start(checkpointLocation=checkpoint)
 
     def receive(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,12 +65,9 @@ class StreamJob(ABC):
 
         Spark turns adaptive execution off in the session of a stateful query, and with it the splitting of hot keys.
         """
-        folder = OwnFolder(self.spark, shared_root(self.spark), "batch")
-        try:
+        with OwnFolder(self.spark, shared_root(self.spark), "batch") as folder:
             batch.write.parquet(folder.path)
             self.apply(self.spark.read.schema(batch.schema).parquet(folder.path), batch_id)
-        finally:
-            folder.remove()
 
 
 def play_feed(

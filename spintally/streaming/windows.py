@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spintally.functions.times import listen_date, slot_start
 from spintally.operators.metrics import user_genre_totals
 from spintally.operators.validation import enrich
-from spintally.scratch import workspace
-from spintally.session import cached, run_together
+from spintally.scratch import saved, workspace
+from spintally.session import run_together
 from spintally.sinks.merge import partition_values
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
@@ -46,15 +46,17 @@ class GenreWindows(StreamJob):
         earlier = self.audiences.read(days).where(F.col("batch_id") < batch_id)
         totals = user_genre_totals(enrich(dated, self.dimensions.users, self.dimensions.songs), _WINDOW_KEY[:2])
         is_newcomer = F.col("batch_id").isNull()
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        gains = [F.sum("plays"), F.count_if(is_newcomer), F.sum("user_total")]
+        sums = [F.sum(name).alias(name) for name in _MEASURES]
 
-        with cached(totals.join(earlier, [*_WINDOW_KEY, "user_id"], "left")) as listeners:
-            newcomers = listeners.where(is_newcomer).select(*_WINDOW_KEY, "user_id", F.lit(batch_id).cast("long").alias("batch_id"))
-            increments = listeners.groupBy(*_WINDOW_KEY).agg(F.sum("plays"), F.count_if(is_newcomer), F.sum("user_total"))
-            sums = [F.sum(name).alias(name) for name in _MEASURES]
+        with saved(totals.join(earlier, [*_WINDOW_KEY, "user_id"], "left"), "window-listeners") as listeners:
+            newcomers = listeners.rows.where(is_newcomer).select(*_WINDOW_KEY, "user_id", number)
+            increments = listeners.rows.groupBy(*_WINDOW_KEY).agg(*gains).toDF(*_WINDOW_KEY, *_MEASURES)
             run_together(
                 self.spark,
                 lambda: append_once(self.audiences, newcomers, batch_id),
-                lambda: accumulate_once(self.windows, increments.toDF(*_WINDOW_KEY, *_MEASURES), sums, batch_id, days),
+                lambda: accumulate_once(self.windows, increments, sums, batch_id, days),
             )
 
 
