@@ -100,8 +100,9 @@ def _song_updates() -> list[tuple]:
 def _stream_lines() -> list[tuple]:
     folder = "raw/streams/year=2025/month=06/day=28"
     usual, play = "user_id,track_id,listen_time", "1,a,2025-06-28 10:00:00"
+    quoted_play = '+2,"b,c","2025-03-09 02:30:00"'
     files = {
-        f"{folder}/stream_data_a b+%.csv": [usual, play, usual, usual, " ", ",", '+2,"b,c","2025-03-09 02:30:00"', None],
+        f"{folder}/stream_data_a b+%.csv": [usual, play, usual, usual, " ", ",", quoted_play, None],
         f"{folder}/stream_data_quoted.csv": ['"track_id",,"listen_time",user_id,user_id, x', '"say ""hi""",1,,-1,2,3'],
         f"{folder}/stream_data_limits.csv": [usual, f"{GREATEST_ID},A,2025-06-28 24:00:00", f"{GREATEST_ID + 1},A,"],
         f"{folder}/stream_data_blank.csv": ["", usual, play],

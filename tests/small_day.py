@@ -56,8 +56,9 @@ VALID_PLAYS = [
 NONPOSITIVE_PLAYS = [(1, "T10", at(14, 0)), (6, "T1", at(14, 10))]
 LOST_PLAYS = [(4, "T1", at(14, 20)), (1, "T11", at(14, 30)), (99, "T1", at(14, 40)), (1, "T99", at(14, 50))]
 INCOMPLETE_PLAYS = [(None, "T1", at(15, 0)), (1, None, at(15, 10)), (1, "T1", None)]
+REPEATS = VALID_PLAYS[:1]
 
-STREAMS = [(*play, ARRIVED) for play in VALID_PLAYS + NONPOSITIVE_PLAYS + LOST_PLAYS + INCOMPLETE_PLAYS + VALID_PLAYS[:1]]
+STREAMS = [(*play, ARRIVED) for play in VALID_PLAYS + NONPOSITIVE_PLAYS + LOST_PLAYS + INCOMPLETE_PLAYS + REPEATS]
 
 GENRE_METRICS = [
     ("folk", 1, 1, 700, 700.0),

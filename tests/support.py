@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterable
 from math import isclose
 from pathlib import Path
 
@@ -12,16 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.schemas import TABLE_SCHEMAS
 from spintally.session import build_session
+from spintally.sqltext import with_shared_relations
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
     "date": pa.date32(),
+    "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
 
+class Killed(BaseException):
+    """Ends a job like a killed process: no handler of the library sees it, so nothing is retried or recorded."""
+
+
+def kill(*arguments: object, **options: object) -> None:
+    raise Killed
+
+
 def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -47,12 +58,32 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Make a data folder from rows. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in TABLE_SCHEMAS.items():
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(", "))])
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), ddl), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Make text files from their relative paths and lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(folder)
 
 
+def arrow_table(rows: Iterable[tuple], ddl: str) -> pa.Table:
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(", "))])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, ddl), ddl)
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared relations, such as ``valid_plays``."""
+    return rows_of(run_sql(with_shared_relations(statement), data_dir))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
@@ -68,7 +99,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=lambda row: [(row[i] is None, row[i]) for i in exact])
 
 
-def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     assert Counter(rows_of(result)) == Counter(expected)
 
 
