@@ -72,8 +72,11 @@ def seconds_between(earlier: str, later: str) -> Column:
 
 
 def as_instant(time: str) -> Column:
-    """``time`` read as UTC, to the second, in the zoned type that watermarks require."""
-    return F.timestamp_seconds(whole_seconds(time) - _SECONDS_BEFORE_1970)
+    """``time`` read as UTC, to the second, in the zoned type that watermarks require.
+
+    A watermark starts out at 1970 and drops whatever is not after it, so earlier times count as its first second.
+    """
+    return F.timestamp_seconds(F.greatest(whole_seconds(time) - _SECONDS_BEFORE_1970, F.lit(1)))
 
 
 def periods_of(day: str, all_time: bool = False) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spintally.functions.times import start_of
 from spintally.operators.graph import both_ways
 from spintally.operators.joins import lookup
-from spintally.operators.ranking import count_up_to, top_k, with_total_before
+from spintally.operators.ranking import count_up_to, top_k, with_position
 from spintally.operators.sequences import track_transitions
 from spintally.scratch import materialize, saved
 from spintally.session import run_together
@@ -24,8 +24,6 @@ MIN_SHARE = 0.02
 PRIOR_TRANSITIONS = 5
 # Scores are summed as whole multiples of this, so that rankings do not depend on the order of addition.
 SCORE_UNIT = 1e-6
-# Tracks with equally many listeners are ranked in this many separate pieces.
-TIE_BANDS = 256
 
 
 def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
@@ -80,10 +78,7 @@ def _best_new(votes: DataFrame, known: DataFrame, k: int) -> DataFrame:
 
 def _popular_fill(played: DataFrame, learned: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
     """The ranks that ``learned`` leaves open. For someone who played n tracks, the n + ``k`` most listened suffice."""
-    band = F.pmod(F.xxhash64("track_id"), F.lit(TIE_BANDS)) - F.col("listeners") * TIE_BANDS
-    chart = with_total_before(audiences, F.lit(1), band, [F.col("track_id")], "ahead")
-    places = chart.select("track_id", (F.col("ahead") + 1).alias("place"))
-
+    places = with_position(audiences, [], "listeners", "track_id").select("track_id", F.col("rank").alias("place"))
     known = played.unionByName(learned, allowMissingColumns=True)
     counts = known.groupBy("user_id").agg((F.count("liking") + k).alias("depth"), F.count("rank").alias("filled"))
     short = materialize(counts.where(F.col("filled") < k), "short-lists")

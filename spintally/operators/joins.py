@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spintally.functions.names import rename_clashes
 from spintally.functions.times import slot_number
 from spintally.operators.quality import drop_null_rows
+from spintally.scratch import materialize
 
 # The most that a job broadcasts of its own accord, and only after measuring it.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -56,13 +57,21 @@ def join_users(plays: DataFrame, users: DataFrame, how: str = "inner") -> DataFr
 
 
 def lookup_as_of(
-    facts: DataFrame, versions: DataFrame, key: str, time: str, since: str, period: timedelta = timedelta(days=1)
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    since: str,
+    period: timedelta = timedelta(days=1),
+    raw_facts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``version``: the other columns of the key's latest row with ``since`` at or before ``time``, else null.
 
     ``versions`` holds one row per key and ``since``. Time is cut into periods, and each period in which a key has
     facts is handed the version it opens with. A fact then meets only that version and the changes within its own
     period, and the facts of a hot key are never sorted together.
+
+    Finding those periods takes a pass of its own. It reads ``raw_facts`` if given: a superset that is cheaper to get.
     """
     values = F.struct(*(column for column in versions.columns if column not in (key, since)))
     dated = facts.withColumn("_period", slot_number(time, period))
@@ -70,7 +79,8 @@ def lookup_as_of(
         key, slot_number(since, period).alias("_period"), F.col(since).alias("_from"), values.alias("version")
     )
 
-    wanted = lookup(dated.select(key, "_period"), versions.select(key).distinct(), key, "left_semi")
+    periods = (facts if raw_facts is None else raw_facts).select(key, slot_number(time, period).alias("_period"))
+    wanted = lookup(periods.distinct(), versions.select(key).distinct(), key)
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         changes.unionByName(wanted, allowMissingColumns=True)
@@ -81,7 +91,7 @@ def lookup_as_of(
     )
 
     until = F.lead("_from").over(Window.partitionBy(key, "_period").orderBy(F.col("_from").asc_nulls_first()))
-    spans = changes.unionByName(openings, allowMissingColumns=True).withColumn("_until", until)
+    spans = materialize(changes.unionByName(openings, allowMissingColumns=True).withColumn("_until", until), "spans")
     begun = F.col("_from").isNull() | (F.col("_from") <= F.col(time))
     not_ended = F.col("_until").isNull() | (F.col(time) < F.col("_until"))
     return lookup(dated, spans, [key, "_period"], "left", begun & not_ended).drop("_period", "_from", "_until")

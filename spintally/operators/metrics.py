@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.times import date_literal, run_date_of
-from spintally.operators.ranking import with_rank, with_total_before
+from spintally.operators.ranking import with_position, with_rank
 
 METRIC_INPUT_COLUMNS = ("user_id", "track_id", "track_name", "track_genre", "duration_ms")
 GENRE_MEASURES = ("listen_count", "unique_listeners", "total_listening_time_ms", "avg_listening_time_per_user_ms")
@@ -102,9 +102,7 @@ def rank_songs_in_genre(song_counts: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def rank_all_songs_in_genre(song_counts: DataFrame) -> DataFrame:
     """The same ranks for a report that keeps every song. A genre is numbered in pieces, never in one task."""
-    piece = F.struct((-F.col("song_plays")).alias("plays"), F.substring("track_id", 1, 2).alias("initials"))
-    numbered = with_total_before(song_counts, F.lit(1), piece, [F.col("track_id")], "rank", ["track_genre"])
-    return numbered.withColumn("rank", (F.col("rank") + 1).cast("int"))
+    return with_position(song_counts, ["track_genre"], "song_plays", "track_id")
 
 
 def rank_genres(genre_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

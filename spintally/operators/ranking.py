@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
+from spintally.scratch import materialize
 
 
 def with_rank(rows: DataFrame, within: Sequence[str], measure: str, tie_break: str) -> DataFrame:
@@ -29,14 +30,15 @@ def most_frequent(value: str, count: str) -> Column:
 
 
 def with_total_before(
-    rows: DataFrame, weight: Column, band: Column, order: Sequence[Column], name: str, within: Sequence[str] = ()
+    rows: DataFrame, weight: Column, order: Sequence[Column], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the summed ``weight`` of all rows of the same group that come earlier by ``band``, then ``order``.
+    """Add the summed ``weight`` of all rows of the same group that come earlier by ``order``.
 
-    Each band is summed up on its own, and only one total per band passes through the group's task. ``band`` must
-    therefore take a bounded number of values and split the rows into pieces that fit a task.
+    Spark cuts the rows into ranges of similar size, whatever their values. Each range is summed up on its own, and
+    only one total per range passes through a group's task. The cut rests on a sample, so it is stored before use.
     """
-    banded = rows.withColumns({"_band": band, "_weight": weight})
+    ranged = rows.withColumn("_weight", weight).repartitionByRange(*within, *order)
+    banded = materialize(ranged.withColumn("_band", F.spark_partition_id()), "ranges")
     piece = [*within, "_band"]
 
     def before(window: WindowSpec) -> Column:
@@ -48,19 +50,20 @@ def with_total_before(
         .select(*piece, before(Window.partitionBy(*within).orderBy("_band")).alias("_offset"))
     )
     within_band = banded.withColumn(name, before(Window.partitionBy(*piece).orderBy(*order)))
-    placed = lookup(within_band, offsets, piece).withColumn(name, F.col(name) + F.col("_offset"))
-    return placed.drop("_band", "_weight", "_offset")
+    placed = lookup(within_band, materialize(offsets, "offsets"), piece)
+    return placed.withColumn(name, F.col(name) + F.col("_offset")).drop("_band", "_weight", "_offset")
 
 
-def with_overall_rank(rows: DataFrame, measure: str, name: str, bands_per_doubling: int = 256) -> DataFrame:
-    """Add 1 plus the number of rows with a greater, positive ``measure``, so that ties share a rank.
+def with_position(rows: DataFrame, within: Sequence[str], measure: str, tie_break: str) -> DataFrame:
+    """Like :func:`with_rank`, for a ranking that keeps every row of groups too large for one task."""
+    numbered = with_total_before(rows, F.lit(1), [F.desc(measure), F.col(tie_break)], "rank", within)
+    return numbered.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
-    Equal values are counted first, and the distinct ones are banded on a logarithmic scale, which bounds the
-    number of bands at 63 doublings whatever the data.
-    """
+
+def with_overall_rank(rows: DataFrame, measure: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``measure``. Equal values are counted first and share a rank."""
     values = rows.groupBy(measure).agg(F.count("*").alias("_rows"))
-    band = -F.floor(F.log2(measure) * bands_per_doubling)
-    ranks = with_total_before(values, F.col("_rows"), band, [F.desc(measure)], name)
+    ranks = with_total_before(values, F.col("_rows"), [F.desc(measure)], name)
     return lookup(rows, ranks.select(measure, (F.col(name) + 1).alias(name)), measure)
 
 

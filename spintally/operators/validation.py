@@ -14,6 +14,7 @@ from spintally.operators.quality import (
     is_complete,
     keep_positive_rows,
     require_columns,
+    row_counts,
 )
 from spintally.schemas import PLAY_KEY, SONGS, STREAMS, USERS, InputSpec
 
@@ -88,6 +89,12 @@ class Validation:
         """The four reject sets. Plays of an unknown or rejected user or song are lost and in none of them."""
         return self.dimension_rejects | {name: self.plays.having(verdict) for name, verdict in PLAY_REJECTS.items()}
 
+    def sizes(self) -> DataFrame:
+        """The ``row_count`` of the validated table and of each reject set, from one pass over the plays."""
+        sets = {"validated": VALID, **PLAY_REJECTS}
+        counts = self.plays.rows.agg(*(F.count_if(F.col(VERDICT) == sets[name]).alias(name) for name in sets))
+        return counts.unpivot([], list(sets), "table_name", "row_count").union(row_counts(self.dimension_rejects))
+
 
 def validate(streams: DataFrame, users: DataFrame, songs: DataFrame) -> Validation:
     """Check, deduplicate and match the three raw tables. Extra columns are carried through."""

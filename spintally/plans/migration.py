@@ -32,7 +32,7 @@ def migrate_date_layout(spark: SparkSession, root: str) -> Migration:
 
     Lines keep their text and their file's header. A large file becomes several pieces, written by several tasks.
     A piece's name and content follow from its source alone and existing files are never replaced, so a restart
-    writes just the missing pieces. Old folders stay, ignored by all readers; those that are no date are reported.
+    adds just the missing pieces. Old folders stay, ignored by all readers; those that are no date are reported.
     """
     folders = Folder(spark, root).glob(PLAIN_DATE_FOLDERS)
     impossible = [folder for folder in folders if folder_date(folder) is None]
@@ -40,10 +40,10 @@ def migrate_date_layout(spark: SparkSession, root: str) -> Migration:
         logger.warning("%s/%s is no calendar date and is not migrated", root, folder)
 
     csv = CsvFiles.of(scan_lines(spark, root, [folder for folder in folders if folder not in impossible], "*.csv"))
-    pieces = F.ceil(F.col("file_size") / PIECE_BYTES).alias("pieces")
-    files = csv.files.select("file_uri", "header", *DATE_COLUMNS, "file_name", pieces)
-    headers = count_up_to(files, "pieces", "piece").withColumns({"line": F.col("header"), "is_record": F.lit(False)})
-    records = csv.records(files).withColumns(
+    details = [*DATE_COLUMNS, "file_name", F.ceil(F.col("file_size") / PIECE_BYTES).alias("pieces")]
+    first_lines = csv.files.select(*details, F.col("header").alias("line"), F.lit(False).alias("is_record"))
+    headers = count_up_to(first_lines, "pieces", "piece")
+    records = csv.records(*details).withColumns(
         {"piece": F.pmod(F.xxhash64("line"), F.col("pieces")) + 1, "is_record": F.lit(True)}
     )
     stem = F.regexp_replace("file_name", r"\.csv\z", "")

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import date_literal, listen_date, periods_of, seconds_between
-from spintally.operators.dedup import least_row, usable_rows
+from spintally.operators.dedup import distinct_plays, least_row, usable_rows
 from spintally.operators.joins import join_songs, lookup_as_of
 from spintally.operators.metrics import audience_measures, genre_metrics, summed_totals
 from spintally.operators.quality import drop_null_rows
 from spintally.operators.sequences import sum_with_next_play
 from spintally.schemas import DEFAULT_RUN_DATE, SONGS
-from spintally.sources.dataset import read_play_log, read_plays, read_table, read_valid_plays
+from spintally.sources.dataset import read_play_log, read_table, read_valid_plays
 
 BASELINE_DAYS = 14
 SKIP_BELOW_MS = 30_000
@@ -121,8 +121,8 @@ def heard_time(valid: DataFrame, skip_below_ms: int = SKIP_BELOW_MS) -> DataFram
     )
 
 
-def with_song_as_of_play(plays: DataFrame, songs: DataFrame, song_updates: DataFrame) -> DataFrame:
-    """Give distinct ``plays`` the genre and length that their song had then; those without a positive length drop.
+def plays_as_listed_then(streams: DataFrame, songs: DataFrame, song_updates: DataFrame) -> DataFrame:
+    """Each play once, with the genre and length that its song had then. Plays without a positive length drop.
 
     A correction counts from its delivery on and never changes earlier plays.
     """
@@ -132,7 +132,8 @@ def with_song_as_of_play(plays: DataFrame, songs: DataFrame, song_updates: DataF
         .agg(least_row(updates, ["track_name", "track_genre", "duration_ms"]).alias("kept"))
         .select("track_id", "delivered_at", "kept.track_genre", "kept.duration_ms")
     )
-    corrected = lookup_as_of(plays, versions, "track_id", "listen_time", "delivered_at")
+    plays = distinct_plays(streams)
+    corrected = lookup_as_of(plays, versions, "track_id", "listen_time", "delivered_at", raw_facts=streams)
     in_force = {name: F.coalesce(F.col("version")[name], name) for name in ("track_genre", "duration_ms")}
     credited = join_songs(corrected, usable_rows(songs, SONGS), "left").withColumns(in_force)
     return credited.where(F.col("duration_ms") > 0).select(*plays.columns, *in_force)
@@ -160,6 +161,6 @@ def heard_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_metrics_as_of_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily genre metrics that credit each play to the song as it was listed then. Users are not checked."""
-    songs, updates = read_table(spark, data_dir, "songs"), read_table(spark, data_dir, "song_updates")
-    credited = with_song_as_of_play(read_plays(spark, data_dir), songs, updates)
+    tables = (read_table(spark, data_dir, name) for name in ("streams", "songs", "song_updates"))
+    credited = plays_as_listed_then(*tables)
     return genre_metrics(credited.select("*", listen_date()), ["listen_date"])

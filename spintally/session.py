@@ -22,6 +22,8 @@ SQL_DEFAULTS = {
     # Both compare with sizes measured at run time. They spare the plays a sort when users and songs are mid-sized.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # With a file open for each verdict, a validation task does not have to sort its plays before writing them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
@@ -41,7 +43,10 @@ def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's back afterwards."""
+    """Apply SQL settings inside the block and put the caller's back afterwards.
+
+    Other threads of the session see them too, so this suits only settings that may change while a query runs.
+    """
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

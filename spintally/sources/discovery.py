@@ -4,15 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.csv_fields import parse_integer, parse_number, parse_time, split_fields, unquote
-from spintally.sources.landing import (
-    DATE_COLUMNS,
-    CsvFiles,
-    date_folders,
-    describe_files,
-    folder_date,
-    scan_lines,
-    with_file_location,
-)
+from spintally.sources.landing import DATE_COLUMNS, CsvFiles, date_folders, folder_date, scan_lines, with_file_location
 from spintally.sources.parquet import listed_files
 
 
@@ -25,10 +17,10 @@ def infer_columns(csv: CsvFiles) -> DataFrame:
     def first_mention(name: Column, index: Column) -> Column:
         return F.when((name != "") & (F.array_position("names", name) == index + 1), name)
 
-    files = csv.files.select("file_uri", "header", F.transform("names", first_mention).alias("names"))
-    mentions = files.select(F.explode("names").alias("column_name"), F.lit(None).cast("string").alias("text"))
+    names = F.transform("names", first_mention)
+    mentions = csv.files.select(F.explode(names).alias("column_name"), F.lit(None).cast("string").alias("text"))
     values = (
-        csv.records(files)
+        csv.records(names.alias("names"))
         .select("names", F.posexplode(split_fields(F.col("line"))).alias("position", "field"))
         .select(F.get("names", F.col("position")).alias("column_name"), unquote(F.col("field")).alias("text"))
         .where(F.col("text") != "")
@@ -66,8 +58,9 @@ def landing_calendar(spark: SparkSession, root: str) -> DataFrame:
     folders = [folder for folder in date_folders(spark, root) if folder_date(folder)]
     lines = scan_lines(spark, root, folders)
     day = F.make_date(*DATE_COLUMNS).alias("folder_date")
-    listed = with_file_location(listed_files(lines)).select(day, F.lit(None).cast("long").alias("record_count"))
-    with_bytes = describe_files(lines).select(day, "record_count")
+    located = with_file_location(listed_files(lines)).where(F.col("year").isNotNull())
+    listed = located.select(day, F.lit(None).cast("long").alias("record_count"))
+    with_bytes = CsvFiles.of(lines).files.select(day, "record_count")
 
     file_count = F.count_if(F.col("record_count").isNull())
     counts = {

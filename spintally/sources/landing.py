@@ -9,6 +9,8 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,34 +73,42 @@ def scan_lines(spark: SparkSession, root: str, folders: Sequence[str], pattern:
 
 
 def with_file_location(files: DataFrame) -> DataFrame:
-    """Add ``year``, ``month``, ``day`` and ``file_name`` from ``file_uri``, dropping files outside date folders."""
+    """Add ``year``, ``month``, ``day`` and ``file_name`` from ``file_uri``. The date is null outside date folders."""
 
     def part(group: int) -> Column:
         return F.regexp_extract("file_uri", _IN_DATE_FOLDER, group)
 
     location = {name: part(group).try_cast("int") for group, name in enumerate(DATE_COLUMNS, 1)}
     location["file_name"] = F.url_decode(F.replace(part(4), F.lit("+"), F.lit("%2B")))
-    return files.where(F.col("file_uri").rlike(_IN_DATE_FOLDER)).withColumns(location)
+    return files.withColumns(location)
 
 
-def describe_files(lines: DataFrame) -> DataFrame:
-    """One row per non-empty file: its location, its ``header`` and ``names``, and its ``record_count``."""
+def describe_files(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One row per non-empty file: its location, ``header``, ``names``, ``record_count`` and ``header_repeats``.
+
+    Lines that are empty or name a play column are counted by their text, and all others as one, so that a few rows
+    per file reach the shuffle. The header of a file that opens with any other line is null. A second look at
+    ``only`` those files counts every line by its text.
+    """
+    line, copies = F.col("line"), F.col("copies")
     # A task reads its split in order, so the header is the first split's line with the least position.
-    position = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    placed = lines.withColumn("position", F.when(F.col("in_first_split"), F.monotonically_increasing_id()))
+    if only is None:
+        like_a_header = reduce(or_, map(line.contains, STREAMS.columns), line == "")
+        placed = placed.withColumn("line", F.when(like_a_header, line))
+    else:
+        placed = lookup(placed, only, "file_uri", "left_semi")
     files = (
-        lines.withColumn("position", position)
-        .groupBy("file_uri")
+        placed.groupBy("file_uri", "file_size", "line")
+        .agg(F.min("position").alias("position"), F.count_if(~line.eqNullSafe("")).alias("copies"))
+        .groupBy("file_uri", "file_size")
         .agg(
-            # A set among the aggregates makes Spark keep a task's few files in a hash table, and not sort their lines.
-            F.collect_set("file_size")[0].alias("file_size"),
-            F.min_by("line", "position").alias("header"),
-            F.count_if(F.col("line") != "").alias("record_count"),
+            F.min_by(line, "position").alias("header"),
+            F.greatest(F.min_by(copies, "position") - 1, F.lit(0)).alias("header_repeats"),
+            (F.sum(copies) - F.least(F.min_by(copies, "position"), F.lit(1))).alias("record_count"),
         )
     )
-    header = F.col("header")
-    return with_file_location(files).withColumns(
-        {"names": header_names(header), "record_count": F.col("record_count") - (header != "").cast("int")}
-    )
+    return with_file_location(files).withColumn("names", header_names(F.col("header")))
 
 
 def missing_names(names: Column, required: Sequence[str] = STREAMS.columns) -> Column:
@@ -114,31 +124,39 @@ class CsvFiles:
 
     @classmethod
     def of(cls, lines: DataFrame) -> "CsvFiles":
+        header = F.col("header")
         # A file's row holds its name and its header twice at most, and some bookkeeping for each value.
-        row_bytes = 2 * (F.octet_length("file_uri") + F.octet_length("header")) + 16 * (F.size("names") + 10)
-        return cls(lines, save(describe_files(lines), "file-headers", bytes=F.sum(row_bytes)))
+        row_bytes = 2 * (F.octet_length("file_uri") + F.octet_length(header)) + 16 * (F.size("names") + 10)
+        store = partial(save, purpose="file-headers", bytes=F.sum(row_bytes), unusual=F.count_if(header.isNull()))
+        described = store(describe_files(lines))
+        if described.figures["unusual"]:
+            with described.folder:
+                unusual = describe_files(lines, only=described.rows.where(header.isNull()))
+                described = store(described.rows.where(header.isNotNull()).unionByName(unusual))
+        return cls(lines, described)
 
     @property
     def files(self) -> DataFrame:
-        return self.described.rows
+        """The files that lie directly in a date folder. Filtering any earlier would parse the path for every line."""
+        return self.described.rows.where(F.col("year").isNotNull())
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """Each non-empty ``line`` after the header, with its row of ``files`` (``file_uri``, ``header`` and more).
+    def records(self, *details: Column | str, files: DataFrame | None = None) -> DataFrame:
+        """Each non-empty ``line`` after the header of all or some ``files``, with ``details`` of its file.
 
-        A header repeated further down is a record too. Such lines are all alike, so they are counted and all
-        but one are given back; that holds however Spark splits the files on this pass.
+        A header repeated further down is a record too. All lines that equal the header are left out and the counted
+        repeats put back, which holds however Spark splits the files on this pass.
         """
-        filled = self.lines.select("file_uri", "line").where(F.col("line") != "")
-        lines = lookup(filled, files, "file_uri", keyed_bytes=self.described.figures["bytes"])
-        is_header = F.col("line") == F.col("header")
-        repeats = lines.where(is_header).groupBy(*lines.columns).agg((F.count("*") - 1).alias("_copies"))
-        return lines.where(~is_header).unionByName(count_up_to(repeats, "_copies", "_copy").select(*lines.columns))
+        chosen = (self.files if files is None else files).select("file_uri", "header", "header_repeats", *details)
+        line, header = F.col("line"), F.col("header")
+        filled = self.lines.select("file_uri", "line").where(line != "")
+        others = lookup(filled, chosen, "file_uri", where=line != header, keyed_bytes=self.described.figures["bytes"])
+        repeats = count_up_to(chosen, "header_repeats", "_copy").drop("_copy").withColumn("line", header)
+        return others.unionByName(repeats).drop("file_uri", "header", "header_repeats")
 
     def columns(self, types: Mapping[str, str], files: DataFrame | None = None) -> DataFrame:
         """One row per record, with the named columns in the given types and the location of its file."""
         positions = F.array(*(F.array_position("names", name) for name in types)).alias("positions")
-        chosen = self.files if files is None else files
-        records = self.records(chosen.select("file_uri", "header", positions, *DATE_COLUMNS, "file_name"))
+        records = self.records(positions, *DATE_COLUMNS, "file_name", files=files)
         texts = {f"_text_{i}": field_at(F.col("fields"), F.col("positions")[i]) for i in range(len(types))}
         typed = [parse_as(F.col(text), kind).alias(name) for text, (name, kind) in zip(texts, types.items())]
         split = records.withColumn("fields", split_fields(F.col("line")))

@@ -71,5 +71,4 @@ def nonpositive_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many rows the validated table and each reject set would get."""
-    validation = validate(*(read_table(spark, data_dir, spec.name) for spec in (STREAMS, USERS, SONGS)))
-    return quality.row_counts({"validated": validation.validated, **validation.rejects})
+    return validate(*(read_table(spark, data_dir, spec.name) for spec in (STREAMS, USERS, SONGS))).sizes()

@@ -59,7 +59,7 @@ def genre_chart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_song_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every played song's rank within its genre, before the cut at three."""
-    return metrics.rank_all_songs_in_genre(materialize(plays_per_song(spark, data_dir), "song-counts"))
+    return metrics.rank_all_songs_in_genre(plays_per_song(spark, data_dir))
 
 
 def full_genre_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,11 +107,13 @@ def _stream_lines() -> list[tuple]:
         f"{folder}/stream_data_limits.csv": [usual, f"{GREATEST_ID},A,2025-06-28 24:00:00", f"{GREATEST_ID + 1},A,"],
         f"{folder}/stream_data_blank.csv": ["", usual, play],
         f"{folder}/stream_data_null.csv": [None, play],
+        f"{folder}/stream_data_foreign.csv": ["who,what", "1,a", "who,what", usual],
         f"{folder}/deeper/stream_data_nested.csv": [usual, play],
         f"{folder}/other.csv": [usual, play],
         "raw/streams/year=2025/month=02/day=30/stream_data_impossible.csv": [usual, play],
         "raw/streams/2025/06/28/any name.csv": ["listen_time,user_id", "soon,x", "soon,x", "", "listen_time,user_id"],
         "raw/streams/2025/06/28/stream_data_blank.csv": ["", play],
+        "raw/streams/2025/06/28/stream_data_headless.csv": [play, play, usual, play],
         "raw/streams/2025/02/29/stream_data_leap.csv": [usual, play],
     }
     return [(path, number, text) for path, lines in files.items() for number, text in enumerate(lines, 1)]

@@ -15,6 +15,9 @@ from spintally.schemas import TABLE_SCHEMAS
 from spintally.session import build_session
 from spintally.sqltext import with_shared_relations
 
+# On tiny data, compiling quickly pays off more than compiling well.
+_SHORT_LIVED_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -48,6 +51,8 @@ def local_session(shared_folder: Path) -> SparkSession:
             "spark.checkpoint.dir": str(shared_folder),
             "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
             "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
         },
     )
     spark.sparkContext.setLogLevel("ERROR")

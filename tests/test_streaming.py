@@ -140,6 +140,7 @@ def test_a_late_play_adds_to_the_totals_but_does_not_become_the_last(spark, feed
 def test_routing_forgets_old_plays_and_a_wrong_clock_harms_no_other(spark, feed, root):
     job = RouteLatePlays(spark, root)
     live = [[(user, "T1", at(10, 0) + days * DAY, ARRIVED + days * DAY) for user in range(5)] for days in (0, 2, 4)]
+    live[0].append((8, "T1", datetime(1970, 1, 1), datetime(1970, 1, 1)))
     ahead = (9, "T1", datetime(2099, 1, 1), ARRIVED)
     feed(job, [*live[0], ahead, ahead])
     feed(job, live[1] * 2)
