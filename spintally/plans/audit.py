@@ -16,19 +16,21 @@ _STATUS_FILE = r"(?:\A|/)([^/]+)_status_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.js
 def audit_status_writes(writes: DataFrame) -> DataFrame:
     """The last status of each job and date, with counts of all, failed and unreadable writes.
 
-    Job and date come from the file name, because the payloads of different jobs name the date differently.
+    Job and date come from the file name, because the payloads of different jobs name the date differently. A payload
+    is readable if it is one complete JSON object that names no field twice and has a string ``status``.
     """
+    # The parser stops after the first value. So the payload is put in a list, followed by a seal that it cannot
+    # contain, and anything that trails the object breaks the parse or displaces the seal.
+    seal = F.md5("payload")
     named = writes.distinct().select(
         F.regexp_extract("file_path", _STATUS_FILE, 1).alias("job"),
         F.regexp_extract("file_path", _STATUS_FILE, 2).try_cast("date").alias("run_date"),
         "written_at",
         "payload",
-        # The parser stops after the first value. Inside brackets, anything that trails the object breaks the parse.
-        F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]"))).alias("json"),
+        F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), seal, F.lit('"]'))).alias("json"),
     )
-    second, third = F.try_variant_get("json", "$[1]", "int"), F.try_variant_get("json", "$[2]", "variant")
-    is_one_value = second.eqNullSafe(0) & third.isNull()
-    readable = is_one_value & (F.schema_of_variant(F.try_variant_get("json", "$[0].status", "variant")) == "STRING")
+    is_sealed = F.try_variant_get("json", "$[1]", "string") == seal
+    readable = is_sealed & (F.schema_of_variant(F.try_variant_get("json", "$[0].status", "variant")) == "STRING")
     decoded = named.where(F.col("run_date").isNotNull()).withColumns(
         {name: F.when(readable, F.try_variant_get("json", f"$[0].{name}", "string")) for name in ("status", "message")}
     )

@@ -33,6 +33,7 @@ def migrate_date_layout(spark: SparkSession, root: str) -> Migration:
     Lines keep their text and their file's header. A large file becomes several pieces, written by several tasks.
     A piece's name and content follow from its source alone and existing files are never replaced, so a restart
     adds just the missing pieces. Old folders stay, ignored by all readers; those that are no date are reported.
+    Hidden files, whose names begin with a dot or an underscore, are not migrated.
     """
     folders = Folder(spark, root).glob(PLAIN_DATE_FOLDERS)
     impossible = [folder for folder in folders if folder_date(folder) is None]

@@ -1,7 +1,8 @@
 WITH delays AS (
     SELECT listen_time::DATE AS listen_date, min(arrived_at)::DATE > listen_time::DATE AS late,
            count(DISTINCT arrived_at) > 1 AS resent,
-           floor((epoch_us(min(arrived_at)) - epoch_us(listen_time)) / 1e6)::BIGINT AS delay
+           epoch_us(min(arrived_at)) - epoch_us(listen_time) AS micros,
+           micros // 1000000 - (micros % 1000000 < 0)::INT AS delay
     FROM streams
     WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND listen_time IS NOT NULL
     GROUP BY user_id, track_id, listen_time

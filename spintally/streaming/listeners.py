@@ -47,9 +47,9 @@ class ListeningSessions(StreamJob):
             .withColumns({"changes": F.max("is_new").over(session), "began": F.min("session_start").over(session)})
             .where("changes")
         )
-        figures = {"days": F.collect_set("end_date"), "longest": F.max(F.datediff("end_date", "began"))}
+        touched, midnights = F.collect_set(F.col("end_date").cast("string")), F.max(F.datediff("end_date", "began"))
 
-        with saved(changed, "session-parts", **figures) as parts:
+        with saved(changed, "session-parts", days=touched, longest=midnights) as parts:
             days, longest = parts.figures["days"], max(longest, parts.figures["longest"] or 0)
             merged = parts.rows.groupBy("user_id", "session_no").agg(*session_extent()).drop("session_no")
             superseded = parts.rows.where(~F.col("is_new"))

@@ -123,6 +123,7 @@ def _status_writes() -> list[tuple]:
     noon = datetime(2025, 1, 1, 12)
     payloads = [
         '{"status": "FAILED"} and more',
+        '{"status": "FAILED"},0]',
         '{"status": 1}',
         '[{"status": "SUCCESS"}]',
         '{"message": "no status"}',
