@@ -85,7 +85,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute genre metrics for one arrival date or a range of them."""
-    run_backfill(_inputs(spark, args), Outputs(spark, args.output_root), args.first, args.last)
+    inputs = _inputs(spark, args, args.first, args.last or args.first)
+    run_backfill(inputs, Outputs(spark, args.output_root), args.first, args.last)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +134,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job over a folder in which Parquet files of plays arrive."""
+    """Run a streaming job over a folder in which Parquet files of plays arrive, such as those that watch writes."""
     if args.job in FEED_ONLY_JOBS:
         job = FEED_ONLY_JOBS[args.job](spark, args.output_root)
     elif args.dimensions:
@@ -272,10 +273,10 @@ def _with_table(options: ArgumentParser) -> ArgumentParser:
     return options
 
 
-def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
+def _inputs(spark: SparkSession, args: Namespace, first: date | None = None, last: date | None = None) -> Inputs:
     if args.tables:
         return CatalogInputs(*args.tables)
-    return LandingInputs(*args.landing) if args.landing else register_inputs(spark, args.data_dir)
+    return LandingInputs(*args.landing, first, last) if args.landing else register_inputs(spark, args.data_dir)
 
 
 def _dimensions(spark: SparkSession, args: Namespace) -> Dimensions:

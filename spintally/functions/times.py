@@ -79,6 +79,11 @@ def as_instant(time: str) -> Column:
     return F.timestamp_seconds(F.greatest(whole_seconds(time) - _SECONDS_BEFORE_1970, F.lit(1)))
 
 
+def utc_time(instant: Column) -> Column:
+    """A zoned ``instant`` as the time that a clock in UTC showed."""
+    return start_of(date(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+
+
 def periods_of(day: str, all_time: bool = False) -> Column:
     """One (grain, period_start) row for the day, week and month of ``day``, and optionally for all time."""
     starts = {"day": F.col(day), "week": week_start(day), "month": F.trunc(day, "month")}

@@ -17,9 +17,16 @@ from spintally.schemas import PLAY_KEY, InputSpec
 def least_row(rows: DataFrame, columns: Sequence[str], *first_by: Column) -> Column:
     """An aggregate that picks a struct of ``columns``: least by ``first_by``, then column by column, nulls last."""
     types = dict(rows.dtypes)
-    sortable = [quoted(name) for name in columns if "map<" not in types[name] and "variant" not in types[name]]
-    order = [*first_by, *(part for column in sortable for part in (column.isNull(), column))]
-    return F.min_by(F.struct(*map(quoted, columns)), F.struct(*order))
+    sortable = [name for name in columns if "map<" not in types[name] and "variant" not in types[name]]
+    order = {f"_first_by_{i}": value for i, value in enumerate(first_by)}
+    for i, name in enumerate(sortable):
+        column = quoted(name)
+        order |= {f"_is_null_{i}": column.isNull(), name: column}
+    rank = F.struct(*(value.alias(name) for name, value in order.items()))
+    if len(sortable) < len(columns):
+        return F.min_by(F.struct(*map(quoted, columns)), rank)
+    # The rank holds every value already, so it alone has to be shuffled.
+    return F.min(rank).dropFields(*(name for name in order if name not in columns))
 
 
 def dedup_dimension(rows: DataFrame, spec: InputSpec) -> DataFrame:

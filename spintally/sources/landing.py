@@ -8,7 +8,7 @@ there are too many files to broadcast.
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 from operator import or_
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spintally.folders import Folder
 from spintally.functions.csv_fields import field_at, header_names, parse_as, split_fields
+from spintally.functions.times import utc_time
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import count_up_to
 from spintally.schemas import STREAMS
@@ -26,10 +27,10 @@ from spintally.sources.parquet import no_rows
 PLAY_FILES = "stream_data_*.csv"
 DATE_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 DATE_COLUMNS = ("year", "month", "day")
-LANDED_SCHEMA = f"{STREAMS.ddl}, year int, month int, day int, file_name string"
+LANDED_SCHEMA = f"{STREAMS.ddl}, year int, month int, day int, file_name string, arrived_at timestamp_ntz"
 
 _IN_DATE_FOLDER = r"/(?:year=)?([0-9]{4})/(?:month=)?([0-9]{2})/(?:day=)?([0-9]{2})/([^/]+)\z"
-_LINE_SCHEMA = "file_uri string, file_size bigint, in_first_split boolean, line string"
+_LINE_SCHEMA = "file_uri string, file_size bigint, modified timestamp, in_first_split boolean, line string"
 
 
 def folder_numbers(folder: str) -> tuple[int, ...]:
@@ -59,6 +60,7 @@ def lines_of(text_scan: DataFrame) -> DataFrame:
     return text_scan.select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line"),
     )
@@ -99,9 +101,9 @@ def describe_files(lines: DataFrame, only: DataFrame | None = None) -> DataFrame
     else:
         placed = lookup(placed, only, "file_uri", "left_semi")
     files = (
-        placed.groupBy("file_uri", "file_size", "line")
+        placed.groupBy("file_uri", "file_size", "modified", "line")
         .agg(F.min("position").alias("position"), F.count_if(~line.eqNullSafe("")).alias("copies"))
-        .groupBy("file_uri", "file_size")
+        .groupBy("file_uri", "file_size", "modified")
         .agg(
             F.min_by(line, "position").alias("header"),
             F.greatest(F.min_by(copies, "position") - 1, F.lit(0)).alias("header_repeats"),
@@ -153,18 +155,25 @@ class CsvFiles:
         repeats = count_up_to(chosen, "header_repeats", "_copy").drop("_copy").withColumn("line", header)
         return others.unionByName(repeats).drop("file_uri", "header", "header_repeats")
 
-    def columns(self, types: Mapping[str, str], files: DataFrame | None = None) -> DataFrame:
-        """One row per record, with the named columns in the given types and the location of its file."""
+    def columns(self, types: Mapping[str, str], *details: Column, files: DataFrame | None = None) -> DataFrame:
+        """One row per record: the named columns in the given types, then its file's location and ``details``."""
         positions = F.array(*(F.array_position("names", name) for name in types)).alias("positions")
-        records = self.records(positions, *DATE_COLUMNS, "file_name", files=files)
+        records = self.records(positions, *DATE_COLUMNS, "file_name", *details, files=files)
         texts = {f"_text_{i}": field_at(F.col("fields"), F.col("positions")[i]) for i in range(len(types))}
         typed = [parse_as(F.col(text), kind).alias(name) for text, (name, kind) in zip(texts, types.items())]
         split = records.withColumn("fields", split_fields(F.col("line")))
-        return split.withColumns(texts).select(*typed, *DATE_COLUMNS, "file_name")
+        return split.withColumns(texts).select(*typed, *records.drop("line", "positions").columns)
 
     def plays(self) -> DataFrame:
-        """The typed rows of the files whose header names all three play columns. Unparsable fields are null."""
-        return self.columns(STREAMS.types, self.files.where(F.size(missing_names(F.col("names"))) == 0))
+        """The typed rows of the files whose header names all three play columns. Unparsable fields are null.
+
+        ``arrived_at`` is when the file was written, kept within its folder's date in case it was copied there later.
+        """
+        midnight = F.concat_ws("-", *DATE_COLUMNS).try_cast("timestamp_ntz")
+        last_second = midnight + F.lit(timedelta(days=1, seconds=-1))
+        arrived_at = F.least(F.greatest(utc_time(F.col("modified")), midnight), last_second).alias("arrived_at")
+        accepted = self.files.where(F.size(missing_names(F.col("names"))) == 0)
+        return self.columns(STREAMS.types, arrived_at, files=accepted)
 
     def refused(self) -> DataFrame:
         """The other files, with the ``missing_columns`` of each."""

@@ -49,6 +49,20 @@ def test_old_files_are_migrated_watched_and_compacted(spark, run, tmp_path):
     assert Table(spark, f"{tmp_path}/days", "listen_date").partitions() == ["2024-06-24", "2024-06-25"]
 
 
+def test_landed_files_feed_a_backfill_and_a_live_chart(spark, run, small_dir, outputs, tmp_path):
+    lines = ["user_id,track_id,listen_time", "1,T1,2024-06-23 23:00:00"]
+    files = {f"year=2024/month=06/day={day}/stream_data_1.csv": lines for day in (24, 25)}
+    landing = write_files(tmp_path / "landing", files)
+    dimensions = f"{small_dir}/users.parquet {small_dir}/songs.parquet"
+
+    run(f"backfill --landing {landing} {dimensions} --output-root {outputs.root} --first {RUN_DATE}")
+    assert_rows(outputs.metrics.genre_metrics.read(), [("rock", 1, 1, 100, 100.0, RUN_DATE)])
+
+    run(f"watch --landing-root {landing} --output-root {tmp_path}/landed")
+    run(f"stream chart --feed {tmp_path}/landed/plays --dimensions {dimensions} --output-root {tmp_path}/live")
+    assert_rows(Table(spark, f"{tmp_path}/live/chart").read(), [(RUN_DATE, "rock", 1, "T1", "Echo", 1)])
+
+
 def test_deliveries_and_corrections_are_taken_in(spark, run, small_dir, updates, tmp_path):
     users, root = f"{small_dir}/users.parquet", str(tmp_path / "tables")
     dimensions = f"--dimensions {users} {small_dir}/songs.parquet"
