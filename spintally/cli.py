@@ -21,7 +21,7 @@ from spintally.plans.migration import migrate_date_layout
 from spintally.plans.outputs import MetricTables, Outputs
 from spintally.plans.publish import run_publish
 from spintally.plans.validation import run_validation
-from spintally.queries import available_queries
+from spintally.queries import available_queries, parse_options
 from spintally.schemas import SONGS, USERS
 from spintally.scratch import temporary_workspaces
 from spintally.session import build_session
@@ -174,7 +174,8 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder, and show its result or write it to a new Parquet folder."""
-    result = available_queries()[args.name](spark, args.data_dir)
+    chosen = available_queries()[args.name]
+    result = chosen(spark, args.data_dir, **parse_options(chosen, dict(args.set)))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -235,6 +236,7 @@ def build_parser() -> ArgumentParser:
 
     options = command(query, "data-dir")
     options.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
+    options.add_argument("--set", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"))
     options.add_argument("--output")
     return parser
 

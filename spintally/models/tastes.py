@@ -47,7 +47,7 @@ def taste_segments(listener_totals: DataFrame, segments: int = 8, seed: int = 1)
     # |p - m|² = |m|² + the sum of p(p - 2m), which needs only the genres that the listener played.
     distance = F.max("mean_length") + F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean")))
     return (
-        lookup(shares, means, ["segment", "track_genre"])
+        lookup(shares, materialize(means, "segment-means"), ["segment", "track_genre"])
         .groupBy("user_id", "segment", "top_genre")
         .agg(F.greatest(distance, F.lit(0.0)).alias("squared_distance"))
         .select("user_id", "segment", "squared_distance", "top_genre")

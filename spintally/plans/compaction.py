@@ -20,12 +20,12 @@ def compact_by_listen_date(landed: Table, compacted: Table, target_file_bytes: i
     """
     spark = landed.spark
     landed.drop_folders(compacted.head().marks.get("absorbed", []))
-    folders = landed.head().folders
+    folders = landed.folders()
     if not folders:
         return 0
 
-    arrived = landed.read().select("*", listen_date())
-    days = partition_values(arrived, "listen_date") if compacted.head().folders else []
+    arrived = landed.read_folders(folders).select("*", listen_date())
+    days = partition_values(arrived, "listen_date") if compacted.folders() else []
     stored = compacted.read(days) if days else arrived.limit(0)
     moved, kept = run_together(spark, arrived.count, stored.count)
     landed_bytes = sum(landed.root.size(folder) for folder in folders)

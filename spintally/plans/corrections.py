@@ -12,8 +12,8 @@ from spintally.operators.dedup import dedup_events, least_row, usable_rows
 from spintally.operators.joins import lookup
 from spintally.operators.quality import drop_null_rows, reject_null_rows, require_columns
 from spintally.operators.validation import NONPOSITIVE, VALID, checked_input, judge_plays
+from spintally.plans import validation
 from spintally.plans.outputs import Outputs
-from spintally.plans.validation import run_validation, write_processed
 from spintally.schemas import DEFAULT_RUN_DATE, PLAY_KEY, SONGS, STREAMS, USERS, InputSpec
 from spintally.scratch import materialize, workspace
 from spintally.session import cached, run_together
@@ -97,26 +97,39 @@ def run_replay(raw: RawInputs, corrections: Corrections, outputs: Outputs, run_d
     """
     spark = outputs.spark
     validated = outputs.plays_of(run_date)
-    users, songs = run_together(
+    if not validated.folders([run_date]) and not outputs.status.last(validation.JOB, run_date):
+        raise ValueError(f"{run_date} was never validated under {outputs.root}, so there is nothing to replay")
+
+    def corrected(rows: DataFrame, updates: DataFrame, spec: InputSpec) -> DataFrame:
+        current = apply_corrections(starting_rows(rows, spec), updates, spec)
+        return materialize(current.drop(*_MERGE_COLUMNS), spec.name)
+
+    # Stored on their own, a few corrected keys are seen to be few, and the plays need no shuffle to meet them.
+    def corrected_keys(updates: DataFrame, spec: InputSpec) -> DataFrame:
+        return materialize(drop_null_rows(updates, spec.mandatory).select(*spec.key).distinct(), "corrected-keys")
+
+    users, songs, user_keys, song_keys = run_together(
         spark,
-        lambda: materialize(apply_corrections(starting_rows(raw.users, USERS), corrections.users, USERS), "users"),
-        lambda: materialize(apply_corrections(starting_rows(raw.songs, SONGS), corrections.songs, SONGS), "songs"),
+        partial(corrected, raw.users, corrections.users, USERS),
+        partial(corrected, raw.songs, corrections.songs, SONGS),
+        partial(corrected_keys, corrections.users, USERS),
+        partial(corrected_keys, corrections.songs, SONGS),
     )
 
     def affected(plays: DataFrame, wanted: bool = True) -> DataFrame:
-        for key, dimension in (("track_id", songs), ("user_id", users)):
-            corrected = dimension.where(F.col("merge_action") != KEPT).select(key, F.lit(True).alias(f"_{key}"))
-            plays = lookup(plays, corrected, key, "left")
+        for key, keys in (("track_id", song_keys), ("user_id", user_keys)):
+            plays = lookup(plays, keys.withColumn(f"_{key}", F.lit(True)), key, "left")
         return plays.where(F.coalesce("_track_id", "_user_id", F.lit(False)) == wanted).drop("_track_id", "_user_id")
 
     def stored(table: Table) -> DataFrame:
         return table.read([run_date]).drop("processed_date")
 
     def rewrite(table: Table, verdict: str) -> None:
-        write_processed(table, affected(stored(table), False).unionByName(judged.having(verdict)), run_date)
+        carried_over = affected(stored(table), False)
+        validation.write_processed(table, carried_over.unionByName(judged.having(verdict)), run_date)
 
     plays = dedup_events(affected(drop_null_rows(checked_input(raw.streams, STREAMS), PLAY_KEY)))
-    judged = judge_plays(plays, users.drop(*_MERGE_COLUMNS), songs.drop(*_MERGE_COLUMNS))
+    judged = judge_plays(plays, users, songs)
     with cached(judged.rows):
         changes = materialize(outcome_changes(affected(stored(validated)), judged.having(VALID)), "changes")
         quarantine = outputs.rejects["joined"]
@@ -163,7 +176,7 @@ def replay_after_corrections(
     """Validate a data folder, replay it with its user and song corrections, and return the changed plays."""
     outputs = Outputs(spark, output_root)
     raw = register_inputs(spark, data_dir).load(spark)
-    run_validation(raw, outputs, run_date)
+    validation.run_validation(raw, outputs, run_date)
     corrections = Corrections(read_table(spark, data_dir, "user_updates"), read_table(spark, data_dir, "song_updates"))
     return run_replay(raw, corrections, outputs, run_date)
 

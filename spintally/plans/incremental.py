@@ -32,7 +32,7 @@ DAILY_METRICS_SCHEMA = (
 def admit_delivery(ledger: Table, delivery: DataFrame, dimensions: Dimensions) -> int:
     """Append the delivery's valid plays that the ledger lacks, looking only at the dates that the delivery names."""
     plays = distinct_plays(delivery)
-    if ledger.head().folders:
+    if ledger.folders():
         plays = plays.join(ledger.read(partition_values(delivery, listen_date())), list(PLAY_KEY), "left_anti")
     valid = enrich(plays, dimensions.users, dimensions.songs)
     return ledger.append(valid.select(*PLAY_KEY, "track_genre", "duration_ms", listen_date())).row_count

@@ -42,7 +42,7 @@ def write_validation(
     def write_plays() -> dict[str, int]:
         with stored_verdicts(validation.plays, outputs.root, list(tables)) as plays:
             for verdict, table in tables.items():
-                table.replace_partitions(plays.stage(verdict, table, run_date), [run_date])
+                table.replace_partitions(plays.stage(verdict, table, run_date), [run_date], appended=False)
         return plays.counts | {name: plays.counts[verdict] for name, verdict in PLAY_REJECTS.items()}
 
     rejects = validation.dimension_rejects

@@ -3,7 +3,8 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_PACKAGES = ("plans", "reports", "models", "streaming", "steps")
 
+_PARSERS = {date: date.fromisoformat, int: int, float: float, type(None): str}
+
 
 def available_queries() -> dict[str, Query]:
     """Every query by its function's name."""
@@ -22,3 +25,12 @@ def available_queries() -> dict[str, Query]:
                 if function.__module__ == found.name and takes_data_folder and not name.startswith("_"):
                     queries[name] = function
     return queries
+
+
+def parse_options(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Convert a query's further arguments from text, each to the type of its default."""
+    parameters = inspect.signature(query).parameters.values()
+    parsers = {option.name: _PARSERS[type(option.default)] for option in parameters if type(option.default) in _PARSERS}
+    if unknown := sorted(texts.keys() - parsers.keys()):
+        raise ValueError(f"{query.__name__} has no option {', '.join(unknown)}; it has: {', '.join(parsers) or 'none'}")
+    return {name: parsers[name](text) for name, text in texts.items()}

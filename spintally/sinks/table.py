@@ -81,7 +81,7 @@ class Table:
 
     def partitions(self, after_version: int = -1) -> list[str | None]:
         """The sorted values, as text, of the first partition column; optionally only those written since a version."""
-        paths = {_partition_of(folder) for folder in self.head().folders if _version_of(folder) > after_version}
+        paths = map(_partition_of, self.folders(after_version=after_version))
         values = sorted({unquote(path.split("/")[0].partition("=")[2]) for path in paths})
         return [None if value == _NULL_PARTITION else value for value in values]
 
@@ -92,14 +92,21 @@ class Table:
             found.setdefault(_partition_of(folder), []).append(self.root.at(folder))
         return found
 
+    def folders(self, partitions: Iterable | None = None, after_version: int = -1) -> list[str]:
+        """The current folders of all or some partitions, or those written since a version."""
+        folders = [folder for folder in self.head().folders if _version_of(folder) > after_version]
+        if partitions is None:
+            return folders
+        wanted = self._paths_of(partitions)
+        return [folder for folder in folders if _partition_of(folder) in wanted]
+
     def read(self, partitions: Iterable | None = None, after_version: int = -1, **options: str) -> DataFrame:
-        """The rows of all or some partitions, or those written since a version. No other folder is listed."""
-        head = self.head()
-        folders = [folder for folder in head.folders if _version_of(folder) > after_version]
-        if partitions is not None:
-            wanted = self._paths_of(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._scan(folders, StructType.fromJson(head.schema) if head.schema else None, options)
+        """The rows in :meth:`folders`. No other folder is listed."""
+        return self.read_folders(self.folders(partitions, after_version), **options)
+
+    def read_folders(self, folders: list[str], **options: str) -> DataFrame:
+        schema = self.head().schema
+        return self._scan(folders, StructType.fromJson(schema) if schema else None, options)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._scan(staged.folders, staged.schema, {})
@@ -161,16 +168,16 @@ class Table:
         return self.replace_partitions(self.stage(rows, partition), [partition], **marks)
 
     def drop_partitions(self, partitions: Iterable) -> None:
-        dropped = self._paths_of(partitions)
-        self.drop_folders(folder for folder in self.head().folders if _partition_of(folder) in dropped)
+        self.drop_folders(self.folders(partitions))
 
-    def drop_folders(self, folders: Iterable[str]) -> None:
-        """Take folders out of the table. Those that this run wrote are removed from storage at once."""
+    def drop_folders(self, folders: Iterable[str]) -> bool:
+        """Take folders out of the table, and tell if it had any. Those that this run wrote are removed at once."""
         head = self.head()
         dropped = set(folders) & set(head.folders)
         if dropped:
             self._commit(Staged([], StructType(), 0, head.version), dropped.__contains__, {})
             self._reclaim()
+        return bool(dropped)
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs left behind. The library never removes them; a retention policy may.

@@ -58,4 +58,4 @@ def stream_validate_plays(spark: SparkSession, data_dir: str, run_date: date = D
 
 def _append(table: Table, plays: StoredVerdicts, verdict: str, day: date, batch_id: int) -> None:
     if is_pending(table, batch_id):
-        table.append(plays.stage(verdict, table, day), batch_id=batch_id)
+        table.append(plays.stage(verdict, table, day), batch_id=batch_id, appended=True)

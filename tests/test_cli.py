@@ -74,8 +74,10 @@ def test_deliveries_and_corrections_are_taken_in(spark, run, small_dir, updates,
 
 
 def test_a_query_is_written_to_a_plain_parquet_folder(spark, run, small_dir, tmp_path):
-    run(f"query top_genres --data-dir {small_dir} --output {tmp_path}/chart")
-    assert_rows(spark.read.parquet(f"{tmp_path}/chart").drop("metric_date"), small_day.TOP_GENRES)
+    run(f"query top_genres --data-dir {small_dir} --set run_date {RUN_DATE} --output {tmp_path}/chart")
+    assert_rows(spark.read.parquet(f"{tmp_path}/chart"), [(RUN_DATE, *row) for row in small_day.TOP_GENRES])
+    with pytest.raises(ValueError, match="no option day; it has: run_date, metrics_root"):
+        run(f"query top_genres --data-dir {small_dir} --set day {RUN_DATE}")
 
 
 def test_a_stream_that_needs_users_and_songs_says_so(run, tmp_path):

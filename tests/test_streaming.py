@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spintally.plans.archive import run_archive
 from spintally.plans.ingest import LandedTables
 from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
 from spintally.session import scoped_settings
@@ -25,7 +26,7 @@ from spintally.streaming.validation import ValidatePlays
 from spintally.streaming.windows import GenreWindows
 from tests import small_day
 from tests.small_day import ARRIVED, RUN_DATE, at
-from tests.support import arrow_table, assert_rows, sql_rows, write_files
+from tests.support import Killed, arrow_table, assert_rows, kill, sql_rows, write_files
 
 MINUTE, DAY = timedelta(minutes=1), timedelta(days=1)
 
@@ -87,6 +88,16 @@ def test_validation_writes_each_play_and_reject_once(spark, feed, root, dimensio
     assert_rows(job.outputs.rejects["streams"].read().select(*PLAY_KEY), small_day.INCOMPLETE_PLAYS)
 
 
+def test_archiving_between_batches_keeps_the_plays_of_all_of_them(spark, feed, root, dimensions):
+    job = ValidatePlays(spark, root, dimensions, RUN_DATE)
+    for rows in (small_day.STREAMS[:4], small_day.STREAMS[:8]):
+        feed(job, rows)
+        with pytest.raises(Killed):
+            run_archive(job.outputs, RUN_DATE, on_progress=kill)
+        run_archive(job.outputs, RUN_DATE)
+    assert_rows(job.outputs.archive.read().select(*PLAY_KEY), small_day.VALID_PLAYS[:8])
+
+
 def test_refreshed_reports_equal_one_batch_run(spark, feed, root, dimensions):
     rows = small_day.STREAMS
     job = feed_with_crash(feed, lambda: RefreshMetrics(spark, root, dimensions, RUN_DATE), rows[::2], rows)
@@ -140,13 +151,13 @@ def test_a_late_play_adds_to_the_totals_but_does_not_become_the_last(spark, feed
 def test_routing_forgets_old_plays_and_a_wrong_clock_harms_no_other(spark, feed, root):
     job = RouteLatePlays(spark, root)
     live = [[(user, "T1", at(10, 0) + days * DAY, ARRIVED + days * DAY) for user in range(5)] for days in (0, 2, 4)]
-    live[0].append((8, "T1", datetime(1970, 1, 1), datetime(1970, 1, 1)))
+    ancient = (8, "T1", datetime(1970, 1, 1), datetime(1970, 1, 1))
     ahead = (9, "T1", datetime(2099, 1, 1), ARRIVED)
-    feed(job, [*live[0], ahead, ahead])
+    feed(job, [ancient, *live[0], ahead, ahead])
     feed(job, live[1] * 2)
     query = feed(job, live[2])
 
-    assert_rows(job.live.read().drop("route"), [row for rows in live for row in rows])
+    assert_rows(job.live.read().drop("route"), [ancient, *live[0], *live[1], *live[2]])
     assert_rows(job.set_aside.read(), [(*ahead, "future")] * 2)
     assert query.lastProgress.stateOperators[0].numRowsRemoved == len(live[0])
 
