@@ -5,7 +5,7 @@ table notes the ledger version it has reached in the same commit as its rows. Wh
 job stops half-way, every play is therefore counted exactly once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -29,6 +29,10 @@ DAILY_METRICS_SCHEMA = (
 )
 
 
+def play_ledger(spark: SparkSession, root: str) -> Table:
+    return Table(spark, f"{root}/plays", "listen_date", LEDGER_SCHEMA)
+
+
 def admit_delivery(ledger: Table, delivery: DataFrame, dimensions: Dimensions) -> int:
     """Append the delivery's valid plays that the ledger lacks, looking only at the dates that the delivery names."""
     plays = distinct_plays(delivery)
@@ -38,12 +42,15 @@ def admit_delivery(ledger: Table, delivery: DataFrame, dimensions: Dimensions) -
     return ledger.append(valid.select(*PLAY_KEY, "track_genre", "duration_ms", listen_date())).row_count
 
 
-def restate_days(ledger: Table, metrics: Table) -> list[str]:
-    """Recompute the genre metrics of exactly those listen dates that gained a play, and return these dates."""
-    days = ledger.partitions(after_version=_reached(metrics))
+def daily_metrics(plays: DataFrame) -> DataFrame:
+    return genre_metrics(plays.withColumnRenamed("listen_date", "metric_date"), ["metric_date"])
+
+
+def restate_days(ledger: Table, report: Table, derive: Callable[[DataFrame], DataFrame] = daily_metrics) -> list[str]:
+    """Derive a date-partitioned ``report`` anew for exactly those listen dates that gained a play; return these."""
+    days = ledger.partitions(after_version=_reached(report))
     if days:
-        fresh = genre_metrics(ledger.read(days).withColumnRenamed("listen_date", "metric_date"), ["metric_date"])
-        metrics.replace_partitions(fresh, ledger_version=ledger.head().version)
+        report.replace_partitions(derive(ledger.read(days)), ledger_version=ledger.head().version)
     return days
 
 
@@ -75,7 +82,7 @@ class IncrementalTables:
     """The ledger under ``root``, with the daily genre metrics and the listener totals that are derived from it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.ledger = Table(spark, f"{root}/plays", "listen_date", LEDGER_SCHEMA)
+        self.ledger = play_ledger(spark, root)
         self.metrics = Table(spark, f"{root}/genre_metrics", "metric_date", DAILY_METRICS_SCHEMA)
         self.totals = Table(spark, f"{root}/user_genre_totals", "bucket")
 

@@ -17,7 +17,7 @@ from spintally.scratch import workspace
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, accumulate_once, append_once, checked_feed, feed_clock, sightings
+from spintally.streaming.runtime import StatefulJob, accumulate_once, append_once, checked_feed, feed_clock, sightings
 
 HOUR = timedelta(hours=1)
 
@@ -107,7 +107,7 @@ def judge_hours(counts: DataFrame, feed_start: datetime, clock: datetime, rule:
     )
 
 
-class SurgeAlerts(StreamJob):
+class SurgeAlerts(StatefulJob):
     """Keep ``alerts`` current, and append every change of an alert's state to ``notices`` for whoever is on call.
 
     The stored counts hold at most four rows per genre and hour, whatever the number of plays.
@@ -125,7 +125,7 @@ class SurgeAlerts(StreamJob):
         return sightings(checked_feed(feed))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clock = feed_clock(self.counts, batch)
+        clock = feed_clock(self.counts, batch, "last_arrived_at")
         if clock is None:
             return
         noted = self.counts.head().marks.get("feed_start")

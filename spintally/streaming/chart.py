@@ -5,14 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.functions.times import date_literal, listen_date
-from spintally.operators.metrics import SONGS_PER_GENRE, rank_songs_in_genre, song_play_counts
-from spintally.operators.validation import enrich
+from spintally.functions.times import date_literal, start_of
+from spintally.operators.joins import join_songs
+from spintally.operators.metrics import SONGS_PER_GENRE, rank_songs_in_genre
+from spintally.plans.incremental import admit_delivery, play_ledger
 from spintally.scratch import workspace
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, accumulate_once, checked_feed, feed_clock, sightings
+from spintally.streaming.runtime import StreamJob, checked_feed, feed_clock
 
 CHART_DAYS = 7
 CHART_SCHEMA = "chart_date date, track_genre string, rank int, track_id string, track_name string, song_plays bigint"
@@ -21,7 +22,8 @@ CHART_SCHEMA = "chart_date date, track_genre string, rank int, track_id string,
 class TopSongsChart(StreamJob):
     """Replace the stored chart after each batch. It ends on the date of the latest arrival, not on a device's date.
 
-    Plays are kept as counts per song and day, and days that have left the span are dropped.
+    Only plays that can still count enter the ledger, and days that leave the span are dropped from it, so what the
+    job remembers does not grow with time.
     """
 
     def __init__(
@@ -31,31 +33,26 @@ class TopSongsChart(StreamJob):
         self.dimensions = dimensions
         self.days = days
         self.k = k
-        self.daily_counts = Table(spark, f"{root}/daily_counts", "listen_date")
+        self.ledger = play_ledger(spark, root)
         self.chart = Table(spark, f"{root}/chart", schema=CHART_SCHEMA)
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        # Repeated and incomplete rows count no play, but they do move the clock.
-        return sightings(checked_feed(feed))
+        return checked_feed(feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clock = feed_clock(self.daily_counts, batch)
+        # Repeated and incomplete rows count no play, but they do move the clock.
+        clock = feed_clock(self.chart, batch)
         if clock is None:
             return
         span = [clock.date() - timedelta(days=age) for age in range(self.days)]
+        admit_delivery(self.ledger, batch.where(F.col("listen_time") >= start_of(span[-1])), self.dimensions)
 
-        recent = batch.where("is_new").select("*", listen_date()).where(F.col("listen_date") >= date_literal(span[-1]))
-        counts = song_play_counts(enrich(recent, self.dimensions.users, self.dimensions.songs), ["listen_date"])
-        song_plays = F.sum("song_plays").alias("song_plays")
-        accumulate_once(self.daily_counts, counts, [song_plays], batch_id, clock=clock.isoformat())
-
-        totals = self.daily_counts.read(span).groupBy("track_genre", "track_id", "track_name").agg(song_plays)
-        chart = rank_songs_in_genre(totals).where(F.col("rank") <= self.k)
+        counts = self.ledger.read(span).groupBy("track_id").agg(F.count("*").alias("song_plays"))
+        ranked = rank_songs_in_genre(join_songs(counts, self.dimensions.songs)).where(F.col("rank") <= self.k)
         chart_date = date_literal(span[0]).alias("chart_date")
-        self.chart.overwrite(chart.select(chart_date, "track_genre", "rank", "track_id", "track_name", "song_plays"))
-
-        expired = [day for day in self.daily_counts.partitions() if date.fromisoformat(day) < span[-1]]
-        self.daily_counts.drop_partitions(expired)
+        chart = ranked.select(chart_date, "track_genre", "rank", "track_id", "track_name", "song_plays")
+        self.chart.overwrite(chart, clock=clock.isoformat())
+        self.ledger.drop_partitions(day for day in self.ledger.partitions() if date.fromisoformat(day) < span[-1])
 
 
 def stream_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,3 @@ class IngestFiles(StreamJob):
                 lambda: append_once(self.landed.plays, csv.plays(), batch_id, cluster=False),
                 lambda: append_once(self.landed.refused, csv.refused(), batch_id),
             )
-
-    def receive(self, batch: DataFrame, batch_id: int) -> None:
-        """The plan has no state, so its batches are adaptive already and as cheap to read again as to cache."""
-        self.apply(batch, batch_id)

@@ -15,12 +15,19 @@ from spintally.sinks.merge import DEFAULT_BUCKETS, bucket_of, partition_values
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, accumulate_once, checked_feed, first_sightings, is_pending, new_plays
+from spintally.streaming.runtime import (
+    StatefulJob,
+    accumulate_once,
+    checked_feed,
+    first_sightings,
+    is_pending,
+    new_plays,
+)
 
 _SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint, end_date date"
 
 
-class ListeningSessions(StreamJob):
+class ListeningSessions(StatefulJob):
     """Extend, join and add stored sessions. A late play is never dropped, and may join two sessions into one.
 
     Sessions are filed under the date on which they end. A batch opens only the dates on which a session near one of
@@ -71,7 +78,7 @@ class ListeningSessions(StreamJob):
         return lookup(self.sessions.read(days), reach, "user_id", "left_semi", within_reach)
 
 
-class ListenerTotals(StreamJob):
+class ListenerTotals(StatefulJob):
     """One row per listener with their plays, exact distinct tracks, first and last listen, and last track.
 
     The state recognises both a new play and a listener's new track, so each batch yields plain increments.

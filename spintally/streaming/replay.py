@@ -1,15 +1,13 @@
 """Feed a stored play log to a streaming job in order of arrival, for instance to build its tables from history."""
 
-from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.folders import Folder
 from spintally.functions.times import whole_seconds
 from spintally.scratch import workspace
-from spintally.session import run_together
 from spintally.streaming.runtime import StreamJob, play_feed
 
 
@@ -23,25 +21,26 @@ def replay(job: StreamJob, log: DataFrame, batches_per_run: tuple[int, ...] = (2
     inbox = Folder(spark, work.at("inbox"))
     inbox.make()
 
-    names = [f"delivery-{number}" for number in range(sum(batches_per_run))]
-    parts = _cut_by_arrival(log, len(names))
-    run_together(spark, *(partial(part.write.parquet, work.at(name)) for name, part in zip(names, parts)))
+    total = sum(batches_per_run)
+    log.withColumn("batch", _part_by_arrival(log, total)).write.partitionBy("batch").parquet(work.at("outbox"))
+    if not work.has("outbox/batch=0"):
+        # An empty log still makes one batch, so that the job sets up its tables.
+        log.limit(0).write.parquet(work.at("outbox/batch=0"))
 
-    waiting = iter(names)
+    deliveries = (f"outbox/batch={number}" for number in range(total))
     for batches in batches_per_run:
         query = job.start(play_feed(spark, inbox.path, log.schema), work.at("checkpoint"), every="0 seconds")
         try:
-            for name in islice(waiting, batches):
-                inbox.take(work.at(name), name)
+            for delivery in filter(work.has, islice(deliveries, batches)):
+                inbox.take(work.at(delivery), delivery.removeprefix("outbox/batch="))
                 query.processAllAvailable()
         finally:
             query.stop()
 
 
-def _cut_by_arrival(log: DataFrame, parts: int) -> list[DataFrame]:
-    """Consecutive parts of similar size. Rows that arrived in the same second stay together."""
+def _part_by_arrival(log: DataFrame, parts: int) -> Column:
+    """Which of several consecutive parts of similar size a row is in. Rows of the same second stay together."""
     arrival = whole_seconds("arrived_at")
     shares = [number / parts for number in range(1, parts + 1)]
     cuts = log.select(arrival.alias("second")).approxQuantile("second", shares, 0.01)[:-1]
-    part = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    return [log.where(part == number) for number in range(parts)]
+    return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))

@@ -13,14 +13,14 @@ from spintally.session import run_together
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import FEED_COLUMNS, StreamJob, append_once, checked_feed, first_sightings
+from spintally.streaming.runtime import FEED_COLUMNS, StatefulJob, append_once, checked_feed, first_sightings
 
 LIVE = "live"
 HORIZON = timedelta(hours=24)
 DISORDER = timedelta(hours=1)
 
 
-class RouteLatePlays(StreamJob):
+class RouteLatePlays(StatefulJob):
     """Write each live play once, and set aside every incomplete, future-dated or late row as it came.
 
     A row's route depends on nothing but the row. Only live rows reach the watermark, and they are never ahead of

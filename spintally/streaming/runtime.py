@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting a query, recognising repeated plays, and exactly-once writes.
 
-After a stop, Spark delivers the unfinished batch again under the same number. Every table notes the number of the
-last batch it took in, in the same commit as the rows, and skips a batch that it already has.
+After a stop, Spark delivers the unfinished batch again under the same number. A table that must not take it twice
+notes the number of its last batch, in the same commit as the rows, and skips a batch that it already has.
 """
 
 from abc import ABC, abstractmethod
@@ -27,19 +27,20 @@ EVERY_QUARTER_HOUR = "15 minutes"
 # Spark would otherwise overlook a file whose modification time lies over a week behind the newest one's.
 ANY_FILE_AGE = "36500d"
 
-# State lives on the executors' disks rather than in their heaps, and a batch uploads only what it changed.
+# State lives on the executors' disks rather than in their heaps. A batch uploads only its new files, which a
+# replacement executor can open as they are.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 class StreamJob(ABC):
-    """A streaming job: a stateful plan over the feed, and a batch step that brings stored tables up to date."""
+    """A streaming job: a plan over the feed, and a batch step that brings stored tables up to date."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -56,9 +57,19 @@ class StreamJob(ABC):
         """Start or resume the job. It stops after what has arrived, unless told to run ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(feed).writeStream.outputMode("update").foreachBatch(self.receive).trigger(**trigger)
+        return writer.start(checkpointLocation=checkpoint)
+
+    def receive(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+
+
+class StatefulJob(StreamJob):
+    """A job whose plan keeps state."""
+
+    def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with scoped_settings(self.spark, left_unset(self.spark, defaults)):
-            return writer.start(checkpointLocation=checkpoint)
+            return super().start(feed, checkpoint, every)
 
     def receive(self, batch: DataFrame, batch_id: int) -> None:
         """Write the batch to shared storage, so that its state is updated once, and apply it in the job's session.
@@ -111,10 +122,10 @@ def new_plays(feed: DataFrame) -> DataFrame:
     return first_sightings(drop_null_rows(checked_feed(feed), PLAY_KEY)).select(*PLAY_KEY)
 
 
-def feed_clock(table: Table, seen: DataFrame) -> datetime | None:
-    """The latest arrival so far: in this batch of :func:`sightings`, or in the ``clock`` that ``table`` noted."""
+def feed_clock(table: Table, batch: DataFrame, arrival: str = "arrived_at") -> datetime | None:
+    """The latest ``arrival`` so far: in this batch, or in the ``clock`` that ``table`` noted."""
     noted = table.head().marks.get("clock")
-    times = [seen.agg(F.max("last_arrived_at")).first()[0], noted and datetime.fromisoformat(noted)]
+    times = [batch.agg(F.max(arrival)).first()[0], noted and datetime.fromisoformat(noted)]
     return max(filter(None, times), default=None)
 
 
@@ -132,12 +143,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int, **staging: object)
 
 
 def accumulate_once(
-    table: Table,
-    increments: DataFrame,
-    measures: Sequence[Column],
-    batch_id: int,
-    partitions: Sequence | None = None,
-    **marks: object,
+    table: Table, increments: DataFrame, measures: Sequence[Column], batch_id: int, **marks: object
 ) -> None:
     if is_pending(table, batch_id):
-        accumulate(table, increments, measures, partitions, batch_id=batch_id, **marks)
+        accumulate(table, increments, measures, batch_id=batch_id, **marks)

@@ -15,10 +15,10 @@ from spintally.session import run_together
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, checked_feed, first_sightings, is_pending
+from spintally.streaming.runtime import StatefulJob, checked_feed, first_sightings, is_pending
 
 
-class ValidatePlays(StreamJob):
+class ValidatePlays(StatefulJob):
     """Append each play once to the validated table or to its quarantine, however late or often it is sent.
 
     Rows are filed under ``run_date``, or else under the UTC date on which they are processed.

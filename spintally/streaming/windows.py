@@ -3,61 +3,49 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spintally.functions.times import listen_date, slot_start
-from spintally.operators.metrics import user_genre_totals
-from spintally.operators.validation import enrich
-from spintally.scratch import saved, workspace
-from spintally.session import run_together
-from spintally.sinks.merge import partition_values
+from spintally.functions.times import slot_start
+from spintally.operators.metrics import genre_metrics
+from spintally.plans.incremental import admit_delivery, play_ledger, restate_days
+from spintally.scratch import workspace
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, accumulate_once, append_once, new_plays
+from spintally.streaming.runtime import StreamJob, checked_feed
 
 WINDOW = timedelta(minutes=15)
-
-_WINDOW_KEY = ["listen_date", "window_start", "track_genre"]
-_MEASURES = ["listen_count", "unique_listeners", "total_listening_time_ms"]
-_AUDIENCE_SCHEMA = "listen_date date, window_start timestamp_ntz, track_genre string, user_id bigint, batch_id bigint"
+WINDOW_SCHEMA = (
+    "listen_date date, window_start timestamp_ntz, track_genre string, listen_count bigint, unique_listeners bigint, "
+    "total_listening_time_ms bigint"
+)
 
 
 class GenreWindows(StreamJob):
     """Plays, exact listeners and listening time per window and genre. Late plays correct the window they belong to.
 
-    A second table records who was heard in which window, so that a listener adds to its audience only once. Both
-    are partitioned by listen date, and a batch opens only the dates of its plays.
+    Exact audiences need a window's earlier plays, so these are kept in a ledger and not in the executors' state.
+    Ledger and windows are partitioned by listen date, and a batch rewrites only the dates that gain a play.
     """
 
     def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, window: timedelta = WINDOW):
         super().__init__(spark)
+        if timedelta(days=1) % window:
+            raise ValueError(f"windows of {window} would span midnight")
         self.dimensions = dimensions
         self.window = window
-        self.windows = Table(spark, f"{root}/windows", "listen_date")
-        self.audiences = Table(spark, f"{root}/audiences", "listen_date", _AUDIENCE_SCHEMA)
+        self.ledger = play_ledger(spark, root)
+        self.windows = Table(spark, f"{root}/windows", "listen_date", WINDOW_SCHEMA)
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return new_plays(feed)
+        return checked_feed(feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.select("*", listen_date(), slot_start("listen_time", self.window).alias("window_start"))
-        days = partition_values(dated, "listen_date")
-        earlier = self.audiences.read(days).where(F.col("batch_id") < batch_id)
-        totals = user_genre_totals(enrich(dated, self.dimensions.users, self.dimensions.songs), _WINDOW_KEY[:2])
-        is_newcomer = F.col("batch_id").isNull()
-        number = F.lit(batch_id).cast("long").alias("batch_id")
-        gains = [F.sum("plays"), F.count_if(is_newcomer), F.sum("user_total")]
-        sums = [F.sum(name).alias(name) for name in _MEASURES]
+        admit_delivery(self.ledger, batch, self.dimensions)
+        restate_days(self.ledger, self.windows, self._windows_of)
 
-        with saved(totals.join(earlier, [*_WINDOW_KEY, "user_id"], "left"), "window-listeners") as listeners:
-            newcomers = listeners.rows.where(is_newcomer).select(*_WINDOW_KEY, "user_id", number)
-            increments = listeners.rows.groupBy(*_WINDOW_KEY).agg(*gains).toDF(*_WINDOW_KEY, *_MEASURES)
-            run_together(
-                self.spark,
-                lambda: append_once(self.audiences, newcomers, batch_id),
-                lambda: accumulate_once(self.windows, increments, sums, batch_id, days),
-            )
+    def _windows_of(self, plays: DataFrame) -> DataFrame:
+        placed = plays.withColumn("window_start", slot_start("listen_time", self.window))
+        return genre_metrics(placed, ["listen_date", "window_start"]).drop("avg_listening_time_per_user_ms")
 
 
 def stream_genre_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,7 @@ def crashing(job: StreamJob) -> StreamJob:
     apply = job.apply
 
     def apply_and_crash(batch, batch_id: int) -> None:
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         apply(batch, batch_id)
         raise OSError("crashed after writing")
 
@@ -126,7 +127,7 @@ def test_days_leave_the_chart_as_any_row_moves_the_clock(spark, feed, root, dime
 
     expected = [(RUN_DATE + DAY, "jazz", 1, "T5", "Mist", 1), (RUN_DATE + DAY, "rock", 1, "T2", "Echo", 2)]
     assert_rows(job.chart.read(), expected)
-    assert job.daily_counts.partitions()[0] == str(RUN_DATE - 5 * DAY)
+    assert job.ledger.partitions()[0] == str(RUN_DATE - 5 * DAY)
 
 
 def test_a_late_play_joins_two_sessions_even_if_one_ends_days_later(spark, feed, root):
