@@ -32,7 +32,7 @@ def most_frequent(value: str, count: str) -> Column:
 def with_total_before(
     rows: DataFrame, weight: Column, order: Sequence[Column], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the summed ``weight`` of all rows of the same group that come earlier by ``order``.
+    """Add the summed ``weight`` of all rows of the same non-null group that come earlier by ``order``.
 
     Spark cuts the rows into ranges of similar size, whatever their values. Each range is summed up on its own, and
     only one total per range passes through a group's task. The cut rests on a sample, so it is stored before use.

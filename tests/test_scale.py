@@ -5,13 +5,14 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import time_literal
 from spintally.operators.joins import BROADCAST_BYTES, lookup
 from spintally.operators.metrics import top_songs_report
 from spintally.operators.playlog import PlayLog
+from spintally.operators.ranking import with_overall_rank, with_position
 from spintally.schemas import DEFAULT_RUN_DATE, SONGS, STREAMS, USERS
 from spintally.scratch import materialize, shared_root, temporary_workspaces, workspace
 from spintally.session import scoped_settings
@@ -77,6 +78,17 @@ def test_a_chart_is_cut_in_every_task_before_a_genre_is_gathered(spark, small_di
     assert re.search(r"Exchange hashpartitioning\(track_genre.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_rankings_cut_into_many_ranges_equal_those_of_one_sorted_group(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 7) AS genre", "id % 5 AS plays", "id")
+    by_plays = [F.desc("plays"), "id"]
+    positions = rows.withColumn("rank", F.row_number().over(Window.partitionBy("genre").orderBy(*by_plays)))
+    shared_ranks = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("plays"))))
+
+    with scoped_settings(spark, NOTHING_IS_SMALL):
+        assert rows_of(with_position(rows, ["genre"], "plays", "id")) == rows_of(positions)
+        assert rows_of(with_overall_rank(rows, "plays", "rank")) == rows_of(shared_ranks)
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_can_be_scoped(spark):
     with temporary_workspaces():
         folder = workspace(spark, "scoped")

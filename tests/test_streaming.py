@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spintally.operators.quality import MissingColumnsError
 from spintally.plans.archive import run_archive
 from spintally.plans.ingest import LandedTables
 from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
@@ -89,6 +90,13 @@ def test_validation_writes_each_play_and_reject_once(spark, feed, root, dimensio
     assert_rows(job.outputs.rejects["streams"].read().select(*PLAY_KEY), small_day.INCOMPLETE_PLAYS)
 
 
+def test_a_feed_without_a_play_column_is_refused_before_the_start(spark, root, dimensions, tmp_path):
+    narrow = play_feed(spark, str(tmp_path)).drop("track_id")
+    with pytest.raises(MissingColumnsError, match="track_id"):
+        ValidatePlays(spark, root, dimensions).start(narrow, str(tmp_path / "checkpoint"))
+    assert not (tmp_path / "checkpoint").exists()
+
+
 def test_archiving_between_batches_keeps_the_plays_of_all_of_them(spark, feed, root, dimensions):
     job = ValidatePlays(spark, root, dimensions, RUN_DATE)
     for rows in (small_day.STREAMS[:4], small_day.STREAMS[:8]):

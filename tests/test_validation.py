@@ -11,9 +11,10 @@ from spintally.operators.validation import validate
 from spintally.plans.outputs import Outputs
 from spintally.plans.validation import JOB, run_validation
 from spintally.schemas import PLAY_KEY
+from spintally.sources.dataset import read_table
 from tests import small_day
 from tests.small_day import RUN_DATE
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 
 def test_every_row_lands_in_its_set_under_the_date_in_the_timestamp(raw, outputs):
@@ -62,6 +63,15 @@ def test_extra_columns_are_carried_through_even_when_their_names_clash(raw, outp
     assert_rows(outputs.validated.read().select(*extras), [("app", 3, -1, "label", "web", 1)] * 13)
 
 
+def test_neither_order_nor_repeats_change_which_rows_survive(spark, data_dir):
+    tables = [read_table(spark, data_dir, name) for name in ("streams", "users", "songs")]
+    jumbled = [table.union(table).repartition(5).sortWithinPartitions(F.rand(1)) for table in tables]
+    first, second = validate(*tables), validate(*jumbled)
+
+    assert rows_of(first.plays.rows) == rows_of(second.plays.rows)
+    assert all(rows_of(rows) == rows_of(second.rejects[name]) for name, rows in first.dimension_rejects.items())
+
+
 def test_numbers_that_come_as_text_are_parsed_and_malformed_ones_quarantined(spark, raw):
     # Deliberately corrupted values, made up for the test.
     plays = [("1", "T1", "noon"), ("one", "T1", "noon"), ("1", "T2", "noon")]
