@@ -1,6 +1,8 @@
 """Reading, registering and migrating landed files. All malformed lines and files are made up for the tests."""
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 
@@ -58,6 +60,13 @@ def test_a_file_split_over_many_tasks_loses_only_its_first_line(spark, tmp_path,
         assert_rows(users, [(number,) for number in range(200)] + [(None,)] * 199)
 
 
+def test_plays_arrive_when_their_file_was_written_but_within_its_folders_date(spark, landing):
+    for path in Path(landing).rglob("*.csv"):
+        os.utime(path, (0, TEN.replace(tzinfo=timezone.utc).timestamp()))
+    arrivals = scan_partitioned_csv(spark, landing).plays().select("day", "arrived_at").distinct()
+    assert_rows(arrivals, [(23, datetime(2024, 6, 23, 23, 59, 59)), (25, TEN)])
+
+
 def test_one_odd_value_widens_the_type_of_its_column(spark, tmp_path):
     lines = ["whole,huge,time,mixed,unset", f"1,1,{TEN_TEXT},1,", f"-2,{2**63},{TEN_TEXT},{TEN_TEXT},"]
     columns = infer_columns(scan_partitioned_csv(spark, write_files(tmp_path, {f"{LATER}/stream_data_1.csv": lines})))
