@@ -1,5 +1,6 @@
 """Names and small text files on any file system that Spark can reach. Table data never passes through here."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,12 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The address at which PyArrow finds this folder from any machine, whatever its own default file system."""
+        qualified = self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        return re.sub("^s3[an]:", "s3:", qualified)
+
     def at(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
