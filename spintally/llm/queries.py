@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from spintally.llm.credentials import DETECTORS, find_secrets
 from spintally.llm.decontamination import find_contamination
+from spintally.llm.extraction.pages import extract_main_text
+from spintally.llm.jaccard.join import jaccard_join
+from spintally.llm.jaccard.shingles import Similarity
+from spintally.llm.packing import pack_documents
 from spintally.llm.quality import judge_quality
 from spintally.llm.sharding import assign_shards, stored_size
 from spintally.llm.tables import or_empty, read_corpus
+from spintally.llm.toxicity.scoring import is_held_out, score_toxicity, train_toxicity
 from spintally.llm.urls import judge_urls, rule_table
-from spintally.scratch import materialize
+from spintally.llm.warc import read_chunks, summarise_records, write_archives
+from spintally.scratch import materialize, workspace
 
 # The crawl's allow and block list, as (verdict, host, path).
 URL_RULES = (
@@ -31,6 +37,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where texts link that share 90% of their three-word shingles."""
+    return jaccard_join(read_corpus(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its host's template."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing a repeated payload once, and describe each record as it is read back."""
+    archives = write_archives(read_corpus(spark, data_dir, "pages"), workspace(spark, "archives").path)
+    return summarise_records(read_chunks(archives))
+
+
+def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length bucket, batch and slot of every sequence of every document."""
+    return pack_documents(read_corpus(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it and the source it comes from pass the quality rules."""
     return judge_quality(read_corpus(spark, data_dir, "documents"), "source").documents
@@ -54,6 +81,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model trained on ``labels``, and whether its own label was ``held_out``."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scores = score_toxicity(docs, train_toxicity(docs, read_corpus(spark, data_dir, "labels")))
+    return scores.select("doc_id", is_held_out().alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's place in shards that hold consecutive ids and near equal numbers of bytes."""
     checksum = F.crc32(or_empty("text").cast("binary")).alias("text_crc32")
