@@ -21,7 +21,7 @@ WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
 # The lengths, in UTF-8 bytes, of the n-grams that are embedded and of those that carry evidence.
 EMBEDDED_GRAM = 3
-EVIDENCE_GRAMS = (4, 5, 6, 8)
+EVIDENCE_GRAMS = (5, 6, 8)
 
 # Evidence is a log ratio and its significance, for the word and for its characters.
 EVIDENCE_FEATURES = 4
@@ -137,7 +137,8 @@ class Evidence:
         table.hashes[0] = 2**64 - 1
         strongest_first = np.argsort(-strengths[:, 0], kind="stable")
         cells, winners = np.unique(top_bits(hashes[strongest_first], _TABLE_BITS), return_index=True)
-        table.hashes[cells], table.strengths[cells] = hashes[strongest_first[winners]], strengths[strongest_first[winners]]
+        kept = strongest_first[winners]
+        table.hashes[cells], table.strengths[cells] = hashes[kept], strengths[kept]
         return table
 
     def on(self, spellings: Spellings) -> np.ndarray:

@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 
 from spintally.llm.jaccard.shingles import shingle_sets
-from spintally.llm.toxicity.inputs import EMBEDDED_GRAM, EVIDENCE_FEATURES, Evidence, Sightings, Spellings, Texts, top_bits
+from spintally.llm.toxicity.inputs import (
+    EMBEDDED_GRAM,
+    EVIDENCE_FEATURES,
+    Evidence,
+    Sightings,
+    Spellings,
+    Texts,
+    top_bits,
+)
 from spintally.llm.toxicity.network import Adam, Pass, Weights, initial_weights, sigmoid
 from spintally.llm.words import offsets_of, ranges
 
@@ -33,6 +41,7 @@ class Training:
     toxic_per_step: int = 10
     rate: float = 0.04
     embedding_rate: float = 0.5
+    word_dropout: float = 0.3
     folds: int = 8
     seed: int = 0
 
@@ -103,8 +112,8 @@ class ToxicityModel:
         return {"score": scores, "n_windows": counts, "peak_word": peak_words}
 
 
-def fit(raw_texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Learn from texts labelled 0 or 1. The same sample always gives the same model.
+def fit(raw_texts: pa.Array, labels: np.ndarray, odds: float, training: Training = Training()) -> ToxicityModel:
+    """Learn from texts labelled 0 or 1, drawn from labels among which 1 has these ``odds``. Repeatable.
 
     A label says that some window is toxic, not which. So each step scores all windows of a few documents and learns
     from the highest of each. A document's evidence is counted from the other folds only, so the network trusts it
@@ -119,7 +128,7 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, training: Training = Training()
 
     counts = _document_counts(texts, labels, folds, training.folds)
     sightings = Sightings.of(texts.spellings, total := counts.sum(axis=0))
-    weights = initial_weights(EVIDENCE_FEATURES + 2 * training.embedding, training.hidden, random)
+    weights = initial_weights(EVIDENCE_FEATURES + 2 * training.embedding, training.hidden, random, EVIDENCE_FEATURES)
     model = ToxicityModel(sightings.evidence(total), Embeddings(training.embedding), weights)
     if not len(clean) or not len(toxic):
         weights["output"][:], weights["offset"][:] = 0, 5 if len(toxic) else -5
@@ -137,7 +146,10 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, training: Training = Training()
 
         peaks = _peaks(Pass(weights, inputs, is_word).logits, windows)
         words, is_word = words[:, peaks], is_word[:, peaks]
-        highest = Pass(weights, inputs[:, peaks], is_word, learning=True)
+        shown = inputs[:, peaks]
+        # Hiding the evidence on whole words teaches the network to go by their characters too.
+        shown[:, random.random(len(batch)) < training.word_dropout, :2] = 0
+        highest = Pass(weights, shown, is_word, learning=True)
         errors = (sigmoid(highest.logits) - labels[batch]) / len(batch)
         by_weight, by_inputs = highest.gradients(errors.astype(np.float32))
 
@@ -145,6 +157,8 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, training: Training = Training()
         optimiser.update(by_weight, cooling * training.rate)
         change = -cooling * training.embedding_rate * by_inputs[is_word][:, EVIDENCE_FEATURES:]
         model.embeddings.move(rows.take(words[is_word]), change)
+    # The steps saw toxic documents more often than they occur.
+    weights["offset"] += np.log(odds * training.clean_per_step / training.toxic_per_step)
     return model
 
 

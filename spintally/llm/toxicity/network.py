@@ -13,10 +13,15 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
-    """The rows of ``input``, ``recurrent`` and ``bias`` feed the reset gate, the update gate and the new state."""
+def initial_weights(features: int, hidden: int, random: np.random.Generator, incriminating: int = 0) -> Weights:
+    """The rows of ``input``, ``recurrent`` and ``bias`` feed the reset gate, the update gate and the new state.
+
+    The first ``incriminating`` features start out drawing attention and raising the score.
+    """
     shapes = {"input": (2, 3 * hidden, features), "recurrent": (2, 3 * hidden, hidden), "attention": (2 * hidden,)}
     weights = {name: random.normal(0, 0.5 / np.sqrt(shape[-1]), shape) for name, shape in shapes.items()}
+    for values in (weights["attention"], weights["input"][:, -hidden:, :incriminating]):
+        np.abs(values, out=values)
     weights |= {"bias": np.zeros((2, 3 * hidden, 1)), "output": weights["attention"], "offset": np.zeros(1)}
     return {name: values.astype(np.float32) for name, values in weights.items()}
 

@@ -10,7 +10,7 @@ from spintally.llm.tables import attach, measured, text_key
 from spintally.llm.toxicity.model import ToxicityModel, Training, fit
 from spintally.llm.words import bounded_slices
 from spintally.operators.joins import lookup
-from spintally.scratch import materialize
+from spintally.scratch import save
 
 THRESHOLD = 0.5
 
@@ -31,17 +31,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     sizes = docs.select("doc_id", text_key(), F.length("text").alias("chars"))
     labelled = lookup(sizes, known.groupBy("doc_id").agg(worst), "doc_id")
     usable = labelled.where(F.col("chars").between(1, training.max_text_chars))
-    candidates = materialize(usable.groupBy("text_key", "chars").agg(worst), "labelled-texts")
+    pool = save(usable.groupBy("text_key", "chars").agg(worst), "labelled-texts", toxic=F.count_if(F.col("toxic") == 1))
+    odds = (pool.figures["toxic"] + 1) / (pool.row_count - pool.figures["toxic"] + 1)
 
     # Spark applies each limit in every task before the shuffle, so a class is never sorted as a whole.
     clean, toxic = (
-        candidates.where(F.col("toxic") == label).orderBy("text_key").limit(training.max_documents) for label in (0, 1)
+        pool.rows.where(F.col("toxic") == label).orderBy("text_key").limit(training.max_documents) for label in (0, 1)
     )
     chars_so_far = F.sum("chars").over(Window.partitionBy("toxic").orderBy("text_key"))
     drawn = clean.union(toxic).withColumn("so_far", chars_so_far).where(F.col("so_far") <= training.max_chars)
     texts = attach(docs.select(text_key(), "text"), measured(drawn.select("text_key", "toxic"), "sample"), "text_key")
     sample = texts.distinct().toArrow().sort_by("text_key")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), odds, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
