@@ -9,9 +9,8 @@ from spintally.functions.times import date_literal
 from spintally.sources.dataset import read_play_log
 
 BASELINE_DAYS = 28
-SEASON_WEEKS = 12
-# Each week counts this much of the one after it towards the level.
-WEEKLY_DECAY = 0.6
+# Each week counts this much of the one after it towards the level, and towards the weekday pattern.
+LEVEL_DECAY, PATTERN_DECAY = 0.6, 0.95
 # A genre's own weekday pattern outweighs that of all genres once it has more plays than this.
 PRIOR_PLAYS = 30_000
 
@@ -19,12 +18,13 @@ PRIOR_PLAYS = 30_000
 def forecast_week(daily_genre_counts: DataFrame, start: date) -> DataFrame:
     """For each genre played before ``start`` and each of the seven days from it: forecast, baseline and actual plays.
 
-    The level is an exponentially weighted mean of past weeks. The weekday shares are the genre's own, shrunk
-    toward those of all genres. The baseline is the plain mean of the last 28 days.
+    The level is an exponentially weighted mean of all weeks since the genre's first in which anything was played.
+    The weekday shares are the genre's own, weighted likewise and shrunk toward those of all genres. The baseline is
+    the plain mean of the last 28 days.
     """
     offset, plays = F.col("offset"), F.col("total_genre_listens")
     weeks_ago = F.floor((-offset - 1) / 7)
-    in_season = weeks_ago.between(0, SEASON_WEEKS - 1)
+    is_past, fading = offset < 0, F.pow(PATTERN_DECAY, weeks_ago)
     same_weekday = F.pmod(offset, F.lit(7)) == F.col("day")
 
     def total(condition: Column, weight: Column | int = 1) -> Column:
@@ -35,11 +35,11 @@ def forecast_week(daily_genre_counts: DataFrame, start: date) -> DataFrame:
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("track_genre", "day")
         .agg(
-            total(offset < 0).alias("history"),
-            total(in_season).alias("season"),
-            total(in_season & same_weekday).alias("on_weekday"),
-            total(in_season, F.pow(WEEKLY_DECAY, weeks_ago)).alias("decayed"),
-            F.max(F.when(in_season, weeks_ago + 1).otherwise(1)).alias("weeks"),
+            total(is_past).alias("history"),
+            total(is_past, fading).alias("season"),
+            total(is_past & same_weekday, fading).alias("on_weekday"),
+            total(is_past, F.pow(LEVEL_DECAY, weeks_ago)).alias("decayed"),
+            F.collect_set(F.when(is_past, weeks_ago)).alias("weeks"),
             (total(offset.between(-BASELINE_DAYS, -1)) / BASELINE_DAYS).alias("baseline_plays"),
             total(offset == F.col("day")).alias("actual_plays"),
         )
@@ -48,8 +48,11 @@ def forecast_week(daily_genre_counts: DataFrame, start: date) -> DataFrame:
     all_genres = Window.partitionBy("day")
     common_share = (F.sum("on_weekday").over(all_genres) + 1) / (F.sum("season").over(all_genres) + 7)
     share = (F.col("on_weekday") + PRIOR_PLAYS * common_share) / (F.col("season") + PRIOR_PLAYS)
-    level = F.col("decayed") * (1 - WEEKLY_DECAY) / (1 - F.pow(WEEKLY_DECAY, "weeks"))
-    return cells.select(
+    every_week = F.array_distinct(F.flatten(F.collect_set("weeks").over(all_genres)))
+    own_weeks = F.sort_array(F.filter("every_week", lambda week: week <= F.array_max("weeks")))
+    weight = F.aggregate(own_weeks, F.lit(0.0), lambda so_far, week: so_far + F.pow(LEVEL_DECAY, week))
+    level = F.coalesce(F.try_divide("decayed", weight), F.lit(0.0))
+    return cells.withColumn("every_week", every_week).select(
         "track_genre",
         F.date_add(date_literal(start), "day").alias("forecast_date"),
         (level * share).alias("forecast_plays"),

@@ -1,7 +1,8 @@
 """Recommend tracks from what other listeners play next to the ones a listener knows.
 
-The model is a sparse table of neighbouring tracks, so scoring is one join whose size is a fixed multiple of the
-history. No listener is ever scored against the whole catalog.
+The model is a sparse table of all neighbouring tracks, each track's sorted by affinity. A listener meets only the head
+of each list, and goes further down just where that could still change their best: the result is exact, and no listener
+is scored against the whole catalog.
 """
 
 from datetime import date
@@ -18,18 +19,16 @@ from spintally.scratch import materialize, saved
 from spintally.session import run_together
 from spintally.sources.dataset import read_plays
 
-# Two tracks are neighbours if one takes this share of the other's transitions; less is taken for chance.
-MIN_SHARE = 0.02
 # Added to a track's transitions, so that a single one is not taken for certainty.
 PRIOR_TRANSITIONS = 5
-# Scores are summed as whole multiples of this, so that rankings do not depend on the order of addition.
+# Scores are whole multiples of this.
 SCORE_UNIT = 1e-6
 
 
 def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
     """``k`` unplayed tracks for every listener in distinct ``plays``, fewer only if there are no more.
 
-    A candidate's ``score`` sums its affinity to each track the listener played, weighted by how often they did.
+    A candidate's ``score`` is its greatest affinity to a track the listener played, weighted by how often they did.
     Listeners with too few candidates are filled up with the most listened tracks, at negative scores.
     """
     with saved(plays, "history") as history:
@@ -42,10 +41,8 @@ def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
         )
     audiences = materialize(played.groupBy("track_id").agg(F.count("*").alias("listeners")), "audiences")
 
-    points = (F.col("liking") * F.col("affinity") / SCORE_UNIT).cast("long")
-    suggested = lookup(played, _affinities(edges, audiences), "track_id")
-    votes = suggested.select("user_id", F.col("dst").alias("track_id"), points.alias("points"))
-    learned = materialize(_best_new(votes, played, k), "learned")
+    neighbours = materialize(with_position(_affinities(edges, audiences), ["track_id"], "affinity", "dst"), "lists")
+    learned = materialize(_best_neighbours(played, neighbours, k), "learned")
 
     best = learned.unionByName(_popular_fill(played, learned, audiences, k))
     return best.select("user_id", "rank", "track_id", (F.col("points") * SCORE_UNIT).alias("score"))
@@ -60,18 +57,44 @@ def _affinities(edges: DataFrame, audiences: DataFrame) -> DataFrame:
     """How strongly ``track_id`` suggests ``dst``: its share of the transitions, times the root of its audience."""
     totals = edges.groupBy("src").agg((F.sum("weight") + PRIOR_TRANSITIONS).alias("total"))
     share = F.col("weight") / F.col("total")
-    neighbours = lookup(edges, totals, "src", where=share >= MIN_SHARE)
-    return lookup(neighbours, audiences.withColumnRenamed("track_id", "dst"), "dst").select(
+    return lookup(lookup(edges, totals, "src"), audiences.withColumnRenamed("track_id", "dst"), "dst").select(
         F.col("src").alias("track_id"), "dst", (share * F.sqrt("listeners")).alias("affinity")
     )
 
 
+def _best_neighbours(played: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """Each listener's top ``k`` among the neighbours of their tracks, which are read in pages of ``k``.
+
+    The first pages set a bar. A list is read on only if its second page opens at or above the bar, and then no
+    further than n + ``k`` tracks for a listener who played n, since these must hold ``k`` new ones.
+    """
+    points = (F.col("liking") * F.col("affinity") / SCORE_UNIT).cast("long")
+    paged = neighbours.withColumn("page", F.floor((F.col("rank") - 1) / k))
+
+    def votes(wanted: DataFrame) -> DataFrame:
+        offered = lookup(wanted, paged, ["track_id", "page"])
+        return offered.select("user_id", F.col("dst").alias("track_id"), points.alias("points"))
+
+    first = materialize(_best_new(votes(played.withColumn("page", F.lit(0))), played, k), "first-pages")
+    reach = (
+        played.unionByName(first.where(F.col("rank") == k), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.coalesce(F.max("points"), F.lit(0)).alias("bar"), F.ceil(F.count("liking") / k).alias("pages"))
+    )
+    rests = paged.where("page > 0").groupBy("track_id").agg(F.max("affinity"), F.max("page"))
+    unread = lookup(played, rests.toDF("track_id", "affinity", "last_page"), "track_id")
+    promising = lookup(unread, reach, "user_id", where=points >= F.col("bar")).select(
+        "user_id", "track_id", "liking", F.least("pages", "last_page").alias("pages")
+    )
+    return _best_new(votes(count_up_to(promising, "pages", "page")).unionByName(first.drop("rank")), played, k)
+
+
 def _best_new(votes: DataFrame, known: DataFrame, k: int) -> DataFrame:
-    """Each listener's top ``k`` by summed ``points``. The ``known`` pairs join the same aggregation as vetoes."""
+    """Each listener's top ``k`` by greatest ``points``. The ``known`` pairs join the same aggregation as vetoes."""
     totals = (
         votes.unionByName(known.select("user_id", "track_id"), allowMissingColumns=True)
         .groupBy("user_id", "track_id")
-        .agg(F.sum("points").alias("points"), F.max(F.col("points").isNull()).alias("vetoed"))
+        .agg(F.max("points").alias("points"), F.max(F.col("points").isNull()).alias("vetoed"))
     )
     return top_k(totals.where(~F.col("vetoed")).drop("vetoed"), ["user_id"], "points", "track_id", k)
 

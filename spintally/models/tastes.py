@@ -5,36 +5,24 @@ from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
-from spintally.operators.ranking import most_frequent
+from spintally.operators.ranking import most_frequent, with_position
 from spintally.reports.audiences import listener_genres
 from spintally.scratch import materialize, save, saved
 from spintally.sources.dataset import read_play_log
 
-# Beyond this many genres, the rarer ones share one dimension while clustering. Reported distances stay exact.
-MAX_DIMENSIONS = 1024
-
 
 def taste_segments(listener_totals: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Cluster listeners with k-means on each genre's share of their ``plays``, given per genre and listener.
 
     Returns each listener's ``segment``, the ``squared_distance`` to its mean profile, and their ``top_genre``.
     """
-    profiles = materialize(
-        listener_totals.groupBy("user_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("track_genre", "plays"))).alias("shares"),
-            F.sum("plays").alias("all_plays"),
-            most_frequent("track_genre", "plays").alias("top_genre"),
-        )
-        .withColumn("shares", F.transform_values("shares", lambda _, plays: plays / F.col("all_plays"))),
-        "profiles",
-    )
-    assigned = _with_segment(profiles, segments, seed)
+    totals = materialize(listener_totals.select("user_id", "track_genre", "plays"), "tastes")
+    assigned = _segmented_profiles(totals, segments, seed)
 
     shares = assigned.select("user_id", "segment", "top_genre", F.explode("shares").alias("track_genre", "share"))
     segment = Window.partitionBy("segment")
@@ -79,16 +67,26 @@ def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_sets(read_play_log(spark, data_dir).audiences())
 
 
-def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    audiences = profiles.select(F.explode(F.map_keys("shares")).alias("genre")).groupBy("genre").count()
-    genres = [row.genre for row in audiences.orderBy(F.desc("count"), "genre").take(MAX_DIMENSIONS)]
-    if not genres:
+def _segmented_profiles(totals: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Each listener's ``shares`` by genre, ``top_genre`` and ``segment``, from sparse vectors over all genres."""
+    numbered = with_position(totals.groupBy("track_genre").count(), [], "count", "track_genre")
+    genres = save(numbered.select("track_genre", (F.col("rank") - 1).alias("index")), "genres")
+    played = F.sort_array(F.collect_list(F.struct("index", "track_genre", "plays"))).alias("played")
+    listeners = lookup(totals, genres.rows, "track_genre").groupBy("user_id").agg(
+        played, F.sum("plays").alias("all_plays"), most_frequent("track_genre", "plays").alias("top_genre")
+    )
+    shares = F.transform("played.plays", lambda plays: plays / F.col("all_plays"))
+    # This is how Spark stores a sparse vector, so reading it back as one needs no Python.
+    layout = VectorUDT.sqlType().simpleString()
+    vector = F.struct(F.lit(0), F.lit(genres.row_count), "played.index", shares).cast(layout)
+    by_genre = F.map_from_arrays("played.track_genre", shares).alias("shares")
+    profiles = listeners.select("user_id", "top_genre", by_genre, vector.alias("features"))
+    if not genres.row_count:
         return profiles.withColumn("segment", F.lit(0))
 
-    own = F.transform(F.lit(genres), lambda genre: F.coalesce(F.try_element_at("shares", genre), F.lit(0.0)))
-    rest = F.aggregate("point", F.lit(1.0), lambda left, share: left - share)
-    points = profiles.withColumn("point", own).withColumn("point", F.array_append("point", rest))
-    with saved(points, "taste-points") as stored:
-        vectors = stored.rows.withColumn("features", array_to_vector("point"))
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(vectors)
-        return materialize(model.transform(vectors).drop("point", "features"), "segments")
+    with saved(profiles, "profiles") as stored:
+        schema = profiles.drop("features").schema.add("features", VectorUDT())
+        vectors = totals.sparkSession.read.schema(schema).parquet(stored.folder.path)
+        # The block solver fails where there are fewer distinct profiles than segments.
+        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment", solver="row")
+        return materialize(clustering.fit(vectors).transform(vectors).drop("features"), "segments")

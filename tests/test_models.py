@@ -1,8 +1,9 @@
 """The models: exact parts against brute force on odd rows, and learned parts by their accuracy on held-out plays."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -68,6 +69,27 @@ def test_a_small_catalog_gives_shorter_lists_with_neighbours_first(spark):
     assert_rows(lists, [(2, 1, "b"), (2, 2, ""), (3, 1, "b"), (3, 2, "a"), (4, 1, "b"), (4, 2, "a")])
 
 
+def test_recommendations_equal_scoring_every_neighbour_even_of_a_track_that_many_follow(spark):
+    draw = random.Random(0)
+    heard = [["hub", *draw.sample([f"t{n}" for n in range(90)], draw.choice([1, 2, 3, 70]))] for _ in range(150)]
+    plays = [(user, track, NOON + timedelta(minutes=i)) for user, its in enumerate(heard) for i, track in enumerate(its)]
+    audiences, edges = Counter(track for _, track, _ in plays), defaultdict(Counter)
+    for one, other in (pair for tracks in heard for pair in pairwise(tracks)):
+        edges[one][other] += 1
+        edges[other][one] += 1
+
+    def best(tracks: list[str]) -> list[str]:
+        points = Counter()
+        for track in tracks:
+            for other in edges[track].keys() - set(tracks):
+                affinity = edges[track][other] / (edges[track].total() + 5) * np.sqrt(audiences[other])
+                points[other] = max(points[other], int(np.log1p(1) * affinity / 1e-6))
+        return sorted(points, key=lambda other: (-points[other], other))[:3]
+
+    expected = [(user, *entry) for user, tracks in enumerate(heard) for entry in enumerate(best(tracks), 1)]
+    assert_rows(recommendations.recommend(frame(spark, plays, STREAMS.ddl), k=3).drop("score"), expected)
+
+
 def test_recommendations_hit_more_later_plays_than_the_most_listened_tracks(spark, larger_dir):
     history, later = tracks_by_listener(larger_dir, "<"), tracks_by_listener(larger_dir, ">=")
     audiences = Counter(track for played in history.values() for track in played)
@@ -124,6 +146,14 @@ def test_the_forecast_beats_the_four_week_mean_and_ignores_later_plays(spark):
     assert (week.forecast_plays >= 0).all() and errors.forecast_plays <= 0.95 * errors.baseline_plays
 
 
+def test_the_forecast_learns_from_all_history_and_a_reset_clock_does_not_dilute_it(spark):
+    start, columns = date(2025, 6, 19), "listen_date date, track_genre string, total_genre_listens bigint"
+    steady = [(start - timedelta(days=back), "steady", 10) for back in range(1, 15)] + [(date(1970, 1, 1), "steady", 1)]
+    counts = frame(spark, [*steady, (start - timedelta(weeks=20), "old", 10)], columns)
+    weekly = dict(rows_of(forecast.forecast_week(counts, start).groupBy("track_genre").sum("forecast_plays")))
+    assert weekly["steady"] == pytest.approx(70, rel=1e-3) and 0 < weekly["old"] < 1
+
+
 def test_every_track_with_five_listeners_gets_a_unit_vector_even_without_transitions(spark):
     plays = [(user, track, NOON + timedelta(minutes=i)) for user in range(5) for i, track in enumerate(["", "b"])]
     plays += [(user, "alone", NOON + timedelta(days=1)) for user in range(6)]
@@ -145,9 +175,9 @@ def test_nearest_embedded_tracks_share_their_genre_far_more_often_than_by_chance
     assert (genres[nearest] == genres).mean() >= by_chance + 0.25
 
 
-@pytest.mark.parametrize("dimensions", [tastes.MAX_DIMENSIONS, 3])
-def test_segment_distances_and_top_genres_are_exact(spark, data_dir, monkeypatch, dimensions):
-    monkeypatch.setattr(tastes, "MAX_DIMENSIONS", dimensions)
+@pytest.mark.parametrize("folder", ["data_dir", "small_dir"])
+def test_segment_distances_and_top_genres_are_exact(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     profiles = taste_profiles(data_dir)
     found = tastes.listener_taste_segments(spark, data_dir).orderBy("user_id").toPandas()
     means = profiles.groupby(found.segment.to_numpy()).transform("mean")
@@ -168,6 +198,14 @@ def test_eight_segments_are_tight_and_explain_much_of_the_variety(spark, larger_
     assert found.squared_distance.sum() <= 0.8 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_tastes_are_told_apart_by_genres_that_are_rarer_than_thousands_of_others(spark):
+    common = [(user, f"common {genre}", 1) for user in range(80) for genre in range(1500) if (user + genre) % 3 == 0]
+    favourites = [(user, f"rare {user % 8}", 5000) for user in range(80)]
+    found = tastes.taste_segments(frame(spark, common + favourites, "user_id bigint, track_genre string, plays bigint"))
+    pairs = rows_of(found.select(F.col("user_id") % 8, "segment").distinct())
+    assert sorted(segment for _, segment in pairs) == list(range(8))
+
+
 def test_frequent_genre_sets_equal_growing_every_set_by_hand(spark, data_dir):
     audiences = grouped(sql_rows("SELECT track_genre, user_id FROM valid_plays", data_dir))
     everyone = set().union(*audiences.values())
