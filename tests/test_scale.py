@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spintally.functions.times import time_literal
+from spintally.functions.times import slot_number, time_literal
+from spintally.operators import sequences
 from spintally.operators.joins import BROADCAST_BYTES, lookup
 from spintally.operators.metrics import top_songs_report
 from spintally.operators.playlog import PlayLog
@@ -56,6 +57,26 @@ def test_a_track_and_a_listener_with_a_third_of_the_plays_each_are_split_over_ta
     assert plan_of(per_listener).count("skew=true") == 2
 
 
+def test_an_account_that_bursts_for_three_hours_is_ordered_by_many_tasks(spark):
+    number, bursts = F.col("id"), F.col("id") % 3 == 0
+    user = F.when(bursts, 0).otherwise(1 + number % 100)
+    second = F.when(bursts, number % 599 * 18).otherwise(number)
+    heard = time_literal(datetime(2025, 6, 1)) + F.make_dt_interval(secs=second)
+    plays = spark.range(90_000).select(user, (number % 101).cast("string"), heard).toDF(*STREAMS.columns)
+
+    whole = Window.partitionBy("user_id").orderBy("listen_time", "track_id")
+    soon = F.lead("listen_time").over(whole) <= F.col("listen_time") + F.lit(sequences.SESSION_GAP)
+    steps = plays.select("track_id", F.when(soon, F.lead("track_id").over(whole)).alias("dst"))
+    with scoped_settings(spark, NOTHING_IS_SMALL):
+        block = slot_number("listen_time", sequences.BLOCK)
+        by_second = sequences.ordered_within_seconds(plays).withColumn("_block", block)
+        for ordered in (by_second, sequences.with_next_in_block(by_second)):
+            loads = ordered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("_next"))
+            assert max(load for _, load, _ in loads.collect()) < 6000
+    expected = steps.where("track_id != dst").groupBy("track_id", "dst").count()
+    assert rows_of(sequences.track_transitions(plays)) == rows_of(expected)
+
+
 def test_a_side_is_broadcast_only_if_it_was_measured_to_be_small(spark, plan_of):
     def broadcasts(measured: int | None) -> bool:
         return "Broadcast" in plan_of(lookup(spark.range(10**9), spark.range(10**9), "id", keyed_bytes=measured))
