@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
@@ -20,16 +21,19 @@ from spintally.plans.metrics import run_metrics
 from spintally.plans.migration import migrate_date_layout
 from spintally.plans.outputs import MetricTables, Outputs
 from spintally.plans.publish import run_publish
+from spintally.plans.static_tables import prepare_static_tables
 from spintally.plans.validation import run_validation
+from spintally.plans.verification import OK, run_verification
 from spintally.queries import available_queries, parse_options
 from spintally.schemas import SONGS, USERS
 from spintally.scratch import temporary_workspaces
 from spintally.session import build_session
 from spintally.sinks.catalog import expose_in_catalog
-from spintally.sinks.serving import serving_table
-from spintally.sinks.status import StatusLog
+from spintally.sinks.notices import Hook, folder_hook, ignore_notice
+from spintally.sinks.serving import BatchWriter, folder_writer, serving_table
+from spintally.sinks.status import FAILED, JobFailed, StatusLog
 from spintally.sinks.table import Table
-from spintally.sources.catalog import infer_and_register
+from spintally.sources.catalog import infer_and_register, unbound_files
 from spintally.sources.dataset import Dimensions
 from spintally.sources.inputs import CatalogInputs, Inputs, LandingInputs, register_inputs
 from spintally.sources.parquet import scan_dimension_parquet
@@ -56,9 +60,29 @@ ENRICHING_JOBS = {
 
 
 def daily_run(spark: SparkSession, args: Namespace) -> None:
-    """Validate, compute the reports, archive and publish for one date, or finish a run that was killed."""
+    """Validate, compute the reports, archive and publish for one date, unless another run is alive."""
     outputs = Outputs(spark, args.output_root)
-    run_daily(_inputs(spark, args), outputs, args.run_date, args.retries, args.retry_delay, logger.info)
+    if args.take_over:
+        outputs.lock.declare_dead(args.take_over)
+    choices = {"hook": _hook(spark, args), "store": _store(spark, args), "resume": args.resume}
+    run_daily(_inputs(spark, args), outputs, args.run_date, args.retries, args.retry_delay, logger.info, **choices)
+
+
+def prepare(spark: SparkSession, args: Namespace) -> None:
+    """Convert CSV exports of users and songs to typed Parquet, and register both tables."""
+    tables = (USERS.name, SONGS.name)
+    prepare_static_tables(spark, dict(zip(tables, args.exports)), args.output_root, dict(zip(tables, args.names)))
+
+
+def verify(spark: SparkSession, args: Namespace) -> None:
+    """Hold the serving table against the archived plays, and fail if any item is missing, orphaned or different."""
+    outputs = Outputs(spark, args.output_root)
+    findings, outcome = run_verification(outputs.archive, outputs.serving, outputs.status, today())
+    if args.output:
+        findings.write.parquet(args.output)
+    if outcome.status == FAILED:
+        findings.where(findings.finding != OK).show()
+        raise JobFailed(outcome)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -116,9 +140,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Fold a Parquet history of status writes into the audit table, and export it as JSON."""
-    table = Table(spark, f"{args.output_root}/run_audit")
-    export = write_run_audit(spark.read.parquet(args.writes), table, f"{args.output_root}/run_audit_json")
-    logger.info("exported to %s", export)
+    write_run_audit(spark.read.parquet(args.writes), args.output_root)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -146,8 +168,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
-    """Register the landing folder in the catalog, or add its new date folders."""
-    logger.info("%d partitions added", len(infer_and_register(spark, args.landing_root, args.name)))
+    """Register the landing folder in the catalog, or take in its new and changed date folders."""
+    logger.info("%d date folders read", len(infer_and_register(spark, args.landing_root, args.name, args.location)))
+    if unbound := unbound_files(spark.table(args.name)).count():
+        logger.warning("%d files have fields without a column: see the rows of %s with a raw_line", unbound, args.name)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
@@ -156,22 +180,16 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Move a table of small play files into one with a few files per listening day."""
+    """Rewrite a table of small play files into one with a few files per listening day."""
     compacted = Table(spark, args.target, "listen_date")
     logger.info("%d rows compacted", compact_by_listen_date(_table(spark, args), compacted, args.file_bytes))
 
 
 def expose(spark: SparkSession, args: Namespace) -> None:
-    """Point a catalog table at an output table's current files, for SQL users and other engines."""
+    """Give an output table a catalog name, or bring its list of partitions up to date."""
     expose_in_catalog(_table(spark, args), args.name)
 
 
-def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that an output table no longer uses."""
-    for folder in _table(spark, args).unused_folders():
-        print(folder)
-
-
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder, and show its result or write it to a new Parquet folder."""
     chosen = available_queries()[args.name]
@@ -198,6 +216,18 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--run-date", type=day, default=today(), help="default: today in UTC")
     options.add_argument("--retries", type=int, default=RETRIES)
     options.add_argument("--retry-delay", type=float, default=60, metavar="SECONDS")
+    options.add_argument("--take-over", metavar="RUN_ID", help="declare this run dead without waiting for its silence")
+    options.add_argument("--resume", action="store_true", help="skip the stages that a dead run of the date finished")
+    store, hook = options.add_mutually_exclusive_group(), options.add_mutually_exclusive_group()
+    store.add_argument("--store", metavar="MODULE:FUNCTION", help="publish through this writer of item batches")
+    store.add_argument("--store-folder", metavar="PATH", help="publish one JSON file per item here")
+    hook.add_argument("--hook", metavar="MODULE:FUNCTION", help="call this with the notice of how the run ended")
+    hook.add_argument("--notice-folder", metavar="PATH", help="leave that notice here as a JSON file")
+
+    options = command(prepare, "output-root")
+    options.add_argument("--exports", nargs=2, metavar=("USERS", "SONGS"), required=True, help="CSV locations")
+    options.add_argument("--names", nargs=2, metavar=("USERS", "SONGS"), default=[USERS.name, SONGS.name])
+    command(verify, "output-root").add_argument("--output", help="write all findings to this new Parquet folder")
 
     _with_inputs(command(validate, "output-root", "run-timestamp"))
     command(metrics, "validated", "metrics", "status").add_argument("--run-date", type=day)
@@ -228,11 +258,10 @@ def build_parser() -> ArgumentParser:
     options = _with_dimensions(_with_schedule(command(stream, "feed", "output-root")), required=False)
     options.add_argument("job", choices=[*ENRICHING_JOBS, *FEED_ONLY_JOBS])
 
-    command(register, "landing-root", "name")
+    command(register, "landing-root", "name").add_argument("--location", help="where the typed rows are stored")
     command(migrate, "landing-root")
     _with_table(command(compact, "target")).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     _with_table(command(expose, "name"))
-    _with_table(command(unused))
 
     options = command(query, "data-dir")
     options.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -281,6 +310,18 @@ def _inputs(spark: SparkSession, args: Namespace, first: date | None = None, las
     return LandingInputs(*args.landing, first, last) if args.landing else register_inputs(spark, args.data_dir)
 
 
+def _store(spark: SparkSession, args: Namespace) -> BatchWriter | None:
+    if args.store:
+        return resolve_name(args.store)
+    return folder_writer(spark, args.store_folder) if args.store_folder else None
+
+
+def _hook(spark: SparkSession, args: Namespace) -> Hook:
+    if args.hook:
+        return resolve_name(args.hook)
+    return folder_hook(spark, args.notice_folder) if args.notice_folder else ignore_notice
+
+
 def _dimensions(spark: SparkSession, args: Namespace) -> Dimensions:
     return Dimensions.clean(*(scan_dimension_parquet(spark, path) for path in args.dimensions))
 

@@ -31,6 +31,9 @@ class Folder:
         """The sorted names that match ``pattern``; none if the folder is missing."""
         return [self._name(match, pattern) for match in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
     def last(self, pattern: str) -> str | None:
         """The greatest name that matches ``pattern``."""
         matches = self._matches(pattern)
@@ -40,6 +43,10 @@ class Folder:
         """The bytes stored under ``name``."""
         return self._fs.getContentSummary(self._hadoop_path(self.at(name))).getLength()
 
+    def modified(self, name: str) -> float:
+        """When a file was last written, in seconds since 1970."""
+        return self._fs.getFileStatus(self._hadoop_path(self.at(name))).getModificationTime() / 1000
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self.at(name)))
         try:
@@ -76,7 +83,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run creates under a new random name: the only kind the library can remove.
+    """A folder that this run creates, usually under a new random name: the only kind the library can remove.
 
     Used in a ``with`` statement, it lasts for the block.
     """
@@ -85,11 +92,24 @@ class OwnFolder(Folder):
         self.name = f"{prefix}-{uuid4().hex[:12]}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    @classmethod
+    def written_anew(cls, parent: Folder, name: str) -> "OwnFolder":
+        """A folder that this run has just created under a given name, by a rename or by a write of Spark's."""
+        folder = cls(parent.spark, parent.path, name)
+        folder.name, folder.path = name, parent.at(name)
+        return folder
+
     def __enter__(self) -> "OwnFolder":
         return self
 
     def __exit__(self, *error: object) -> None:
         self.remove()
 
-    def remove(self, name: str = "") -> None:
-        self._fs.delete(self._hadoop_path(self.at(name)), True)
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path(self.path), True)
+
+    def hand_over(self, name: str, target: Folder, new_name: str) -> "OwnFolder":
+        """Move the subfolder ``name`` into ``target`` in one step. It is still this run's own there."""
+        if not target.take(self.at(name), new_name):
+            raise FileExistsError(f"another job has written {target.at(new_name)}")
+        return OwnFolder.written_anew(target, new_name)

@@ -15,6 +15,11 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def without_return(line: Column) -> Column:
+    """``line`` without the carriage return that a Windows line end leaves. Any other one is data."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of ``line``, still in their quotes. A comma inside quotes separates nothing."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # Counting from the first day of the calendar keeps every count positive, so truncating rounds down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_SECONDS_BEFORE_1970 = (date(1970, 1, 1) - date(1, 1, 1)).days * 86_400
 
 
 def today() -> date:
@@ -71,14 +70,6 @@ def seconds_between(earlier: str, later: str) -> Column:
     return (F.col(later) - F.col(earlier)).cast("decimal(18,6)")
 
 
-def as_instant(time: str) -> Column:
-    """``time`` read as UTC, to the second, in the zoned type that watermarks require.
-
-    A watermark starts out at 1970 and drops whatever is not after it, so earlier times count as its first second.
-    """
-    return F.timestamp_seconds(F.greatest(whole_seconds(time) - _SECONDS_BEFORE_1970, F.lit(1)))
-
-
 def utc_time(instant: Column) -> Column:
     """A zoned ``instant`` as the time that a clock in UTC showed."""
     return start_of(date(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)

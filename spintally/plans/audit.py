@@ -11,28 +11,30 @@ from spintally.sources.dataset import read_table
 UNREADABLE = "UNREADABLE"
 
 _STATUS_FILE = r"(?:\A|/)([^/]+)_status_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def audit_status_writes(writes: DataFrame) -> DataFrame:
     """The last status of each job and date, with counts of all, failed and unreadable writes.
 
     Job and date come from the file name, because the payloads of different jobs name the date differently. A payload
-    is readable if it is one complete JSON object that names no field twice and has a string ``status``.
+    is readable if it is one complete JSON object with a string ``status``. Of a repeated field, the last counts.
     """
     # The parser stops after the first value. So the payload is put in a list, followed by a seal that it cannot
     # contain, and anything that trails the object breaks the parse or displaces the seal.
     seal = F.md5("payload")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"message":"'), seal, F.lit('"}]'))
     named = writes.distinct().select(
         F.regexp_extract("file_path", _STATUS_FILE, 1).alias("job"),
         F.regexp_extract("file_path", _STATUS_FILE, 2).try_cast("date").alias("run_date"),
         "written_at",
         "payload",
-        F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), seal, F.lit('"]'))).alias("json"),
+        F.from_json(sealed, "array<struct<status:variant,message:string>>", _STRICT_JSON).alias("objects"),
     )
-    is_sealed = F.try_variant_get("json", "$[1]", "string") == seal
-    readable = is_sealed & (F.schema_of_variant(F.try_variant_get("json", "$[0].status", "variant")) == "STRING")
+    fields = F.get("objects", 0)
+    readable = (F.get("objects", 1)["message"] == seal) & (F.schema_of_variant(fields["status"]) == "STRING")
     decoded = named.where(F.col("run_date").isNotNull()).withColumns(
-        {name: F.when(readable, F.try_variant_get("json", f"$[0].{name}", "string")) for name in ("status", "message")}
+        {name: F.when(readable, fields[name].cast("string")) for name in ("status", "message")}
     )
     last = F.max(F.struct("written_at", "payload", "status", "message"))
     return decoded.groupBy("job", "run_date").agg(
@@ -52,17 +54,17 @@ def audit_to_json(audit: DataFrame) -> DataFrame:
     return audit.select("job", "run_date", F.to_json(fields, options).alias("status_json"))
 
 
-def write_run_audit(writes: DataFrame, audit: Table, export_root: str) -> str:
-    """Rebuild the audit table and export it as JSON lines, to a folder named after the table's new version."""
-    audit.overwrite(audit_status_writes(writes))
-    export = f"{export_root}/version={audit.head().version}"
-    audit_to_json(audit.read()).select("status_json").write.text(export)
-    return export
+def write_run_audit(writes: DataFrame, root: str) -> DataFrame:
+    """Rebuild the table ``run_audit`` under ``root``, export it as JSON lines to ``run_audit_json``, and return it."""
+    rows = audit_status_writes(writes)
+    table = Table(writes.sparkSession, f"{root}/run_audit")
+    table.overwrite(rows)
+    audit = table.read(schema=rows.schema)
+    audit_to_json(audit).select("status_json").write.mode("overwrite").text(f"{root}/run_audit_json")
+    return audit
 
 
 def run_audit_table(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Build and return the audit table of a data folder's ``status_writes``."""
     root = output_root or workspace(spark, "audit").path
-    audit = Table(spark, f"{root}/run_audit")
-    write_run_audit(read_table(spark, data_dir, "status_writes"), audit, f"{root}/run_audit_json")
-    return audit.read()
+    return write_run_audit(read_table(spark, data_dir, "status_writes"), root)

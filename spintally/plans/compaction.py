@@ -4,47 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.times import listen_date
+from spintally.operators.joins import lookup
+from spintally.scratch import materialize
 from spintally.session import run_together, scoped_settings
 from spintally.sinks.merge import partition_values
 from spintally.sinks.table import Table
+from spintally.sources.parquet import file_count
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def compact_by_listen_date(landed: Table, compacted: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Move every row of ``landed`` into ``compacted``, which is partitioned by ``listen_date``; return their number.
+    """Rewrite the rows of ``landed`` that ``compacted`` lacks into its ``listen_date`` folders; return their number.
 
-    Days that already have files are rewritten together with their new rows. A large day is spread over many
-    tasks and cut into files of about the target size. The small files leave ``landed`` only after the new ones
-    were counted and committed. That commit names the folders it absorbed, so a restart just finishes dropping them.
+    Days that already have files are rewritten together with their new rows. A large day is spread over many tasks
+    and cut into files of about the target size. Each row notes its ``source_file``, so a restart at any point takes
+    in just what is missing. The small files were written by other runs and are left to the retention policy, which
+    may delete them once this function has counted their rows in the new ones and returned.
     """
-    spark = landed.spark
-    landed.drop_folders(compacted.head().marks.get("absorbed", []))
-    folders = landed.folders()
-    if not folders:
+    spark, small_files = landed.spark, landed.read()
+    if not file_count(small_files):
         return 0
+    arrived = small_files.select("*", listen_date(), F.col("_metadata.file_path").alias("source_file"))
+    if compacted.partitions():
+        origin = F.concat_ws("/", "listen_date", "source_file").alias("_origin")
+        taken_in = compacted.read(partition_values(arrived, "listen_date"), arrived.schema).select(origin).distinct()
+        missing = lookup(arrived.select("*", origin), materialize(taken_in, "taken-in"), "_origin", "left_anti")
+        arrived = missing.drop("_origin")
+    days = partition_values(arrived, "listen_date")
+    stored = compacted.read_as_stored(days)
+    landed_rows, moved, kept = run_together(spark, small_files.count, arrived.count, stored.count)
 
-    arrived = landed.read_folders(folders).select("*", listen_date())
-    days = partition_values(arrived, "listen_date") if compacted.folders() else []
-    stored = compacted.read(days) if days else arrived.limit(0)
-    moved, kept = run_together(spark, arrived.count, stored.count)
-    landed_bytes = sum(landed.root.size(folder) for folder in folders)
-    rows_per_file = max(1, target_file_bytes * moved // max(landed_bytes, 1))
-
+    rows_per_file = max(1, target_file_bytes * landed_rows // max(landed.root.size(), 1))
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}):
-        staged = compacted.stage(arrived.unionByName(stored), maxRecordsPerFile=rows_per_file)
-    written = compacted.read_staged(staged).count()
+        together = arrived.unionByName(stored, allowMissingColumns=True)
+        compacted.replace_partitions(together, maxRecordsPerFile=rows_per_file)
+    written = compacted.read(days, arrived.schema).count()
     if written != moved + kept:
-        raise RuntimeError(f"compaction wrote {written} rows in place of {moved + kept}; nothing was replaced")
-    compacted.replace_partitions(staged, absorbed=folders)
-    landed.drop_folders(folders)
+        raise RuntimeError(f"compaction left {written} rows in place of {moved + kept}; keep the small files")
     return moved
 
 
 def partition_profile(compacted: Table) -> DataFrame:
     """Rows, distinct rows, arrival span and data files of each listening day, measured on the stored files."""
     rows = compacted.read()
-    distinct = rows.distinct().groupBy("listen_date").agg(F.count("*").alias("distinct_rows"))
+    distinct = rows.drop("source_file").distinct().groupBy("listen_date").agg(F.count("*").alias("distinct_rows"))
     files = rows.withColumn("file", F.input_file_name()).groupBy("listen_date", "file").agg(
         F.count("*").alias("rows"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
     )

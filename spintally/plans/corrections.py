@@ -17,7 +17,7 @@ from spintally.plans.outputs import Outputs
 from spintally.schemas import DEFAULT_RUN_DATE, PLAY_KEY, SONGS, STREAMS, USERS, InputSpec
 from spintally.scratch import materialize, workspace
 from spintally.session import cached, run_together
-from spintally.sinks.merge import DEFAULT_BUCKETS, bucket_of, merge
+from spintally.sinks.keyed import KeyedTable
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_table
 from spintally.sources.inputs import RawInputs, register_inputs
@@ -50,36 +50,40 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame, spec: InputSpec
 
 
 class StoredDimension:
-    """A cleaned user or song table on storage, bucketed by key, with a quarantine for unusable corrections."""
+    """A cleaned user or song table on storage, with a quarantine for unusable corrections."""
 
     def __init__(self, spark: SparkSession, root: str, spec: InputSpec):
         self.spec = spec
-        self.table = Table(spark, f"{root}/{spec.name}", "bucket")
+        self.table = KeyedTable(spark, f"{root}/dimensions/{spec.name}", spec.key)
         self.quarantine = Table(spark, f"{root}/bad-records/{spec.name}_corrections")
 
-    def load(self, raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    def is_loaded(self) -> bool:
+        return self.table.version() >= 0
+
+    def load(self, raw: DataFrame) -> None:
         """Start over from a raw table."""
-        rows = starting_rows(raw, self.spec).withColumn("bucket", bucket_of(*self.spec.key, buckets))
-        self.table.overwrite(rows, buckets=buckets)
+        self.table.reset(starting_rows(raw, self.spec))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Upsert whole rows, rewriting only their buckets. Corrections that lack a mandatory value are set aside."""
-        spec = self.spec
+        """Upsert whole rows, writing only the corrected keys. Corrections that lack a mandatory value are set aside."""
+        spec, table = self.spec, self.table
         require_columns(corrections, [*spec.columns, "delivered_at"], f"{spec.name} corrections")
-        if not self.table.head().version:
-            raise ValueError(f"{self.table.root.path} has to be loaded before corrections can be merged into it")
-        bucket = bucket_of(*spec.key, self.table.head().marks["buckets"])
-        usable = drop_null_rows(corrections, spec.mandatory).withColumn("bucket", bucket)
-        unusable = reject_null_rows(corrections, spec.mandatory)
-        known = self.quarantine.read() if self.quarantine.head().version else unusable.limit(0)
+        if not self.is_loaded():
+            raise ValueError(f"{table.root.path} has to be loaded before corrections can be merged into it")
+        usable, unusable = (rule(corrections, spec.mandatory) for rule in (drop_null_rows, reject_null_rows))
+        known = self.quarantine.read(schema=unusable.schema)
         run_together(
-            self.table.spark,
-            lambda: merge(self.table, usable, partial(apply_corrections, spec=spec)),
+            table.spark,
+            lambda: table.upsert(apply_corrections(table.rows_of(usable), usable, spec), table.version() + 1),
             lambda: self.quarantine.append(unusable.subtract(known)),
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read()
+
+    def corrected_rows(self) -> DataFrame:
+        """The winning correction of every key that has had one."""
+        return self.table.read(lambda rows: rows.where(F.col("delivered_at").isNotNull())).drop("merge_action")
 
 
 @dataclass(frozen=True)
@@ -91,29 +95,32 @@ class Corrections:
 def run_replay(raw: RawInputs, corrections: Corrections, outputs: Outputs, run_date: date) -> DataFrame:
     """Judge again the plays of every corrected user and track, and return those whose outcome changed.
 
-    Their rows are replaced in the date's validated plays, archived or not, and in its joined quarantine. That inserts
-    recovered plays, updates restated ones and moves withdrawn ones to the quarantine. Other plays cannot change and
-    are carried over without being deduplicated or matched again. A second replay finds no changes.
+    The corrections are merged into the stored users and songs under the output root, and plays are judged by all
+    corrections held there, so a replay never undoes an earlier one.
+
+    The plays' rows are replaced in the date's validated plays, archived or not, and in its joined quarantine. That
+    inserts recovered plays, updates restated ones and moves withdrawn ones to the quarantine. Other plays cannot
+    change and are carried over without being deduplicated or matched again. A second replay finds no changes.
     """
     spark = outputs.spark
     validated = outputs.plays_of(run_date)
-    if not validated.folders([run_date]) and not outputs.status.last(validation.JOB, run_date):
+    if not validated.has(run_date) and not outputs.status.last(validation.JOB, run_date):
         raise ValueError(f"{run_date} was never validated under {outputs.root}, so there is nothing to replay")
 
-    def corrected(rows: DataFrame, updates: DataFrame, spec: InputSpec) -> DataFrame:
-        current = apply_corrections(starting_rows(rows, spec), updates, spec)
-        return materialize(current.drop(*_MERGE_COLUMNS), spec.name)
-
-    # Stored on their own, a few corrected keys are seen to be few, and the plays need no shuffle to meet them.
-    def corrected_keys(updates: DataFrame, spec: InputSpec) -> DataFrame:
-        return materialize(drop_null_rows(updates, spec.mandatory).select(*spec.key).distinct(), "corrected-keys")
-
-    users, songs, user_keys, song_keys = run_together(
+    def corrected(rows: DataFrame, updates: DataFrame, spec: InputSpec) -> tuple[DataFrame, DataFrame]:
+        dimension = StoredDimension(spark, outputs.root, spec)
+        if not dimension.is_loaded():
+            dimension.load(rows)
+        dimension.merge(updates)
+        # Stored on their own, a few corrections are seen to be few, and the plays need no shuffle to meet their keys.
+        winners = materialize(dimension.corrected_rows(), "corrections")
+        current = apply_corrections(starting_rows(rows, spec), winners, spec)
+        return materialize(current.drop(*_MERGE_COLUMNS), spec.name), winners.select(*spec.key)
+
+    (users, user_keys), (songs, song_keys) = run_together(
         spark,
         partial(corrected, raw.users, corrections.users, USERS),
         partial(corrected, raw.songs, corrections.songs, SONGS),
-        partial(corrected_keys, corrections.users, USERS),
-        partial(corrected_keys, corrections.songs, SONGS),
     )
 
     def affected(plays: DataFrame, wanted: bool = True) -> DataFrame:
@@ -126,7 +133,8 @@ def run_replay(raw: RawInputs, corrections: Corrections, outputs: Outputs, run_d
 
     def rewrite(table: Table, verdict: str) -> None:
         carried_over = affected(stored(table), False)
-        validation.write_processed(table, carried_over.unionByName(judged.having(verdict)), run_date)
+        rows = judged.having(verdict).unionByName(carried_over, allowMissingColumns=True)
+        validation.write_processed(table, rows, run_date)
 
     plays = dedup_events(affected(drop_null_rows(checked_input(raw.streams, STREAMS), PLAY_KEY)))
     judged = judge_plays(plays, users, songs)
@@ -134,6 +142,8 @@ def run_replay(raw: RawInputs, corrections: Corrections, outputs: Outputs, run_d
         changes = materialize(outcome_changes(affected(stored(validated)), judged.having(VALID)), "changes")
         quarantine = outputs.rejects["joined"]
         run_together(spark, partial(rewrite, validated, VALID), partial(rewrite, quarantine, NONPOSITIVE))
+        if validated is not outputs.archive and outputs.archive.has(run_date):
+            rewrite(outputs.archive, VALID)
     return changes
 
 

@@ -1,81 +1,46 @@
 """Tables that are brought up to date delivery by delivery, instead of being recomputed from all history.
 
-Deliveries overlap, so they first pass through a ledger that holds each valid play once, by listen date. A derived
-table notes the ledger version it has reached in the same commit as its rows. Whether a delivery is repeated or a
-job stops half-way, every play is therefore counted exactly once.
+Deliveries overlap, so they first pass through a ledger that holds each valid play once, in numbered batches. A derived
+table notes the batch it has reached. Whether a delivery is repeated or a job stops half-way, every play is therefore
+counted exactly once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.functions.times import listen_date, start_of
-from spintally.operators.dedup import distinct_plays
+from spintally.functions.times import start_of
 from spintally.operators.metrics import GENRE_MEASURES, genre_metrics, summed_totals
 from spintally.operators.validation import enrich
-from spintally.schemas import PLAY_KEY, STREAMS
-from spintally.scratch import workspace
-from spintally.sinks.merge import DEFAULT_BUCKETS, accumulate, bucket_of, partition_values
+from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
+from spintally.scratch import materialize, workspace
+from spintally.sinks.keyed import KeyedTable
+from spintally.sinks.ledger import Ledger
+from spintally.sinks.merge import partition_values
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 
-LEDGER_SCHEMA = f"{STREAMS.ddl}, track_genre string, duration_ms bigint, listen_date date"
 DAILY_METRICS_SCHEMA = (
     "metric_date date, track_genre string, listen_count bigint, unique_listeners bigint, "
     "total_listening_time_ms bigint, avg_listening_time_per_user_ms double"
 )
 
+# The file in which the daily metrics note the last batch they cover. Losing it only makes them restate more days.
+_REACHED = "_reached"
 
-def play_ledger(spark: SparkSession, root: str) -> Table:
-    return Table(spark, f"{root}/plays", "listen_date", LEDGER_SCHEMA)
 
+def play_ledger(spark: SparkSession, root: str) -> Ledger:
+    """A ledger for the plays that :func:`valid_for_ledger` returns."""
+    return Ledger(spark, f"{root}/plays", f"{TABLE_SCHEMAS['streams']}, track_genre string, duration_ms bigint")
 
-def admit_delivery(ledger: Table, delivery: DataFrame, dimensions: Dimensions) -> int:
-    """Append the delivery's valid plays that the ledger lacks, looking only at the dates that the delivery names."""
-    plays = distinct_plays(delivery)
-    if ledger.folders():
-        plays = plays.join(ledger.read(partition_values(delivery, listen_date())), list(PLAY_KEY), "left_anti")
-    valid = enrich(plays, dimensions.users, dimensions.songs)
-    return ledger.append(valid.select(*PLAY_KEY, "track_genre", "duration_ms", listen_date())).row_count
-
-
-def daily_metrics(plays: DataFrame) -> DataFrame:
-    return genre_metrics(plays.withColumnRenamed("listen_date", "metric_date"), ["metric_date"])
-
-
-def restate_days(ledger: Table, report: Table, derive: Callable[[DataFrame], DataFrame] = daily_metrics) -> list[str]:
-    """Derive a date-partitioned ``report`` anew for exactly those listen dates that gained a play; return these."""
-    days = ledger.partitions(after_version=_reached(report))
-    if days:
-        report.replace_partitions(derive(ledger.read(days)), ledger_version=ledger.head().version)
-    return days
-
-
-def update_user_genre_totals(ledger: Table, totals: Table, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Add the plays that are new in the ledger to the stored totals per genre and listener.
 
-    ``buckets`` applies to a new table; an existing one keeps the number it was made with.
-    """
-    head = totals.head()
-    if head.version and not ledger.partitions(after_version=_reached(totals)):
-        return
-    buckets = head.marks.get("buckets", buckets)
-    span = [F.min("first_listen").alias("first_listen"), F.max("last_listen").alias("last_listen")]
-    measures = [*summed_totals(), *span]
-    plays = ledger.read(after_version=_reached(totals)).withColumns(
-        {
-            "plays": F.lit(1),
-            "user_total": F.col("duration_ms"),
-            "first_listen": F.col("listen_time"),
-            "last_listen": F.col("listen_time"),
-        }
-    )
-    bucket = bucket_of("user_id", buckets)
-    increments = plays.groupBy("track_genre", "user_id").agg(*measures).withColumn("bucket", bucket)
-    accumulate(totals, increments, measures, ledger_version=ledger.head().version, buckets=buckets)
+def valid_for_ledger(plays: DataFrame, dimensions: Dimensions) -> DataFrame:
+    valid = enrich(plays, dimensions.users, dimensions.songs)
+    return valid.select(*PLAY_KEY, "arrived_at", "track_genre", "duration_ms")
 
 
 class IncrementalTables:
@@ -84,13 +49,44 @@ class IncrementalTables:
     def __init__(self, spark: SparkSession, root: str):
         self.ledger = play_ledger(spark, root)
         self.metrics = Table(spark, f"{root}/genre_metrics", "metric_date", DAILY_METRICS_SCHEMA)
-        self.totals = Table(spark, f"{root}/user_genre_totals", "bucket")
+        self.totals = KeyedTable(spark, f"{root}/user_genre_totals", ["track_genre", "user_id"])
 
     def take_in(self, delivery: DataFrame, dimensions: Dimensions) -> list[str]:
         """Bring all three tables up to date with a delivery of raw plays, and return the restated dates."""
-        admit_delivery(self.ledger, delivery, dimensions)
-        update_user_genre_totals(self.ledger, self.totals)
-        return restate_days(self.ledger, self.metrics)
+        self.admit(delivery, dimensions)
+        self.update_totals()
+        return self.restate_days()
+
+    def admit(self, delivery: DataFrame, dimensions: Dimensions) -> DataFrame:
+        """Store the delivery's valid plays that the ledger lacks, and return them."""
+        if "arrived_at" not in delivery.columns:
+            delivery = delivery.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
+        number = self.ledger.batches.last() + 1
+        return self.ledger.admit(delivery, number, partial(valid_for_ledger, dimensions=dimensions))
+
+    def restate_days(self) -> list[str]:
+        """Compute the metrics anew for exactly those listen dates that gained a play, and return these."""
+        root, last = self.metrics.root, self.ledger.batches.last()
+        reached = int((root.has(_REACHED) and root.read_text(_REACHED)) or -1)
+        days = sorted(partition_values(self.ledger.batches.read(range(reached + 1, last + 1)), "listen_date"))
+        if days:
+            plays = self.ledger.plays.read(days).withColumnRenamed("listen_date", "metric_date")
+            self.metrics.replace_partitions(genre_metrics(plays, ["metric_date"]))
+        root.write_text(_REACHED, str(last))
+        return days
+
+    def update_totals(self) -> None:
+        """Add the plays that are new in the ledger to the totals per genre and listener, writing only those keys."""
+        last = self.ledger.batches.last()
+        gains = self.ledger.batches.read(range(self.totals.version() + 1, last + 1)).select(
+            *self.totals.keys,
+            F.lit(1).alias("plays"),
+            F.col("duration_ms").alias("user_total"),
+            F.col("listen_time").alias("first_listen"),
+            F.col("listen_time").alias("last_listen"),
+        )
+        span = [F.min("first_listen").alias("first_listen"), F.max("last_listen").alias("last_listen")]
+        self.totals.accumulate(gains, [*summed_totals(), *span], last)
 
 
 def split_by_arrival(streams: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
@@ -105,15 +101,15 @@ def split_by_arrival(streams: DataFrame, cuts: Sequence[date]) -> list[DataFrame
 def restate_late_days(spark: SparkSession, data_dir: str, cut: date = date(2025, 6, 19)) -> DataFrame:
     """Load daily genre metrics from what arrived before ``cut``, take in the rest, and show what that changed."""
     tables = IncrementalTables(spark, workspace(spark, "restate").path)
-    ledger, metrics = tables.ledger, tables.metrics
-    dimensions = read_dimensions(spark, data_dir)
+    metrics, dimensions = tables.metrics, read_dimensions(spark, data_dir)
     first, second = split_by_arrival(read_table(spark, data_dir, "streams"), [cut])
 
-    admit_delivery(ledger, first, dimensions)
-    restate_days(ledger, metrics)
-    before = metrics.read().select("metric_date", "track_genre", F.col("listen_count").alias("previous_listen_count"))
-    admit_delivery(ledger, second, dimensions)
-    restated = restate_days(ledger, metrics)
+    tables.admit(first, dimensions)
+    tables.restate_days()
+    counts = metrics.read().select("metric_date", "track_genre", F.col("listen_count").alias("previous_listen_count"))
+    before = materialize(counts, "first-load")
+    tables.admit(second, dimensions)
+    restated = tables.restate_days()
 
     return (
         metrics.read()
@@ -142,10 +138,6 @@ def merge_user_genre_totals(
     dimensions = read_dimensions(spark, data_dir)
     deliveries = split_by_arrival(read_table(spark, data_dir, "streams"), cuts)
     for number in order:
-        admit_delivery(tables.ledger, deliveries[number], dimensions)
-        update_user_genre_totals(tables.ledger, tables.totals)
-    return tables.totals.read().drop("bucket")
-
-
-def _reached(derived: Table) -> int:
-    return derived.head().marks.get("ledger_version", -1)
+        tables.admit(deliveries[number], dimensions)
+        tables.update_totals()
+    return tables.totals.read()

@@ -39,7 +39,7 @@ def run_ingest(
         csv = CsvFiles.of(scan_lines(landed.spark, landing_root, folders))
 
         def replace(table: Table, rows: DataFrame) -> int:
-            return table.replace_partitions(table.stage(rows, cluster=False), map(folder_numbers, folders)).row_count
+            return table.replace_partitions(rows, map(folder_numbers, folders), cluster=False)
 
         plays, refused = run_together(
             landed.spark, lambda: replace(landed.plays, csv.plays()), lambda: replace(landed.refused, csv.refused())

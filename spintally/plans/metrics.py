@@ -1,6 +1,7 @@
 """The metrics job: genre metrics, top songs and top genres from one day's validated plays."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from spintally.operators.metrics import (
     top_songs_report,
 )
 from spintally.operators.quality import gate_on_data, require_columns
-from spintally.plans.outputs import MetricTables
+from spintally.plans.outputs import MetricTables, ProgressListener, ignore_progress
 from spintally.schemas import DEFAULT_RUN_DATE
 from spintally.scratch import workspace
 from spintally.session import run_together
@@ -24,6 +25,7 @@ from spintally.sinks.table import Table
 from spintally.sources.dataset import read_play_log
 
 JOB = "metrics"
+COMPUTING_REPORTS = "computing the reports"
 
 
 def latest_partition(table: Table) -> date | None:
@@ -39,24 +41,32 @@ def write_metrics(table: Table, report: DataFrame, run_date: date) -> DataFrame:
     return table.read([run_date])
 
 
-def write_reports(tables: MetricTables, genres: DataFrame, song_counts: DataFrame, run_date: date) -> int:
-    """Write the three reports from genre metrics and song counts, and return the number of plays behind them."""
+def write_genre_reports(tables: MetricTables, genres: DataFrame, run_date: date) -> int:
+    """Write the genre metrics and the genre chart, and return the number of plays behind them."""
+    written = tables.genre_metrics.replace_partition(genres, run_date, F.sum("listen_count").alias("plays"))
+    stored = tables.genre_metrics.read([run_date])
+    counts = stored.select("track_genre", F.col("listen_count").alias("total_genre_listens"))
+    tables.top_genres.replace_partition(top_genres_report(counts, run_date), run_date)
+    return written["plays"] or 0
+
 
-    def genre_reports() -> int:
-        table, plays = tables.genre_metrics, F.sum("listen_count").alias("plays")
-        staged = table.stage(stamp_metric_date(genres, run_date), run_date, figures=[plays])
-        table.replace_partitions(staged, [run_date])
-        counts = table.read([run_date]).select("track_genre", F.col("listen_count").alias("total_genre_listens"))
-        tables.top_genres.replace_partition(top_genres_report(counts, run_date), run_date)
-        return staged.figures["plays"] or 0
+def write_song_report(tables: MetricTables, song_counts: DataFrame, run_date: date) -> None:
+    tables.top_songs.replace_partition(top_songs_report(song_counts, run_date), run_date)
 
-    def song_report() -> None:
-        tables.top_songs.replace_partition(top_songs_report(song_counts, run_date), run_date)
 
-    return run_together(genres.sparkSession, genre_reports, song_report)[0]
+def write_reports(tables: MetricTables, genres: DataFrame, song_counts: DataFrame, run_date: date) -> int:
+    """Write the three reports from genre metrics and song counts, and return the number of plays behind them."""
+    by_genre = partial(write_genre_reports, tables, genres, run_date)
+    return run_together(genres.sparkSession, by_genre, partial(write_song_report, tables, song_counts, run_date))[0]
 
 
-def run_metrics(validated: Table, tables: MetricTables, status: StatusLog, run_date: date | None = None) -> Outcome:
+def run_metrics(
+    validated: Table,
+    tables: MetricTables,
+    status: StatusLog,
+    run_date: date | None = None,
+    on_progress: ProgressListener = ignore_progress,
+) -> Outcome:
     """Compute the reports of one processed date, by default the latest with rows, and record the outcome.
 
     A date without rows ends in SUCCESS_NO_DATA. Looking for the latest date of a table without any fails.
@@ -70,6 +80,7 @@ def run_metrics(validated: Table, tables: MetricTables, status: StatusLog, run_d
         if not gate_on_data(plays):
             return Outcome(SUCCESS_NO_DATA, f"no validated plays for {metric_date}")
         require_columns(plays, METRIC_INPUT_COLUMNS, "validated")
+        on_progress(COMPUTING_REPORTS)
         count = write_reports(tables, genre_metrics(plays), song_play_counts(plays), metric_date)
         return Outcome(SUCCESS, f"reports computed from {count} plays", count)
 

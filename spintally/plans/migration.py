@@ -1,16 +1,24 @@
-"""Bring raw files from plain ``YYYY/MM/DD`` folders into the ``year=/month=/day=`` layout."""
+"""Bring raw files from plain ``YYYY/MM/DD`` folders into the ``year=/month=/day=`` layout.
+
+Tasks list and copy the files themselves, because Spark's readers pass over names that begin with a dot or an
+underscore. The landing folder must therefore be on a file system that PyArrow can reach too.
+"""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from io import BufferedReader
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.folders import Folder
 from spintally.operators.ranking import count_up_to
 from spintally.schemas import STREAMS
-from spintally.sinks.named_files import write_named_files
-from spintally.sources.landing import DATE_COLUMNS, CsvFiles, folder_date, scan_lines, scan_partitioned_csv
+from spintally.sources.landing import DATE_COLUMNS, folder_date, scan_partitioned_csv
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +28,8 @@ MIGRATED_FILES = "*.migrated-*.csv"
 # It decides which record goes to which file, so it is the same for every run.
 PIECE_BYTES = 128 * 1024 * 1024
 
+_BUFFER_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Migration:
@@ -30,30 +40,81 @@ class Migration:
 def migrate_date_layout(spark: SparkSession, root: str) -> Migration:
     """Copy every record of the CSV files in plain date folders to the same date's ``year=/month=/day=`` folder.
 
-    Lines keep their text and their file's header. A large file becomes several pieces, written by several tasks.
-    A piece's name and content follow from its source alone and existing files are never replaced, so a restart
-    adds just the missing pieces. Old folders stay, ignored by all readers; those that are no date are reported.
-    Hidden files, whose names begin with a dot or an underscore, are not migrated.
+    Lines keep their bytes and their file's header. A large file is cut by position into pieces for several tasks,
+    whatever its lines hold. A piece's name and content follow from its source alone and existing files are never
+    replaced, so a restart adds just the missing pieces. A hidden file gets a name that readers see. Old folders
+    stay, ignored by all readers; those that are no date are reported.
     """
-    folders = Folder(spark, root).glob(PLAIN_DATE_FOLDERS)
+    landing = Folder(spark, root)
+    folders = landing.glob(PLAIN_DATE_FOLDERS)
     impossible = [folder for folder in folders if folder_date(folder) is None]
     for folder in impossible:
         logger.warning("%s/%s is no calendar date and is not migrated", root, folder)
 
-    csv = CsvFiles.of(scan_lines(spark, root, [folder for folder in folders if folder not in impossible], "*.csv"))
-    details = [*DATE_COLUMNS, "file_name", F.ceil(F.col("file_size") / PIECE_BYTES).alias("pieces")]
-    first_lines = csv.files.select(*details, F.col("header").alias("line"), F.lit(False).alias("is_record"))
-    headers = count_up_to(first_lines, "pieces", "piece")
-    records = csv.records(*details).withColumns(
-        {"piece": F.pmod(F.xxhash64("line"), F.col("pieces")) + 1, "is_record": F.lit(True)}
+    files = _files_in(landing, [folder for folder in folders if folder_date(folder)])
+    sized = files.where(F.col("name").endswith(".csv")).withColumn("pieces", F.ceil(F.col("size") / PIECE_BYTES))
+    stem, numbers = F.regexp_replace("name", r"\.csv\z", ""), F.split("folder", "/")
+    new_name = F.when(stem.rlike(r"\A[^._]"), F.format_string("%s.migrated-%d.csv", stem, "piece")).otherwise(
+        F.format_string("hidden%s.migrated-hidden-%d.csv", stem, "piece")
     )
-    stem = F.regexp_replace("file_name", r"\.csv\z", "")
-    file_path = F.format_string("year=%04d/month=%02d/day=%02d/%s.migrated-%d.csv", *DATE_COLUMNS, stem, "piece")
-    lines = headers.unionByName(records).select(file_path.alias("file_path"), "is_record", "line")
-    return Migration(write_named_files(lines, root, ["is_record"]), impossible)
+    pieces = count_up_to(sized, "pieces", "piece").select(
+        F.concat_ws("/", "folder", "name").alias("source"),
+        F.format_string("year=%s/month=%s/day=%s/%s", numbers[0], numbers[1], numbers[2], new_name).alias("target"),
+        ((F.col("piece") - 1) * PIECE_BYTES).alias("start"),
+        F.least(F.col("piece") * PIECE_BYTES, "size").alias("end"),
+    )
+    written = _copy_pieces(landing, pieces.repartition(spark.sparkContext.defaultParallelism))
+    return Migration(written.where("is_new").count(), impossible)
 
 
 def migrated_records(spark: SparkSession, root: str) -> DataFrame:
     """The play fields of all migrated records as unparsed text, read from their new place."""
     csv = scan_partitioned_csv(spark, root, pattern=MIGRATED_FILES)
     return csv.columns(dict.fromkeys(STREAMS.columns, "string")).select(*DATE_COLUMNS, *STREAMS.columns)
+
+
+def _files_in(root: Folder, folders: list[str]) -> DataFrame:
+    """The ``folder``, ``name`` and ``size`` of every file that lies directly in one of ``folders``."""
+    uri = root.uri
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = FileSystem.from_uri(uri)
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            entries = store.get_file_info(FileSelector(f"{base}/{folder}"))
+            if files := [{"folder": folder, "name": e.base_name, "size": e.size} for e in entries if e.is_file]:
+                yield pa.RecordBatch.from_pylist(files)
+
+    named = root.spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+    return named.mapInArrow(list_files, "folder string, name string, size long")
+
+
+def _copy_pieces(root: Folder, pieces: DataFrame) -> DataFrame:
+    """Write to each ``target`` the header of its ``source`` and the lines that begin after ``start`` up to ``end``."""
+    uri = root.uri
+
+    def end_of_line(file: BufferedReader, position: int) -> int:
+        file.seek(position)
+        while (part := file.readline(_BUFFER_BYTES)) and not part.endswith(b"\n"):
+            pass
+        return file.tell()
+
+    def copy(source: str, target: str, start: int, end: int) -> bool:
+        store, base = FileSystem.from_uri(uri)
+        if store.get_file_info(f"{base}/{target}").is_file:
+            return False
+        folder = f"{base}/{target.rpartition('/')[0]}"
+        draft = f"{folder}/.{uuid4().hex}"
+        store.create_dir(folder)
+        with BufferedReader(store.open_input_file(f"{base}/{source}")) as old, store.open_output_stream(draft) as new:
+            for first, last in ((0, end_of_line(old, 0)), (end_of_line(old, start), end_of_line(old, end))):
+                old.seek(first)
+                for position in range(first, last, _BUFFER_BYTES):
+                    new.write(old.read(min(_BUFFER_BYTES, last - position)))
+        store.move(draft, f"{base}/{target}")
+        return True
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"is_new": pa.array([copy(**piece) for piece in batch.to_pylist()], pa.bool_())})
+
+    return pieces.mapInArrow(copy_all, "is_new boolean")

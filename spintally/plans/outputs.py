@@ -5,12 +5,18 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from spintally.schemas import SONGS, STREAMS, USERS
 from spintally.scratch import workspace
-from spintally.sinks.serving import serving_table
+from spintally.sinks.lock import RunLock
+from spintally.sinks.serving import SENT_SCHEMA, serving_table
 from spintally.sinks.status import StatusLog
 from spintally.sinks.table import Table
 
-REJECT_SETS = ("users", "songs", "streams", "joined")
+ENRICHED_TYPES = STREAMS.types | SONGS.types | USERS.types
+_ENRICHED = ", ".join(f"{column} {kind}" for column, kind in ENRICHED_TYPES.items())
+
+# The columns that each reject set has at least.
+REJECT_SETS = {"users": USERS.ddl, "songs": SONGS.ddl, "streams": STREAMS.ddl, "joined": _ENRICHED}
 
 GENRE_METRICS_SCHEMA = (
     "track_genre string, listen_count bigint, unique_listeners bigint, total_listening_time_ms bigint, "
@@ -19,7 +25,7 @@ GENRE_METRICS_SCHEMA = (
 TOP_SONGS_SCHEMA = "metric_date date, track_genre string, track_name string, song_plays bigint, rank int"
 TOP_GENRES_SCHEMA = "metric_date date, track_genre string, total_genre_listens bigint, rank int"
 
-# Told the name of each milestone that a run passes, for logging or alerting. Whatever it raises stops the run.
+# Told the name of each milestone that a run passes, for logging. Whatever it raises fails the stage.
 ProgressListener = Callable[[str], None]
 
 
@@ -42,15 +48,20 @@ class Outputs:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or workspace(spark, "run").path).rstrip("/")
-        self.validated = Table(spark, f"{self.root}/validated", "processed_date")
-        self.rejects = {name: Table(spark, f"{self.root}/bad-records/{name}", "processed_date") for name in REJECT_SETS}
-        self.refused_files = Table(spark, f"{self.root}/bad-records/files", "processed_date")
-        self.archive = Table(spark, f"{self.root}/archive/validated", "processed_date")
+        self.validated = self._by_processed_date("validated", _ENRICHED)
+        self.rejects = {name: self._by_processed_date(f"bad-records/{name}", ddl) for name, ddl in REJECT_SETS.items()}
+        self.refused_files = self._by_processed_date("bad-records/files", "file_uri string")
+        self.archive = self._by_processed_date("archive/validated", _ENRICHED)
         self.metrics = MetricTables(spark, f"{self.root}/metrics")
         self.serving = serving_table(spark, f"{self.root}/serving/genre_metrics")
+        self.sent_items = Table(spark, f"{self.root}/serving/sent_items", "run_date", f"{SENT_SCHEMA}, run_date date")
         self.status = StatusLog(spark, f"{self.root}/status")
+        self.lock = RunLock(spark, f"{self.root}/_lock")
 
     def plays_of(self, run_date: date) -> Table:
         """The table that holds a date's validated plays: the archive, once they have been moved there."""
-        archived = str(run_date) in self.archive.partitions() and str(run_date) not in self.validated.partitions()
-        return self.archive if archived else self.validated
+        return self.archive if self.archive.has(run_date) and not self.validated.has(run_date) else self.validated
+
+    def _by_processed_date(self, name: str, columns: str) -> Table:
+        schema = f"{columns}, processed_date date"
+        return Table(self.spark, f"{self.root}/{name}", "processed_date", schema, extensible=True)

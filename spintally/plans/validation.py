@@ -7,25 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.functions.names import quoted
-from spintally.functions.times import date_literal, run_date_of
+from spintally.functions.times import run_date_of
 from spintally.operators.validation import LOST, PLAY_REJECTS, VALID, Validation, validate
-from spintally.plans.outputs import Outputs, ProgressListener, ignore_progress
+from spintally.plans.outputs import ENRICHED_TYPES, Outputs, ProgressListener, ignore_progress
 from spintally.plans.verdicts import stored_verdicts
-from spintally.schemas import DEFAULT_RUN_DATE, SONGS, STREAMS, USERS
+from spintally.schemas import DEFAULT_RUN_DATE
 from spintally.session import run_together
 from spintally.sinks.status import SUCCESS, SUCCESS_NO_DATA, Outcome
 from spintally.sinks.table import Table
 from spintally.sources.inputs import Inputs, register_inputs
+from spintally.sources.parquet import no_rows
 
 JOB = "validation"
 VALIDATED_WRITTEN = "validated plays written"
 
-ENRICHED_COLUMNS = tuple(dict.fromkeys((*STREAMS.columns, *SONGS.columns, *USERS.columns)))
+ENRICHED_COLUMNS = tuple(ENRICHED_TYPES)
 
 
 def write_processed(table: Table, rows: DataFrame, run_date: date) -> int:
     """Make ``rows`` the table's content for one ``processed_date`` and return their number. Other dates stay."""
-    return table.replace_partition(rows.withColumn("processed_date", date_literal(run_date)), run_date).row_count
+    return table.replace_partition(rows, run_date)["rows"]
 
 
 def write_validation(
@@ -42,7 +43,7 @@ def write_validation(
     def write_plays() -> dict[str, int]:
         with stored_verdicts(validation.plays, outputs.root, list(tables)) as plays:
             for verdict, table in tables.items():
-                table.replace_partitions(plays.stage(verdict, table, run_date), [run_date], appended=False)
+                plays.replace(verdict, table, run_date)
         return plays.counts | {name: plays.counts[verdict] for name, verdict in PLAY_REJECTS.items()}
 
     rejects = validation.dimension_rejects
@@ -81,8 +82,14 @@ def validate_and_enrich(
 ) -> DataFrame:
     """Run the validation job on a data folder and return the validated plays as written."""
     outputs = Outputs(spark, output_root)
-    run_validation(register_inputs(spark, data_dir), outputs, run_timestamp)
-    validated = outputs.validated.read([run_date_of(run_timestamp)])
+    inputs = register_inputs(spark, data_dir)
+    if run_validation(inputs, outputs, run_timestamp).row_count:
+        validated = outputs.validated.read([run_date_of(run_timestamp)])
+    else:
+        # No file was written that could tell the extra columns.
+        raw = inputs.load(spark)
+        columns = validate(raw.streams, raw.users, raw.songs).validated.schema
+        validated = no_rows(spark, columns.add("processed_date", "date"))
     return validated.select(*ENRICHED_COLUMNS, *map(quoted, validated.drop(*ENRICHED_COLUMNS).columns))
 
 
@@ -93,6 +100,7 @@ def quarantine_rejects(
     outputs = Outputs(spark, output_root)
     raw = register_inputs(spark, data_dir).load(spark)
     write_validation(outputs, validate(raw.streams, raw.users, raw.songs), run_date, rejects_only=True)
-    written = (table.read([run_date]).withColumn("reject_set", F.lit(name)) for name, table in outputs.rejects.items())
+    sets = run_together(spark, *(partial(table.read, [run_date]) for table in outputs.rejects.values()))
+    written = (rows.withColumn("reject_set", F.lit(name)) for name, rows in zip(outputs.rejects, sets))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)
     return stacked.select("reject_set", *ENRICHED_COLUMNS, "processed_date")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spintally.functions.csv_fields import header_names, split_fields
+from spintally.functions.csv_fields import header_names, split_fields, without_return
 from spintally.functions.times import arrival_date, listen_date, seconds_between, slot_number
 from spintally.operators.quality import drop_null_rows
 from spintally.schemas import PLAY_KEY, STREAMS
@@ -74,11 +74,15 @@ def silent_stretches(streams: DataFrame, interval: timedelta = DELIVERY_INTERVAL
 
 
 def header_verdicts(lines: DataFrame) -> DataFrame:
-    """One row per file of ``lines`` (``file_path``, ``line_no``, ``line_text``), judging its header and records."""
-    text = F.col("line_text")
+    """One row per file of ``lines`` (``file_path``, ``line_no``, ``line_text``), judging its header and records.
+
+    As when the files are read, a line's closing carriage return and a header's byte-order mark do not count.
+    """
+    text = without_return(F.col("line_text"))
+    header = F.regexp_replace(text, r"\A\uFEFF", "")
     is_play_file = F.col("file_path").rlike(r"(?:\A|/)stream_data_[^/]*\.csv\z")
-    headers = lines.where((F.col("line_no") == 1) & (text != "") & is_play_file).select(
-        "file_path", header_names(text).alias("names")
+    headers = lines.where((F.col("line_no") == 1) & (header != "") & is_play_file).select(
+        "file_path", header_names(header).alias("names")
     )
     width = F.when((F.col("line_no") > 1) & (text != ""), F.size(split_fields(text)))
     widths = lines.groupBy("file_path", width.alias("width")).count()

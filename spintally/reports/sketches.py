@@ -13,6 +13,8 @@ from spintally.sinks.merge import upsert
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_complete_rows, read_play_log, read_table
 
+SKETCH_SCHEMA = "listen_date date, track_genre string, listen_count bigint, listeners binary, month date"
+
 
 def weekly_audience_estimates(plays: DataFrame, log2_entries: int = 12) -> DataFrame:
     """Every track's weekly audience: by default exact up to 4,096 listeners, and within about 1.6% beyond.
@@ -95,7 +97,7 @@ def approx_track_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_sketch_rollup(spark: SparkSession, data_dir: str, sketch_root: str | None = None) -> DataFrame:
     """Store the daily audience summaries of a data folder and answer all periods from them."""
-    sketches = Table(spark, sketch_root or workspace(spark, "sketches").path, "month")
+    sketches = Table(spark, sketch_root or workspace(spark, "sketches").path, "month", SKETCH_SCHEMA)
     store_audience_sketches(read_play_log(spark, data_dir).listener_totals(["listen_date"]), sketches)
     return roll_up_sketches(sketches.read())
 

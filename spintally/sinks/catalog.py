@@ -1,36 +1,39 @@
-"""Make output tables readable by name, without this library."""
+"""Make output tables readable by name."""
+
+from pyspark.sql import SparkSession
 
 from spintally.sinks.table import Table
-from spintally.sources.catalog import registered_partitions, sql_string
 
 
 def expose_in_catalog(table: Table, name: str) -> None:
-    """Create or update an external catalog table whose partitions point at ``table``'s current folders.
+    """Create an external catalog table over ``table``, or bring its list of partitions up to date.
 
-    A catalog partition has one location, so this suits tables whose partitions are replaced, as the daily run's
-    are, and not those that are appended to. Only catalog entries change; no file is touched.
+    Only catalog entries change; no file is touched.
     """
     spark = table.spark
-    locations = table.locations()
-    if not table.partition_by or any(len(folders) > 1 for folders in locations.values()):
-        raise ValueError(f"{table.root.path} does not have exactly one folder per partition")
-
-    columns = table.read().schema.toNullable().toDDL()
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {sql_string(table.root.path)}"
-    )
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is managed by the catalog, which would delete the files of a dropped partition")
-    known = set(registered_partitions(spark, name))
-    for partition, (folder,) in locations.items():
-        change = f"{_spec(partition)} SET" if partition in known else f"ADD {_spec(partition)}"
-        spark.sql(f"ALTER TABLE {name} {change} LOCATION {sql_string(folder)}")
-    for partition in known - set(locations):
-        spark.sql(f"ALTER TABLE {name} DROP {_spec(partition)}")
+    if not spark.catalog.tableExists(name):
+        columns = table.read().schema.toNullable().toDDL()
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        table.root.make()
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {_literal(table.root.path)}")
+    _require_external(spark, name)
+    if table.partition_by:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
-def _spec(partition: str) -> str:
-    pairs = (part.split("=") for part in partition.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {sql_string(value)}' for column, value in pairs)})"
+def redefine_in_catalog(table: Table, name: str) -> None:
+    """Like :func:`expose_in_catalog`, for a table whose columns may have changed."""
+    if table.spark.catalog.tableExists(name):
+        _require_external(table.spark, name)
+        table.spark.sql(f"DROP TABLE {name}")
+    expose_in_catalog(table, name)
+
+
+def _require_external(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is managed by the catalog, which would delete files along with its entries")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

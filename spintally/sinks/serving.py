@@ -1,25 +1,33 @@
 """Where served metrics go: a keyed table, or an external key-value store."""
 
 import json
-import os
-from collections.abc import Callable, Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
 from hashlib import sha256
 from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.folders import Folder
 from spintally.operators.items import ITEM_COLUMNS, ITEM_KEY, ITEM_SCHEMA, prune_empty_attributes, with_outcome
 from spintally.sinks.merge import merge
 from spintally.sinks.table import Table
+from spintally.sources.parquet import no_rows
 
-# Stores a batch of items, each replacing the one with its key, and returns once they are durable. It raises if
-# any was refused. It runs on executors and may get the same batch again when a task is retried.
+# Stores a batch of items, each replacing the one with its key, and returns once they are durable. It raises
+# ``ValueError`` if the store refuses an item, and anything else if it is throttled or away. It runs on executors and
+# may get the same batch again.
 BatchWriter = Callable[[list[dict]], None]
 
 ITEMS_PER_BATCH = 25
+SENT_SCHEMA = f"{ITEM_SCHEMA}, attribute_count int, outcome string, problem string"
+
+# The seconds to wait before each further attempt at a batch.
+PAUSES_S = (0.1, 0.2, 0.4, 0.8, 1.6, 3.2)
 
 
 def serving_table(spark: SparkSession, root: str) -> Table:
@@ -37,22 +45,36 @@ def upsert_serving(serving: Table, items: DataFrame, dates: list[str] | None = N
     merge(serving, items.select(*ITEM_COLUMNS), replace_keys, dates)
 
 
-def send_items(items: DataFrame, writer: BatchWriter, batch_size: int = ITEMS_PER_BATCH) -> DataFrame:
+def send_items(
+    items: DataFrame, writer: BatchWriter, batch_size: int = ITEMS_PER_BATCH, pauses_s: Sequence[float] = PAUSES_S
+) -> DataFrame:
     """Hand items to ``writer`` from every task, and add each one's ``attribute_count`` and ``outcome``.
 
-    An item counts as loaded only after the call that held it returned. When a batch is refused, its items are
-    sent one by one, so that a bad item fails alone. Every evaluation of the result sends again: write it once.
+    An item counts as loaded only after the call that held it returned. A throttled batch is sent again after each
+    of ``pauses_s``, and then fails. When a batch is refused, its items are sent one by one, so that a bad item fails
+    alone. Every evaluation of the result sends again: write it once.
     """
 
+    def write_patiently(batch: list[dict]) -> None:
+        for pause in pauses_s:
+            try:
+                return writer(batch)
+            except ValueError:
+                raise
+            except Exception:
+                time.sleep(pause)
+        return writer(batch)
+
     def deliver(batch: list[dict]) -> None:
         try:
-            writer([{name: row[name] for name in row["attributes"]} for row in batch])
+            write_patiently([{name: row[name] for name in row["attributes"]} for row in batch])
         except Exception as error:
-            if len(batch) == 1:
-                batch[0]["problem"] = f"refused: {error}"
-            else:
-                for row in batch:
+            is_refusal = isinstance(error, ValueError)
+            for row in batch:
+                if is_refusal and len(batch) > 1:
                     deliver([row])
+                else:
+                    row["problem"] = f"{'refused' if is_refusal else 'gave up'}: {error}"
 
     def send(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
@@ -67,18 +89,18 @@ def send_items(items: DataFrame, writer: BatchWriter, batch_size: int = ITEMS_PE
     return sent.select(*ITEM_COLUMNS, F.size("attributes").alias("attribute_count"), "outcome", "problem")
 
 
-def folder_writer(root: str) -> BatchWriter:
-    """A stand-in store that keeps one JSON object per key in a shared folder, given as a path or URI."""
-    key_names = ITEM_KEY
-    location = root if ":" in root else os.path.abspath(root)
+def folder_writer(spark: SparkSession, root: str) -> BatchWriter:
+    """A stand-in store that keeps one JSON object per key in a shared folder.
+
+    A path without a scheme lies on Spark's default file system, never on the disk of the executor that writes.
+    """
+    key_names, location = ITEM_KEY, Folder(spark, root).uri
 
     def without_trailing_zeros(number: Decimal) -> str:
         return f"{number:.18f}".rstrip("0").rstrip(".")
 
     def write(items: list[dict]) -> None:
-        from pyarrow import fs
-
-        store, folder = fs.FileSystem.from_uri(location)
+        store, folder = FileSystem.from_uri(location)
         store.create_dir(folder)
         for item in items:
             key = sha256(json.dumps([item[name] for name in key_names]).encode()).hexdigest()
@@ -88,3 +110,8 @@ def folder_writer(root: str) -> BatchWriter:
             store.move(draft, f"{folder}/{key}.json")
 
     return write
+
+
+def read_folder_store(spark: SparkSession, root: str) -> DataFrame:
+    """The items that a :func:`folder_writer` holds."""
+    return spark.read.schema(ITEM_SCHEMA).json(root) if Folder(spark, root).has() else no_rows(spark, ITEM_SCHEMA)

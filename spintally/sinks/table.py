@@ -1,23 +1,16 @@
-"""Parquet tables that change in one step.
+"""Output tables: plain Parquet in ``<column>=<value>`` folders, which any engine can read by path.
 
-Spark writes every change to a new folder, ``write_id=.../<partition>=.../``. A small numbered file in
-``_commits/`` then lists the folders that make up the table. Readers follow the newest list, so a job that stops
-at any point leaves the previous table whole, and a job may read the very partitions it replaces.
-
-A table has one writer at a time. A plain partitioned Parquet folder can be opened as a table too. Its first
-commit takes over the partitions found there, and from then on other tools must not write to it.
+A new partition is written to a hidden folder and renamed into place. One that exists is replaced by Spark's dynamic
+partition overwrite, so a job may read the very partitions it replaces. A table has one writer at a time.
 """
 
-import json
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,256 +18,170 @@ from spintally.folders import Folder, OwnFolder
 from spintally.functions.names import quoted
 from spintally.sources.parquet import no_rows
 
-_WRITE = "write_id"
-_TAKEN_OVER = "taken_over"
-
 # How partition folders spell a null value, and the characters that they percent-encode.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One state of a table. ``marks`` are notes that change with it, such as the last batch it took in."""
-
-    version: int
-    folders: list[str]
-    schema: dict | None = None
-    marks: dict = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written, but not yet part of the table, with the ``figures`` measured while writing them."""
-
-    folders: list[str]
-    schema: StructType
-    row_count: int
-    base_version: int
-    figures: dict = field(default_factory=dict)
-
-
 class Table:
-    """A table at ``root``. ``schema`` gives the columns to report as long as nothing was written."""
+    """A table at ``root`` with the columns ``schema``.
+
+    Without a schema, or if the table is ``extensible``, its columns are those of its files as long as it has any.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, partition_by: str | Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: str | Sequence[str] = (),
+        schema: str | None = None,
+        extensible: bool = False,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        self._declared = schema
-        self._partition_glob = "/".join(f"{column}=*" for column in self.partition_by)
-        self._written: dict[str, OwnFolder] = {}
-        self._retired: list[str] = []
-        self._head: Commit | None = None
-
-    def head(self) -> Commit:
-        """The current state. The commits are listed again only if someone else has added one."""
-        if self._head is None or self.root.has(_commit_file(self._head.version + 1)):
-            newest = self.root.last("_commits/*.json")
-            if not newest:
-                found = self.root.glob(self._partition_glob or "*.parquet")
-                return Commit(0, found, marks={_TAKEN_OVER: found})
-            self._head = Commit(**json.loads(self.root.read_text(newest)))
-        return self._head
-
-    def partitions(self, after_version: int = -1) -> list[str | None]:
-        """The sorted values, as text, of the first partition column; optionally only those written since a version."""
-        paths = map(_partition_of, self.folders(after_version=after_version))
-        values = sorted({unquote(path.split("/")[0].partition("=")[2]) for path in paths})
+        self._ddl = schema
+        self._is_fixed = bool(schema) and not extensible
+        self._own: dict[str, tuple[OwnFolder, tuple]] = {}
+
+    def folder_of(self, partition: object) -> str:
+        """The name of a partition's folder. With several partition columns, a partition is a tuple."""
+        values = partition if isinstance(partition, tuple) else (partition,)
+        texts = (_NULL_PARTITION if value is None else _encoded(str(value)) for value in values)
+        return "/".join(f"{column}={text}" for column, text in zip(self.partition_by, texts, strict=True))
+
+    def has(self, partition: object) -> bool:
+        return self.root.has(self.folder_of(partition))
+
+    def partitions(self) -> list[str | None]:
+        """The sorted values, as text, of the first partition column."""
+        values = (unquote(folder.partition("=")[2]) for folder in self.root.glob(f"{self.partition_by[0]}=*"))
         return [None if value == _NULL_PARTITION else value for value in values]
 
-    def locations(self) -> dict[str, list[str]]:
-        """The full paths of the current folders, by partition such as ``metric_date=2025-06-25``."""
-        found: dict[str, list[str]] = {}
-        for folder in self.head().folders:
-            found.setdefault(_partition_of(folder), []).append(self.root.at(folder))
-        return found
-
-    def folders(self, partitions: Iterable | None = None, after_version: int = -1) -> list[str]:
-        """The current folders of all or some partitions, or those written since a version."""
-        folders = [folder for folder in self.head().folders if _version_of(folder) > after_version]
-        if partitions is None:
-            return folders
-        wanted = self._paths_of(partitions)
-        return [folder for folder in folders if _partition_of(folder) in wanted]
-
-    def read(self, partitions: Iterable | None = None, after_version: int = -1, **options: str) -> DataFrame:
-        """The rows in :meth:`folders`. No other folder is listed."""
-        return self.read_folders(self.folders(partitions, after_version), **options)
-
-    def read_folders(self, folders: list[str], **options: str) -> DataFrame:
-        schema = self.head().schema
-        return self._scan(folders, StructType.fromJson(schema) if schema else None, options)
-
-    def read_staged(self, staged: Staged) -> DataFrame:
-        return self._scan(staged.folders, staged.schema, {})
-
-    def stage(
-        self,
-        rows: DataFrame,
-        partition: object = None,
-        cluster: bool = True,
-        figures: Sequence[Column] = (),
-        **options: object,
-    ) -> Staged:
-        """Write ``rows`` to a new folder without changing the table, computing the aggregates ``figures`` on the way.
-
-        With ``partition``, all rows belong to that one and are written as they are, with no sort or shuffle.
-        Otherwise they are first gathered by partition, unless ``cluster`` is off; Spark then merges small
-        partitions into one task and spreads a large one over many.
+    def read(self, partitions: Iterable | None = None, schema: StructType | None = None) -> DataFrame:
+        """All rows, or those of some partitions, in which case no other folder is listed.
+
+        A caller that knows the ``schema`` of the files saves the pass over their footers.
+        """
+        return self.scan(self._existing(partitions), schema)
+
+    def read_as_stored(self, partitions: Iterable, **options: str) -> DataFrame:
+        """Like :meth:`read`, with the columns and types that the files have, whatever is declared."""
+        names = self._existing(partitions)
+        return self.scan(names, self._schema_of_files(names), **options)
+
+    def scan(self, names: Sequence[str], schema: StructType | None = None, **options: str) -> DataFrame:
+        """The rows of some of the table's folders or files."""
+        schema = schema or (self._declared if self._is_fixed else self._schema_of_files(names))
+        if not names:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(basePath=self.root.path, **options)
+        return reader.parquet(*map(self.root.at, names)).select(*map(quoted, schema.names))
+
+    def append(self, rows: DataFrame) -> None:
+        self.clustered(rows).write.partitionBy(self.partition_by).parquet(self.root.path, mode="append")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace a table without partitions. ``rows`` must not read from it."""
+        rows.write.parquet(self.root.path, mode="overwrite")
+
+    def replace_partition(self, rows: DataFrame, partition: object, *figures: Column) -> dict:
+        """Make ``rows`` the whole content of one partition, without a shuffle. No rows leave no partition.
+
+        Returns the number of ``rows`` and the aggregates ``figures``, all measured while writing.
         """
-        target = self._new_folder()
-        watch = Observation()
-
-        def writer(frame: DataFrame):
-            return frame.observe(watch, F.count("*").alias("rows"), *figures).write.options(**options)
-
-        if partition is not None:
-            paths = [self._path_of(partition)]
-            writer(rows.drop(*self.partition_by)).parquet(target.at(paths[0]))
-        elif self.partition_by:
-            gathered = rows.hint("rebalance", *self.partition_by) if cluster else rows
-            writer(gathered).partitionBy(*self.partition_by).parquet(target.path)
-            paths = target.glob(self._partition_glob)
-        else:
-            paths = [""]
-            writer(rows).parquet(target.path)
-
-        return self._staged_in(target, paths, rows.schema, **watch.get)
-
-    def stage_files(self, source: OwnFolder, name: str, schema: StructType, rows: int, partition: object) -> Staged:
-        """Stage as one partition the ``rows`` that this run has written to a subfolder of ``source``, by moving it."""
-        target, path = self._new_folder(), self._path_of(partition)
-        if rows:
-            target.take(source.at(name), path)
-        return self._staged_in(target, [path], schema, rows)
-
-    def append(self, rows: DataFrame | Staged, **marks: object) -> Staged:
-        return self._commit(self._staged(rows), lambda folder: False, marks)
-
-    def overwrite(self, rows: DataFrame | Staged, **marks: object) -> Staged:
-        return self._commit(self._staged(rows), lambda folder: True, marks)
-
-    def replace_partitions(self, rows: DataFrame | Staged, partitions: Iterable = (), **marks: object) -> Staged:
-        """Replace the partitions that ``rows`` fall in, and also ``partitions``, even if no row falls in them."""
-        staged = self._staged(rows)
-        replaced = self._paths_of(partitions) | {_partition_of(folder) for folder in staged.folders}
-        return self._commit(staged, lambda folder: _partition_of(folder) in replaced, marks)
-
-    def replace_partition(self, rows: DataFrame, partition: object, **marks: object) -> Staged:
-        """Make ``rows`` the whole content of one partition. Without rows, the partition ceases to exist."""
-        return self.replace_partitions(self.stage(rows, partition), [partition], **marks)
-
-    def drop_partitions(self, partitions: Iterable) -> None:
-        self.drop_folders(self.folders(partitions))
-
-    def drop_folders(self, folders: Iterable[str]) -> bool:
-        """Take folders out of the table, and tell if it had any. Those that this run wrote are removed at once."""
-        head = self.head()
-        dropped = set(folders) & set(head.folders)
-        if dropped:
-            self._commit(Staged([], StructType(), 0, head.version), dropped.__contains__, {})
-            self._reclaim()
-        return bool(dropped)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that earlier runs left behind. The library never removes them; a retention policy may.
-
-        A write that may still be going on is not among them, nor is a folder that was never part of the table.
+        (column,), folder = self.partition_by, self.folder_of(partition)
+        if self.root.has(folder):
+            filed = rows.withColumn(column, F.lit(None if partition is None else str(partition)).cast("string"))
+            measured = self._overwrite_touched(filed, *figures)
+            if measured["rows"]:
+                self._note_own(OwnFolder.written_anew(self.root, folder))
+            else:
+                self._replace_with_nothing(folder)
+            return measured
+        with self.staging() as staging:
+            writer, watch = _observed_writer(rows.drop(column), *figures)
+            writer.parquet(staging.at("rows"))
+            if (measured := watch.get)["rows"]:
+                self.move_in(staging, "rows", partition)
+        return measured
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable = (), cluster: bool = True, **options) -> int:
+        """Replace the partitions that ``rows`` fall in, and also ``partitions``, even if no row falls in them.
+
+        Returns the number of rows. They are first gathered by partition, unless ``cluster`` is off.
         """
-        head = self.head()
-        written = self.root.glob(f"{_WRITE}=*/{self._partition_glob}".rstrip("/"))
-        finished = {name for name in written if _version_of(name) <= head.version}
-        taken_over = set(filter(self.root.has, head.marks[_TAKEN_OVER]))
-        return [self.root.at(name) for name in sorted((finished | taken_over) - set(head.folders))]
-
-    def _new_folder(self) -> OwnFolder:
-        return OwnFolder(self.spark, self.root.path, f"{_WRITE}={self.head().version + 1:08d}")
-
-    def _staged_in(self, target: OwnFolder, paths: list[str], schema: StructType, rows: int, **figures) -> Staged:
-        if not rows:
-            target.remove()
-            paths = []
-        folders = [f"{target.name}/{path}".rstrip("/") for path in paths]
-        self._written.update(dict.fromkeys(folders, target))
-        return Staged(folders, schema, rows, _version_of(target.name) - 1, figures)
-
-    def _staged(self, rows: DataFrame | Staged) -> Staged:
-        return rows if isinstance(rows, Staged) else self.stage(rows)
-
-    def _commit(self, staged: Staged, retires: Callable[[str], bool], marks: Mapping[str, object]) -> Staged:
-        head = self.head()
-        new_fields = staged.schema.jsonValue()["fields"]
-        old_fields = [f for f in (head.schema or {}).get("fields", []) if f["name"] not in staged.schema.names]
-        commit = Commit(
-            version=staged.base_version + 1,
-            folders=[folder for folder in head.folders if not retires(folder)] + staged.folders,
-            schema={"type": "struct", "fields": new_fields + old_fields} if new_fields or old_fields else None,
-            marks={**head.marks, **marks},
-        )
-        draft = f"_commits/{uuid4().hex}.draft"
-        self.root.write_text(draft, json.dumps(asdict(commit)))
-        if not self.root.take(self.root.at(draft), _commit_file(commit.version)):
-            raise RuntimeError(f"another job changed {self.root.path} during this write")
-        self._head = commit
-        # Folders stay for one more commit after they are replaced, so that reads in progress can finish.
-        self._reclaim()
-        self._retired = [folder for folder in head.folders if retires(folder) and folder in self._written]
-        return staged
-
-    def _reclaim(self) -> None:
-        for folder in self._retired:
-            owner = self._written.pop(folder)
-            owner.remove(_partition_of(folder) if owner in self._written.values() else "")
-        self._retired = []
-
-    def _scan(self, folders: list[str], schema: StructType | None, options: Mapping[str, str]) -> DataFrame:
-        # Spark cannot read folders of different depths in one scan, and those taken over have no write level.
-        layouts = [[folder for folder in folders if (_version_of(folder) > 0) == own] for own in (True, False)]
-        scans = [self._scan_layout(layout, schema, options) for layout in layouts if layout]
-        if not scans:
-            return no_rows(self.spark, schema or self._declared or StructType())
-        rows = reduce(DataFrame.unionByName, scans)
-        return rows.select(*map(quoted, schema.names)) if schema else rows
-
-    def _scan_layout(self, folders: list[str], schema: StructType | None, options: Mapping[str, str]) -> DataFrame:
-        paths = [self.root.at(folder) for folder in folders]
-        reader = self.spark.read.schema(schema or self._schema_of_files(paths))
-        return reader.options(basePath=self.root.path, **options).parquet(*paths).drop(_WRITE)
-
-    def _schema_of_files(self, paths: list[str]) -> StructType | str:
+        stale = set(self._existing(partitions))
+        values = F.struct(*(F.col(column).cast("string") for column in self.partition_by))
+        figures = [F.collect_set(values).alias("filled")] if stale else []
+        measured = self._overwrite_touched(self.clustered(rows) if cluster else rows, *figures, **options)
+        for folder in stale - set(map(self.folder_of, measured.get("filled", ()))):
+            self._replace_with_nothing(folder)
+        return measured["rows"]
+
+    def move_in(self, source: OwnFolder, name: str, partition: object) -> None:
+        """Make a subfolder of ``source`` a new partition, without writing its rows again."""
+        self._note_own(source.hand_over(name, self.root, self.folder_of(partition)))
+
+    def remove_if_own(self, partition: object) -> bool:
+        """Remove a partition if this run wrote it and nobody has changed it since. Any other stays."""
+        folder, contents = self._own.pop(self.folder_of(partition), (None, None))
+        if folder is None or _contents(folder) != contents:
+            return False
+        folder.remove()
+        return True
+
+    def staging(self) -> OwnFolder:
+        """A new folder on the table's file system, which its readers do not see."""
+        return OwnFolder(self.spark, self.root.path, "_staging")
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` gathered by partition. Spark merges small partitions into one task and spreads a large one."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _overwrite_touched(self, rows: DataFrame, *figures: Column, **options: object) -> dict:
+        writer, watch = _observed_writer(rows, *figures)
+        writer.options(partitionOverwriteMode="dynamic", **options)
+        writer.partitionBy(self.partition_by).parquet(self.root.path, mode="overwrite")
+        return watch.get
+
+    def _replace_with_nothing(self, folder: str) -> None:
+        """Write the empty result of a rerun, which dynamic overwrite would ignore. A partitioned write has no file."""
+        writer = no_rows(self.spark, "nothing int, part int").write.option("partitionOverwriteMode", "static")
+        writer.partitionBy("part").parquet(self.root.at(folder), mode="overwrite")
+        OwnFolder.written_anew(self.root, folder).remove()
+
+    def _existing(self, partitions: Iterable | None) -> list[str]:
+        names = [""] if partitions is None else dict.fromkeys(map(self.folder_of, partitions))
+        return list(filter(self.root.has, names))
+
+    def _note_own(self, folder: OwnFolder) -> None:
+        self._own[folder.name] = folder, _contents(folder)
+
+    @cached_property
+    def _declared(self) -> StructType:
+        return StructType.fromDDL(self._ddl) if self._ddl else StructType()
+
+    def _schema_of_files(self, names: Sequence[str]) -> StructType:
         """The columns of all readable files. A zero-byte file has none; a damaged one fails later, when it is read."""
         reader = self.spark.read.options(basePath=self.root.path, mergeSchema=True, ignoreCorruptFiles=True)
         try:
-            return reader.parquet(*paths).schema
+            return reader.parquet(*map(self.root.at, names)).schema if names else self._declared
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return self._declared or StructType()
+            return self._declared
 
-    def _path_of(self, partition: object) -> str:
-        values = partition if isinstance(partition, tuple) else (partition,)
-        texts = (_NULL_PARTITION if value is None else _encoded(str(value)) for value in values)
-        return "/".join(f"{column}={text}" for column, text in zip(self.partition_by, texts, strict=True))
 
-    def _paths_of(self, partitions: Iterable) -> set[str]:
-        return {self._path_of(partition) for partition in partitions}
+def _observed_writer(rows: DataFrame, *figures: Column) -> tuple[DataFrameWriter, Observation]:
+    watch = Observation()
+    return rows.observe(watch, F.count("*").alias("rows"), *figures).write, watch
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:08d}.json"
+def _contents(folder: Folder) -> tuple[int, str | None]:
+    """Enough to notice an append or an overwrite, because every write names its files anew."""
+    return folder.count("*"), folder.last("*")
 
 
 def _encoded(value: str) -> str:
     return _ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", value)
-
-
-def _version_of(folder: str) -> int:
-    """The commit that added ``folder``; 0 for one that was taken over."""
-    return int(folder.partition("=")[2].partition("-")[0]) if folder.startswith(f"{_WRITE}=") else 0
-
-
-def _partition_of(folder: str) -> str:
-    return "/".join(part for part in folder.split("/") if "=" in part and not part.startswith(f"{_WRITE}="))

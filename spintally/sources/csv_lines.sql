@@ -9,4 +9,8 @@ SELECT *,
        try_cast(right(split_part(file_path, '/', 4), 2) AS INT) AS month,
        try_cast(right(split_part(file_path, '/', 5), 2) AS INT) AS day,
        split_part(file_path, '/', -1) AS file_name
-FROM stream_lines
+FROM (
+    SELECT * REPLACE (regexp_replace(if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text), '\r$', '')
+                      AS line_text)
+    FROM stream_lines
+)

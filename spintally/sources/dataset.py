@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.operators.dedup import distinct_plays, usable_rows
+from spintally.operators.dedup import distinct_plays, unusable_rows, usable_rows
 from spintally.operators.playlog import PlayLog
 from spintally.operators.quality import drop_null_rows
 from spintally.operators.validation import checked_input
@@ -16,16 +16,21 @@ from spintally.session import run_together
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The usable users and songs, cleaned once and stored, for jobs that match many deliveries against them."""
+    """The usable users and songs, cleaned once and stored, for jobs that match many deliveries against them.
+
+    The unusable ``rejects`` of each table are computed only if a job reads them.
+    """
 
     users: DataFrame
     songs: DataFrame
+    rejects: dict[str, DataFrame]
 
     @classmethod
     def clean(cls, users: DataFrame, songs: DataFrame) -> "Dimensions":
-        tables = ((users, USERS), (songs, SONGS))
-        writes = [partial(materialize, usable_rows(checked_input(raw, spec), spec), spec.name) for raw, spec in tables]
-        return cls(*run_together(users.sparkSession, *writes))
+        tables = [(checked_input(users, USERS), USERS), (checked_input(songs, SONGS), SONGS)]
+        writes = [partial(materialize, usable_rows(rows, spec), spec.name) for rows, spec in tables]
+        rejects = {spec.name: unusable_rows(rows, spec) for rows, spec in tables}
+        return cls(*run_together(users.sparkSession, *writes), rejects)
 
 
 def table_path(data_dir: str, name: str) -> str:

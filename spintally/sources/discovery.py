@@ -1,11 +1,12 @@
 """Find out what the landing folder holds: its columns and their types, and the dates that have data."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spintally.folders import Folder
 from spintally.functions.csv_fields import parse_integer, parse_number, parse_time, split_fields, unquote
-from spintally.sources.landing import DATE_COLUMNS, CsvFiles, date_folders, folder_date, scan_lines, with_file_location
-from spintally.sources.parquet import listed_files
+from spintally.sources.landing import DATE_COLUMNS, PLAY_FILES, CsvFiles, date_folders, folder_date, scan_lines
 
 
 def infer_columns(csv: CsvFiles) -> DataFrame:
@@ -55,20 +56,22 @@ def landing_calendar(spark: SparkSession, root: str) -> DataFrame:
 
     A date without a folder, or with only zero-byte and header-only files, has none. A missing root has no dates.
     """
-    folders = [folder for folder in date_folders(spark, root) if folder_date(folder)]
-    lines = scan_lines(spark, root, folders)
+    landing, folders = Folder(spark, root), [folder for folder in date_folders(spark, root) if folder_date(folder)]
+    listing = {
+        "folder_date": pa.array(map(folder_date, folders), pa.date32()),
+        "files": pa.array([landing.count(f"{folder}/{PLAY_FILES}") for folder in folders], pa.int64()),
+    }
+    listed = spark.createDataFrame(pa.table(listing)).where(F.col("files") > 0)
     day = F.make_date(*DATE_COLUMNS).alias("folder_date")
-    located = with_file_location(listed_files(lines)).where(F.col("year").isNotNull())
-    listed = located.select(day, F.lit(None).cast("long").alias("record_count"))
-    with_bytes = CsvFiles.of(lines).files.select(day, "record_count")
+    with_bytes = CsvFiles.of(scan_lines(spark, root, folders)).files.select(day, "record_count")
 
-    file_count = F.count_if(F.col("record_count").isNull())
     counts = {
-        "file_count": file_count,
-        "zero_byte_files": file_count - F.count("record_count"),
+        "file_count": F.sum("files"),
+        "zero_byte_files": F.sum("files") - F.count("record_count"),
         "record_count": F.coalesce(F.sum("record_count"), F.lit(0)),
     }
-    landed = listed.unionByName(with_bytes).groupBy("folder_date").agg(*(c.alias(name) for name, c in counts.items()))
+    by_date = listed.unionByName(with_bytes, allowMissingColumns=True).groupBy("folder_date")
+    landed = by_date.agg(*(count.alias(name) for name, count in counts.items()))
 
     # One row per date is left, so the window over all of them is bounded by the calendar.
     calendar = Window.orderBy("folder_date")

@@ -3,6 +3,8 @@
 Files are read as text, so a large one is split over many tasks and no line can fail the job. A first pass
 reduces them to one row per file. That row is then joined back to the file's lines, without shuffling them unless
 there are too many files to broadcast.
+
+A line ends at a line feed. A carriage return before that, and a byte-order mark before the header, are no part of it.
 """
 
 import re
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.folders import Folder
-from spintally.functions.csv_fields import field_at, header_names, parse_as, split_fields
+from spintally.functions.csv_fields import field_at, header_names, parse_as, split_fields, without_return
 from spintally.functions.times import utc_time
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import count_up_to
@@ -24,12 +26,15 @@ from spintally.schemas import STREAMS
 from spintally.scratch import Saved, save
 from spintally.sources.parquet import no_rows
 
+LINE_END = "\n"
 PLAY_FILES = "stream_data_*.csv"
 DATE_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
 DATE_COLUMNS = ("year", "month", "day")
 LANDED_SCHEMA = f"{STREAMS.ddl}, year int, month int, day int, file_name string, arrived_at timestamp_ntz"
 
 _IN_DATE_FOLDER = r"/(?:year=)?([0-9]{4})/(?:month=)?([0-9]{2})/(?:day=)?([0-9]{2})/([^/]+)\z"
+# Up to so many files are named in a filter, which keeps a scan from opening the others.
+_NAMED_FILES = 1000
 _LINE_SCHEMA = "file_uri string, file_size bigint, modified timestamp, in_first_split boolean, line string"
 
 
@@ -62,7 +67,7 @@ def lines_of(text_scan: DataFrame) -> DataFrame:
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("modified"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.col("value").alias("line"),
+        without_return(F.col("value")).alias("line"),
     )
 
 
@@ -71,7 +76,7 @@ def scan_lines(spark: SparkSession, root: str, folders: Sequence[str], pattern:
     if not folders:
         return no_rows(spark, _LINE_SCHEMA)
     paths = [f"{root}/{folder}" for folder in folders]
-    return lines_of(spark.read.text(paths, pathGlobFilter=pattern, recursiveFileLookup=True))
+    return lines_of(spark.read.text(paths, lineSep=LINE_END, pathGlobFilter=pattern, recursiveFileLookup=True))
 
 
 def with_file_location(files: DataFrame) -> DataFrame:
@@ -133,7 +138,10 @@ class CsvFiles:
         described = store(describe_files(lines))
         if described.figures["unusual"]:
             with described.folder:
-                unusual = describe_files(lines, only=described.rows.where(header.isNull()))
+                only, again = described.rows.where(header.isNull()).select("file_uri"), lines
+                if described.figures["unusual"] <= _NAMED_FILES:
+                    again = lines.where(F.col("file_uri").isin([file.file_uri for file in only.collect()]))
+                unusual = describe_files(again, only)
                 described = store(described.rows.where(header.isNotNull()).unionByName(unusual))
         return cls(lines, described)
 
@@ -155,14 +163,20 @@ class CsvFiles:
         repeats = count_up_to(chosen, "header_repeats", "_copy").drop("_copy").withColumn("line", header)
         return others.unionByName(repeats).drop("file_uri", "header", "header_repeats")
 
-    def columns(self, types: Mapping[str, str], *details: Column, files: DataFrame | None = None) -> DataFrame:
-        """One row per record: the named columns in the given types, then its file's location and ``details``."""
+    def columns(
+        self, types: Mapping[str, str], *details: Column, files: DataFrame | None = None, line_as: str | None = None
+    ) -> DataFrame:
+        """One row per record: the named columns in the given types, then its file's location and ``details``.
+
+        With ``line_as``, the whole line follows under that name.
+        """
         positions = F.array(*(F.array_position("names", name) for name in types)).alias("positions")
         records = self.records(positions, *DATE_COLUMNS, "file_name", *details, files=files)
         texts = {f"_text_{i}": field_at(F.col("fields"), F.col("positions")[i]) for i in range(len(types))}
         typed = [parse_as(F.col(text), kind).alias(name) for text, (name, kind) in zip(texts, types.items())]
         split = records.withColumn("fields", split_fields(F.col("line")))
-        return split.withColumns(texts).select(*typed, *records.drop("line", "positions").columns)
+        whole = [F.col("line").alias(line_as)] if line_as else []
+        return split.withColumns(texts).select(*typed, *records.drop("line", "positions").columns, *whole)
 
     def plays(self) -> DataFrame:
         """The typed rows of the files whose header names all three play columns. Unparsable fields are null.

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,7 +42,7 @@ def report_scan(scanned: DataFrame) -> ScanReport:
     """Count the rows and skipped files of a file scan. It reads footers only, no column."""
     per_file = scanned.select(F.input_file_name().alias("file")).groupBy("file").count()
     row_count, files_with_rows = per_file.agg(F.sum("count"), F.count("*")).first()
-    files = len(scanned.inputFiles())
+    files = file_count(scanned)
     return ScanReport(row_count or 0, files, files - files_with_rows)
 
 
@@ -53,6 +52,6 @@ def partition_value_from_path(scanned: DataFrame, column: str) -> DataFrame:
     return files.select(F.regexp_extract("file", f".*/{column}=([^/]*)/", 1).alias(column)).distinct()
 
 
-def listed_files(scanned: DataFrame) -> DataFrame:
-    """The ``file_uri`` of every file that Spark listed for a scan, including zero-byte ones, which give no rows."""
-    return scanned.sparkSession.createDataFrame(pa.table({"file_uri": pa.array(scanned.inputFiles(), pa.string())}))
+def file_count(scanned: DataFrame) -> int:
+    """How many files Spark listed for a scan, zero-byte ones included. Their names stay in the JVM."""
+    return len(scanned._jdf.inputFiles())

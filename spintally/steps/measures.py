@@ -72,7 +72,7 @@ def dated_song_counts(spark: SparkSession, data_dir: str, run_timestamp: str | d
     return metrics.stamp_metric_date(plays_per_song(spark, data_dir), run_timestamp)
 
 
-def best_song_per_genre(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The song ranking cut at one, in the columns of the published report."""
+def published_song_ranks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The song ranking cut at three, in the columns of the published report."""
     ranked = metrics.rank_songs_in_genre(plays_per_song(spark, data_dir))
-    return metrics.project_report(ranked, 1, run_date, metrics.TOP_SONGS_COLUMNS)
+    return metrics.project_report(ranked, metrics.SONGS_PER_GENRE, run_date, metrics.TOP_SONGS_COLUMNS)

@@ -7,17 +7,20 @@ neither the time of day nor the usual delivery lag raises an alert. Time is the
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.functions.times import slot_start, time_literal
-from spintally.operators.validation import enrich
-from spintally.scratch import workspace
+from spintally.plans.incremental import play_ledger, valid_for_ledger
+from spintally.scratch import saved, workspace
+from spintally.sinks.batches import Batches
+from spintally.sinks.keyed import KeyedTable
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StatefulJob, accumulate_once, append_once, checked_feed, feed_clock, sightings
+from spintally.streaming.runtime import StreamJob
 
 HOUR = timedelta(hours=1)
 
@@ -107,7 +110,7 @@ def judge_hours(counts: DataFrame, feed_start: datetime, clock: datetime, rule:
     )
 
 
-class SurgeAlerts(StatefulJob):
+class SurgeAlerts(StreamJob):
     """Keep ``alerts`` current, and append every change of an alert's state to ``notices`` for whoever is on call.
 
     The stored counts hold at most four rows per genre and hour, whatever the number of plays.
@@ -117,27 +120,22 @@ class SurgeAlerts(StatefulJob):
         super().__init__(spark)
         self.dimensions = dimensions
         self.rule = rule
-        self.counts = Table(spark, f"{root}/counts")
+        self.ledger = play_ledger(spark, root)
+        self.counts = KeyedTable(spark, f"{root}/counts", ["hour_start", "track_genre", "look"])
         self.alerts = Table(spark, f"{root}/alerts", schema=_ALERT_SCHEMA)
-        self.notices = Table(spark, f"{root}/notices")
-
-    def plan(self, feed: DataFrame) -> DataFrame:
-        return sightings(checked_feed(feed))
+        self.notices = Table(spark, f"{root}/notices", schema=f"{_ALERT_SCHEMA}, noticed_at timestamp_ntz")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clock = feed_clock(self.counts, batch, "last_arrived_at")
-        if clock is None:
+        new_plays = self.ledger.admit(batch, batch_id, partial(valid_for_ledger, dimensions=self.dimensions))
+        if not (arrivals := self.ledger.arrivals(batch_id)):
             return
-        noted = self.counts.head().marks.get("feed_start")
-        start = datetime.fromisoformat(noted) if noted else batch.agg(F.min("arrived_at")).first()[0]
-        increments = count_by_look(enrich(batch.where("is_new"), self.dimensions.users, self.dimensions.songs))
-        marks = {"clock": clock.isoformat(), "feed_start": start.isoformat()}
-        accumulate_once(self.counts, increments, [F.sum("plays").alias("plays")], batch_id, **marks)
-
-        staged = self.alerts.stage(judge_hours(self.counts.read(), start, clock, self.rule))
-        changed = self.alerts.read_staged(staged).join(self.alerts.read(), [*_ALERT_KEY, "state"], "left_anti")
-        append_once(self.notices, changed.withColumn("noticed_at", time_literal(clock)), batch_id)
-        self.alerts.overwrite(staged)
+        start, clock = arrivals
+        self.counts.accumulate(count_by_look(new_plays), [F.sum("plays").alias("plays")], batch_id)
+
+        with saved(judge_hours(self.counts.read(), start, clock, self.rule), "alerts") as current:
+            changed = current.rows.join(self.alerts.read(), [*_ALERT_KEY, "state"], "left_anti")
+            Batches(self.notices).append(changed.withColumn("noticed_at", time_literal(clock)), batch_id)
+            self.alerts.overwrite(current.rows)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A live chart of each genre's most played songs over the latest days."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from spintally.functions.times import date_literal, start_of
 from spintally.operators.joins import join_songs
 from spintally.operators.metrics import SONGS_PER_GENRE, rank_songs_in_genre
-from spintally.plans.incremental import admit_delivery, play_ledger
+from spintally.plans.incremental import play_ledger, valid_for_ledger
 from spintally.scratch import workspace
+from spintally.sinks.keyed import KeyedTable
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, checked_feed, feed_clock
+from spintally.streaming.runtime import StreamJob
 
 CHART_DAYS = 7
 CHART_SCHEMA = "chart_date date, track_genre string, rank int, track_id string, track_name string, song_plays bigint"
@@ -22,8 +23,8 @@ CHART_SCHEMA = "chart_date date, track_genre string, rank int, track_id string,
 class TopSongsChart(StreamJob):
     """Replace the stored chart after each batch. It ends on the date of the latest arrival, not on a device's date.
 
-    Only plays that can still count enter the ledger, and days that leave the span are dropped from it, so what the
-    job remembers does not grow with time.
+    The chart is made from counts per day and track, so no earlier play is counted again. Late plays of days that
+    have left the span are not stored, and the counts of those days are dropped in time.
     """
 
     def __init__(
@@ -34,25 +35,30 @@ class TopSongsChart(StreamJob):
         self.days = days
         self.k = k
         self.ledger = play_ledger(spark, root)
+        self.counts = KeyedTable(spark, f"{root}/counts", ["listen_date", "track_id"])
         self.chart = Table(spark, f"{root}/chart", schema=CHART_SCHEMA)
 
-    def plan(self, feed: DataFrame) -> DataFrame:
-        return checked_feed(feed)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Repeated and incomplete rows count no play, but they do move the clock.
-        clock = feed_clock(self.chart, batch)
-        if clock is None:
+        arrivals = [*self.ledger.arrivals(batch_id - 1), batch.agg(F.max("arrived_at")).first()[0]]
+        if not any(arrivals):
             return
-        span = [clock.date() - timedelta(days=age) for age in range(self.days)]
-        admit_delivery(self.ledger, batch.where(F.col("listen_time") >= start_of(span[-1])), self.dimensions)
-
-        counts = self.ledger.read(span).groupBy("track_id").agg(F.count("*").alias("song_plays"))
-        ranked = rank_songs_in_genre(join_songs(counts, self.dimensions.songs)).where(F.col("rank") <= self.k)
-        chart_date = date_literal(span[0]).alias("chart_date")
-        chart = ranked.select(chart_date, "track_genre", "rank", "track_id", "track_name", "song_plays")
-        self.chart.overwrite(chart, clock=clock.isoformat())
-        self.ledger.drop_partitions(day for day in self.ledger.partitions() if date.fromisoformat(day) < span[-1])
+        last_day = max(filter(None, arrivals)).date()
+        first_day = last_day - timedelta(days=self.days - 1)
+
+        def still_counting(plays: DataFrame) -> DataFrame:
+            return valid_for_ledger(plays.where(F.col("listen_time") >= start_of(first_day)), self.dimensions)
+
+        new_plays = self.ledger.admit(batch, batch_id, still_counting)
+        day, total = F.col("listen_date"), F.sum("song_plays").alias("song_plays")
+        gains = new_plays.select(*self.counts.keys, F.lit(1).alias("song_plays"))
+        self.counts.accumulate(gains, [total], batch_id, retain=day >= date_literal(first_day))
+
+        in_span = self.counts.read(lambda rows: rows.where(day.between(*map(date_literal, (first_day, last_day)))))
+        songs = join_songs(in_span.groupBy("track_id").agg(total), self.dimensions.songs)
+        ranked = rank_songs_in_genre(songs).where(F.col("rank") <= self.k)
+        chart_date = date_literal(last_day).alias("chart_date")
+        self.chart.overwrite(ranked.select(chart_date, "track_genre", "rank", "track_id", "track_name", "song_plays"))
 
 
 def stream_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.plans.ingest import LandedTables
 from spintally.session import run_together
-from spintally.sources.landing import DATE_FOLDERS, PLAY_FILES, CsvFiles, lines_of
-from spintally.streaming.runtime import ANY_FILE_AGE, StreamJob, append_once
+from spintally.sinks.batches import Batches
+from spintally.sources.landing import DATE_FOLDERS, LINE_END, PLAY_FILES, CsvFiles, lines_of
+from spintally.streaming.runtime import ANY_FILE_AGE, StreamJob
 
 
 def ingest_arriving_files(spark: SparkSession, landing_root: str, **options: str) -> DataFrame:
@@ -13,7 +14,7 @@ def ingest_arriving_files(spark: SparkSession, landing_root: str, **options: str
 
     Pass ``maxBytesPerTrigger`` to work through a backlog in batches of bounded size.
     """
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, lineSep=LINE_END, **options)
     return reader.text(f"{landing_root}/{DATE_FOLDERS}", pathGlobFilter=PLAY_FILES, recursiveFileLookup=True)
 
 
@@ -32,6 +33,6 @@ class IngestFiles(StreamJob):
         with csv.described.folder:
             run_together(
                 self.spark,
-                lambda: append_once(self.landed.plays, csv.plays(), batch_id, cluster=False),
-                lambda: append_once(self.landed.refused, csv.refused(), batch_id),
+                lambda: Batches(self.landed.plays).append(csv.plays(), batch_id, cluster=False),
+                lambda: Batches(self.landed.refused).append(csv.refused(), batch_id),
             )

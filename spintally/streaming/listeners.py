@@ -1,100 +1,86 @@
 """Sessions and running totals per listener, kept current as plays arrive. Users and songs are not checked."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.functions.times import listen_date
 from spintally.operators.joins import lookup
 from spintally.operators.quality import drop_null_rows
 from spintally.operators.sequences import SESSION_GAP, session_extent, session_fragments, with_session_no
 from spintally.schemas import PLAY_KEY
-from spintally.scratch import saved, workspace
-from spintally.sinks.merge import DEFAULT_BUCKETS, bucket_of, partition_values
-from spintally.sinks.table import Table
+from spintally.scratch import workspace
+from spintally.sinks.keyed import KeyedTable
+from spintally.sinks.ledger import Ledger, day_spans, near_spans
 from spintally.sources.dataset import read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import (
-    StatefulJob,
-    accumulate_once,
-    checked_feed,
-    first_sightings,
-    is_pending,
-    new_plays,
-)
-
-_SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint, end_date date"
+from spintally.streaming.runtime import StreamJob
 
 
-class ListeningSessions(StatefulJob):
+class ListeningSessions(StreamJob):
     """Extend, join and add stored sessions. A late play is never dropped, and may join two sessions into one.
 
-    Sessions are filed under the date on which they end. A batch opens only the dates on which a session near one of
-    its plays can end, and rewrites only those of the sessions it changes.
+    A batch writes only the sessions that it changes. One that is superseded gets a last version without plays.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
-        self.sessions = Table(spark, root, "end_date", _SESSION_SCHEMA)
+        self.ledger = Ledger(spark, f"{root}/plays")
+        self.versions = KeyedTable(spark, f"{root}/sessions", ["user_id", "session_start"])
 
-    def plan(self, feed: DataFrame) -> DataFrame:
-        return new_plays(feed)
+    def sessions(self) -> DataFrame:
+        return self.versions.read().where(F.col("plays") > 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_pending(self.sessions, batch_id):
-            return
-        longest = self.sessions.head().marks.get("longest_days", 0)
-        end_date = F.col("session_end").cast("date")
-        arrived = session_fragments(batch).withColumns({"end_date": end_date, "is_new": F.lit(True)})
-        nearby = self._stored_near(batch, longest).withColumn("is_new", F.lit(False))
-        session = Window.partitionBy("user_id", "session_no")
-        changed = (
-            with_session_no(arrived.unionByName(nearby))
-            .withColumns({"changes": F.max("is_new").over(session), "began": F.min("session_start").over(session)})
-            .where("changes")
+        new_plays = self.ledger.admit(drop_null_rows(batch, PLAY_KEY), batch_id)
+        parts = session_fragments(new_plays).withColumn("stored_start", F.lit(None).cast("timestamp_ntz"))
+        if self.versions.version() >= 0:
+            parts = parts.unionByName(self._stored_near(new_plays).withColumn("stored_start", F.col("session_start")))
+
+        is_changed = F.max(F.col("stored_start").isNull()).alias("is_changed")
+        merged = (
+            with_session_no(parts)
+            .groupBy("user_id", "session_no")
+            .agg(*session_extent(), F.collect_set("stored_start").alias("stored_starts"), is_changed)
+            .where("is_changed")
+            .withColumn("start", F.explode(F.array_union("stored_starts", F.array("session_start"))))
         )
-        touched, midnights = F.collect_set(F.col("end_date").cast("string")), F.max(F.datediff("end_date", "began"))
-
-        with saved(changed, "session-parts", days=touched, longest=midnights) as parts:
-            days, longest = parts.figures["days"], max(longest, parts.figures["longest"] or 0)
-            merged = parts.rows.groupBy("user_id", "session_no").agg(*session_extent()).drop("session_no")
-            superseded = parts.rows.where(~F.col("is_new"))
-            unchanged = self.sessions.read(days).join(superseded, ["user_id", "session_start"], "left_anti")
-            current = merged.withColumn("end_date", end_date).unionByName(unchanged)
-            self.sessions.replace_partitions(current, days, batch_id=batch_id, longest_days=longest)
-
-    def _stored_near(self, batch: DataFrame, longest_days: int) -> DataFrame:
-        """The stored sessions that the batch may touch, given the most midnights that any session spans."""
-        days = [date.fromisoformat(day) for day in self.sessions.partitions()]
-        if days:
-            played = [date.fromisoformat(day) for day in partition_values(batch, listen_date())]
-            days = [day for day in days if any(-1 <= (day - other).days <= longest_days + 1 for other in played)]
+        plays = F.when(F.col("start") == F.col("session_start"), F.col("plays")).otherwise(0).alias("plays")
+        changes = merged.select("user_id", F.col("start").alias("session_start"), "session_end", plays)
+        self.versions.upsert(changes, batch_id, retain=F.col("plays") > 0)
+
+    def _stored_near(self, plays: DataFrame) -> DataFrame:
+        """The stored sessions that ``plays`` may touch. A later version never ends earlier, so none is missed."""
         gap = F.lit(SESSION_GAP)
-        reach = batch.groupBy("user_id").agg(
+        reach = plays.groupBy("user_id").agg(
             (F.min("listen_time") - gap).alias("since"), (F.max("listen_time") + gap).alias("until")
         )
-        within_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-        return lookup(self.sessions.read(days), reach, "user_id", "left_semi", within_reach)
+        in_time = near_spans(day_spans(plays), SESSION_GAP, "session_start", "session_end")
+        in_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+        nearby = self.versions.read(lambda rows: lookup(rows.where(in_time), reach, "user_id", "left_semi", in_reach))
+        return nearby.where(F.col("plays") > 0)
 
 
-class ListenerTotals(StatefulJob):
+class ListenerTotals(StreamJob):
     """One row per listener with their plays, exact distinct tracks, first and last listen, and last track.
 
-    The state recognises both a new play and a listener's new track, so each batch yields plain increments.
+    A batch writes only the listeners who have a new play in it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
-        self.totals = Table(spark, root, "bucket")
-        self.buckets = self.totals.head().marks.get("buckets", buckets)
-
-    def plan(self, feed: DataFrame) -> DataFrame:
-        # Every row is seen twice: as a play, and without its time as a pair of listener and track.
-        both = F.explode(F.array("listen_time", F.lit(None)))
-        return first_sightings(drop_null_rows(checked_feed(feed), PLAY_KEY).withColumn("listen_time", both))
+        self.ledger = Ledger(spark, f"{root}/plays")
+        self.tracks = KeyedTable(spark, f"{root}/tracks", ["user_id", "track_id"])
+        self.totals = KeyedTable(spark, f"{root}/totals", ["user_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new_plays = self.ledger.admit(drop_null_rows(batch, PLAY_KEY), batch_id)
+        new_tracks = self.tracks.add_keys(new_plays, batch_id).select("user_id", F.lit(1).alias("distinct_tracks"))
+        gains = new_plays.select(
+            "user_id",
+            F.lit(1).alias("plays"),
+            F.col("listen_time").alias("first_listen"),
+            F.col("listen_time").alias("last_listen"),
+            F.col("track_id").alias("last_track_id"),
+        )
         measures = [
             F.sum("plays").alias("plays"),
             F.sum("distinct_tracks").alias("distinct_tracks"),
@@ -102,29 +88,18 @@ class ListenerTotals(StatefulJob):
             F.max("last_listen").alias("last_listen"),
             F.max(F.struct("last_listen", "last_track_id"))["last_track_id"].alias("last_track_id"),
         ]
-        time = F.col("listen_time")
-        contributions = batch.select(
-            "user_id",
-            time.isNotNull().cast("long").alias("plays"),
-            time.isNull().cast("long").alias("distinct_tracks"),
-            time.alias("first_listen"),
-            time.alias("last_listen"),
-            F.col("track_id").alias("last_track_id"),
-        )
-        bucket = bucket_of("user_id", self.buckets)
-        increments = contributions.groupBy("user_id").agg(*measures).withColumn("bucket", bucket)
-        accumulate_once(self.totals, increments, measures, batch_id, buckets=self.buckets)
+        self.totals.accumulate(gains.unionByName(new_tracks, allowMissingColumns=True), measures, batch_id)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a data folder's plays through :class:`ListeningSessions` and return all sessions, open ones included."""
     job = ListeningSessions(spark, workspace(spark, "sessions").path)
     replay(job, read_table(spark, data_dir, "streams"))
-    return job.sessions.read().drop("end_date")
+    return job.sessions()
 
 
 def stream_listener_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a data folder's plays through :class:`ListenerTotals` and return the keyed table."""
     job = ListenerTotals(spark, workspace(spark, "listener-totals").path)
     replay(job, read_table(spark, data_dir, "streams"))
-    return job.totals.read().drop("bucket")
+    return job.totals.read()

@@ -1,29 +1,26 @@
 """Keep the three reports and the serving table current as plays arrive."""
 
+from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.operators.metrics import (
-    GENRE_MEASURES,
-    genre_metrics_of_totals,
-    song_play_counts,
-    summed_totals,
-    user_genre_totals,
-)
+from spintally.operators.items import AVERAGE, COUNTS
+from spintally.operators.metrics import GENRE_MEASURES, SONGS_PER_GENRE, rank_songs_in_genre
 from spintally.operators.validation import VALID
-from spintally.plans.metrics import write_reports
+from spintally.plans.metrics import write_genre_reports, write_song_report
 from spintally.plans.publish import publish_metrics
+from spintally.plans.validation import write_processed
 from spintally.plans.verdicts import StoredVerdicts
 from spintally.schemas import DEFAULT_RUN_DATE
 from spintally.scratch import workspace
 from spintally.session import run_together
-from spintally.sinks.status import SUCCESS, SUCCESS_NO_DATA, Outcome
-from spintally.sinks.table import Table
+from spintally.sinks.keyed import KeyedTable
+from spintally.sinks.status import JobFailed, Outcome
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import accumulate_once
 from spintally.streaming.validation import ValidatePlays
 
 JOB = "metrics-refresh"
@@ -32,33 +29,53 @@ JOB = "metrics-refresh"
 class RefreshMetrics(ValidatePlays):
     """After each batch, rewrite the day's reports and upsert the genre metrics into the serving table.
 
-    New plays are added to stored totals per listener and per song, and the reports are derived from these totals.
-    A refresh therefore never reads an earlier play, yet equals a batch run over all of them.
+    A batch writes only the totals that its own plays change, yet the reports equal a batch run over all plays. The
+    refresh is recorded with the status of its load. If every item failed, that is FAILED, but the stream goes on.
     """
 
     def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, run_date: date | None = None):
         super().__init__(spark, root, dimensions, run_date)
-        self.listener_totals = Table(self.spark, f"{root}/totals/user_genre")
-        self.song_totals = Table(self.spark, f"{root}/totals/song")
+        self.audiences = KeyedTable(spark, f"{root}/totals/audiences", ["track_genre", "user_id"])
+        self.genres = KeyedTable(spark, f"{root}/totals/genres", ["track_genre"])
+        self.songs = KeyedTable(spark, f"{root}/totals/songs", ["track_genre", "track_id"])
+        self.contenders = KeyedTable(spark, f"{root}/totals/contenders", ["track_genre", "track_id"])
+        self._quarantined_on: date | None = None
 
     def accept(self, plays: StoredVerdicts, day: date, batch_id: int) -> None:
-        outputs = self.outputs
-
         def refresh() -> Outcome:
-            valid = plays.read(VALID)
-            song_plays = F.sum("song_plays").alias("song_plays")
-            run_together(
-                self.spark,
-                lambda: accumulate_once(self.listener_totals, user_genre_totals(valid), summed_totals(), batch_id),
-                lambda: accumulate_once(self.song_totals, song_play_counts(valid), [song_plays], batch_id),
-            )
-            genres = genre_metrics_of_totals(self.listener_totals.read())
-            total = write_reports(outputs.metrics, genres, self.song_totals.read(), day)
-            served = publish_metrics(outputs.metrics.genre_metrics, outputs.serving, day)
-            counts = {"batch_id": batch_id, "items_loaded": served.row_count, "items_failed": served.error_count}
-            return Outcome(SUCCESS if total else SUCCESS_NO_DATA, f"reports cover {total} plays", total, counts=counts)
-
-        outputs.status.run(JOB, day, refresh)
+            reports = (partial(step, plays.read(VALID), day, batch_id) for step in (self._by_genre, self._by_song))
+            return run_together(self.spark, *reports, partial(self._quarantine_dimensions, day))[0]
+
+        with suppress(JobFailed):
+            self.outputs.status.run(JOB, day, refresh)
+
+    def _by_genre(self, valid: DataFrame, day: date, batch_id: int) -> Outcome:
+        newcomers = self.audiences.add_keys(valid, batch_id).select("track_genre", F.lit(1).alias("unique_listeners"))
+        heard = valid.select("track_genre", F.lit(1), "duration_ms")
+        plays = heard.toDF("track_genre", "listen_count", "total_listening_time_ms")
+        sums = [F.sum(name).alias(name) for name in COUNTS]
+        self.genres.accumulate(plays.unionByName(newcomers, allowMissingColumns=True), sums, batch_id)
+
+        average = F.try_divide("total_listening_time_ms", "unique_listeners")
+        total = write_genre_reports(self.outputs.metrics, self.genres.read().withColumn(AVERAGE, average), day)
+        load = publish_metrics(self.outputs.metrics.genre_metrics, self.outputs.serving, day)
+        counts = {"batch_id": batch_id, "items_loaded": load.row_count}
+        return Outcome(load.status, f"reports cover {total} plays; {load.message}", total, load.error_count, counts)
+
+    def _by_song(self, valid: DataFrame, day: date, batch_id: int) -> None:
+        """Counts only grow, so a song can be in the chart only if it led the changed songs when it last changed."""
+        gains = valid.select(*self.songs.keys, "track_name", F.lit(1).alias("song_plays"))
+        measures = [F.max("track_name").alias("track_name"), F.sum("song_plays").alias("song_plays")]
+        self.songs.accumulate(gains, measures, batch_id)
+        leaders = rank_songs_in_genre(self.songs.changed_in(batch_id)).where(F.col("rank") <= SONGS_PER_GENRE)
+        self.contenders.upsert(leaders.drop("rank"), batch_id)
+        write_song_report(self.outputs.metrics, self.contenders.read(), day)
+
+    def _quarantine_dimensions(self, day: date) -> None:
+        if self._quarantined_on != day:
+            for name, rows in self.dimensions.rejects.items():
+                write_processed(self.outputs.rejects[name], rows, day)
+            self._quarantined_on = day
 
 
 def stream_refresh_metrics(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

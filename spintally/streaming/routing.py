@@ -5,35 +5,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.functions.times import as_instant
 from spintally.operators.quality import is_complete
-from spintally.schemas import PLAY_KEY
+from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
 from spintally.scratch import workspace
 from spintally.session import run_together
+from spintally.sinks.batches import Batches
+from spintally.sinks.ledger import Ledger
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import FEED_COLUMNS, StatefulJob, append_once, checked_feed, first_sightings
+from spintally.streaming.runtime import FEED_COLUMNS, StreamJob
 
 LIVE = "live"
 HORIZON = timedelta(hours=24)
-DISORDER = timedelta(hours=1)
 
 
-class RouteLatePlays(StatefulJob):
+class RouteLatePlays(StreamJob):
     """Write each live play once, and set aside every incomplete, future-dated or late row as it came.
 
-    A row's route depends on nothing but the row. Only live rows reach the watermark, and they are never ahead of
-    their arrival, so a wrong device clock cannot make other plays late. A play is forgotten once its copies could
-    only be late. The feed must come in order of ``arrived_at``, give or take ``disorder``.
+    A row's route depends on nothing but the row, so neither a wrong device clock nor a file out of order can harm
+    another play. Nothing is remembered besides the live table itself, and of that a batch reads only what lies
+    within the horizon of its own arrivals.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = HORIZON, disorder: timedelta = DISORDER):
+    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = HORIZON):
         super().__init__(spark)
         self.horizon = horizon
-        self.disorder = disorder
-        self.live = Table(spark, f"{root}/live")
-        self.set_aside = Table(spark, f"{root}/set_aside", "route")
+        self.live = Ledger(spark, f"{root}/live")
+        self.set_aside = Table(spark, f"{root}/set_aside", "route", f"{TABLE_SCHEMAS['streams']}, route string")
 
     def plan(self, feed: DataFrame) -> DataFrame:
         heard, arrived = F.col("listen_time"), F.col("arrived_at")
@@ -43,18 +42,13 @@ class RouteLatePlays(StatefulJob):
             .when(arrived > heard + F.lit(self.horizon), "late")
             .otherwise(LIVE)
         )
-        routed = checked_feed(feed).withColumn("route", route)
-        memory = int((self.horizon + self.disorder).total_seconds()) + 1
-        live = routed.where(F.col("route") == LIVE).withColumn("event_time", as_instant("listen_time"))
-        once = first_sightings(live.withWatermark("event_time", f"{memory} seconds"), [*PLAY_KEY, "event_time"])
-        set_aside = routed.where(F.col("route") != LIVE)
-        return once.drop("event_time").withColumn("route", F.lit(LIVE)).unionByName(set_aside)
+        return super().plan(feed).withColumn("route", route)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
-            lambda: append_once(self.live, batch.where(F.col("route") == LIVE), batch_id),
-            lambda: append_once(self.set_aside, batch.where(F.col("route") != LIVE), batch_id),
+            lambda: self.live.admit(batch.where(F.col("route") == LIVE), batch_id),
+            lambda: Batches(self.set_aside).append(batch.where(F.col("route") != LIVE), batch_id),
         )
 
 
@@ -62,4 +56,5 @@ def stream_route_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a data folder's plays through :class:`RouteLatePlays` and return the rows of all routes."""
     job = RouteLatePlays(spark, workspace(spark, "routes").path)
     replay(job, read_table(spark, data_dir, "streams"))
-    return job.live.read().unionByName(job.set_aside.read()).select("route", *FEED_COLUMNS)
+    live = job.live.plays.read().select(F.lit(LIVE).alias("route"), *FEED_COLUMNS)
+    return live.unionByName(job.set_aside.read())

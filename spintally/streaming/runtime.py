@@ -1,25 +1,18 @@
-"""What all streaming jobs share: starting a query, recognising repeated plays, and exactly-once writes.
+"""What all streaming jobs share.
 
-After a stop, Spark delivers the unfinished batch again under the same number. A table that must not take it twice
-notes the number of its last batch, in the same commit as the rows, and skips a batch that it already has.
+The jobs keep what they remember in tables, not in executors: see :mod:`spintally.sinks.ledger`. No state grows with
+history, no watermark drops a late play, and the number of partitions is not fixed by the checkpoint. After a stop,
+Spark delivers the unfinished batch again under the same number, and each table skips a batch that it already has.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from spintally.folders import OwnFolder
-from spintally.operators.quality import drop_null_rows, require_columns
+from spintally.operators.quality import require_columns
 from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS
-from spintally.scratch import shared_root
-from spintally.session import left_unset, scoped_settings
-from spintally.sinks.merge import accumulate
-from spintally.sinks.table import Table
 
 FEED_COLUMNS = (*PLAY_KEY, "arrived_at")
 EVERY_QUARTER_HOUR = "15 minutes"
@@ -27,17 +20,6 @@ EVERY_QUARTER_HOUR = "15 minutes"
 # Spark would otherwise overlook a file whose modification time lies over a week behind the newest one's.
 ANY_FILE_AGE = "36500d"
 
-# State lives on the executors' disks rather than in their heaps. A batch uploads only its new files, which a
-# replacement executor can open as they are.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 class StreamJob(ABC):
     """A streaming job: a plan over the feed, and a batch step that brings stored tables up to date."""
@@ -45,9 +27,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    @abstractmethod
     def plan(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job: by default the feed's play columns, checked before the start."""
+        return require_columns(feed, FEED_COLUMNS, "streams").select(*FEED_COLUMNS)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,94 +38,13 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It stops after what has arrived, unless told to run ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.plan(feed).writeStream.outputMode("update").foreachBatch(self.receive).trigger(**trigger)
+        writer = self.plan(feed).writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.start(checkpointLocation=checkpoint)
 
-    def receive(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
-
-
-class StatefulJob(StreamJob):
-    """A job whose plan keeps state."""
-
-    def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with scoped_settings(self.spark, left_unset(self.spark, defaults)):
-            return super().start(feed, checkpoint, every)
-
-    def receive(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the batch to shared storage, so that its state is updated once, and apply it in the job's session.
-
-        Spark turns adaptive execution off in the session of a stateful query, and with it the splitting of hot keys.
-        """
-        with OwnFolder(self.spark, shared_root(self.spark), "batch") as folder:
-            batch.write.parquet(folder.path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(folder.path), batch_id)
-
 
 def play_feed(
     spark: SparkSession, folder: str, schema: StructType | str = TABLE_SCHEMAS["streams"], **options: str
 ) -> DataFrame:
-    """The plays of the Parquet files that appear anywhere under ``folder``, as a stream."""
+    """The plays of the Parquet files that appear anywhere under ``folder``, outside hidden folders, as a stream."""
     reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **options)
     return reader.parquet(folder, recursiveFileLookup=True)
-
-
-def checked_feed(feed: DataFrame) -> DataFrame:
-    """The feed's play columns; fails before the job starts if one is missing."""
-    return require_columns(feed, FEED_COLUMNS, "streams").select(*FEED_COLUMNS)
-
-
-def sightings(feed: DataFrame, keys: Sequence[str] = PLAY_KEY) -> DataFrame:
-    """One row per key in each batch: its first and last arrival so far, and ``is_new`` if no earlier batch had it.
-
-    Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle and keeps the earliest arrival.
-    Keys are remembered for good, so that no play is too late, unless one of them carries a watermark.
-    """
-    # The current time of a streaming query is fixed per batch, and is the same when a batch is delivered again.
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min("arrived_at").alias("arrived_at"),
-            F.max("arrived_at").alias("last_arrived_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-
-
-def first_sightings(feed: DataFrame, keys: Sequence[str] = PLAY_KEY) -> DataFrame:
-    """Each key once, in the batch that first brings it. Null keys equal each other."""
-    return sightings(feed, keys).where("is_new").select(*keys, "arrived_at")
-
-
-def new_plays(feed: DataFrame) -> DataFrame:
-    """Each complete play once, in the batch that first brings it."""
-    return first_sightings(drop_null_rows(checked_feed(feed), PLAY_KEY)).select(*PLAY_KEY)
-
-
-def feed_clock(table: Table, batch: DataFrame, arrival: str = "arrived_at") -> datetime | None:
-    """The latest ``arrival`` so far: in this batch, or in the ``clock`` that ``table`` noted."""
-    noted = table.head().marks.get("clock")
-    times = [batch.agg(F.max(arrival)).first()[0], noted and datetime.fromisoformat(noted)]
-    return max(filter(None, times), default=None)
-
-
-def is_pending(table: Table, batch_id: int) -> bool:
-    """Whether ``table`` has yet to take in this batch."""
-    last = table.head().marks.get("batch_id", -1)
-    if batch_id < last:
-        raise RuntimeError(f"{table.root.path} is at batch {last}, not {batch_id}: the checkpoint is not its own")
-    return batch_id > last
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int, **staging: object) -> None:
-    if is_pending(table, batch_id):
-        table.append(table.stage(rows, **staging), batch_id=batch_id)
-
-
-def accumulate_once(
-    table: Table, increments: DataFrame, measures: Sequence[Column], batch_id: int, **marks: object
-) -> None:
-    if is_pending(table, batch_id):
-        accumulate(table, increments, measures, batch_id=batch_id, **marks)

@@ -12,13 +12,13 @@ from spintally.plans.verdicts import StoredVerdicts, stored_verdicts
 from spintally.schemas import DEFAULT_RUN_DATE
 from spintally.scratch import workspace
 from spintally.session import run_together
-from spintally.sinks.table import Table
+from spintally.sinks.ledger import Ledger
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StatefulJob, checked_feed, first_sightings, is_pending
+from spintally.streaming.runtime import FEED_COLUMNS, StreamJob
 
 
-class ValidatePlays(StatefulJob):
+class ValidatePlays(StreamJob):
     """Append each play once to the validated table or to its quarantine, however late or often it is sent.
 
     Rows are filed under ``run_date``, or else under the UTC date on which they are processed.
@@ -27,26 +27,25 @@ class ValidatePlays(StatefulJob):
     def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, run_date: date | None = None):
         super().__init__(spark)
         self.outputs = Outputs(spark, root)
+        self.ledger = Ledger(spark, f"{root}/plays")
         self.dimensions = dimensions
         self.run_date = run_date
 
-    def plan(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(checked_feed(feed))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         day = self.run_date or today()
-        judged = judge_plays(batch, self.dimensions.users, self.dimensions.songs)
+        new_plays = self.ledger.admit(batch, batch_id).select(*FEED_COLUMNS)
+        judged = judge_plays(new_plays, self.dimensions.users, self.dimensions.songs)
         with stored_verdicts(judged, self.outputs.root) as plays:
 
             def quarantine() -> None:
                 for name, verdict in PLAY_REJECTS.items():
-                    _append(self.outputs.rejects[name], plays, verdict, day, batch_id)
+                    plays.append_once(verdict, self.outputs.rejects[name], day, batch_id)
 
             run_together(self.spark, quarantine, lambda: self.accept(plays, day, batch_id))
 
     def accept(self, plays: StoredVerdicts, day: date, batch_id: int) -> None:
         """Do with the batch's valid plays what the job is for."""
-        _append(self.outputs.validated, plays, VALID, day, batch_id)
+        plays.append_once(VALID, self.outputs.validated, day, batch_id)
 
 
 def stream_validate_plays(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -54,8 +53,3 @@ def stream_validate_plays(spark: SparkSession, data_dir: str, run_date: date = D
     job = ValidatePlays(spark, workspace(spark, "run").path, read_dimensions(spark, data_dir), run_date)
     replay(job, read_table(spark, data_dir, "streams"))
     return job.outputs.validated.read().select(*ENRICHED_COLUMNS)
-
-
-def _append(table: Table, plays: StoredVerdicts, verdict: str, day: date, batch_id: int) -> None:
-    if is_pending(table, batch_id):
-        table.append(plays.stage(verdict, table, day), batch_id=batch_id, appended=True)

@@ -1,30 +1,30 @@
 """Live genre metrics for every quarter of an hour."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.functions.times import slot_start
+from spintally.operators.items import AVERAGE
+from spintally.operators.joins import lookup
 from spintally.operators.metrics import genre_metrics
-from spintally.plans.incremental import admit_delivery, play_ledger, restate_days
-from spintally.scratch import workspace
-from spintally.sinks.table import Table
+from spintally.plans.incremental import play_ledger, valid_for_ledger
+from spintally.scratch import saved, workspace
+from spintally.sinks.keyed import KeyedTable
+from spintally.sinks.ledger import day_spans, near_spans
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
-from spintally.streaming.runtime import StreamJob, checked_feed
+from spintally.streaming.runtime import StreamJob
 
 WINDOW = timedelta(minutes=15)
-WINDOW_SCHEMA = (
-    "listen_date date, window_start timestamp_ntz, track_genre string, listen_count bigint, unique_listeners bigint, "
-    "total_listening_time_ms bigint"
-)
 
 
 class GenreWindows(StreamJob):
     """Plays, exact listeners and listening time per window and genre. Late plays correct the window they belong to.
 
-    Exact audiences need a window's earlier plays, so these are kept in a ledger and not in the executors' state.
-    Ledger and windows are partitioned by listen date, and a batch rewrites only the dates that gain a play.
+    Exact audiences need a window's earlier plays, which the ledger has. A batch reads them only for its own
+    stretches of time, and recomputes and upserts only the windows of the genres that gained a play in them.
     """
 
     def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, window: timedelta = WINDOW):
@@ -34,22 +34,20 @@ class GenreWindows(StreamJob):
         self.dimensions = dimensions
         self.window = window
         self.ledger = play_ledger(spark, root)
-        self.windows = Table(spark, f"{root}/windows", "listen_date", WINDOW_SCHEMA)
-
-    def plan(self, feed: DataFrame) -> DataFrame:
-        return checked_feed(feed)
+        self.windows = KeyedTable(spark, f"{root}/windows", ["window_start", "track_genre"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        admit_delivery(self.ledger, batch, self.dimensions)
-        restate_days(self.ledger, self.windows, self._windows_of)
-
-    def _windows_of(self, plays: DataFrame) -> DataFrame:
-        placed = plays.withColumn("window_start", slot_start("listen_time", self.window))
-        return genre_metrics(placed, ["listen_date", "window_start"]).drop("avg_listening_time_per_user_ms")
+        start = slot_start("listen_time", self.window).alias("window_start")
+        new_plays = self.ledger.admit(batch, batch_id, partial(valid_for_ledger, dimensions=self.dimensions))
+        spans = day_spans(new_plays)
+        nearby = self.ledger.plays.read(span.day for span in spans).where(near_spans(spans, self.window))
+        with saved(new_plays.select(start, "track_genre").distinct(), "touched-windows") as touched:
+            plays = lookup(nearby.select("*", start), touched.rows, self.windows.keys, "left_semi")
+            self.windows.upsert(genre_metrics(plays, ["window_start"]).drop(AVERAGE), batch_id)
 
 
 def stream_genre_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a data folder's plays through :class:`GenreWindows` and return the windows."""
     job = GenreWindows(spark, workspace(spark, "windows").path, read_dimensions(spark, data_dir))
     replay(job, read_table(spark, data_dir, "streams"))
-    return job.windows.read().drop("listen_date")
+    return job.windows.read()

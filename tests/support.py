@@ -75,6 +75,17 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
+def data_files(root: Path | str) -> set[Path]:
+    """The Parquet files that any reader of the folder sees."""
+    files = Path(root).rglob("*.parquet")
+    return {file for file in files if not any(part[0] in "._" for part in file.relative_to(root).parts)}
+
+
+def stored_rows(root: Path | str) -> int:
+    """The rows on disk, counted without this library."""
+    return sum(pq.read_metadata(file).num_rows for file in data_files(root))
+
+
 def arrow_table(rows: Iterable[tuple], ddl: str) -> pa.Table:
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(", "))])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

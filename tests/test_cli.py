@@ -7,7 +7,10 @@ import pytest
 from spintally.cli import main
 from spintally.plans.corrections import StoredDimension
 from spintally.plans.incremental import IncrementalTables
+from spintally.plans.static_tables import EXPORT_DIALECT
 from spintally.schemas import USERS
+from spintally.sinks.serving import read_folder_store
+from spintally.sinks.status import JobFailed
 from spintally.sinks.table import Table
 from tests import small_day
 from tests.small_day import ARRIVED, RUN_DATE
@@ -40,6 +43,20 @@ def test_the_stages_run_one_by_one_and_a_replay_corrects_what_is_served(run, sma
     assert_rows(served(), (dict(SERVED) | {"rock": 8}).items())
 
 
+def test_exports_feed_a_daily_run_that_ends_in_a_store_and_a_notice(spark, run, raw, outputs, tmp_path):
+    for name in ("users", "songs"):
+        getattr(raw, name).write.options(**EXPORT_DIALECT).csv(f"{tmp_path}/{name}")
+    raw.streams.createOrReplaceTempView("plays")
+    run(f"prepare --exports {tmp_path}/users {tmp_path}/songs --output-root {outputs.root} --names people tracks")
+    ends = f"--store-folder {tmp_path}/store --notice-folder {tmp_path}/notices"
+    run(f"daily-run --tables plays people tracks --output-root {outputs.root} --run-date {RUN_DATE} {ends}")
+
+    assert_rows(read_folder_store(spark, f"{tmp_path}/store").select("track_genre", "listen_count"), SERVED)
+    assert_rows(spark.read.json(f"{tmp_path}/notices").select("notice", "validated_rows"), [("SUCCESS", 13)])
+    with pytest.raises(JobFailed, match="0 ok, 6 missing"):
+        run(f"verify --output-root {outputs.root}")
+
+
 def test_old_files_are_migrated_watched_and_compacted(spark, run, tmp_path):
     lines = ["user_id,track_id,listen_time", "1,T1,2024-06-24 23:00:00", "2,T1,2024-06-25 01:00:00"]
     landing = write_files(tmp_path / "landing", {"2024/06/25/stream_data_1.csv": lines})

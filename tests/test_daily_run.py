@@ -1,16 +1,21 @@
 """The daily run as a whole: failures, retries, restarts and the archive."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from spintally.plans import archive, metrics, publish, validation
-from spintally.plans.daily import RUN_FAILED, RUN_SUCCEEDED, output_sizes, run_daily
+from spintally.plans.daily import output_sizes, run_daily
 from spintally.plans.outputs import Outputs
-from spintally.sinks.table import Table
+from spintally.sinks.lock import MISSED_HEARTBEATS, RunLock, RunRefused
+from spintally.sinks.status import JobFailed
 from tests.small_day import RUN_DATE
-from tests.support import Killed, assert_rows, frame, rows_of
+from tests.support import Killed, assert_rows, frame, rows_of, stored_rows
 
 FINISHED_SIZES = [
     ("validated", 0, 0),
@@ -26,6 +31,16 @@ def statuses(outputs: Outputs) -> dict[str, str]:
     return dict(rows_of(outputs.status.read().select("job", "status")))
 
 
+def told(notices: list) -> list[tuple]:
+    return [(notice.notice, notice.failed_stage, notice.validated_rows) for notice in notices]
+
+
+def rows_on_disk(outputs: Outputs) -> list[int]:
+    """In the validated table, the archive, the reject sets, the reports and the serving table."""
+    folders = ("validated", "archive", "bad-records", "metrics", "serving")
+    return [stored_rows(f"{outputs.root}/{folder}") for folder in folders]
+
+
 def fail_at_first(monkeypatch, module, name: str, failures: int) -> list:
     """Make a function fail its first calls; returns the list in which all calls are noted."""
     real, calls = getattr(module, name), []
@@ -42,21 +57,21 @@ def fail_at_first(monkeypatch, module, name: str, failures: int) -> list:
 
 def test_a_stage_that_fails_twice_succeeds_on_its_last_try(raw, outputs, monkeypatch):
     fail_at_first(monkeypatch, metrics, "write_reports", failures=2)
-    milestones = []
-    run_daily(raw, outputs, RUN_DATE, on_progress=milestones.append)
+    notices = []
+    run_daily(raw, outputs, RUN_DATE, hook=notices.append)
 
     assert_rows(output_sizes(outputs), FINISHED_SIZES)
-    assert set(statuses(outputs).values()) == {"SUCCESS"} and milestones[-1] == RUN_SUCCEEDED
+    assert set(statuses(outputs).values()) == {"SUCCESS"} and told(notices) == [("SUCCESS", None, 13)]
     assert not list(Path(outputs.validated.root.path).rglob("*.parquet"))
 
 
 def test_a_stage_that_keeps_failing_stops_the_later_ones(raw, outputs, monkeypatch):
     calls = fail_at_first(monkeypatch, metrics, "write_reports", failures=99)
-    milestones = []
+    notices = []
     with pytest.raises(OSError, match="storage is away"):
-        run_daily(raw, outputs, RUN_DATE, on_progress=milestones.append)
+        run_daily(raw, outputs, RUN_DATE, hook=notices.append)
 
-    assert len(calls) == 3 and milestones[-1] == RUN_FAILED
+    assert len(calls) == 3 and told(notices) == [("FAILURE", "metrics", 13)] and not outputs.lock.holder()
     assert statuses(outputs) == {"validation": "SUCCESS", "metrics": "FAILED", "daily-run": "FAILED"}
     assert outputs.validated.read().count() == 13 and outputs.archive.partitions() == []
 
@@ -74,23 +89,92 @@ def test_a_killed_run_resumes_at_the_unfinished_stage_and_doubles_nothing(spark,
             if milestone == point:
                 raise Killed
 
-        return run_daily(raw, Outputs(spark, outputs.root), RUN_DATE, on_progress=watch)
+        return run_daily(raw, Outputs(spark, outputs.root), RUN_DATE, on_progress=watch, resume=True)
 
-    for point in (validation.VALIDATED_WRITTEN, archive.ARCHIVE_COPIED):
+    stops = {validation.VALIDATED_WRITTEN: [13, 0, 10, 0, 0], archive.ARCHIVE_COPIED: [13, 13, 10, 19, 0]}
+    for point, expected in stops.items():
         with pytest.raises(Killed):
             run_until(point)
-        assert statuses(outputs)["daily-run"] == "RUNNING"
+        assert statuses(outputs)["daily-run"] == "RUNNING" and rows_on_disk(outputs) == expected
+        outputs.lock.declare_dead(outputs.lock.holder().run_id)
+
+    resumed = run_until(None)
+    assert list(resumed) == [archive.JOB, publish.JOB] and "source left" in resumed[archive.JOB].message
+    assert rows_on_disk(outputs) == [13, 13, 10, 19, 6]
 
-    assert list(run_until(None)) == [archive.JOB, publish.JOB]
+    run_until(None)
     assert_rows(output_sizes(outputs), FINISHED_SIZES)
     assert [table.read().count() for table in outputs.rejects.values()] == [3, 2, 3, 2]
 
 
+def test_three_runs_of_a_date_leave_on_disk_what_one_does(spark, raw, outputs):
+    for _ in range(3):
+        run_daily(raw, Outputs(spark, outputs.root), RUN_DATE)
+        assert rows_on_disk(outputs) == [0, 13, 10, 19, 6]
+    assert spark.read.parquet(outputs.archive.root.path).count() == 13
+
+
+def test_a_separate_archive_job_copies_once_and_names_the_source_it_leaves(spark, raw, outputs):
+    validation.run_validation(raw, outputs, RUN_DATE)
+    for _ in range(2):
+        outcome = archive.run_archive(Outputs(spark, outputs.root), RUN_DATE)
+
+    assert outcome.status == "PARTIAL_SUCCESS" and rows_on_disk(outputs)[:2] == [13, 13]
+    assert outcome.message == f"13 plays copied, source left: {outputs.root}/validated/processed_date={RUN_DATE}"
+
+
 def test_the_source_stays_when_its_archive_copy_differs(spark, outputs, monkeypatch):
     validation.write_processed(outputs.validated, frame(spark, [(1,), (1,), (2,)], "user_id bigint"), RUN_DATE)
-    read_back = Table.read_staged
-    monkeypatch.setattr(Table, "read_staged", lambda table, staged: read_back(table, staged).replace(1, 3))
+    read_back = outputs.archive.read
+    monkeypatch.setattr(outputs.archive, "read", lambda *arguments: read_back(*arguments).replace(1, 3))
 
     with pytest.raises(RuntimeError, match="differs from its source"):
         archive.run_archive(outputs, RUN_DATE)
     assert outputs.validated.read().count() == 3 and outputs.archive.partitions() == []
+
+
+def test_the_run_fails_at_publishing_when_its_store_refuses_every_item(raw, outputs):
+    def closed_store(items: list[dict]) -> None:
+        raise ValueError("not accepted")
+
+    notices = []
+    with pytest.raises(JobFailed, match="0 items loaded, 6 failed"):
+        run_daily(raw, outputs, RUN_DATE, retries=0, hook=notices.append, store=closed_store)
+    assert told(notices) == [("FAILURE", "publish", 13)] and rows_on_disk(outputs)[:2] == [0, 13]
+
+
+def test_a_refused_run_names_the_live_one_and_changes_nothing(spark, raw, outputs):
+    with outputs.lock.held("slow", RUN_DATE), pytest.raises(RunRefused, match=f"run slow for {RUN_DATE}"):
+        run_daily(raw, Outputs(spark, outputs.root), RUN_DATE + timedelta(days=1))
+    assert [folder.name for folder in Path(outputs.root).iterdir()] == ["_lock"]
+
+
+def test_of_runs_that_start_together_exactly_one_proceeds(spark, tmp_path):
+    together = Barrier(8, timeout=60)
+
+    def proceeds(run_id: str) -> bool:
+        lock = RunLock(spark, str(tmp_path))
+        together.wait()
+        try:
+            with lock.held(run_id, RUN_DATE):
+                together.wait()
+                return True
+        except RunRefused:
+            together.wait()
+            return False
+
+    with ThreadPoolExecutor(8) as pool:
+        assert [sum(pool.map(proceeds, "abcdefgh")) for _ in range(5)] == [1] * 5
+
+
+def test_a_slow_run_stays_alive_and_a_silent_one_is_taken_over(spark, tmp_path):
+    lock = RunLock(spark, str(tmp_path), heartbeat_s=0.1)
+    long_silence_s = 1.2 * MISSED_HEARTBEATS * lock.heartbeat_s
+    with pytest.raises(Killed), lock.held("first", RUN_DATE) as first:
+        time.sleep(long_silence_s)
+        assert lock.holder() == first
+        raise Killed
+
+    time.sleep(long_silence_s)
+    with lock.held("second", RUN_DATE), pytest.raises(RunRefused, match="run second"):
+        lock.require_held(first)

@@ -1,20 +1,25 @@
 """Reading, registering and migrating landed files. All malformed lines and files are made up for the tests."""
 
 import os
+import re
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
 
+from spintally.operators.quality import MissingColumnsError
 from spintally.plans import migration
 from spintally.plans.daily import run_daily
 from spintally.plans.ingest import SALVAGE_JOB, LandedTables, run_ingest, salvage_parquet
+from spintally.plans.static_tables import EXPORT_DIALECT, prepare_static_tables
+from spintally.reports.deliveries import header_verdicts
+from spintally.schemas import SONGS, TABLE_SCHEMAS
 from spintally.session import scoped_settings
-from spintally.sources.catalog import infer_and_register
+from spintally.sources.catalog import infer_and_register, unbound_files
 from spintally.sources.discovery import infer_columns, landing_calendar
 from spintally.sources.inputs import CatalogInputs, register_inputs
 from spintally.sources.landing import scan_partitioned_csv
-from tests.small_day import RUN_DATE
+from tests.small_day import RUN_DATE, USERS
 from tests.support import assert_rows, frame, write_files
 
 HEADER = "user_id,track_id,listen_time"
@@ -85,13 +90,17 @@ def test_the_calendar_tells_absent_and_header_only_days_from_those_with_data(spa
     assert landing_calendar(spark, f"{landing}/missing").isEmpty()
 
 
-def test_a_registered_landing_folder_grows_and_feeds_the_daily_run(spark, small_dir, tmp_path, outputs):
+def test_a_registered_landing_folder_grows_and_feeds_the_daily_run(spark, small_dir, tmp_path, outputs, capsys):
     root = write_files(tmp_path / "landing", EARLIER_FILES)
     assert infer_and_register(spark, root, "landed") == [EARLIER]
     write_files(tmp_path / "landing", LATER_FILES)
     assert len(infer_and_register(spark, root, "landed")) == 2
     assert infer_and_register(spark, root, "landed") == []
-    assert spark.table("landed").columns == [*HEADER.split(","), "volume", "year", "month", "day"]
+    table = spark.table("landed")
+    assert table.columns == [*HEADER.split(","), "volume", "file_name", "raw_line", "year", "month", "day"]
+    assert_rows(table.select(*HEADER.split(",")), [*PLAYS, (None, "T1", None)])
+    table.where("day = 23").explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ = 23", capsys.readouterr().out)
 
     tables = register_inputs(spark, small_dir)
     run_daily(CatalogInputs("landed", tables.users, tables.songs), outputs, RUN_DATE)
@@ -99,6 +108,36 @@ def test_a_registered_landing_folder_grows_and_feeds_the_daily_run(spark, small_
     assert_rows(archived, [(1, "rock", None, 23), (3, "jazz", 0.5, 25)])
 
 
+def test_a_late_file_widens_a_column_and_a_headerless_one_keeps_its_lines(spark, tmp_path):
+    root = write_files(tmp_path / "landing", {f"{EARLIER}/stream_data_1.csv": ["user_id,volume", "1,7"]})
+    infer_and_register(spark, write_files(tmp_path / "landing", {f"{LATER}/stream_data_2.csv": ["9,T9", "8,T8"]}), "wide")
+    write_files(tmp_path / "landing", {f"{LATER}/stream_data_3.csv": ["volume,user_id", "loud,2"]})
+    infer_and_register(spark, root, "wide")
+
+    table = spark.table("wide").drop("track_id", "listen_time", "file_name", "year", "month", "day")
+    assert_rows(table, [(1, "7", None), (2, "loud", None), (None, None, "8,T8")])
+    assert_rows(unbound_files(spark.table("wide")), [(2024, 6, 25, "stream_data_2.csv")])
+
+
+def test_reading_and_checking_agree_on_byte_order_marks_and_carriage_returns(spark, tmp_path):
+    path, lines = f"{LATER}/stream_data_1.csv", [f"\ufeff{HEADER}\r", f"1,T\r1,{TEN_TEXT}\r", "\r"]
+    plays = scan_partitioned_csv(spark, write_files(tmp_path, {path: lines})).plays()
+    delivered = frame(spark, [(path, *line) for line in enumerate(lines, 1)], TABLE_SCHEMAS["stream_lines"])
+
+    assert_rows(plays.select(*HEADER.split(",")), [(1, "T\r1", TEN)])
+    assert_rows(header_verdicts(delivered), [(path, "ok", (), (), 1, 0)])
+
+
+def test_migration_spreads_copies_of_a_line_and_takes_hidden_files_along(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(migration, "PIECE_BYTES", 20)
+    old = {"2025/06/20/same.csv": ["user_id", *["1"] * 36], "2025/06/20/_late.csv": ["user_id", "2"]}
+    root = write_files(tmp_path, old | {"2025/06/20/.csv": ["user_id", "3"], "2025/06/20/empty.csv": []})
+    migration.migrate_date_layout(spark, root)
+
+    assert_rows(migration.migrated_records(spark, root).select("user_id"), [("1",)] * 36 + [("2",), ("3",)])
+    assert max(len(piece.read_text().split()) for piece in tmp_path.rglob("same.migrated-*")) == 11
+
+
 def test_migration_keeps_every_record_once_and_reports_impossible_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(migration, "PIECE_BYTES", 300)
     old = {
@@ -113,6 +152,26 @@ def test_migration_keeps_every_record_once_and_reports_impossible_folders(spark,
     assert_rows(users, [(1,), (2,), *((number // 2 + 10,) for number in range(40))])
 
 
+def test_exports_keep_every_value_and_a_missing_column_stops_both_tables(spark, raw, tmp_path):
+    texts = [None, "", " a ", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "\t", "#", "null", "é" * 50_000]
+    songs = [(text, text, text, -1) for text in texts] + [(None,) * 4] * 2
+    tables = {"users": raw.users, "songs": frame(spark, songs, SONGS.ddl), "narrow": raw.songs.drop("duration_ms")}
+    for name, rows in tables.items():
+        rows.write.options(**EXPORT_DIALECT).csv(f"{tmp_path}/{name}")
+
+    def prepare(song_export: str) -> None:
+        exports = {"users": f"{tmp_path}/users", "songs": f"{tmp_path}/{song_export}"}
+        prepare_static_tables(spark, exports, f"{tmp_path}/out", {"users": "typed_users", "songs": "typed_songs"})
+
+    with pytest.raises(MissingColumnsError, match="songs lacks required columns: duration_ms"):
+        prepare("narrow")
+    assert not (tmp_path / "out").exists()
+    for _ in range(2):
+        prepare("songs")
+    assert_rows(spark.table("typed_songs"), songs)
+    assert_rows(spark.table("typed_users"), USERS)
+
+
 def test_damaged_parquet_files_are_skipped_and_counted(spark, tmp_path, outputs):
     def salvage() -> tuple:
         rows = salvage_parquet(spark, root, "id bigint", outputs.status, RUN_DATE).count()

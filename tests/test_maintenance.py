@@ -9,18 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from spintally.functions.times import arrival_date
+from spintally.operators.items import AVERAGE
 from spintally.plans import audit, incremental
 from spintally.plans.backfill import run_backfill
 from spintally.plans.compaction import compact_by_listen_date, partition_profile
 from spintally.plans.corrections import Corrections, StoredDimension, run_replay
 from spintally.plans.daily import run_daily
+from spintally.plans.validation import run_validation
+from spintally.plans.verification import run_verification
 from spintally.schemas import PLAY_KEY, TABLE_SCHEMAS, USERS
 from spintally.sinks.table import Table
 from spintally.sources.dataset import read_dimensions, read_table
 from spintally.steps.serving import audit_status_objects
 from tests import small_day
 from tests.small_day import ARRIVED, RUN_DATE, at
-from tests.support import Killed, assert_rows, frame, kill, rows_of
+from tests.support import Killed, assert_rows, data_files, frame, kill, rows_of
 
 DAY = timedelta(days=1)
 
@@ -45,28 +48,27 @@ def test_late_plays_rewrite_only_the_days_that_gain_one(spark, raw, small_dir, t
     late = [(1, "T1", at(9, 0) - DAY), small_day.VALID_PLAYS[0], (99, "T1", at(9, 0))]
     delivery = frame(spark, [(*play, ARRIVED + DAY) for play in late], TABLE_SCHEMAS["streams"])
     load(raw.streams)
-    untouched = metrics.locations()[f"metric_date={RUN_DATE}"]
+    untouched = data_files(metrics.root.at(f"metric_date={RUN_DATE}"))
 
     assert load(delivery) == [str(RUN_DATE - DAY)] and load(delivery) == []
-    assert metrics.locations()[f"metric_date={RUN_DATE}"] == untouched
+    assert data_files(metrics.root.at(f"metric_date={RUN_DATE}")) == untouched
     assert_rows(metrics.read([RUN_DATE - DAY]), [(RUN_DATE - DAY, "rock", 2, 2, 200, 100.0)])
 
 
 def test_totals_survive_a_stop_during_a_merge_and_then_catch_up(spark, raw, small_dir, tmp_path, monkeypatch):
     tables = incremental.IncrementalTables(spark, str(tmp_path))
-    ledger, totals = tables.ledger, tables.totals
-    dimensions = read_dimensions(spark, small_dir)
-    incremental.admit_delivery(ledger, raw.streams.where("track_id = 'T1'"), dimensions)
-    incremental.update_user_genre_totals(ledger, totals)
+    totals, dimensions = tables.totals, read_dimensions(spark, small_dir)
+    tables.admit(raw.streams.where("track_id = 'T1'"), dimensions)
+    tables.update_totals()
 
-    incremental.admit_delivery(ledger, raw.streams, dimensions)
+    tables.admit(raw.streams, dimensions)
     with monkeypatch.context() as patch, pytest.raises(Killed):
         patch.setattr(totals.root, "take", kill)
-        incremental.update_user_genre_totals(ledger, totals)
+        tables.update_totals()
     assert_rows(totals.read().agg(F.sum("plays")), [(3,)])
 
-    assert incremental.admit_delivery(ledger, raw.streams, dimensions) == 0
-    incremental.update_user_genre_totals(ledger, totals)
+    assert tables.admit(raw.streams.drop("arrived_at"), dimensions).isEmpty()
+    tables.update_totals()
     assert_rows(totals.read().agg(F.sum("plays"), F.sum("user_total")), [(13, 5400)])
 
 
@@ -104,7 +106,32 @@ def test_a_replay_corrects_an_archived_date_once(spark, raw, outputs):
     assert outputs.validated.partitions() == []
 
 
-def test_compaction_follows_the_file_size_and_a_restart_doubles_nothing(spark, raw, tmp_path, monkeypatch):
+def test_a_later_replay_does_not_undo_an_earlier_one(spark, raw, outputs):
+    def replay(users: list[tuple], songs: list[tuple]) -> list[tuple]:
+        given = frame(spark, users, TABLE_SCHEMAS["user_updates"]), frame(spark, songs, TABLE_SCHEMAS["song_updates"])
+        return rows_of(run_replay(raw, Corrections(*given), outputs, RUN_DATE).select("user_id", "change_kind"))
+
+    run_validation(raw, outputs, RUN_DATE)
+    assert replay([(6, "Ed", 60, None, None, ARRIVED)], []) == [(6, "recovered")]
+    assert replay([], [("T1", "Renamed", "rock", 100, ARRIVED)]) == []
+    assert_rows(outputs.validated.read().where("user_id = 6").select("track_name", "user_age"), [("Renamed", 60)])
+
+
+def test_verification_tells_missing_orphaned_and_different_items(spark, raw, outputs):
+    run_daily(raw, outputs, RUN_DATE)
+    assert run_verification(outputs.archive, outputs.serving, outputs.status, RUN_DATE)[1].status == "SUCCESS"
+
+    wrong_average = F.when(F.col("track_genre") == "jazz", 1).otherwise(F.col(AVERAGE))
+    spoilt = outputs.serving.read().replace("folk", "polka").withColumn(AVERAGE, wrong_average)
+    outputs.serving.replace_partition(spoilt, RUN_DATE)
+    findings, outcome = run_verification(outputs.archive, outputs.serving, outputs.status, RUN_DATE)
+
+    faults = findings.where("finding != 'ok'").select("track_genre", "finding", "archived_plays", "served_plays")
+    assert_rows(faults, [("folk", "missing", 1, None), ("polka", "orphaned", None, 1), ("jazz", "differs", 2, 2)])
+    assert (outcome.status, outcome.counts) == ("FAILED", {"ok": 4, "missing": 1, "orphaned": 1, "differs": 1})
+
+
+def test_compaction_follows_the_file_size_and_a_restart_doubles_nothing(spark, raw, tmp_path):
     landed = Table(spark, str(tmp_path / "landed"), "arrival_date")
     compacted = Table(spark, str(tmp_path / "compacted"), "listen_date")
     delivery = raw.streams.select("*", arrival_date())
@@ -113,25 +140,33 @@ def test_compaction_follows_the_file_size_and_a_restart_doubles_nothing(spark, r
         return dict(rows_of(partition_profile(compacted).select("listen_date", "file_count")))
 
     landed.append(delivery)
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(landed.root, "take", kill)
-        compact_by_listen_date(landed, compacted, target_file_bytes=500)
+    compact_by_listen_date(landed, compacted, target_file_bytes=500)
     assert files_per_day()[RUN_DATE] > 1
+    # This is what a stop between the commits of two days leaves.
+    compacted.replace_partition(delivery.limit(0), RUN_DATE - DAY)
 
     landed.append(delivery)
-    assert compact_by_listen_date(landed, compacted) == len(small_day.STREAMS)
-    assert files_per_day() == {RUN_DATE - DAY: 1, RUN_DATE: 1, None: 1} and landed.partitions() == []
+    assert compact_by_listen_date(landed, compacted) == len(small_day.STREAMS) + 1
+    assert compact_by_listen_date(landed, compacted) == 0
+    assert files_per_day() == {RUN_DATE - DAY: 1, RUN_DATE: 1, None: 1}
     assert_rows(compacted.read().select(*raw.streams.columns), small_day.STREAMS * 2)
 
 
+def test_a_status_that_repeats_a_field_is_readable(spark):
+    payloads = ['{"status": "FAILED", "more": {"a": 1, "a": 2}}', '{"n": 1, "n": 2, "status": "FAILED"}']
+    writes = [("metrics_status_2024-06-25.json", ARRIVED, payload) for payload in payloads]
+    audited = audit.audit_status_writes(frame(spark, writes, TABLE_SCHEMAS["status_writes"]))
+    assert_rows(audited.select("status", "failed_writes", "unreadable_writes"), [("FAILED", 2, 0)])
+
+
 def test_exported_status_objects_give_back_the_audit_rows(spark, data_dir, tmp_path):
-    table = Table(spark, str(tmp_path / "audit"))
-    export = audit.write_run_audit(read_table(spark, data_dir, "status_writes"), table, str(tmp_path / "json"))
-    lines = rows_of(spark.read.text(export))
+    for _ in range(2):
+        table = audit.write_run_audit(read_table(spark, data_dir, "status_writes"), str(tmp_path))
+    lines = rows_of(spark.read.text(f"{tmp_path}/run_audit_json"))
 
     def decoded(job: str, run_date: str, status: str, message: str | None, recorded_at: str) -> tuple:
         return job, date.fromisoformat(run_date), status, message, datetime.fromisoformat(recorded_at)
 
-    stored = table.read().select("job", "run_date", "status", "message", "recorded_at")
+    stored = table.select("job", "run_date", "status", "message", "recorded_at")
     assert_rows(stored, [decoded(**json.loads(line)) for (line,) in lines])
     assert_rows(audit_status_objects(spark, data_dir).select("status_json"), lines)

@@ -1,15 +1,17 @@
 """Serving metrics from the keyed table and from an external store."""
 
 import json
+import time
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from spintally.folders import Folder
+from spintally.operators.items import coerce_serving_item
 from spintally.plans.publish import EXPORT_JOB, JOB, run_export, run_publish
-from spintally.sinks.serving import folder_writer
+from spintally.sinks.serving import folder_writer, send_items
 from spintally.sinks.status import JobFailed
-from spintally.sinks.table import Table
 from tests.small_day import RUN_DATE
 from tests.support import assert_rows, frame
 
@@ -62,7 +64,7 @@ def test_nothing_readable_means_no_data(publish, outputs):
 
 
 def test_an_item_that_the_store_refuses_fails_alone_and_sending_again_changes_nothing(spark, outputs, tmp_path):
-    store = folder_writer(str(tmp_path / "store"))
+    store = folder_writer(spark, str(tmp_path / "store"))
 
     def picky_store(items: list[dict]) -> None:
         if len(items) > 2 or any(item["track_genre"] == "noise" for item in items):
@@ -70,11 +72,10 @@ def test_an_item_that_the_store_refuses_fails_alone_and_sending_again_changes_no
         store(items)
 
     def export() -> dict[Path, dict]:
-        run_export(records, picky_store, outcomes, outputs.status, RUN_DATE, batch_size=2)
+        run_export(records, picky_store, outputs, RUN_DATE, batch_size=2)
         return {path: json.loads(path.read_text()) for path in (tmp_path / "store").iterdir()}
 
     records = frame(spark, [(genre, "0", 100.0) for genre in ("rock", "noise", "", "jazz")], LOOSE).coalesce(1)
-    outcomes = Table(spark, str(tmp_path / "outcomes"))
     stored = export()
 
     assert export() == stored
@@ -83,7 +84,24 @@ def test_an_item_that_the_store_refuses_fails_alone_and_sending_again_changes_no
         [DAY, "rock", 0, 0, 0, "100"],
     ]
     assert_rows(
-        outcomes.read().where("outcome = 'failed'").select("track_genre", "attribute_count", "problem"),
+        outputs.sent_items.read().where("outcome = 'failed'").select("track_genre", "attribute_count", "problem"),
         [("noise", 6, "refused: not accepted"), ("", 5, "no genre")],
     )
     assert outputs.status.last(EXPORT_JOB, RUN_DATE)["status"] == "PARTIAL_SUCCESS"
+
+
+@pytest.mark.parametrize(("throttled_s", "problem"), [(0.25, None), (3600, "gave up: slow down")])
+def test_a_throttled_batch_is_sent_again_after_pauses_but_not_forever(spark, throttled_s, problem):
+    attempts = []
+
+    def busy_store(items: list[dict]) -> None:
+        attempts.append(time.monotonic())
+        if attempts[-1] - attempts[0] < throttled_s:
+            raise TimeoutError("slow down")
+
+    items = coerce_serving_item(frame(spark, [("rock", "1", 1.0), ("jazz", "1", 1.0)], LOOSE).coalesce(1), RUN_DATE)
+    assert_rows(send_items(items, busy_store, pauses_s=(0.1, 0.2)).select("problem"), [(problem,)] * 2)
+
+
+def test_a_path_without_a_scheme_is_resolved_before_it_reaches_the_executors(spark, tmp_path):
+    assert Folder(spark, f"{tmp_path}/a store").uri == (tmp_path / "a store").as_uri()

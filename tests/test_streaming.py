@@ -1,6 +1,8 @@
 """Streaming jobs under late plays, repeats, crashes and restarts."""
 
 from collections import Counter
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 from math import sqrt
@@ -9,6 +11,7 @@ from statistics import fmean, pvariance
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spintally.operators.quality import MissingColumnsError
 from spintally.plans.archive import run_archive
@@ -20,14 +23,15 @@ from spintally.streaming import alerts
 from spintally.streaming.chart import TopSongsChart
 from spintally.streaming.ingest import IngestFiles, ingest_arriving_files
 from spintally.streaming.listeners import ListenerTotals, ListeningSessions
+from spintally.streaming.metrics import JOB as REFRESH_JOB
 from spintally.streaming.metrics import RefreshMetrics
 from spintally.streaming.routing import RouteLatePlays
-from spintally.streaming.runtime import StreamJob, is_pending, play_feed
+from spintally.streaming.runtime import StreamJob, play_feed
 from spintally.streaming.validation import ValidatePlays
 from spintally.streaming.windows import GenreWindows
 from tests import small_day
 from tests.small_day import ARRIVED, RUN_DATE, at
-from tests.support import Killed, arrow_table, assert_rows, kill, sql_rows, write_files
+from tests.support import Killed, arrow_table, assert_rows, data_files, kill, sql_rows, write_files
 
 MINUTE, DAY = timedelta(minutes=1), timedelta(days=1)
 
@@ -117,6 +121,35 @@ def test_refreshed_reports_equal_one_batch_run(spark, feed, root, dimensions):
     assert_rows(reports.top_genres.read().drop("metric_date"), small_day.TOP_GENRES)
     served = job.outputs.serving.read().select("track_genre", "listen_count")
     assert_rows(served, [row[:2] for row in small_day.GENRE_METRICS])
+    assert [table.read().count() for table in job.outputs.rejects.values()] == [3, 2, 3, 2]
+
+
+def test_a_refresh_whose_items_all_fail_says_so_and_the_stream_goes_on(spark, feed, root, dimensions):
+    nameless = replace(dimensions, songs=dimensions.songs.replace("rock", ""))
+    job = RefreshMetrics(spark, root, nameless, RUN_DATE)
+    for rows, status in ((small_day.STREAMS[:2], "FAILED"), (small_day.STREAMS, "PARTIAL_SUCCESS")):
+        feed(job, rows)
+        assert job.outputs.status.last(REFRESH_JOB, RUN_DATE)["status"] == status
+
+
+@pytest.mark.parametrize("kind", [RefreshMetrics, GenreWindows, TopSongsChart, ListeningSessions, ListenerTotals])
+def test_ten_plays_cost_a_few_written_rows_however_long_the_history(spark, feed, root, dimensions, kind):
+    crowd = spark.range(3000).select(F.col("id").alias("user_id"), F.lit(30).alias("user_age"))
+    needs = [] if kind in (ListeningSessions, ListenerTotals) else [replace(dimensions, users=crowd)]
+    job = kind(spark, root, *needs)
+    feed(job, [(user, f"T{1 + user % 9}", at(0, 0) + user % 900 * MINUTE, ARRIVED) for user in range(3000)])
+    history = data_files(root)
+    feed(job, [(user, "T1", at(0, 20), ARRIVED) for user in range(10)])
+
+    assert 10 < sum(pq.read_metadata(file).num_rows for file in data_files(root) - history) <= 60
+
+
+def test_a_repeat_after_thirty_days_and_a_restart_counts_once_without_any_state(spark, feed, root, dimensions):
+    month = [(1, "T1", at(10, 0) + days * DAY, ARRIVED + days * DAY) for days in range(0, 30, 10)]
+    for rows in (month, [(1, "T1", at(10, minute), ARRIVED + 30 * DAY) for minute in (0, 1)]):
+        job = ValidatePlays(spark, root, dimensions, RUN_DATE)
+        assert feed(job, rows).lastProgress.stateOperators == []
+    assert_rows(job.outputs.validated.read().select("listen_time"), [(at(10, 1),), *(row[2:3] for row in month)])
 
 
 def test_a_late_play_corrects_its_window_without_counting_a_listener_twice(spark, feed, root, dimensions):
@@ -125,17 +158,18 @@ def test_a_late_play_corrects_its_window_without_counting_a_listener_twice(spark
     job = feed_with_crash(feed, lambda: GenreWindows(spark, root, dimensions), first, late)
 
     expected = [(at(10, 0), "rock", 3, 2, 400), (at(10, 15), "rock", 1, 1, 100)]
-    assert_rows(job.windows.read().drop("listen_date"), expected)
+    assert_rows(job.windows.read(), expected)
 
 
 def test_days_leave_the_chart_as_any_row_moves_the_clock(spark, feed, root, dimensions):
     first = [(1, "T1", at(10, 0) - 6 * DAY, ARRIVED), (1, "T2", at(10, 0), ARRIVED), (1, "T5", at(1, 0) + DAY, ARRIVED)]
     second = [(None, None, None, ARRIVED + DAY), (2, "T2", at(0, 0) - 5 * DAY, ARRIVED)]
+    second += [(2, "T2", at(0, 0) - days * DAY, ARRIVED) for days in (6, 9)]
     job = feed_with_crash(feed, lambda: TopSongsChart(spark, root, dimensions), first, second)
 
     expected = [(RUN_DATE + DAY, "jazz", 1, "T5", "Mist", 1), (RUN_DATE + DAY, "rock", 1, "T2", "Echo", 2)]
     assert_rows(job.chart.read(), expected)
-    assert job.ledger.partitions()[0] == str(RUN_DATE - 5 * DAY)
+    assert job.ledger.plays.read().count() == 4
 
 
 def test_a_late_play_joins_two_sessions_even_if_one_ends_days_later(spark, feed, root):
@@ -144,7 +178,7 @@ def test_a_late_play_joins_two_sessions_even_if_one_ends_days_later(spark, feed,
     job = feed_with_crash(feed, lambda: ListeningSessions(spark, root), first, [(1, "T2", at(10, 30), ARRIVED)])
 
     expected = [(1, at(9, 29), at(9, 29), 1), (1, at(10, 0), at(11, 0) + 4 * DAY, 195), (2, at(10, 30), at(10, 30), 1)]
-    assert_rows(job.sessions.read().drop("end_date"), expected)
+    assert_rows(job.sessions(), expected)
 
 
 def test_a_late_play_adds_to_the_totals_but_does_not_become_the_last(spark, feed, root):
@@ -152,23 +186,38 @@ def test_a_late_play_adds_to_the_totals_but_does_not_become_the_last(spark, feed
     second = [(1, "z", at(9, 0), ARRIVED), (1, "b", at(10, 0), ARRIVED), (1, "a", at(12, 0), ARRIVED), *first]
     job = feed_with_crash(feed, lambda: ListenerTotals(spark, root), first, second)
 
-    assert_rows(job.totals.read().drop("bucket"), [(1, 4, 3, at(9, 0), at(12, 0), "b")])
+    assert_rows(job.totals.read(), [(1, 4, 3, at(9, 0), at(12, 0), "b")])
     with pytest.raises(RuntimeError, match="the checkpoint is not its own"):
-        is_pending(job.totals, batch_id=0)
+        job.totals.is_pending(0)
 
 
-def test_routing_forgets_old_plays_and_a_wrong_clock_harms_no_other(spark, feed, root):
+def test_routing_loses_no_play_to_a_wrong_clock_or_a_file_out_of_order(spark, feed, root):
     job = RouteLatePlays(spark, root)
     live = [[(user, "T1", at(10, 0) + days * DAY, ARRIVED + days * DAY) for user in range(5)] for days in (0, 2, 4)]
     ancient = (8, "T1", datetime(1970, 1, 1), datetime(1970, 1, 1))
     ahead = (9, "T1", datetime(2099, 1, 1), ARRIVED)
     feed(job, [ancient, *live[0], ahead, ahead])
     feed(job, live[1] * 2)
-    query = feed(job, live[2])
+    feed(job, live[2])
+    out_of_order = (7, "T1", ARRIVED - DAY + 30 * MINUTE, ARRIVED)
+    query = feed(job, [out_of_order, *live[0]])
 
-    assert_rows(job.live.read().drop("route"), [ancient, *live[0], *live[1], *live[2]])
+    assert_rows(job.live.plays.read().drop("listen_date"), [ancient, out_of_order, *live[0], *live[1], *live[2]])
     assert_rows(job.set_aside.read(), [(*ahead, "future")] * 2)
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == len(live[0])
+    assert query.lastProgress.stateOperators == []
+
+
+def test_a_stream_over_watched_files_never_sees_a_batch_that_was_not_committed(spark, root, tmp_path):
+    lines = [",".join(PLAY_KEY), "1,T1"]
+    landing = write_files(tmp_path / "landing", {"year=2024/month=06/day=25/stream_data_1.csv": lines})
+    stopping, routes = LandedTables(spark, root), RouteLatePlays(spark, str(tmp_path / "routes"))
+    stopping.plays.root.take = lambda *names: False
+
+    for landed in (stopping, LandedTables(spark, root)):
+        with suppress(StreamingQueryException):
+            IngestFiles(landed).start(ingest_arriving_files(spark, landing), f"{tmp_path}/watched").awaitTermination()
+        routes.start(play_feed(spark, landed.plays.root.path), f"{tmp_path}/routed").awaitTermination()
+    assert len(stopping.plays.root.glob("_staging*")) == routes.set_aside.read().count() == 1
 
 
 def test_landed_files_are_taken_in_once_across_a_crash(spark, root, tmp_path):

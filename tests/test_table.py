@@ -1,14 +1,17 @@
-"""Output tables change in one step, and only ever remove files that the same run wrote."""
+"""Output tables are plain Parquet, take each batch once, and write only what changes."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from spintally.sinks import keyed
+from spintally.sinks.batches import Batches
 from spintally.sinks.catalog import expose_in_catalog
-from spintally.sinks.merge import accumulate, upsert
+from spintally.sinks.keyed import KeyedTable
+from spintally.sinks.merge import upsert
 from spintally.sinks.table import Table
-from tests.support import assert_rows, frame
+from tests.support import Killed, assert_rows, data_files, frame, stored_rows
 
 COLUMNS = "key string, amount bigint, part string"
 
@@ -24,77 +27,55 @@ def open_table(spark, tmp_path):
     return lambda: Table(spark, str(tmp_path / "table"), "part", COLUMNS)
 
 
+@pytest.fixture
+def by_path(spark, tmp_path):
+    """Reads that table as any other Spark user would."""
+    return lambda: spark.read.parquet(str(tmp_path / "table"))
+
+
 def test_a_table_that_was_never_written_has_its_columns_and_no_rows(open_table):
     assert open_table().read().columns == ["key", "amount", "part"] and open_table().read().isEmpty()
 
 
-def test_replacing_a_partition_keeps_the_others_and_no_rows_remove_it(open_table, rows):
+def test_replacing_a_partition_keeps_the_others_and_no_rows_remove_it(open_table, rows, by_path):
     open_table().append(rows(("a", 1, "x"), ("b", 2, "y"), ("c", 3, None)))
     open_table().replace_partition(rows(("d", 4, "x")), "x")
     open_table().replace_partition(rows(), "y")
 
-    assert_rows(open_table().read(), [("d", 4, "x"), ("c", 3, None)])
+    assert_rows(by_path(), [("d", 4, "x"), ("c", 3, None)])
     assert set(open_table().partitions()) == {"x", None}
 
 
-def test_staged_rows_are_invisible_and_not_offered_for_removal(open_table, rows):
+def test_a_write_that_fails_leaves_the_partition_as_it_was(open_table, rows, by_path):
     open_table().append(rows(("a", 1, "x")))
-    open_table().stage(rows(("b", 2, "x")))
-
-    assert_rows(open_table().read(), [("a", 1, "x")])
-    assert open_table().unused_folders() == []
-
+    for partition in ("x", "y"):
+        with pytest.raises(Exception, match="disk is full"):
+            failing = rows(("b", 2, partition)).withColumn("key", F.raise_error("disk is full").cast("string"))
+            open_table().replace_partition(failing, partition)
+    assert_rows(by_path(), [("a", 1, "x")])
 
-def test_the_slower_of_two_writers_fails(open_table, rows):
-    slow = open_table()
-    staged = slow.stage(rows(("a", 1, "x")))
-    open_table().append(rows(("b", 2, "x")))
-
-    with pytest.raises(RuntimeError, match="another job"):
-        slow.append(staged)
-    assert_rows(slow.read(), [("b", 2, "x")])
 
-
-def test_a_run_removes_its_own_dropped_files_and_lists_those_of_earlier_runs(open_table, rows):
-    open_table().append(rows(("a", 1, "x")))
-    table = open_table()
-    table.append(rows(("b", 2, "x")))
-    earlier, own = table.locations()["part=x"]
-    table.drop_partitions(["x"])
-
-    assert Path(earlier).exists() and not Path(own).exists()
-    assert table.unused_folders() == [earlier] and table.read().isEmpty()
-
-
-def test_a_plain_parquet_folder_is_taken_over(open_table, rows):
+def test_only_a_partition_that_this_run_wrote_and_nobody_changed_is_removed(open_table, rows):
     table = open_table()
-    rows(("a", 1, "x"), ("b", 2, "y")).write.partitionBy("part").parquet(table.root.path)
-    table.replace_partition(rows(("c", 3, "y")), "y")
-    table.root.make("part=foreign")
+    open_table().replace_partition(rows(("a", 1, "earlier")), "earlier")
+    for partition in ("own", "added to"):
+        table.replace_partition(rows(("b", 2, partition)), partition)
+    open_table().append(rows(("c", 3, "added to")))
 
-    assert_rows(open_table().read(), [("a", 1, "x"), ("c", 3, "y")])
-    assert table.unused_folders() == [table.root.at("part=y")]
+    assert [table.remove_if_own(partition) for partition in ("earlier", "own", "added to")] == [False, True, False]
+    assert table.partitions() == ["added to", "earlier"]
 
 
-def test_an_upsert_rewrites_only_the_touched_partition_whatever_its_name(open_table, rows):
+def test_an_upsert_rewrites_only_the_touched_partition_whatever_its_name(open_table, rows, by_path):
     awkward = "12:30/50% ü=[?]"
     table = open_table()
     table.append(rows(("a", 1, awkward), ("b", 2, awkward), ("c", 3, "y")))
-    untouched = table.locations()["part=y"]
+    untouched = data_files(table.root.at("part=y"))
     for _ in range(2):
         upsert(table, rows(("a", 9, awkward), ("d", 4, awkward)), ["key"])
 
-    assert_rows(table.read(), [("a", 9, awkward), ("b", 2, awkward), ("d", 4, awkward), ("c", 3, "y")])
-    assert table.locations()["part=y"] == untouched
-
-
-def test_increments_are_added_to_stored_totals(open_table, rows):
-    total = [F.sum("amount").alias("amount")]
-    accumulate(open_table(), rows(("a", 1, "x"), ("b", 2, None)), total)
-    accumulate(open_table(), rows(("b", 5, None), ("c", 7, None)), total, reached=2)
-
-    assert_rows(open_table().read(), [("a", 1, "x"), ("b", 7, None), ("c", 7, None)])
-    assert open_table().head().marks["reached"] == 2
+    assert_rows(by_path(), [("a", 9, awkward), ("b", 2, awkward), ("d", 4, awkward), ("c", 3, "y")])
+    assert data_files(table.root.at("part=y")) == untouched
 
 
 def test_the_catalog_follows_the_table_each_time_it_is_exposed(spark, open_table, rows):
@@ -104,3 +85,57 @@ def test_the_catalog_follows_the_table_each_time_it_is_exposed(spark, open_table
     expose_in_catalog(open_table(), "exposed")
 
     assert_rows(spark.table("exposed"), [("c", 3, "x"), ("d", 4, "z")])
+
+
+@pytest.mark.parametrize(("stop_at", "visible"), [("_batches", 1), ("part=y", 2)])
+def test_a_batch_stopped_before_or_after_its_marker_appears_once(open_table, rows, by_path, stop_at, visible):
+    batch, table = [("b", 2, "x"), ("c", 3, "y")], open_table()
+    Batches(table).append(rows(("a", 1, "x")), 0)
+    take = table.root.take
+
+    def take_or_stop(source: str, name: str) -> bool:
+        if name.startswith(stop_at):
+            raise Killed
+        return take(source, name)
+
+    table.root.take = take_or_stop
+    with pytest.raises(Killed):
+        Batches(table).append(rows(*batch), 1)
+    seen = data_files(table.root.path)
+    assert by_path().count() == visible
+
+    for _ in range(2):
+        Batches(open_table()).append(rows(*batch), 1)
+    assert_rows(by_path(), [("a", 1, "x"), *batch])
+    assert_rows(Batches(open_table()).read([1]), batch)
+    assert seen < data_files(table.root.path)
+    with pytest.raises(RuntimeError, match="the checkpoint is not its own"):
+        Batches(open_table()).append(rows(), 0)
+
+
+def test_the_slower_of_two_writers_of_a_batch_fails(open_table, rows):
+    slow = open_table()
+    Batches(open_table()).append(rows(("b", 2, "x")), 0)
+    with pytest.raises(RuntimeError, match="another job"):
+        Batches(slow).commit(slow.staging(), 0)
+    assert_rows(slow.read(), [("b", 2, "x")])
+
+
+def test_totals_are_appended_by_changed_key_and_folded_now_and_then(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_AFTER", 3)
+    earlier_run, totals = (KeyedTable(spark, str(tmp_path), ["key"]) for _ in range(2))
+
+    def add(table: KeyedTable, version: int, **amounts: int) -> None:
+        gains = rows(*((key, amount, None) for key, amount in amounts.items())).drop("part")
+        table.accumulate(gains, [F.sum("amount").alias("amount")], version, retain=F.col("amount") != 0)
+
+    add(earlier_run, 0, a=1, b=2, c=3)
+    for _ in range(2):
+        add(totals, 1, b=5)
+    add(totals, 2, c=-3)
+    assert stored_rows(tmp_path) == 5
+    add(totals, 3, d=7)
+
+    assert_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(), [("a", 1), ("b", 7), ("d", 7)])
+    assert_rows(totals.changed_in(3), [("d", 7)])
+    assert sorted(folder.name[-1] for folder in Path(tmp_path).iterdir()) == ["0", "3"]
