@@ -60,7 +60,7 @@ class Block(NamedTuple):
 
 
 class Element:
-    """A block element. Its ``label`` is its tag with the words of its class and id; figures cover its subtree."""
+    """A block element. Its ``label`` is its tag with its classes and id; figures cover its subtree."""
 
     def __init__(self, tag: str, label: str, is_furniture: bool = False):
         self.tag, self.label, self.is_furniture = tag, label, is_furniture
@@ -168,7 +168,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     # A heading's id only repeats its text.
     is_named = tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)
-    return " ".join([tag, *sorted(words)]), bool(is_hidden or is_named or tag in _FURNITURE_TAGS)
+    # A numbered id names one item of a list, not the kind of element.
+    own_id = [name for name in values.get("id", "").split() if not any(map(str.isdigit, name))]
+    label = " ".join([tag, *sorted(values.get("class", "").split()), *own_id])
+    return label, bool(is_hidden or is_named or tag in _FURNITURE_TAGS)
 
 
 def _remove_furniture(element: Element, page_chars: int, in_article: bool) -> bool:
@@ -179,7 +182,7 @@ def _remove_furniture(element: Element, page_chars: int, in_article: bool) -> bo
             kept.append(child)
         elif child.is_furniture and not _wraps_article(child, page_chars):
             changed = True
-            if in_article and "header" in child.label.split():
+            if in_article and "header" in child.label:
                 kept.extend(dict.fromkeys(holder for holder, _ in child.blocks() if holder.tag in HEADINGS))
         else:
             changed |= _remove_furniture(child, page_chars, in_article or child.tag in ("article", "main"))

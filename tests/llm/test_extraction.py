@@ -42,10 +42,27 @@ def test_sample_pages_give_the_blocks_of_their_article(spark):
 
 
 def test_a_large_host_is_dealt_into_cohorts_and_odd_rows_get_a_result(spark):
-    cases = [(page, f"http://hot.test/{page}", unlabelled_page(story(page)), "\n".join(story(page))) for page in range(90)]
+    cases = [(n, f"http://hot.test/{n}", unlabelled_page(story(n)), "\n".join(story(n))) for n in range(90)]
     cases += [cases[0], (None, None, "<p>😀</p>", "😀"), (None, "no host", None, ""), (91, "http://a/", "", "")]
     pages = frame(spark, [case[:3] for case in cases], PAGES).withColumns(dict.fromkeys(["host", "text"], F.lit(7)))
-    assert_rows(extract_main_text(pages, cohort_pages=30), [(page, url, text, len(text)) for page, url, _, text in cases])
+    expected = [(page, url, text, len(text)) for page, url, _, text in cases]
+    assert_rows(extract_main_text(pages, cohort_pages=30), expected)
+
+
+@pytest.mark.parametrize("pages", [1, 2, 12])
+def test_varying_furniture_under_meaningless_names_is_left_out(pages):
+    def page(number: int) -> str:
+        headline, *paragraphs = story(number)
+        parts = [
+            f"<p>{prose(('advert', number), 12)}</p>",
+            "".join(f"<a href='/{word}'>{word}</a> | " for word in prose(number, 5).split()),
+            f"<h1>{headline}</h1><div class='k{number}'><p>{'</p><p>'.join(paragraphs)}</p></div>",
+            "".join(f"<div class=c9><p>{prose((number, reader, 0), 15)}</p></div>" for reader in range(number % 7)),
+            *(f"<p>{prose((number, box, 1), 8)}</p>" for box in range(5)),
+        ]
+        return "".join(f"<div class='c{place}'>{part}</div>" for place, part in enumerate(parts))
+
+    assert extract(*map(page, range(pages))) == ["\n".join(story(number)) for number in range(pages)]
 
 
 def test_it_takes_other_pages_to_tell_an_unlabelled_template():
@@ -68,13 +85,13 @@ def test_paragraphs_that_revisions_or_a_few_articles_share_are_no_template():
     ("page", "text"),
     [
         ("plain  text &amp; 1 < 2 &#x1F600;&nbsp;&lt;p&gt;", "plain text & 1 < 2 😀 <p>"),
-        ("<P title='a>b'>un<B>broken</b>\n word<p>next<br/>line<ul><li>a<li>b</ul>", "unbroken word\nnext\nline\na\nb"),
+        ("<P title='a>b'>un<B>broken</b>\n word<p>a<br/>b<ul><li>c<li>d</ul>", "unbroken word\na\nb\nc\nd"),
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><p>kept<style>p{}", "kept"),
         ("<p>a <span class='ad'>x<span>y</span>z</span>b<svg><path/><text>t</text></svg></p><p hidden>h", "a b"),
         ("<article><header><h1>T</h1><p>by me</header><p>a<div id=comments><article>c</article></div></article>", "T\na"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>the story<aside>s</aside></div></form>", "T\nthe story"),
         ("<div><a href=a>a</a> <a href=b>b</a> <a href=c>c</a></div><p><a href=d>only a link</a>", "only a link"),
-        ("<div><h1>T</h1></div><div><section><p>a long first part</section><section><p>b</section></div>", "T\na long first part\nb"),
+        ("<div><h1>T</h1></div><div><section>longer</section><section>b</section></div>", "T\nlonger\nb"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h2>a</h2><p>b" * 20_000, "\n".join("ab" * 20_000)),
     ],
@@ -86,7 +103,8 @@ def test_a_page_on_its_own_is_read_by_its_markup(page, text):
 
 def test_sparse_tree_matching_scores_what_the_full_table_does():
     def markup(depth: int) -> str:
-        inner = (f"<div class={draw.choice('xyz')}>{markup(depth - 1)}</div>" for _ in range(draw.randint(0, 5)))
+        tags = draw.choices(["div", "section", "table"], k=draw.randint(0, 5))
+        inner = (f"<{tag} class={draw.choice('xy')}>{markup(depth - 1)}</{tag}>" for tag in tags)
         return str(draw.randrange(3)) + ("".join(inner) if depth else "")
 
     def full_table(one: Slot, other: Slot) -> int:
@@ -95,7 +113,8 @@ def test_sparse_tree_matching_scores_what_the_full_table_does():
             above = row[:]
             for at, partner in enumerate(other.children):
                 row[at + 1] = max(row[at], above[at + 1], above[at] + full_table(child, partner))
-        return (one.label == other.label) * (1 + bool(one.pages_by_text.keys() & other.pages_by_text) + row[-1])
+        own = 1 + (one.label == other.label) + bool(one.pages_by_text.keys() & other.pages_by_text)
+        return (one.tag == other.tag) * (own + row[-1])
 
     draw = random.Random(0)
     for _ in range(300):
