@@ -8,6 +8,7 @@ into batches that fill a token budget.
 import base64
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spintally.llm.prefix_sums import prefix_sums
 from spintally.llm.words import Words, bounded_slices, offsets_of
@@ -28,57 +30,97 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_WORDS = 2**18
+_SEQUENCE_SCHEMA = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "first_token": pa.int64(),
+        "n_tokens": pa.int32(),
+        "ids": pa.list_(pa.int32()),
+    }
+)
+
+
+@dataclass(frozen=True)
+class Batching:
+    """Sequences have at most ``max_length`` tokens and are padded to one of ``buckets`` lengths.
+
+    A batch holds at most ``token_budget`` tokens, padding included. ``vocabulary`` is a tiktoken rank file on the
+    submitting machine, by default one in the folder ``TOKENIZER_DIR``.
+    """
+
+    max_length: int = 2048
+    buckets: int = 8
+    token_budget: int = 32768
+    vocabulary: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.buckets < 1 or not 1 <= self.max_length <= self.token_budget:
+            raise ValueError("there must be a bucket, and the token budget must hold a sequence of the greatest length")
 
-def pack_documents(
-    docs: DataFrame, vocabulary: str | None = None, max_length: int = 2048, buckets: int = 8, token_budget: int = 32768
-) -> DataFrame:
-    """The batches of :func:`bucket_batches` for the texts of ``docs``, by :func:`count_tokens`."""
-    lengths = materialize(count_tokens(docs, vocabulary), "token-counts")
-    return bucket_batches(lengths, max_length, buckets, token_budget)
+    def rank_file(self) -> bytes:
+        return Path(self.vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
 
 
-def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and ``doc_tokens``: the tokens of its whole text, and one that marks the end.
+def pack_documents(docs: DataFrame, batching: Batching = Batching()) -> DataFrame:
+    """Plan the batches for ``docs``, moving only lengths: one row per sequence, placed by :func:`bucket_batches`.
 
-    A null or empty text is that one token. ``vocabulary`` is a tiktoken rank file on the submitting machine, by
-    default one in the folder ``TOKENIZER_DIR``. Further columns are ignored.
+    A document is the tokens of its whole text and one that marks the end, so a null or empty text is that one token.
+    A long document is cut into several sequences and loses nothing: ``piece`` holds ``n_tokens`` from
+    ``first_token`` on. Repeated rows and null ids get slots of their own, further columns are ignored, and no rows
+    give no rows.
     """
-    ranks = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    ranks = batching.rank_file()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = None
         for batch in bounded_slices(batches):
             counter = counter or TokenCounter(ranks)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "doc_tokens": counter.count(batch["text"]) + 1})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "total": counter.count(batch["text"]) + 1})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, doc_tokens long")
+    lengths = materialize(_texts(docs).mapInArrow(count, "doc_id long, total long"), "token-counts")
+    total, longest = F.col("total"), F.lit(batching.max_length)
+    pieces = lengths.select("*", F.posexplode(F.sequence(F.lit(0), total - 1, longest)).alias("piece", "first_token"))
+    n_tokens = F.least(total - F.col("first_token"), longest).cast("int")
+    return bucket_batches(pieces.withColumn("n_tokens", n_tokens).drop("total"), batching)
 
 
-def bucket_batches(lengths: DataFrame, max_length: int, buckets: int, token_budget: int) -> DataFrame:
-    """One row per sequence of ``lengths`` (``doc_id``, ``doc_tokens``), with its ``batch_id`` and ``slot`` in it.
+def padded_batches(docs: DataFrame, batching: Batching = Batching()) -> DataFrame:
+    """The batches that :func:`pack_documents` plans, ready to train on: a row each, with lists by slot.
 
-    A document over ``max_length`` is cut into several, so no token is lost: ``piece`` holds ``n_tokens`` from
-    ``first_token`` on. It is padded to the ``padded_length`` of its ``bucket``. A batch has sequences of one bucket
-    only, as many as fit into ``token_budget``; only a bucket's last batch may have fewer.
-
-    Within a bucket, sequences are shuffled by a hash of their id, so the result does not depend on the input's
-    order. Repeated rows and null ids get slots of their own. A length that is null or under 1 counts as 1, and no
-    rows give no rows.
+    ``input_ids`` are padded with the end token, whose id follows the vocabulary's. ``n_tokens`` tells where.
     """
-    if buckets < 1 or not 1 <= max_length <= token_budget:
-        raise ValueError("there must be a bucket, and the token budget must hold a sequence of the greatest length")
-    total, first = F.greatest(F.col("doc_tokens"), F.lit(1)).cast("long"), F.col("first_token")
-    starts = F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(max_length))).alias("piece", "first_token")
-    sequences = lengths.select("doc_id", "doc_tokens", starts).select(
-        "doc_id", "piece", first, F.least(total - first, F.lit(max_length)).cast("int").alias("n_tokens")
-    )
+    ranks, longest = batching.rank_file(), batching.max_length
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = TokenCounter(ranks).encoding
+        for batch in bounded_slices(batches):
+            rows = []
+            for doc in batch.to_pylist():
+                ids = np.array([*encoding.encode_ordinary(doc["text"] or ""), encoding.n_vocab], np.int32)
+                pieces = np.split(ids, range(longest, len(ids), longest))
+                rows += [(doc["doc_id"], at, at * longest, len(piece), piece) for at, piece in enumerate(pieces)]
+            yield pa.record_batch(list(zip(*rows)), schema=_SEQUENCE_SCHEMA)
+
+    sequences = materialize(_texts(docs).mapInArrow(encode, from_arrow_schema(_SEQUENCE_SCHEMA)), "token-ids")
+    placed = bucket_batches(sequences, batching)
+    padding = F.array_repeat(F.lit(len(ranks.splitlines())), F.col("padded_length") - F.col("n_tokens"))
+    slot = F.struct("slot", "doc_id", "piece", "n_tokens", F.concat("ids", padding).alias("input_ids"))
+    filled = placed.groupBy("batch_id", "padded_length").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+    return filled.select("*", "slots.doc_id", "slots.piece", "slots.n_tokens", "slots.input_ids").drop("slots")
+
+
+def bucket_batches(sequences: DataFrame, batching: Batching) -> DataFrame:
+    """Add to each sequence (``doc_id``, ``piece``, ``n_tokens``) its bucket, padded length, batch and slot.
+
+    A batch has sequences of one bucket only, as many as fit the budget; only a bucket's last batch may have fewer.
+    Within a bucket, sequences are shuffled by a hash of their id, so the input's order does not matter.
+    """
     histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
     sizes, counts = (column.to_numpy() for column in histogram.columns)
-    ends = optimal_buckets(sizes, counts, buckets)
+    ends = optimal_buckets(sizes, counts, batching.buckets)
     boundaries, first_ranks = sizes[ends[1:] - 1], offsets_of(counts)[ends]
-    capacities = token_budget // boundaries
+    capacities = batching.token_budget // boundaries
     first_batches = offsets_of(-(-np.diff(first_ranks) // capacities))
 
     def of_bucket(values: np.ndarray) -> Column:
@@ -147,5 +189,9 @@ class TokenCounter:
         return counts
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
 def _longs(values: np.ndarray) -> Column:
     return F.lit(values.tolist()).cast("array<long>")

@@ -11,10 +11,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spintally.llm.packing import DEFAULT_VOCABULARY, TokenCounter, optimal_buckets, pack_documents
+from spintally.llm.packing import (
+    DEFAULT_VOCABULARY,
+    Batching,
+    TokenCounter,
+    optimal_buckets,
+    pack_documents,
+    padded_batches,
+)
 from spintally.session import scoped_settings
 from tests.llm.support import DOCS, prose, sample_rows
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +31,7 @@ def counter() -> TokenCounter:
 
 def test_counting_by_words_equals_encoding_whole_texts(counter):
     draw = random.Random(0)
-    pieces = [" ", " ", " a", " the", "\n", "\t", "\u00a0", "\u2028", "\x85", "'s", "12", "é", "😀", "!", "<|endoftext|>"]
+    pieces = [" ", " a", " the", "\n", "\t", "\u00a0", "\u2028", "\x85", "'s", "12", "é", "😀", "!", "<|endoftext|>"]
     texts = [row[1] for row in sample_rows("documents")] + ["".join(draw.choices(pieces, k=7)) for _ in range(5000)]
     counts = counter.count(pa.array([*texts, "", None]))
     assert counts.tolist() == [len(counter.encoding.encode_ordinary(text)) for text in texts] + [0, 0]
@@ -48,7 +55,7 @@ def test_every_token_is_in_one_batch_and_batches_are_full(spark, counter):
     rows += [(901, "the same")] * 100 + [(902, " a" * 255), (903, " a" * 256)]
     docs = frame(spark, rows, DOCS).repartition(3).withColumns(dict.fromkeys(["bucket", "doc_tokens"], F.lit(7)))
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        packed = pack_documents(docs, max_length=256, buckets=4, token_budget=1000).collect()
+        packed = pack_documents(docs, Batching(max_length=256, buckets=4, token_budget=1000)).collect()
 
     lengths = [(doc, len(counter.encoding.encode_ordinary(text or "")) + 1) for doc, text in rows]
     pieces = [(doc, at // 256, at, min(size - at, 256)) for doc, size in lengths for at in range(0, size, 256)]
@@ -62,3 +69,19 @@ def test_every_token_is_in_one_batch_and_batches_are_full(spark, counter):
     for (number, length), slots in batches.items():
         assert sorted(slots) == list(range(len(slots))) and len(slots) * length <= 1000
         assert len(slots) == 1000 // length or (number + 1, length) not in batches
+
+
+def test_padded_batches_follow_the_plan_and_decode_to_the_texts(spark, counter):
+    texts, batching = {1: prose(1, 70), 2: "é😀 <|endoftext|>", 3: "", 4: None}, Batching(32, 2, 64)
+    docs, end = frame(spark, texts.items(), DOCS), counter.encoding.n_vocab
+    places, pieces = [], defaultdict(dict)
+    for batch in padded_batches(docs, batching).collect():
+        for slot, (doc, piece, length, ids) in enumerate(zip(*batch[2:])):
+            assert ids[length:] == [end] * (batch.padded_length - length)
+            places.append((doc, piece, batch.batch_id, slot))
+            pieces[doc][piece] = ids[:length]
+
+    assert_rows(pack_documents(docs, batching).select("doc_id", "piece", "batch_id", "slot"), places)
+    for doc, text in texts.items():
+        *ids, last = (token for _, piece in sorted(pieces[doc].items()) for token in piece)
+        assert (counter.encoding.decode(ids), last) == (text or "", end)
