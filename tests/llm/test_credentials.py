@@ -54,7 +54,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         "user: ann, host=db.test": [],
         f"pwd=abc {OPAQUE}": [],
         f"client_id={OPAQUE.replace('/', '').replace('+', '')}": [],
-        "Server=db.test;Uid=ann;Pwd=a!b": [("endpoint", "Server=db.test"), ("login", "Uid=ann"), ("passphrase", "Pwd=a!b")],
+        "Server=db;Uid=ann;Pwd=a!b": [("endpoint", "Server=db"), ("login", "Uid=ann"), ("passphrase", "Pwd=a!b")],
         "at db://ann:a!b@db.test:54/x": [("endpoint", "db://ann:a!b@db.test:54"), ("url_password", "//ann:a!b")],
         f"see https://docs.test/{OPAQUE}": [],
     }

@@ -1,20 +1,17 @@
 """The operators together. The token in one text is made up for the test."""
 
-import inspect
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spintally.llm import queries
+from spintally.llm.__main__ import QUERIES, main
 from spintally.llm.tables import read_corpus
 from spintally.scratch import materialize
 from tests.llm.support import prose, write_corpus
 from tests.support import assert_rows, rows_of
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
-
 
 def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_path):
     texts = {doc: f"{prose(doc, 80, 200)}{' quexit' * (doc < 40)}" for doc in range(200)}
@@ -35,6 +32,12 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert_rows(corpus_pipeline.pack(spark, docs, data_dir).select("doc_id"), [(doc,) for doc in remaining])
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_query_to_a_new_folder(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, pages=[(1, "https://example.net/fr/")])
+    main(["url_verdicts", "--data-dir", data_dir, "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, "example.net", "/fr/", "net/fr/", "block")])

@@ -24,7 +24,7 @@ def measures(text: str | None) -> tuple:
 
 
 def test_measures_equal_counting_by_hand(spark, tmp_path):
-    odd = [None, "", " \n \n", "a", "a a a", "a a a a", "a b c a b", "😀\u00a0é\x0bx\r\n😀\u00a0é\x0bx\r\n\n<#>", "a\na \na"]
+    odd = [None, "", " \n \n", "a", "a a a", "a a a a", "a b c a b", "😀\u00a0é\x0bx\r\n" * 2 + "\n<#>", "a\na \na"]
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     rows = sample_rows("documents") + list(enumerate([*odd, half_repeated, prose(3, 150_000, 60)], 1000))
     verdicts = quality_verdicts(spark, write_corpus(tmp_path, documents=rows))
@@ -52,4 +52,5 @@ def test_the_prior_that_made_the_hosts_is_found_again(spark):
     draw = random.Random(0)
     hosts = [(draw.randint(1, 80), draw.betavariate(4, 16)) for _ in range(4000)]
     tallies = [(size, sum(draw.random() < rate for _ in range(size))) for size, rate in hosts]
-    assert fit_beta_prior(frame(spark, tallies, "documents bigint, failing bigint")) == pytest.approx((0.2, 20), rel=0.1)
+    prior = fit_beta_prior(frame(spark, tallies, "documents bigint, failing bigint"))
+    assert prior == pytest.approx((0.2, 20), rel=0.1)

@@ -35,7 +35,8 @@ def model(spark):
 def test_held_out_documents_of_the_sample_are_told_apart(spark):
     labels = {doc: toxic for doc, _, toxic in sample_rows("labels", "sf0.1")}
     scored = rows_of(toxicity_scores(spark, sample_dir("sf0.1")))
-    assert all(held == is_held_out(doc) and predicted == (0.5 <= score <= 1) for doc, held, score, predicted, *_ in scored)
+    for doc, held_out, score, predicted, *_ in scored:
+        assert held_out == is_held_out(doc) and 0 <= score <= 1 and predicted == (score >= 0.5)
 
     truth, predicted = np.array([(labels[row[0]], row[3]) for row in scored if row[1] and row[0] in labels]).T
     assert predicted[truth == 1].mean() >= 0.9 and predicted[truth == 0].mean() <= 0.02

@@ -45,8 +45,9 @@ def test_colliding_prefixes_and_shuffled_joins_give_what_trying_every_rule_gives
     urls = [address() for _ in range(400)]
 
     def judged(host: str, path: str) -> tuple:
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fits, default=("block", None))
+        fits = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        ranked = [(len(site + start), len(site), verdict, site + start) for verdict, site, start in fits]
+        *_, verdict, rule = max(ranked, default=("block", None))
         return None, host, path, rule, verdict
 
     pages = frame(spark, [(None, f"s://{host}{path}") for host, path in urls], URLS)
