@@ -109,8 +109,9 @@ def test_a_registered_landing_folder_grows_and_feeds_the_daily_run(spark, small_
 
 
 def test_a_late_file_widens_a_column_and_a_headerless_one_keeps_its_lines(spark, tmp_path):
-    root = write_files(tmp_path / "landing", {f"{EARLIER}/stream_data_1.csv": ["user_id,volume", "1,7"]})
-    infer_and_register(spark, write_files(tmp_path / "landing", {f"{LATER}/stream_data_2.csv": ["9,T9", "8,T8"]}), "wide")
+    files = {f"{EARLIER}/stream_data_1.csv": ["user_id,volume", "1,7"], f"{LATER}/stream_data_2.csv": ["9,T9", "8,T8"]}
+    root = write_files(tmp_path / "landing", files)
+    infer_and_register(spark, root, "wide")
     write_files(tmp_path / "landing", {f"{LATER}/stream_data_3.csv": ["volume,user_id", "loud,2"]})
     infer_and_register(spark, root, "wide")
 

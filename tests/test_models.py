@@ -72,7 +72,8 @@ def test_a_small_catalog_gives_shorter_lists_with_neighbours_first(spark):
 def test_recommendations_equal_scoring_every_neighbour_even_of_a_track_that_many_follow(spark):
     draw = random.Random(0)
     heard = [["hub", *draw.sample([f"t{n}" for n in range(90)], draw.choice([1, 2, 3, 70]))] for _ in range(150)]
-    plays = [(user, track, NOON + timedelta(minutes=i)) for user, its in enumerate(heard) for i, track in enumerate(its)]
+    minute = timedelta(minutes=1)
+    plays = [(user, track, NOON + i * minute) for user, tracks in enumerate(heard) for i, track in enumerate(tracks)]
     audiences, edges = Counter(track for _, track, _ in plays), defaultdict(Counter)
     for one, other in (pair for tracks in heard for pair in pairwise(tracks)):
         edges[one][other] += 1
