@@ -1,5 +1,10 @@
 """Compaction: rewrite the many small files of frequent deliveries into a few per listening day."""
 
+import json
+from collections import Counter
+from functools import partial
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +36,23 @@ def compact_by_listen_date(landed: Table, compacted: Table, target_file_bytes: i
         taken_in = compacted.read(partition_values(arrived, "listen_date"), arrived.schema).select(origin).distinct()
         missing = lookup(arrived.select("*", origin), materialize(taken_in, "taken-in"), "_origin", "left_anti")
         arrived = missing.drop("_origin")
-    days = partition_values(arrived, "listen_date")
-    stored = compacted.read_as_stored(days)
-    landed_rows, moved, kept = run_together(spark, small_files.count, arrived.count, stored.count)
+    landed_rows, moved = run_together(spark, small_files.count, partial(_rows_by_day, arrived))
+    stored = compacted.read_as_stored(moved)
+    expected = moved + (_rows_by_day(stored) if file_count(stored) else Counter())
 
+    # Spark would cut a day by its shuffled bytes, which says little where its rows are nearly all alike.
     rows_per_file = max(1, target_file_bytes * landed_rows // max(landed.root.size(), 1))
+    pieces = {day or "": ceil(rows / rows_per_file) for day, rows in expected.items()}
+    own_day = F.coalesce(F.col("listen_date").cast("string"), F.lit(""))
+    piece = F.pmod(F.xxhash64("source_file"), F.from_json(F.lit(json.dumps(pieces)), "map<string,long>")[own_day])
+    together = arrived.unionByName(stored, allowMissingColumns=True).withColumn("_piece", piece)
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}):
-        together = arrived.unionByName(stored, allowMissingColumns=True)
-        compacted.replace_partitions(together, maxRecordsPerFile=rows_per_file)
-    written = compacted.read(days, arrived.schema).count()
-    if written != moved + kept:
-        raise RuntimeError(f"compaction left {written} rows in place of {moved + kept}; keep the small files")
-    return moved
+        gathered = together.hint("rebalance", "listen_date", "_piece").drop("_piece")
+        compacted.replace_partitions(gathered, cluster=False, maxRecordsPerFile=2 * rows_per_file)
+
+    if _rows_by_day(compacted.read(moved, arrived.schema)) != expected:
+        raise RuntimeError(f"the compacted days do not hold the {expected.total()} rows expected; keep the small files")
+    return moved.total()
 
 
 def partition_profile(compacted: Table) -> DataFrame:
@@ -63,3 +73,8 @@ def partition_profile(compacted: Table) -> DataFrame:
             F.count("file").alias("file_count"),
         )
     )
+
+
+def _rows_by_day(rows: DataFrame) -> Counter:
+    days = rows.groupBy("listen_date").count()
+    return Counter(dict(days.select(F.col("listen_date").cast("string"), "count").collect()))
