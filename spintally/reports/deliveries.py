@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.csv_fields import header_names, split_fields, without_return
-from spintally.functions.times import arrival_date, listen_date, seconds_between, slot_number
+from spintally.functions.times import arrival_date, listen_date, seconds_between, slot_number, slot_start
+from spintally.operators.dedup import distinct_plays
 from spintally.operators.quality import drop_null_rows
 from spintally.schemas import PLAY_KEY, STREAMS
 from spintally.sources.dataset import read_table
@@ -73,6 +74,33 @@ def silent_stretches(streams: DataFrame, interval: timedelta = DELIVERY_INTERVAL
     )
 
 
+def stall_losses(streams: DataFrame, interval: timedelta = DELIVERY_INTERVAL) -> DataFrame:
+    """For each run of intervals without a delivery, the plays heard in it that did arrive, and how many are usual.
+
+    What is usual is the mean of the same time of day while deliveries came. A ``received_share`` near 1 means that
+    the backlog was made up, and one near 0 that it was lost. The windows see one row per interval.
+    """
+    step, slot = F.lit(interval), F.col("slot")
+    delivered = streams.select(slot_start("arrived_at", interval).alias("last_delivery")).distinct()
+    until = F.coalesce(F.lead("last_delivery").over(Window.orderBy("last_delivery")) - step, "last_delivery")
+    slots = F.explode(F.sequence("last_delivery", "until", step))
+    heard = distinct_plays(streams).groupBy(slot_start("listen_time", interval).alias("slot")).count()
+    timeline = delivered.withColumn("until", until).withColumn("slot", slots).join(heard, "slot", "left").fillna(0)
+
+    worked, time_of_day = slot == F.col("last_delivery"), slot - slot_start("slot", timedelta(days=1))
+    return (
+        timeline.withColumn("usual", F.avg(F.when(worked, F.col("count"))).over(Window.partitionBy(time_of_day)))
+        .where(~worked)
+        .groupBy((F.col("last_delivery") + step).alias("stalled_from"), (F.col("until") + step).alias("stalled_until"))
+        .agg(
+            F.count("*").alias("missed_deliveries"),
+            F.sum("count").alias("received_plays"),
+            F.sum("usual").alias("usual_plays"),
+        )
+        .withColumn("received_share", F.try_divide("received_plays", "usual_plays"))
+    )
+
+
 def header_verdicts(lines: DataFrame) -> DataFrame:
     """One row per file of ``lines`` (``file_path``, ``line_no``, ``line_text``), judging its header and records.
 
@@ -125,6 +153,11 @@ def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return silent_stretches(read_table(spark, data_dir, "streams"))
 
 
+def relay_stall_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stall of the relay, and whether what it held back came afterwards or has to be asked for again."""
+    return stall_losses(read_table(spark, data_dir, "relay_streams"))
+
+
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every delivered file, with its missing and extra columns and its ragged records."""
     return header_verdicts(read_table(spark, data_dir, "stream_lines"))

@@ -56,6 +56,7 @@ SONGS = InputSpec(
 
 TABLE_SCHEMAS = {
     "streams": f"{STREAMS.ddl}, arrived_at timestamp_ntz",
+    "relay_streams": f"{STREAMS.ddl}, arrived_at timestamp_ntz",
     "users": USERS.ddl,
     "songs": SONGS.ddl,
     "user_updates": f"{USERS.ddl}, delivered_at timestamp_ntz",

@@ -17,6 +17,7 @@ LISTENERS = [0, -1, 1, 2, 3, GREATEST_ID]
 def odd_tables() -> dict[str, list[tuple]]:
     return {
         "streams": _streams(),
+        "relay_streams": _streams(),
         "users": _users(),
         "songs": _songs(),
         "user_updates": _user_updates(),
