@@ -24,6 +24,9 @@ class Batches:
     def __init__(self, table: Table):
         self.table = table
 
+    def exist(self) -> bool:
+        return self.table.root.has("_batches")
+
     def last(self) -> int:
         """The number of the newest batch, which is completed if it was left half moved in; -1 if there is none."""
         marker = self.table.root.last("_batches/*.json")

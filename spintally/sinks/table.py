@@ -6,6 +6,7 @@ partition overwrite, so a job may read the very partitions it replaces. A table
 
 import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -23,6 +24,15 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
+@dataclass(frozen=True)
+class _OwnPartition:
+    """A partition that this run wrote, with the ``columns`` of its files and what it held at the time."""
+
+    folder: OwnFolder
+    columns: StructType
+    contents: tuple[int, str | None]
+
+
 class Table:
     """A table at ``root`` with the columns ``schema``.
 
@@ -42,7 +52,7 @@ class Table:
         self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         self._ddl = schema
         self._is_fixed = bool(schema) and not extensible
-        self._own: dict[str, tuple[OwnFolder, tuple]] = {}
+        self._own: dict[str, _OwnPartition] = {}
 
     def folder_of(self, partition: object) -> str:
         """The name of a partition's folder. With several partition columns, a partition is a tuple."""
@@ -91,19 +101,20 @@ class Table:
         Returns the number of ``rows`` and the aggregates ``figures``, all measured while writing.
         """
         (column,), folder = self.partition_by, self.folder_of(partition)
+        values = rows.drop(column)
         if self.root.has(folder):
-            filed = rows.withColumn(column, F.lit(None if partition is None else str(partition)).cast("string"))
+            filed = values.withColumn(column, F.lit(None if partition is None else str(partition)).cast("string"))
             measured = self._overwrite_touched(filed, *figures)
             if measured["rows"]:
-                self._note_own(OwnFolder.written_anew(self.root, folder))
+                self._note_own(OwnFolder.written_anew(self.root, folder), values.schema)
             else:
                 self._replace_with_nothing(folder)
             return measured
         with self.staging() as staging:
-            writer, watch = _observed_writer(rows.drop(column), *figures)
+            writer, watch = _observed_writer(values, *figures)
             writer.parquet(staging.at("rows"))
             if (measured := watch.get)["rows"]:
-                self.move_in(staging, "rows", partition)
+                self.move_in(staging, "rows", values.schema, partition)
         return measured
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable = (), cluster: bool = True, **options) -> int:
@@ -119,17 +130,15 @@ class Table:
             self._replace_with_nothing(folder)
         return measured["rows"]
 
-    def move_in(self, source: OwnFolder, name: str, partition: object) -> None:
+    def move_in(self, source: OwnFolder, name: str, columns: StructType, partition: object) -> None:
         """Make a subfolder of ``source`` a new partition, without writing its rows again."""
-        self._note_own(source.hand_over(name, self.root, self.folder_of(partition)))
+        self._note_own(source.hand_over(name, self.root, self.folder_of(partition)), columns)
 
     def remove_if_own(self, partition: object) -> bool:
         """Remove a partition if this run wrote it and nobody has changed it since. Any other stays."""
-        folder, contents = self._own.pop(self.folder_of(partition), (None, None))
-        if folder is None or _contents(folder) != contents:
-            return False
-        folder.remove()
-        return True
+        if own := self._still_own(self.folder_of(partition)):
+            self._own.pop(own.folder.name).folder.remove()
+        return bool(own)
 
     def staging(self) -> OwnFolder:
         """A new folder on the table's file system, which its readers do not see."""
@@ -155,8 +164,12 @@ class Table:
         names = [""] if partitions is None else dict.fromkeys(map(self.folder_of, partitions))
         return list(filter(self.root.has, names))
 
-    def _note_own(self, folder: OwnFolder) -> None:
-        self._own[folder.name] = folder, _contents(folder)
+    def _note_own(self, folder: OwnFolder, columns: StructType) -> None:
+        self._own[folder.name] = _OwnPartition(folder, columns, _contents(folder))
+
+    def _still_own(self, name: str) -> _OwnPartition | None:
+        own = self._own.get(name)
+        return own if own and _contents(own.folder) == own.contents else None
 
     @cached_property
     def _declared(self) -> StructType:
@@ -164,6 +177,8 @@ class Table:
 
     def _schema_of_files(self, names: Sequence[str]) -> StructType:
         """The columns of all readable files. A zero-byte file has none; a damaged one fails later, when it is read."""
+        if self._ddl and len(names) == 1 and (own := self._still_own(names[0])):
+            return StructType([*own.columns, *(self._declared[column] for column in self.partition_by)])
         reader = self.spark.read.options(basePath=self.root.path, mergeSchema=True, ignoreCorruptFiles=True)
         try:
             return reader.parquet(*map(self.root.at, names)).schema if names else self._declared

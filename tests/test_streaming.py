@@ -108,6 +108,8 @@ def test_archiving_between_batches_keeps_the_plays_of_all_of_them(spark, feed, r
         with pytest.raises(Killed):
             run_archive(job.outputs, RUN_DATE, on_progress=kill)
         run_archive(job.outputs, RUN_DATE)
+        for copied in data_files(job.outputs.validated.root.path):
+            copied.unlink()
     assert_rows(job.outputs.archive.read().select(*PLAY_KEY), small_day.VALID_PLAYS[:8])
 
 
