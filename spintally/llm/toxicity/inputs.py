@@ -6,16 +6,16 @@ Bigrams", 2012). With it, a few hundred labels are enough to find the handful of
 and the n-grams extend them to spellings never seen.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spintally.llm.words import Words, hash_words, offsets_of, ranges
+from spintally.llm.words import Words, bounded_slices, hash_words, offsets_of, ranges
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
@@ -29,6 +29,7 @@ EVIDENCE_FEATURES = 4
 # A feature counts as if it had also been seen so often, in both classes alike.
 _PRIOR_SIGHTINGS = 4.0
 _TABLE_BITS = 18
+_WORDS_AT_ONCE = 8192
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 _OTHER_PUNCTUATION = "¡«»¿–—‘’‚“”„…‹›"
@@ -48,13 +49,15 @@ class Spellings:
         letters = np.frombuffer(b" " + b"  ".join(spelled) + b" " * 9, np.uint8)
         return cls(hash_words(vocabulary), letters, offsets_of(pc.binary_length(vocabulary).to_numpy() + 2))
 
-    def grams(self, sizes: tuple[int, ...]) -> Iterator[np.ndarray]:
-        """For each size, the hash of the n-gram at every position; 0 where it would leave its word."""
-        positions = self.offsets[-1]
-        ahead = np.ndarray(positions, "<u8", self.letters, strides=(1,)).copy()
-        room = np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(positions)
-        for size in sizes:
-            yield (ahead & np.uint64(256**size - 1)) * np.uint64(0x9E3779B97F4A7C15) * (room >= size)
+    def grams(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The hashes of all n-grams and the word that each lies in, for a bounded number of words at a time."""
+        eight_bytes = np.ndarray(self.offsets[-1], "<u8", self.letters, strides=(1,))
+        for first in range(0, len(self.hashes) + 1, _WORDS_AT_ONCE):
+            offsets = self.offsets[first : first + _WORDS_AT_ONCE + 1]
+            counts = np.maximum(np.diff(offsets) - size + 1, 0)
+            letters = eight_bytes[offsets[0] : offsets[-1]].copy()[ranges(offsets[:-1] - offsets[0], counts)]
+            words = np.repeat(np.arange(first, first + len(counts), dtype=np.int32), counts)
+            yield (letters & np.uint64(256**size - 1)) * np.uint64(0x9E3779B97F4A7C15), words
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,14 @@ class Texts:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Texts":
-        encoded = texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        spaced = pa.array([text.translate(_PUNCTUATION_TO_SPACE) for text in encoded], pa.large_binary())
-        cased = Words.split(spaced.view(pa.large_string()))
-        folded = pc.utf8_trim(pc.utf8_lower(cased.vocabulary), _OTHER_PUNCTUATION).dictionary_encode()
-        words = Words(folded.dictionary, folded.indices.to_numpy()[cased.ids], cased.offsets)
-        return cls(words, Spellings.of(words.vocabulary))
+        slices = [_cased_words(some["text"]) for some in bounded_slices([pa.record_batch({"text": texts})])]
+        slices = slices or [_cased_words(texts)]
+        cased = pa.concat_arrays([words.vocabulary for words in slices])
+        folded = pc.utf8_trim(pc.utf8_lower(cased), _OTHER_PUNCTUATION).dictionary_encode()
+        renamings = np.split(folded.indices.to_numpy(), np.cumsum([len(words.vocabulary) for words in slices]))
+        ids = np.concatenate([renaming[words.ids] for renaming, words in zip(renamings, slices)])
+        offsets = offsets_of(np.concatenate([np.diff(words.offsets) for words in slices]))
+        return cls(Words(folded.dictionary, ids, offsets), Spellings.of(folded.dictionary))
 
     def window_bounds(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The overlapping windows that cover the given texts: their starts, their ends, and how many each text has."""
@@ -99,18 +104,22 @@ class Sightings:
     @classmethod
     def of(cls, spellings: Spellings, counts: np.ndarray) -> "Sightings":
         """``counts`` holds, for the clean and the toxic class, the number of documents with each word."""
-        words = np.arange(len(spellings.hashes), dtype=np.int32)
-        owners = np.repeat(words, np.diff(spellings.offsets))
-        found = []
-        for hashes, holders in chain([(spellings.hashes, words)], zip(spellings.grams(EVIDENCE_GRAMS), repeat(owners))):
-            feature = pa.array(hashes).dictionary_encode().indices.to_numpy()
-            clean, toxic = (np.bincount(feature, row[holders], 1) for row in counts)
+
+        def candidates(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+            hashes, words = map(np.concatenate, zip(*parts))
+            words = words[hashes.argsort()]
+            hashes.sort()
+            starts = np.flatnonzero(hashes != np.append(~hashes[:1], hashes[:-1]))
+            clean, toxic = (np.add.reduceat(row[words], starts, dtype=np.int32) for row in counts)
             # The bar is low because a feature may look better once some documents are left out.
             is_candidate = (toxic >= 2) & (toxic * counts[0].sum() > 1.5 * clean * counts[1].sum())
-            chosen = is_candidate[feature] & (hashes != 0)
-            found.append((hashes[chosen], holders[chosen]))
-        hashes, holders = map(np.concatenate, zip(*found))
-        return cls(*np.unique(hashes, return_inverse=True), holders)
+            chosen = np.repeat(is_candidate, np.diff(starts, append=len(hashes)))
+            return hashes[chosen], words[chosen]
+
+        whole_words = [(spellings.hashes, np.arange(len(spellings.hashes), dtype=np.int32))]
+        found = map(candidates, [whole_words, *map(spellings.grams, EVIDENCE_GRAMS)])
+        hashes, words = map(np.concatenate, zip(*found))
+        return cls(*np.unique(hashes, return_inverse=True), words)
 
     def evidence(self, counts: np.ndarray) -> "Evidence":
         clean, toxic = (np.bincount(self.feature, row[self.word], len(self.hashes)) for row in counts)
@@ -134,7 +143,6 @@ class Evidence:
     @classmethod
     def of(cls, hashes: np.ndarray, strengths: np.ndarray) -> "Evidence":
         table = cls(np.zeros(2**_TABLE_BITS, np.uint64), np.zeros((2**_TABLE_BITS, 2), np.float32))
-        table.hashes[0] = 2**64 - 1
         strongest_first = np.argsort(-strengths[:, 0], kind="stable")
         cells, winners = np.unique(top_bits(hashes[strongest_first], _TABLE_BITS), return_index=True)
         kept = strongest_first[winners]
@@ -146,11 +154,10 @@ class Evidence:
         features = np.zeros((len(spellings.hashes), EVIDENCE_FEATURES), np.float32)
         words, strengths = self._find(spellings.hashes)
         features[words, :2] = strengths
-        for grams in spellings.grams(EVIDENCE_GRAMS):
-            positions, strengths = self._find(grams)
-            words = spellings.offsets.searchsorted(positions, "right") - 1
+        for grams, owners in chain.from_iterable(map(spellings.grams, EVIDENCE_GRAMS)):
+            known, strengths = self._find(grams)
             for column in range(2):
-                np.maximum.at(features[:, 2 + column], words, strengths[:, column])
+                np.maximum.at(features[:, 2 + column], owners[known], strengths[:, column])
         return features
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,3 +168,9 @@ class Evidence:
 
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
+
+
+def _cased_words(texts: pa.Array) -> Words:
+    encoded = texts.fill_null("").cast(pa.binary()).to_numpy(zero_copy_only=False)
+    spaced = pa.array([text.translate(_PUNCTUATION_TO_SPACE) for text in encoded], pa.binary())
+    return Words.split(spaced.view(pa.string()))

@@ -16,9 +16,8 @@ from spintally.llm.toxicity.inputs import (
     top_bits,
 )
 from spintally.llm.toxicity.network import Adam, Pass, Weights, initial_weights, sigmoid
-from spintally.llm.words import offsets_of, ranges
+from spintally.llm.words import bounded_slices, offsets_of, ranges
 
-_EMBEDDING_BITS = 16
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -47,14 +46,17 @@ class Training:
 
 
 class Embeddings:
-    """A vector for each hashed word and character trigram. A word's spelling is the mean of its trigrams."""
+    """A vector for each word and character trigram, by 16 bits of its hash. A spelling is the mean of its trigrams."""
 
     def __init__(self, size: int):
-        self.words, self.grams = np.zeros((2, 2**_EMBEDDING_BITS, size), np.float32)
+        self.words, self.grams = np.zeros((2, 2**16, size), np.float32)
 
     def of(self, rows: "EmbeddingRows") -> np.ndarray:
-        summed = np.add.reduceat(self.grams.take(rows.grams, axis=0), rows.offsets[:-1])
-        return np.hstack([self.words[rows.words], summed / np.diff(rows.offsets)[:, None]], dtype=np.float32)
+        lengths = np.diff(rows.offsets)
+        spellings, spelled = np.zeros_like(self.words[rows.words]), np.flatnonzero(lengths)
+        summed = np.add.reduceat(self.grams.take(rows.grams, axis=0), rows.offsets[spelled])
+        spellings[spelled] = summed / lengths[spelled, None]
+        return np.hstack([self.words[rows.words], spellings])
 
     def move(self, rows: "EmbeddingRows", change: np.ndarray) -> None:
         """Take a step of plain gradient descent, under which rare words, unlike with Adam, hardly move."""
@@ -73,8 +75,9 @@ class EmbeddingRows:
 
     @classmethod
     def of(cls, spellings: Spellings) -> "EmbeddingRows":
-        (grams,) = spellings.grams((EMBEDDED_GRAM,))
-        return cls(top_bits(spellings.hashes, _EMBEDDING_BITS), top_bits(grams, _EMBEDDING_BITS), spellings.offsets)
+        grams = np.concatenate([top_bits(hashes, 16).astype(np.uint16) for hashes, _ in spellings.grams(EMBEDDED_GRAM)])
+        offsets = offsets_of(np.maximum(np.diff(spellings.offsets) - EMBEDDED_GRAM + 1, 0))
+        return cls(top_bits(spellings.hashes, 16), grams, offsets)
 
     def take(self, words: np.ndarray) -> "EmbeddingRows":
         lengths = self.offsets[words + 1] - self.offsets[words]
@@ -123,18 +126,21 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, odds: float, training: Training
     random = np.random.default_rng(training.seed)
     distinct = _without_near_copies(raw_texts)
     texts, labels = Texts.of(raw_texts.take(distinct)), labels[distinct]
+    pa.default_memory_pool().release_unused()
     clean, toxic = (np.flatnonzero(labels == label) for label in (0, 1))
     folds = np.argsort(np.concatenate([clean, toxic])) % training.folds
 
     counts = _document_counts(texts, labels, folds, training.folds)
-    sightings = Sightings.of(texts.spellings, total := counts.sum(axis=0))
+    sightings = Sightings.of(texts.spellings, total := counts.sum(axis=0, dtype=np.int32))
     weights = initial_weights(EVIDENCE_FEATURES + 2 * training.embedding, training.hidden, random, EVIDENCE_FEATURES)
     model = ToxicityModel(sightings.evidence(total), Embeddings(training.embedding), weights)
     if not len(clean) or not len(toxic):
         weights["output"][:], weights["offset"][:] = 0, 5 if len(toxic) else -5
         return model
 
-    unseen_evidence = np.stack([sightings.evidence(total - own).on(texts.spellings) for own in counts])
+    unseen_evidence = np.empty((training.folds, total.shape[1], EVIDENCE_FEATURES), np.float16)
+    for fold, own in enumerate(counts):
+        unseen_evidence[fold] = sightings.evidence(total - own).on(texts.spellings)
     rows, optimiser = EmbeddingRows.of(texts.spellings), Adam(weights)
     for step in range(training.steps):
         batch = np.append(random.choice(clean, training.clean_per_step), random.choice(toxic, training.toxic_per_step))
@@ -173,7 +179,8 @@ def _without_near_copies(texts: pa.Array) -> np.ndarray:
     Many copies of one toxic text would make all its rare words look toxic.
     """
     seen, kept = set(), []
-    for row, shingles in enumerate(shingle_sets(texts, 5)):
+    slices = bounded_slices([pa.record_batch({"text": texts})])
+    for row, shingles in enumerate(shingles for some in slices for shingles in shingle_sets(some["text"], 5)):
         least = shingles[:2].tolist()
         if least and seen.isdisjoint(least):
             kept.append(row)
