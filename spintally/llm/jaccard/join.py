@@ -23,11 +23,15 @@ from spintally.llm.words import bounded_slices
 from spintally.operators.graph import connected_components
 from spintally.operators.joins import lookup
 from spintally.scratch import materialize, saved
+from spintally.session import scoped_settings
 
 # A chunk holds about this many sets, and fewer where they would have more shingles than that between them.
 CHUNK_SETS = 512
 CHUNK_SHINGLES = 2**19
 
+# Every step ends in a stored table, so its shuffle files need not wait on disk for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SKETCH = "doc_id long, text_key binary, set_key binary, n_shingles long, spare map<int,int>, keys array<long>"
 
 
@@ -60,16 +64,17 @@ def _grouped(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
     itself = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_key")
     sketched = texts.mapInArrow(partial(_sketch, similarity), _SKETCH)
-    # Row numbers are handed out by the write itself and only ever read back, so recomputed tasks cannot change them.
-    with saved(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches") as sketches:
-        rows = materialize(sketches.rows.drop("keys"), "shingle-counts")
-        equal_sets = rows.where(F.col("n_shingles") > 0).groupBy("set_key", "n_shingles")
-        facts = [F.min("node").alias("node"), F.count("*").alias("copies"), F.min(itself).alias("first")]
-        nodes = materialize(equal_sets.agg(*facts, F.any_value("spare").alias("spare")), "distinct-sets")
-        members = materialize(_group_members(sketches.rows, nodes), "group-members")
-
-    tiles = _tiles(members, texts, similarity, chunk_sets).groupBy("band", "leader", "low", "high")
-    forests = materialize(tiles.applyInArrow(lambda tile: join_tile(tile, similarity), TILE_RESULT), "forests")
+    with scoped_settings(docs.sparkSession, _FREE_SHUFFLES):
+        # Row numbers are handed out by the write and only ever read back, so recomputed tasks cannot change them.
+        with saved(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches") as sketches:
+            rows = materialize(sketches.rows.drop("keys"), "shingle-counts")
+            equal_sets = rows.where(F.col("n_shingles") > 0).groupBy("set_key", "n_shingles")
+            facts = [F.min("node").alias("node"), F.count("*").alias("copies"), F.min(itself).alias("first")]
+            nodes = materialize(equal_sets.agg(*facts, F.any_value("spare").alias("spare")), "distinct-sets")
+            members = materialize(_group_members(sketches.rows, nodes), "group-members")
+
+        tiles = _tiles(members, texts, similarity, chunk_sets).groupBy("band", "leader", "low", "high")
+        forests = materialize(tiles.applyInArrow(lambda tile: join_tile(tile, similarity), TILE_RESULT), "forests")
     components = connected_components(forests.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     link_counts = forests.groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -92,7 +97,9 @@ def _group_members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
     keys = sketches.select("node", F.explode("keys").alias("key"))
     holders = keys.groupBy("key").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key")))["key"]
-    shared = lookup(keys, holders, "key").groupBy("node", band).agg(rarest_first.alias("shared"))
+    # A node's keys lie in different tasks, so lists begun before the shuffle would only add to its size.
+    held = lookup(keys, materialize(holders, "shared-keys"), "key").repartition("node")
+    shared = held.groupBy("node", band).agg(rarest_first.alias("shared"))
 
     # Keys that nobody shares come first in the order and need no row. The spare ones come last.
     needed = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("spare")[F.col("band")], F.lit(0)))
