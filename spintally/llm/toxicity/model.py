@@ -127,8 +127,8 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, odds: float, training: Training
     distinct = _without_near_copies(raw_texts)
     texts, labels = Texts.of(raw_texts.take(distinct)), labels[distinct]
     pa.default_memory_pool().release_unused()
-    clean, toxic = (np.flatnonzero(labels == label) for label in (0, 1))
-    folds = np.argsort(np.concatenate([clean, toxic])) % training.folds
+    clean, toxic = (np.flatnonzero((labels == label) & (np.diff(texts.words.offsets) > 0)) for label in (0, 1))
+    folds = labels.argsort(kind="stable").argsort() % training.folds
 
     counts = _document_counts(texts, labels, folds, training.folds)
     sightings = Sightings.of(texts.spellings, total := counts.sum(axis=0, dtype=np.int32))

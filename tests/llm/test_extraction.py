@@ -88,7 +88,7 @@ def test_paragraphs_that_revisions_or_a_few_articles_share_are_no_template():
         ("<P title='a>b'>un<B>broken</b>\n word<p>a<br/>b<ul><li>c<li>d</ul>", "unbroken word\na\nb\nc\nd"),
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><p>kept<style>p{}", "kept"),
         ("<p>a <span class='ad'>x<span>y</span>z</span>b<svg><path/><text>t</text></svg></p><p hidden>h", "a b"),
-        ("<article><header><h1>T</h1><p>by me</header><p>a<div id=comments><article>c</article></div></article>", "T\na"),
+        ("<article><header><h1>T</h1><p>by</header><p>a<div id=comments><article>c</article></div></article>", "T\na"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>the story<aside>s</aside></div></form>", "T\nthe story"),
         ("<div><a href=a>a</a> <a href=b>b</a> <a href=c>c</a></div><p><a href=d>only a link</a>", "only a link"),
         ("<div><h1>T</h1></div><div><section>longer</section><section>b</section></div>", "T\nlonger\nb"),

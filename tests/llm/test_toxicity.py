@@ -23,8 +23,9 @@ def is_held_out(doc_id: int) -> bool:
 
 def train(spark, label_of=lambda doc: int(doc % 3 == 0)):
     texts = [f"{prose(doc, 30, 200)} {INSULTS[doc % 4] * (doc % 3 == 0)} {prose(-doc, 30, 200)}" for doc in range(300)]
-    labels = [(doc, label_of(doc)) for doc in range(300)] * 2 + [(None, 1), (1, None), (300, 1), (999, 1)]
-    return train_toxicity(frame(spark, enumerate([*texts, None]), DOCS), frame(spark, labels, LABELS), QUICK)
+    odd_labels = [(None, 1), (1, None), (300, 1), (301, 1), (302, 0), (999, 1)]
+    labels = [(doc, label_of(doc)) for doc in range(300)] * 2 + odd_labels
+    return train_toxicity(frame(spark, enumerate([*texts, None, "?!", "…"]), DOCS), frame(spark, labels, LABELS), QUICK)
 
 
 @pytest.fixture(scope="module")
