@@ -62,7 +62,7 @@ class Embeddings:
         """Take a step of plain gradient descent, under which rare words, unlike with Adam, hardly move."""
         (of_words, of_spellings), lengths = np.hsplit(change, 2), np.diff(rows.offsets)
         np.add.at(self.words, rows.words, of_words)
-        np.add.at(self.grams, rows.grams, np.repeat(of_spellings / lengths[:, None], lengths, axis=0))
+        np.add.at(self.grams, rows.grams, np.repeat(of_spellings / lengths.clip(1)[:, None], lengths, axis=0))
 
 
 @dataclass(frozen=True)
@@ -174,15 +174,15 @@ def _peaks(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _without_near_copies(texts: pa.Array) -> np.ndarray:
-    """The texts with words, less those that share one of their two least shingles with an earlier one.
+    """The texts with words, less those that share most of their eight least shingles with earlier ones.
 
     Many copies of one toxic text would make all its rare words look toxic.
     """
     seen, kept = set(), []
     slices = bounded_slices([pa.record_batch({"text": texts})])
     for row, shingles in enumerate(shingles for some in slices for shingles in shingle_sets(some["text"], 5)):
-        least = shingles[:2].tolist()
-        if least and seen.isdisjoint(least):
+        least = shingles[:8].tolist()
+        if least and 2 * len(seen.intersection(least)) <= len(least):
             kept.append(row)
         seen.update(least)
     return np.array(kept, np.int64)
