@@ -5,8 +5,9 @@ arrived by then, and compares them with the same look at the same hour on each o
 neither the time of day nor the usual delivery lag raises an alert. Time is the feed's own: its latest arrival.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,13 @@ from spintally.plans.incremental import play_ledger, valid_for_ledger
 from spintally.scratch import saved, workspace
 from spintally.sinks.batches import Batches
 from spintally.sinks.keyed import KeyedTable
+from spintally.sinks.ledger import day_spans
 from spintally.sinks.table import Table
 from spintally.sources.dataset import Dimensions, read_dimensions, read_table
 from spintally.streaming.replay import replay
 from spintally.streaming.runtime import StreamJob
 
-HOUR = timedelta(hours=1)
+HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
 # Minutes into the hour. The closing look covers all of the hour's plays, however late they arrive.
 EARLY_LOOKS = (20, 35, 50)
@@ -110,10 +112,20 @@ def judge_hours(counts: DataFrame, feed_start: datetime, clock: datetime, rule:
     )
 
 
+def days_to_judge(played: Iterable[date], since: datetime, clock: datetime, rule: AlertRule) -> set[date]:
+    """The days whose alerts can change when the days ``played`` gain plays and the clock moves on from ``since``."""
+    first_due = (since - HOUR).date()
+    due = {first_due + later * DAY for later in range((clock.date() - first_due).days + 1)}
+    past = (day for day in played if day <= clock.date())
+    compared = {day + later * DAY for day in past for later in range(rule.baseline_days + 1)}
+    return {day for day in due | compared if day <= clock.date()}
+
+
 class SurgeAlerts(StreamJob):
     """Keep ``alerts`` current, and append every change of an alert's state to ``notices`` for whoever is on call.
 
-    The stored counts hold at most four rows per genre and hour, whatever the number of plays.
+    The stored counts hold at most four rows per genre and hour, whatever the number of plays. A batch judges and
+    rewrites only the days that it can change, however long the history.
     """
 
     def __init__(self, spark: SparkSession, root: str, dimensions: Dimensions, rule: AlertRule = AlertRule()):
@@ -122,7 +134,7 @@ class SurgeAlerts(StreamJob):
         self.rule = rule
         self.ledger = play_ledger(spark, root)
         self.counts = KeyedTable(spark, f"{root}/counts", ["hour_start", "track_genre", "look"])
-        self.alerts = Table(spark, f"{root}/alerts", schema=_ALERT_SCHEMA)
+        self.alerts = Table(spark, f"{root}/alerts", "listen_date", f"{_ALERT_SCHEMA}, listen_date date")
         self.notices = Table(spark, f"{root}/notices", schema=f"{_ALERT_SCHEMA}, noticed_at timestamp_ntz")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -132,14 +144,25 @@ class SurgeAlerts(StreamJob):
         start, clock = arrivals
         self.counts.accumulate(count_by_look(new_plays), [F.sum("plays").alias("plays")], batch_id)
 
-        with saved(judge_hours(self.counts.read(), start, clock, self.rule), "alerts") as current:
-            changed = current.rows.join(self.alerts.read(), [*_ALERT_KEY, "state"], "left_anti")
+        # A file from before the feed's start gives more hours a full baseline, so then all are looked at again.
+        earlier_start, earlier_clock = self.ledger.arrivals(batch_id - 1) or (None, None)
+        since, baseline = earlier_clock if earlier_start == start else start, self.rule.baseline_days * DAY
+        played = [date.fromisoformat(span.day) for span in day_spans(new_plays)]
+        days = sorted(day for day in days_to_judge(played, since, clock, self.rule) if day >= start.date() + baseline)
+        if not days:
+            return
+
+        oldest = time_literal(datetime.combine(days[0] - baseline, time()))
+        counts = self.counts.read(lambda rows: rows.where(F.col("hour_start") >= oldest))
+        day = F.to_date("hour_start")
+        with saved(judge_hours(counts, start, clock, self.rule).where(day.isin(days)), "alerts") as current:
+            changed = current.rows.join(self.alerts.read(days), [*_ALERT_KEY, "state"], "left_anti")
             Batches(self.notices).append(changed.withColumn("noticed_at", time_literal(clock)), batch_id)
-            self.alerts.overwrite(current.rows)
+            self.alerts.replace_partitions(current.rows.withColumn("listen_date", day), days)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a data folder's plays through :class:`SurgeAlerts` and return every alert in its final state."""
     job = SurgeAlerts(spark, workspace(spark, "alerts").path, read_dimensions(spark, data_dir))
     replay(job, read_table(spark, data_dir, "streams"))
-    return job.alerts.read()
+    return job.alerts.read().drop("listen_date")

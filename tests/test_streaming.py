@@ -259,6 +259,24 @@ def test_alerts_are_raised_early_and_then_confirmed_or_retracted(spark, feed, ro
     )
 
 
+def test_a_batch_leaves_the_alerts_of_earlier_days_as_they_are_stored(spark, feed, root, dimensions):
+    def surge(day: int) -> list[tuple]:
+        hour = at(10, 0) + day * DAY
+        return [(1, "T5", hour + timedelta(seconds=i), hour + 20 * MINUTE) for i in range(30)]
+
+    job = alerts.SurgeAlerts(spark, root, dimensions)
+    feed(job, [*surge(0), *surge(10), *surge(29)])
+    settled = data_files(job.alerts.root.at(job.alerts.folder_of((at(10, 0) + 10 * DAY).date())))
+    with pytest.raises(StreamingQueryException, match="crashed after writing"):
+        feed(crashing(alerts.SurgeAlerts(spark, root, dimensions)), surge(40))
+    feed(job, [])
+
+    states = [(at(10, 0) + day * DAY, state) for day, state in ((10, "confirmed"), (29, "confirmed"), (40, "open"))]
+    assert settled and settled <= data_files(job.alerts.root.path)
+    assert_rows(job.alerts.read().select("hour_start", "state"), states)
+    assert_rows(job.notices.read().select("hour_start", "state"), [*states, (at(10, 0) + 29 * DAY, "open")])
+
+
 def test_streamed_alerts_equal_looking_at_every_hour_in_turn(spark, data_dir):
     plays = sql_rows("SELECT track_genre, date_trunc('hour', listen_time), arrived_at FROM valid_plays", data_dir)
     ((start, clock),) = sql_rows("SELECT min(arrived_at), max(arrived_at) FROM streams", data_dir)
