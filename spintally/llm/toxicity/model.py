@@ -1,4 +1,4 @@
-"""Train the network from document labels, and score texts by their most toxic window."""
+"""Train the network from document labels, and score texts by their most toxic windows."""
 
 from dataclasses import dataclass
 
@@ -16,9 +16,10 @@ from spintally.llm.toxicity.inputs import (
     top_bits,
 )
 from spintally.llm.toxicity.network import Adam, Pass, Weights, initial_weights, sigmoid
+from spintally.llm.toxicity.pooling import PEAK_ONLY, fit_pooling, peak_windows, summarise
 from spintally.llm.words import bounded_slices, offsets_of, ranges
 
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE, _TEXTS_AT_ONCE = 1024, 32
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,7 @@ class ToxicityModel:
     evidence: Evidence
     embeddings: Embeddings
     weights: Weights
+    pooling: np.ndarray
 
     def score(self, raw_texts: pa.Array) -> dict[str, np.ndarray]:
         """Each text's ``score``, its ``n_windows``, and the ``peak_word`` at which the most toxic of them starts.
@@ -109,8 +111,8 @@ class ToxicityModel:
                 some = slice(first, first + _WINDOWS_AT_ONCE)
                 words, is_word = texts.window_words(starts[some], ends[some])
                 logits[some] = Pass(self.weights, vectors.take(np.where(is_word, words, -1), axis=0), is_word).logits
-            peaks, has_words = _peaks(logits, counts), counts > 0
-            scores[has_words] = sigmoid(logits[peaks])
+            peaks, has_words = peak_windows(logits, counts), counts > 0
+            scores[has_words] = sigmoid(summarise(logits, counts) @ self.pooling)
             peak_words[has_words] = starts[peaks] - texts.words.offsets[:-1][has_words]
         return {"score": scores, "n_windows": counts, "peak_word": peak_words}
 
@@ -120,8 +122,8 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, odds: float, training: Training
 
     A label says that some window is toxic, not which. So each step scores all windows of a few documents and learns
     from the highest of each. A document's evidence is counted from the other folds only, so the network trusts it
-    no more than it should on new text. Unless both classes have a text with words, nothing can be learned, and all
-    texts with words score near the one label there is, or near 0.
+    no more than it should on new text. The pooling of windows is fitted last. Unless both classes have a text with
+    words, nothing can be learned, and all texts with words score near the one label there is, or near 0.
     """
     random = np.random.default_rng(training.seed)
     distinct = _without_near_copies(raw_texts)
@@ -133,7 +135,7 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, odds: float, training: Training
     counts = _document_counts(texts, labels, folds, training.folds)
     sightings = Sightings.of(texts.spellings, total := counts.sum(axis=0, dtype=np.int32))
     weights = initial_weights(EVIDENCE_FEATURES + 2 * training.embedding, training.hidden, random, EVIDENCE_FEATURES)
-    model = ToxicityModel(sightings.evidence(total), Embeddings(training.embedding), weights)
+    model = ToxicityModel(sightings.evidence(total), Embeddings(training.embedding), weights, np.array(PEAK_ONLY))
     if not len(clean) or not len(toxic):
         weights["output"][:], weights["offset"][:] = 0, 5 if len(toxic) else -5
         return model
@@ -142,15 +144,23 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, odds: float, training: Training
     for fold, own in enumerate(counts):
         unseen_evidence[fold] = sightings.evidence(total - own).on(texts.spellings)
     rows, optimiser = EmbeddingRows.of(texts.spellings), Adam(weights)
-    for step in range(training.steps):
-        batch = np.append(random.choice(clean, training.clean_per_step), random.choice(toxic, training.toxic_per_step))
+
+    def windows_of(batch: np.ndarray) -> tuple[np.ndarray, ...]:
         starts, ends, windows = texts.window_bounds(batch)
         words, is_word = texts.window_words(starts, ends)
         present, position = np.unique(words, return_inverse=True)
         embedded = model.embeddings.of(rows.take(present)).take(position, axis=0)
         inputs = np.dstack([unseen_evidence[np.repeat(folds[batch], windows), words], embedded]) * is_word[..., None]
+        return inputs, words, is_word, windows
 
-        peaks = _peaks(Pass(weights, inputs, is_word).logits, windows)
+    def summary_of(batch: np.ndarray) -> np.ndarray:
+        inputs, _, is_word, windows = windows_of(batch)
+        return summarise(Pass(weights, inputs, is_word).logits, windows)
+
+    for step in range(training.steps):
+        batch = np.append(random.choice(clean, training.clean_per_step), random.choice(toxic, training.toxic_per_step))
+        inputs, words, is_word, windows = windows_of(batch)
+        peaks = peak_windows(Pass(weights, inputs, is_word).logits, windows)
         words, is_word = words[:, peaks], is_word[:, peaks]
         shown = inputs[:, peaks]
         # Hiding the evidence on whole words teaches the network to go by their characters too.
@@ -165,12 +175,11 @@ def fit(raw_texts: pa.Array, labels: np.ndarray, odds: float, training: Training
         model.embeddings.move(rows.take(words[is_word]), change)
     # The steps saw toxic documents more often than they occur.
     weights["offset"] += np.log(odds * training.clean_per_step / training.toxic_per_step)
-    return model
 
-
-def _peaks(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The first of the highest windows of each text that has any."""
-    return np.lexsort((-logits, np.repeat(np.arange(len(counts)), counts)))[offsets_of(counts)[:-1][counts > 0]]
+    known = np.append(clean, toxic)
+    summaries = map(summary_of, np.split(known, range(_TEXTS_AT_ONCE, len(known), _TEXTS_AT_ONCE)))
+    model.pooling[:] = fit_pooling(np.vstack(list(summaries)), labels[known], odds)
+    return model
 
 
 def _without_near_copies(texts: pa.Array) -> np.ndarray:

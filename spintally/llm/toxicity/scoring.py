@@ -48,7 +48,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``score`` from 0 to 1, ``predicted``, ``n_windows`` and ``peak_word``.
 
-    The score is that of the text's most toxic window, wherever it lies and however long the text is; nothing but
+    The score comes from the text's most toxic windows, wherever they lie and however long the text is; nothing but
     the text enters it. Null texts and those without words score 0. Repeated rows and null ids are scored like any
     other, further columns are ignored, and no rows give no rows.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spintally.llm.queries import toxicity_scores
 from spintally.llm.toxicity.model import Training
 from spintally.llm.toxicity.network import Pass, initial_weights
+from spintally.llm.toxicity.pooling import fit_pooling, summarise
 from spintally.llm.toxicity.scoring import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import DOCS, prose, sample_rows
 from tests.support import assert_rows, frame, rows_of, sample_dir
@@ -69,6 +70,15 @@ def test_without_a_toxic_example_nothing_is_rejected(spark):
     assert drop_toxic(docs, train(spark, lambda doc: 0)).count() == 1
 
 
+def test_pooling_learns_from_the_labels_whether_one_high_window_is_enough():
+    quiet, stray, sustained = [-4.0] * 16, [3.0, *[-4.0] * 15], [3.0, -4.0] * 8
+    buried = [*[-4.0] * 9000, *sustained]
+    summaries = summarise(np.concatenate([quiet, stray, sustained, buried]), np.array([16, 0, 16, 16, 9016]))
+    for labels in ([0, 0, 1], [0, 1, 1]):
+        pooling = fit_pooling(np.tile(summaries[:3], (100, 1)), np.tile(labels, 100), odds=0.5)
+        assert (summaries @ pooling > 0).tolist() == [*labels, 1]
+
+
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: draw.normal(size=values.shape) for name, values in initial_weights(3, 2, draw).items()}
