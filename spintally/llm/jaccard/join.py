@@ -3,8 +3,9 @@
 1. Equal sets become one *node*, so copies cost one row each however many there are.
 2. In each size band, a node keeps its rarest keys; see :mod:`.shingles`. It joins the *group* of the least node that
    kept the same key. Most nodes share no such key and are finished here, whatever boilerplate they have in common.
-3. A large group is cut into chunks, and each pair of chunks is a *tile* of bounded size; see :mod:`.tiles`.
-4. Tiles return a spanning forest of their links, whose connected components are the result.
+3. In a large group, close copies of one text form a *core*, whose pairs need no comparison; see :mod:`.cores`.
+4. A large group is cut into chunks, and each pair of chunks is a *tile* of bounded size; see :mod:`.tiles`.
+5. Tiles and cores return a spanning forest of their links, whose connected components are the result.
 """
 
 from collections.abc import Iterator
@@ -12,18 +13,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from spintally.llm.jaccard.cores import Cliques, Stars, find_cores
 from spintally.llm.jaccard.shingles import BAND_BITS, Similarity, part_keys, shingle_sets
 from spintally.llm.jaccard.tiles import TILE_RESULT, join_tile
 from spintally.llm.tables import attach, keyed_by_text, measured, text_key
 from spintally.llm.words import bounded_slices
 from spintally.operators.graph import connected_components
 from spintally.operators.joins import lookup
-from spintally.scratch import materialize, saved
+from spintally.scratch import materialize, save, saved
 from spintally.session import scoped_settings
+from spintally.sources.parquet import no_rows
 
 # A chunk holds about this many sets, and fewer where they would have more shingles than that between them.
 CHUNK_SETS = 512
@@ -32,6 +35,7 @@ CHUNK_SHINGLES = 2**19
 # Every step ends in a stored table, so its shuffle files need not wait on disk for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_GROUP = ["band", "leader"]
 _SKETCH = "doc_id long, text_key binary, set_key binary, n_shingles long, spare map<int,int>, keys array<long>"
 
 
@@ -45,13 +49,15 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), chunk_s
     A null or blank text has no shingles and links with nothing. Repeated rows link like any copies. A null id is
     the ``component_id`` only where no other is reached. Further columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped(docs, similarity, chunk_sets)
+    grouped = _grouped(docs, Cliques(similarity), chunk_sets)
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), chunk_sets: int = CHUNK_SETS
+) -> DataFrame:
     """The rows of ``docs`` that link with no other, and of each group one row with its least id, in all columns."""
-    linked = _grouped(docs, similarity, CHUNK_SETS).where(F.col("n_links") > 0)
+    linked = _grouped(docs, Stars(similarity), chunk_sets).where(F.col("n_links") > 0)
     firsts = measured(linked.select("text_key", "first").distinct(), "group-firsts")
     rows = attach(keyed_by_text(docs), firsts, "text_key", "left")
     is_first = F.col("doc.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
@@ -59,11 +65,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.where(F.col("first").isNull()).select("doc.*").union(chosen.select("doc.*"))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFrame:
-    """Each row with its ``n_links`` and the id and text key of the ``first`` row of its component."""
+def _grouped(docs: DataFrame, shape: Cliques | Stars, chunk_sets: int) -> DataFrame:
+    """Each row with its ``n_links`` and the id and text key of the ``first`` row of its component.
+
+    With :class:`Stars`, ``n_links`` tells only whether there are any.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
     itself = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_key")
-    sketched = texts.mapInArrow(partial(_sketch, similarity), _SKETCH)
+    sketched = texts.mapInArrow(partial(_sketch, shape.similarity), _SKETCH)
     with scoped_settings(docs.sparkSession, _FREE_SHUFFLES):
         # Row numbers are handed out by the write and only ever read back, so recomputed tasks cannot change them.
         with saved(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches") as sketches:
@@ -73,8 +82,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFr
             nodes = materialize(equal_sets.agg(*facts, F.any_value("spare").alias("spare")), "distinct-sets")
             members = materialize(_group_members(sketches.rows, nodes), "group-members")
 
-        tiles = _tiles(members, texts, similarity, chunk_sets).groupBy("band", "leader", "low", "high")
-        forests = materialize(tiles.applyInArrow(lambda tile: join_tile(tile, similarity), TILE_RESULT), "forests")
+        forests = _link(members, texts, shape, chunk_sets)
     components = connected_components(forests.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     link_counts = forests.groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -110,23 +118,63 @@ def _group_members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
     return by_band.agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
 
 
-def _tiles(members: DataFrame, texts: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFrame:
-    """Each member with its ``shingles``, in every tile (``band``, ``leader``, ``low``, ``high``) that its chunk has."""
+def _link(members: DataFrame, texts: DataFrame, shape: Cliques | Stars, chunk_sets: int) -> DataFrame:
+    """Rows of :data:`.tiles.TILE_RESULT` for all links between ``members``, whether found in a core or in a tile."""
+    similarity = shape.similarity
+    capacity = F.greatest(F.least(F.lit(chunk_sets), CHUNK_SHINGLES / F.pow(F.lit(2), "band")), F.lit(1))
+    seats = members.select("*", F.posexplode("leaders").alias("position", "leader"))
+    sizes = seats.groupBy(*_GROUP).agg(F.count("*").alias("seats"))
+    crowded = save(sizes.where(F.col("seats") > capacity), "crowded-groups")
+
     wanted = measured(members.select("text_key").distinct(), "wanted-texts")
-    wanted_texts = attach(texts.select("text_key", "text"), wanted, "text_key", "left_semi").distinct()
-    sets = wanted_texts.mapInArrow(partial(_packed_sets, similarity), "text_key binary, shingles binary")
+    with saved(attach(texts.select("text_key", "text"), wanted, "text_key", "left_semi").distinct(), "texts") as own:
+        cores = no_rows(members.sparkSession, TILE_RESULT)
+        if crowded.row_count:
+            by_node = lookup(seats, crowded.rows, _GROUP).groupBy("node", "n_shingles", "copies", "text_key")
+            families = measured(by_node.agg(F.min("leader").alias("family")), "family-members")
+            with saved(attach(own.rows, families, "text_key"), "crowd") as crowd:
+                cores = find_cores(crowd.rows, shape)
+        seats = lookup(seats, cores.select("node", F.col("root").alias("core")), "node", "left")
+        sets = own.rows.mapInArrow(partial(_packed_sets, similarity), "text_key binary, shingles binary")
+        # Near copies compress so well that Spark, going by their files, might take the sets for fit to broadcast.
+        dealt = deal_tiles(seats, capacity).hint("shuffle_hash")
+        tiles = lookup(dealt, sets, "text_key").drop("text_key").groupBy(*_GROUP, "low", "high")
+        forests = tiles.applyInArrow(lambda tile: join_tile(tile, similarity), TILE_RESULT)
+        return materialize(forests.union(cores), "forests")
+
+
+def deal_tiles(seats: DataFrame, capacity: Column) -> DataFrame:
+    """Each seat in every tile (``band``, ``leader``, ``low``, ``high``) that its ``chunk`` has.
+
+    The largest core of a crowded group gets the last chunks. They meet the ``open`` ones, but not each other, and a
+    group that lies within one core has no tiles at all.
+    """
+    by_core = seats.groupBy(*_GROUP, "core").agg(F.count("*").alias("seats"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("seats", "core")))
+    main = F.when((F.sum("seats") > capacity) | (F.sum("seats") == largest["seats"]), largest)
+    settled = F.coalesce(main["seats"], F.lit(0))
+    groups = by_core.groupBy(*_GROUP).agg(
+        main["core"].alias("main_core"),
+        F.ceil((F.sum("seats") - settled) / capacity).alias("open"),
+        F.ceil(settled / capacity).alias("settled"),
+    )
 
-    seats = members.select("*", F.posexplode("leaders").alias("position", "leader"))
-    capacity = F.greatest(F.least(F.lit(chunk_sets), CHUNK_SHINGLES / F.pow(F.lit(2), "band")), F.lit(1))
-    groups = seats.groupBy("band", "leader").agg(F.ceil(F.count("*") / capacity).alias("chunks"))
-    tiled = (
-        lookup(seats, groups, ["band", "leader"])
-        .withColumn("chunk", F.pmod(F.xxhash64("text_key"), F.col("chunks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .withColumn("earlier", F.slice("leaders", 1, F.col("position")))
+    is_settled, lot, first_settled = F.col("core") == F.col("main_core"), F.xxhash64("text_key"), F.col("open")
+    chunk = F.when(is_settled, first_settled + F.pmod(lot, F.col("settled"))).otherwise(F.pmod(lot, first_settled))
+    partners = F.when(is_settled, first_settled).otherwise(first_settled + F.col("settled"))
+    dealt = (
+        lookup(seats, groups.where(F.col("open") > 0), _GROUP)
+        .withColumn("chunk", chunk)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    )
+    return dealt.select(
+        *seats.drop("leaders", "position", "core").columns,
+        "chunk",
+        F.least("chunk", "other").alias("low"),
+        F.greatest("chunk", "other").alias("high"),
+        F.slice("leaders", 1, F.col("position")).alias("earlier"),
+        F.coalesce("core", "node").alias("core"),
     )
-    return lookup(tiled.drop("leaders", "position", "chunks", "other"), sets, "text_key").drop("text_key")
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

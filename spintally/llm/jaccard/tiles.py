@@ -41,11 +41,12 @@ def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each linked ``node`` of the tile: how many documents it ``links`` to, and the least node it reaches.
 
     A tile holds one ``chunk`` of a group, or two, and then only pairs across them count. A pair that shares one of
-    the ``earlier`` groups is left to that one. Thus every link is found once, and none is ever a row of its own.
+    the ``earlier`` groups is left to that one, and a pair within one ``core`` is settled already. Thus every link is
+    found once, and none is ever a row of its own.
     """
     tile = tile.sort_by("n_shingles")
     nodes, sizes, copies, chunks = (tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "chunk"))
-    band, is_one_chunk = tile["band"][0].as_py(), tile["low"][0] == tile["high"][0]
+    cores, band, is_one_chunk = tile["core"].to_numpy(), tile["band"][0].as_py(), tile["low"][0] == tile["high"][0]
     sets = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in tile["shingles"]]
     bitmaps = np.stack([bitmap(shingles, max(2**band, 64)) for shingles in sets])
     earlier, edits = SortedArrays(tile["earlier"].to_numpy()), SortedArrays(_edits_from_majority(sets))
@@ -53,7 +54,7 @@ def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
     for one in range(sizes.searchsorted(2**band)):
         others = np.arange(one + 1, sizes.searchsorted(similarity.largest_partner(sizes[one]), "right"))
-        others = others[is_one_chunk | (chunks[others] != chunks[one])]
+        others = others[(is_one_chunk | (chunks[others] != chunks[one])) & (cores[others] != cores[one])]
         summed = sizes[one] + sizes[others]
         differing_bits = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
         others = others[similarity.links((summed - differing_bits) // 2, summed)]
@@ -70,8 +71,13 @@ def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
+def majority(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The sorted shingles that more than half of ``sets`` hold."""
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return values[2 * counts > len(sets)]
+
+
 def _edits_from_majority(sets: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Where each set departs from what most hold. Sets differ exactly as their edits do, and near copies have few."""
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    majority = values[2 * counts > len(sets)]
-    return [np.setxor1d(shingles, majority, assume_unique=True) for shingles in sets]
+    usual = majority(sets)
+    return [np.setxor1d(shingles, usual, assume_unique=True) for shingles in sets]

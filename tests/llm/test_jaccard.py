@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spintally.llm.jaccard import join
+from spintally.llm.jaccard.cores import Cliques
 from spintally.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from spintally.llm.jaccard.shingles import Similarity, part_keys
 from spintally.llm.jaccard.tiles import bitmap
@@ -59,6 +61,38 @@ def test_a_hot_group_cut_into_many_tiles_loses_and_doubles_no_link(spark):
         assert_rows(joined, comparing_all_pairs(rows, similarity))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_pairing_them(spark, monkeypatch):
+    dealt, deal_tiles = [], join.deal_tiles
+
+    def counting_seats(*arguments):
+        tiles = deal_tiles(*arguments)
+        dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(join, "deal_tiles", counting_seats)
+    words = prose("crowd", 150).split()
+    rows = [(doc, " ".join([*words[: doc % 150], f"visit{doc}", *words[doc % 150 + 1 :]])) for doc in range(6000)]
+    assert_rows(jaccard_join(frame(spark, rows, DOCS)), [(doc, 146, 0, 5999) for doc in range(6000)])
+    assert dealt == [0]
+
+
+def test_removal_from_a_loose_crowd_equals_comparing_all_pairs(spark):
+    loose = [f"{prose('hot', 60 - number % 17)} {prose(number, number % 23)}" for number in range(200)]
+    rows, similarity = list(enumerate(drifting_texts() + loose)), Similarity(2, 80)
+    firsts = {(first,) for _, _, first, _ in comparing_all_pairs(rows, similarity)}
+    assert_rows(drop_near_duplicates(frame(spark, rows, DOCS), similarity, chunk_sets=8).select("doc_id"), firsts)
+
+
+@pytest.mark.parametrize("percent", [30, 60, 80, 100])
+def test_any_two_sets_that_a_clique_admits_link(percent):
+    shape = Cliques(Similarity(percent=percent))
+    subsets = [set(chosen) for size in range(1, 12) for chosen in combinations(range(11), size)]
+    for pivot in map(np.arange, range(12)):
+        admitted = [chosen for chosen in subsets if shape.admits(np.array(sorted(chosen)), pivot)]
+        assert bool(admitted) == bool(len(pivot))
+        assert all(100 * len(one & other) >= percent * len(one | other) for one, other in combinations(admitted, 2))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(2, text), (None, other), (7, prose(3, 9)), (7, prose(4, 9)), (8, None), (9, ""), (9, "")]
