@@ -7,17 +7,18 @@ is scored against the whole catalog.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.functions.times import start_of
 from spintally.operators.graph import both_ways
 from spintally.operators.joins import lookup
+from spintally.operators.numbering import TrackNumbers
 from spintally.operators.ranking import count_up_to, top_k, with_position
 from spintally.operators.sequences import track_transitions
 from spintally.scratch import materialize, saved
 from spintally.session import run_together
-from spintally.sources.dataset import read_plays
+from spintally.sources.dataset import read_complete_rows
 
 # Added to a track's transitions, so that a single one is not taken for certainty.
 PRIOR_TRANSITIONS = 5
@@ -50,7 +51,9 @@ def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
 
 def recommend_tracks(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 19)) -> DataFrame:
     """Ten recommendations per listener, learned from a data folder's plays before ``cutoff``."""
-    return recommend(read_plays(spark, data_dir).where(F.col("listen_time") < start_of(cutoff)))
+    history = read_complete_rows(spark, data_dir).where(F.col("listen_time") < start_of(cutoff))
+    numbers = TrackNumbers.of(history)
+    return numbers.named(recommend(numbers.numbered(history)), "track_id")
 
 
 def _affinities(edges: DataFrame, audiences: DataFrame) -> DataFrame:
@@ -65,28 +68,38 @@ def _affinities(edges: DataFrame, audiences: DataFrame) -> DataFrame:
 def _best_neighbours(played: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
     """Each listener's top ``k`` among the neighbours of their tracks, which are read in pages of ``k``.
 
-    The first pages set a bar. A list is read on only if its second page opens at or above the bar, and then no
-    further than n + ``k`` tracks for a listener who played n, since these must hold ``k`` new ones.
+    The first pages of the ``k`` lists that open highest set a bar, and no vote below it is ever shuffled. A list is
+    read only if it opens at or above the bar, and then no further than n + ``k`` tracks for a listener who played n,
+    since these must hold ``k`` new ones.
     """
-    points = (F.col("liking") * F.col("affinity") / SCORE_UNIT).cast("long")
-    paged = neighbours.withColumn("page", F.floor((F.col("rank") - 1) / k))
 
-    def votes(wanted: DataFrame) -> DataFrame:
-        offered = lookup(wanted, paged, ["track_id", "page"])
-        return offered.select("user_id", F.col("dst").alias("track_id"), points.alias("points"))
+    def points(affinity: str) -> Column:
+        return (F.col("liking") * F.col(affinity) / SCORE_UNIT).cast("long")
 
-    first = materialize(_best_new(votes(played.withColumn("page", F.lit(0))), played, k), "first-pages")
+    paged, bar = neighbours.withColumn("page", F.floor((F.col("rank") - 1) / k)), F.col("bar")
+
+    def votes(wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        offered = lookup(wanted, paged, ["track_id", "page"], where=where)
+        return offered.select("user_id", F.col("dst").alias("track_id"), points("affinity").alias("points"))
+
+    outlines = paged.groupBy("track_id").agg(
+        F.max("affinity").alias("opening"),
+        F.max(F.when(F.col("page") > 0, F.col("affinity"))).alias("second_opening"),
+        F.max("page").alias("last_page"),
+    )
+    outlines = materialize(outlines, "outlines")
+    openings = lookup(played, outlines, "track_id").select(*played.columns, points("opening").alias("points"))
+    leading = top_k(openings, ["user_id"], "points", "track_id", k).select(*played.columns, F.lit(0).alias("page"))
     reach = (
-        played.unionByName(first.where(F.col("rank") == k), allowMissingColumns=True)
+        played.unionByName(_best_new(votes(leading), played, k).where(F.col("rank") == k), allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.coalesce(F.max("points"), F.lit(0)).alias("bar"), F.ceil(F.count("liking") / k).alias("pages"))
     )
-    rests = paged.where("page > 0").groupBy("track_id").agg(F.max("affinity"), F.max("page"))
-    unread = lookup(played, rests.toDF("track_id", "affinity", "last_page"), "track_id")
-    promising = lookup(unread, reach, "user_id", where=points >= F.col("bar")).select(
-        "user_id", "track_id", "liking", F.least("pages", "last_page").alias("pages")
-    )
-    return _best_new(votes(count_up_to(promising, "pages", "page")).unionByName(first.drop("rank")), played, k)
+    with_bar = lookup(played, materialize(reach, "bars"), "user_id")
+    further = F.when(points("second_opening") >= bar, F.least("pages", "last_page")).otherwise(0)
+    promising = lookup(with_bar, outlines, "track_id", where=points("opening") >= bar)
+    wanted = count_up_to(promising.select(*played.columns, bar, (1 + further).alias("pages")), "pages", "page")
+    return _best_new(votes(wanted.withColumn("page", F.col("page") - 1), points("affinity") >= bar), played, k)
 
 
 def _best_new(votes: DataFrame, known: DataFrame, k: int) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spintally.models import recommendations
 from spintally.operators import tiles
 from spintally.operators.dedup import dedup_events
 from spintally.operators.graph import page_rank
@@ -72,3 +73,20 @@ def test_page_rank_sends_no_scores_around_by_broadcast(spark, broadcasts):
     edges = frame(spark, [("a", "b", 1), ("b", "a", 1)], "src string, dst string, weight bigint")
     assert dict(rows_of(page_rank(edges).select("node", "score"))) == pytest.approx({"a": 0.5, "b": 0.5})
     assert not broadcasts
+
+
+def test_votes_that_cannot_reach_a_list_are_not_gathered(spark, monkeypatch):
+    played = spark.range(50).selectExpr("0L AS user_id", "id AS track_id", "1D AS liking")
+    neighbours = spark.range(300).selectExpr(
+        "id div 6 AS track_id", "100 + id AS dst", "double(1000 - id) AS affinity", "int(id % 6 + 1) AS rank"
+    )
+    gathered, best_new = [], recommendations._best_new
+
+    def counting(votes, known, k):
+        gathered.append(votes.count())
+        return best_new(votes, known, k)
+
+    monkeypatch.setattr(recommendations, "_best_new", counting)
+    best = recommendations._best_neighbours(played, neighbours, 3)
+    assert_rows(best.select("rank", "track_id"), [(1, 100), (2, 101), (3, 102)])
+    assert sum(gathered) <= 12
