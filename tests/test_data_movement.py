@@ -1,5 +1,7 @@
 """How much the jobs shuffle, broadcast, store and gather in one task, shown on small data."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from spintally.operators.dedup import dedup_events
 from spintally.operators.graph import page_rank
 from spintally.operators.joins import join_songs
 from spintally.operators.numbering import TrackNumbers
+from spintally.operators.validation import validate
 from spintally.session import scoped_settings
 from spintally.sources.inputs import RawInputs
 from tests.support import assert_rows, frame, rows_of
@@ -90,3 +93,9 @@ def test_votes_that_cannot_reach_a_list_are_not_gathered(spark, monkeypatch):
     best = recommendations._best_neighbours(played, neighbours, 3)
     assert_rows(best.select("rank", "track_id"), [(1, 100), (2, 101), (3, 102)])
     assert sum(gathered) <= 12
+
+
+def test_validation_shuffles_plays_twice_when_users_and_songs_are_large(spark, raw, capsys):
+    with scoped_settings(spark, NO_BROADCASTS):
+        validate(raw.streams, raw.users, raw.songs).plays.rows.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*listen_time", capsys.readouterr().out)) == 2
