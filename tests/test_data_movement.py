@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spintally.models import recommendations
+from spintally.models.embeddings import embed_tracks
 from spintally.operators import tiles
 from spintally.operators.dedup import dedup_events
 from spintally.operators.graph import page_rank
@@ -99,3 +100,9 @@ def test_validation_shuffles_plays_twice_when_users_and_songs_are_large(spark, r
     with scoped_settings(spark, NO_BROADCASTS):
         validate(raw.streams, raw.users, raw.songs).plays.rows.explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*listen_time", capsys.readouterr().out)) == 2
+
+
+def test_embeddings_send_no_vectors_around_by_broadcast(raw, broadcasts):
+    vectors = [vector for *_, vector in rows_of(embed_tracks(raw.streams, min_listeners=1))]
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-3)
+    assert not broadcasts
