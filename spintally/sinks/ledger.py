@@ -18,6 +18,8 @@ from spintally.sinks.table import Table
 _HASH_BYTES = 48
 # A filter on more stretches of time than this costs more than it saves.
 _MAX_STRETCHES = 16
+# About how many plays Spark gives a task of a large batch, and how few make a file too small.
+_PLAYS_PER_TASK, MIN_PLAYS_PER_FILE = 1_500_000, 20_000
 
 
 @dataclass(frozen=True)
@@ -71,19 +73,27 @@ class Ledger:
         """
         if self.batches.is_pending(number):
             spans, stored_days = day_spans(rows), set(self.plays.partitions())
-            plays = rows.groupBy(*PLAY_KEY).agg(F.min("arrived_at").alias("arrived_at"))
+            copies = rows.select(*PLAY_KEY, "arrived_at", F.lit(False).alias("seen"))
             if known := [span for span in spans if span.day in stored_days]:
-                seen = self._stored_among(rows, known).toDF(*(f"seen_{key}" for key in PLAY_KEY))
-                plays = plays.join(seen, [F.col(key).eqNullSafe(F.col(f"seen_{key}")) for key in PLAY_KEY], "left_anti")
+                seen = self._stored_among(rows, known).withColumn("seen", F.lit(True))
+                copies = copies.unionByName(seen, allowMissingColumns=True)
+            # Stored keys join the deduplication as vetoes, which spares the batch a shuffle of its own for them.
+            first = copies.groupBy(*PLAY_KEY).agg(F.min("arrived_at").alias("arrived_at"), F.max("seen").alias("seen"))
+            plays = prepare(first.where(~F.col("seen")).drop("seen")).select("*", listen_date())
             arrivals = [time for span in spans for time in (span.first_arrival, span.last_arrival) if time]
             so_far = sorted(map(datetime.isoformat, [*arrivals, *self.arrivals(number - 1)]))
-            self.batches.append(prepare(plays).select("*", listen_date()), number, arrivals=so_far[:1] + so_far[-1:])
+            self.batches.append(plays, number, self._needs_gathering(spans), arrivals=so_far[:1] + so_far[-1:])
         return self.batches.read([number])
 
     def arrivals(self, number: int) -> list[datetime]:
         """The first and the latest arrival of any row up to this batch, repeats included; empty before the first."""
         return [datetime.fromisoformat(time) for time in self.batches.notes(number).get("arrivals", [])]
 
+    def _needs_gathering(self, spans: list[DaySpan]) -> bool:
+        """Whether files would be tiny if every task wrote its own share of each day."""
+        cores = self.plays.spark.sparkContext.defaultParallelism
+        return min(sum(span.rows for span in spans) / cores, _PLAYS_PER_TASK) <= len(spans) * MIN_PLAYS_PER_FILE
+
     def _stored_among(self, rows: DataFrame, spans: list[DaySpan]) -> DataFrame:
         """The stored keys that ``rows`` may repeat.
 

@@ -15,6 +15,7 @@ from spintally.operators.joins import join_songs
 from spintally.operators.numbering import TrackNumbers
 from spintally.operators.validation import validate
 from spintally.session import scoped_settings
+from spintally.sinks import ledger
 from spintally.sources.inputs import RawInputs
 from tests.support import assert_rows, frame, rows_of
 
@@ -106,3 +107,19 @@ def test_embeddings_send_no_vectors_around_by_broadcast(raw, broadcasts):
     vectors = [vector for *_, vector in rows_of(embed_tracks(raw.streams, min_listeners=1))]
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-3)
     assert not broadcasts
+
+
+def test_a_large_batch_enters_the_ledger_after_one_shuffle(spark, with_hit, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(ledger, "MIN_PLAYS_PER_FILE", 10)
+    plays = ledger.Ledger(spark, str(tmp_path / "plays"))
+    earlier = plays.admit(with_hit.streams.where("user_id < 100"), 0).count()
+    append = plays.batches.append
+
+    def explaining(rows, number, cluster=True, **notes):
+        (plays.plays.clustered(rows) if cluster else rows).explain("formatted")
+        append(rows, number, cluster, **notes)
+
+    monkeypatch.setattr(plays.batches, "append", explaining)
+    with scoped_settings(spark, NO_BROADCASTS):
+        assert plays.admit(with_hit.streams, 1).count() == 100_000 - earlier
+    assert len(re.findall(r"Arguments: hashpartitioning\(.*listen_(time|date)", capsys.readouterr().out)) == 1
