@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spintally.folders import Folder
 from spintally.functions.times import whole_seconds
 from spintally.scratch import workspace
+from spintally.session import compact_writer
 from spintally.streaming.runtime import StreamJob, play_feed
 
 
@@ -22,7 +23,8 @@ def replay(job: StreamJob, log: DataFrame, batches_per_run: tuple[int, ...] = (2
     inbox.make()
 
     total = sum(batches_per_run)
-    log.withColumn("batch", _part_by_arrival(log, total)).write.partitionBy("batch").parquet(work.at("outbox"))
+    in_batches = log.withColumn("batch", _part_by_arrival(log, total))
+    compact_writer(in_batches).partitionBy("batch").parquet(work.at("outbox"))
     if not work.has("outbox/batch=0"):
         # An empty log still makes one batch, so that the job sets up its tables.
         log.limit(0).write.parquet(work.at("outbox/batch=0"))

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from spintally.operators.validation import validate
 from spintally.session import scoped_settings
 from spintally.sinks import ledger
 from spintally.sources.inputs import RawInputs
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, data_files, frame, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
@@ -123,3 +124,8 @@ def test_a_large_batch_enters_the_ledger_after_one_shuffle(spark, with_hit, tmp_
     with scoped_settings(spark, NO_BROADCASTS):
         assert plays.admit(with_hit.streams, 1).count() == 100_000 - earlier
     assert len(re.findall(r"Arguments: hashpartitioning\(.*listen_(time|date)", capsys.readouterr().out)) == 1
+
+
+def test_batches_are_stored_with_zstandard(spark, raw, tmp_path):
+    ledger.Ledger(spark, str(tmp_path)).admit(raw.streams, 0)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"ZSTD"}
