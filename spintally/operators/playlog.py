@@ -50,13 +50,20 @@ class PlayLog:
         heard = self.rows.select(*by, "track_id", "user_id").distinct()
         return join_users(join_songs(heard, self.songs).select(*columns).distinct(), self.users).select(*columns)
 
-    def listener_totals(self, by: Sequence[str] = ()) -> DataFrame:
-        """``plays`` and ``user_total`` per genre and listener, with the listener's columns."""
-        return join_users(user_genre_totals(join_songs(self.plays, self.songs), by), self.users)
+    def listener_totals(self, by: Sequence[str] = (), once_per_group: bool = False) -> DataFrame:
+        """``plays`` and ``user_total`` per genre and listener, with the listener's columns.
 
-    def genre_metrics(self, by: Sequence[str] = ()) -> DataFrame:
+        With ``once_per_group``, a play counts in every group in which one of its rows falls.
+        """
+        if once_per_group:
+            heard = join_songs(self.rows.select(*PLAY_KEY, *by), self.songs, dedup=lambda rows: rows.distinct())
+        else:
+            heard = join_songs(self.plays, self.songs)
+        return join_users(user_genre_totals(heard, by), self.users)
+
+    def genre_metrics(self, by: Sequence[str] = (), once_per_group: bool = False) -> DataFrame:
         """Plays, exact listeners, total time and time per listener for each genre."""
-        return genre_metrics_of_totals(self.listener_totals(by), by)
+        return genre_metrics_of_totals(self.listener_totals(by, once_per_group), by)
 
     def song_counts(self, by: Sequence[str] = ()) -> DataFrame:
         """``song_plays`` per played track, with the song's columns."""

@@ -68,11 +68,10 @@ def _metrics_by_arrival(raw: RawInputs, dates: Sequence[date]) -> DataFrame:
     log = PlayLog.of(streams, checked_input(raw.users, USERS), checked_input(raw.songs, SONGS))
     arrived = F.col("arrived_at")
     in_range = (arrived >= start_of(min(dates))) & (arrived < start_of(max(dates) + timedelta(days=1)))
-    plays = (
+    rows = (
         log.rows.where(in_range)
         .select(*PLAY_KEY, arrival_date().alias("metric_date"))
         .where(F.col("metric_date").isin([date_literal(day) for day in dates]))
-        .distinct()
     )
-    genres = replace(log, plays=plays).genre_metrics(["metric_date"])
+    genres = replace(log, rows=rows).genre_metrics(["metric_date"], once_per_group=True)
     return genres.select("track_genre", *GENRE_MEASURES, "metric_date")

@@ -1,6 +1,7 @@
 """How much the jobs shuffle, broadcast, store and gather in one task, shown on small data."""
 
 import re
+from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from spintally.models import recommendations
 from spintally.models.embeddings import embed_tracks
-from spintally.operators import tiles
+from spintally.operators import playlog, tiles
 from spintally.operators.dedup import dedup_events
 from spintally.operators.graph import page_rank
 from spintally.operators.joins import join_songs
 from spintally.operators.numbering import TrackNumbers
 from spintally.operators.validation import validate
+from spintally.plans.backfill import run_backfill
 from spintally.session import scoped_settings
 from spintally.sinks import ledger
 from spintally.sources.inputs import RawInputs
@@ -129,3 +131,24 @@ def test_a_large_batch_enters_the_ledger_after_one_shuffle(spark, with_hit, tmp_
 def test_batches_are_stored_with_zstandard(spark, raw, tmp_path):
     ledger.Ledger(spark, str(tmp_path)).admit(raw.streams, 0)
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"ZSTD"}
+
+
+@pytest.fixture
+def busiest_tasks(spark, monkeypatch) -> list[int]:
+    """The most rows that one task gets out of each song join of a play log."""
+    loads = []
+
+    def measuring(*arguments, **options):
+        joined = join_songs(*arguments, **options)
+        with scoped_settings(spark, dict.fromkeys(NO_BROADCASTS, "1")):
+            loads.append(max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()))
+        return joined
+
+    monkeypatch.setattr(playlog, "join_songs", measuring)
+    return loads
+
+
+def test_a_backfill_gathers_no_hit_in_one_task(with_hit, outputs, busiest_tasks):
+    (outcome,) = run_backfill(with_hit, outputs, date(2025, 6, 3)).values()
+    assert outcome.row_count == with_hit.streams.distinct().join(with_hit.songs, "track_id").count()
+    assert max(busiest_tasks) < 40_000
