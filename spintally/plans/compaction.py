@@ -18,6 +18,9 @@ from spintally.sources.parquet import file_count
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# With a file open for each of its days, a task writes rows as they come. It would otherwise sort them all first.
+_OPEN_FILES = 32
+
 
 def compact_by_listen_date(landed: Table, compacted: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the rows of ``landed`` that ``compacted`` lacks into its ``listen_date`` folders; return their number.
@@ -46,7 +49,11 @@ def compact_by_listen_date(landed: Table, compacted: Table, target_file_bytes: i
     own_day = F.coalesce(F.col("listen_date").cast("string"), F.lit(""))
     piece = F.pmod(F.xxhash64("source_file"), F.from_json(F.lit(json.dumps(pieces)), "map<string,long>")[own_day])
     together = arrived.unionByName(stored, allowMissingColumns=True).withColumn("_piece", piece)
-    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}):
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
+        "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
+    }
+    with scoped_settings(spark, settings):
         gathered = together.hint("rebalance", "listen_date", "_piece").drop("_piece")
         compacted.replace_partitions(gathered, cluster=False, maxRecordsPerFile=2 * rows_per_file)
 

@@ -17,8 +17,10 @@ from spintally.operators.joins import join_songs
 from spintally.operators.numbering import TrackNumbers
 from spintally.operators.validation import validate
 from spintally.plans.backfill import run_backfill
+from spintally.plans.compaction import compact_by_listen_date
 from spintally.session import scoped_settings
 from spintally.sinks import ledger
+from spintally.sinks.table import Table
 from spintally.sources.inputs import RawInputs
 from tests.support import assert_rows, data_files, frame, rows_of
 
@@ -152,3 +154,18 @@ def test_a_backfill_gathers_no_hit_in_one_task(with_hit, outputs, busiest_tasks)
     (outcome,) = run_backfill(with_hit, outputs, date(2025, 6, 3)).values()
     assert outcome.row_count == with_hit.streams.distinct().join(with_hit.songs, "track_id").count()
     assert max(busiest_tasks) < 40_000
+
+
+def test_compaction_keeps_enough_files_open_to_write_a_week_unsorted(spark, tmp_path, monkeypatch):
+    landed = Table(spark, str(tmp_path / "landed"))
+    compacted = Table(spark, str(tmp_path / "compacted"), "listen_date")
+    landed.append(spark.range(70).selectExpr("TIMESTAMP_NTZ '2025-06-01' + make_dt_interval(id % 7) AS listen_time"))
+    open_files, write = [], compacted.replace_partitions
+
+    def noting(*arguments, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(*arguments, **options)
+
+    monkeypatch.setattr(compacted, "replace_partitions", noting)
+    assert compact_by_listen_date(landed, compacted) == 70
+    assert min(open_files) > len(compacted.partitions()) == 7
