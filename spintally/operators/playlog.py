@@ -35,14 +35,14 @@ class PlayLog:
         complete = drop_null_rows(streams, PLAY_KEY)
         return cls(
             complete.withColumn("listen_date", listen_date()),
-            dedup_events(complete).withColumn("listen_date", listen_date()),
+            _dated_plays(complete),
             usable_rows(users, USERS).where(F.col("user_age") > 0),
             usable_rows(songs, SONGS).where(F.col("duration_ms") > 0),
         )
 
     def valid(self) -> DataFrame:
         """Each valid play once, with its song and its user."""
-        return join_users(join_songs(self.plays, self.songs), self.users)
+        return join_users(join_songs(self.rows, self.songs, dedup=_dated_plays), self.users)
 
     def audiences(self, by: Sequence[str] = ()) -> DataFrame:
         """Each genre and listener once. How often a track was played does not matter, so plays are never told apart."""
@@ -73,3 +73,7 @@ class PlayLog:
     def genre_counts(self, by: Sequence[str] = ()) -> DataFrame:
         """The plays of each played genre, as ``total_genre_listens``."""
         return self.song_counts(by).groupBy(*by, "track_genre").agg(F.sum("song_plays").alias("total_genre_listens"))
+
+
+def _dated_plays(rows: DataFrame) -> DataFrame:
+    return dedup_events(rows.drop("listen_date")).withColumn("listen_date", listen_date())

@@ -169,3 +169,8 @@ def test_compaction_keeps_enough_files_open_to_write_a_week_unsorted(spark, tmp_
     monkeypatch.setattr(compacted, "replace_partitions", noting)
     assert compact_by_listen_date(landed, compacted) == 70
     assert min(open_files) > len(compacted.partitions()) == 7
+
+
+def test_valid_plays_gather_no_hit_in_one_task(with_hit, busiest_tasks):
+    playlog.PlayLog.of(with_hit.streams, with_hit.users, with_hit.songs).valid()
+    assert max(busiest_tasks) < 40_000
