@@ -47,8 +47,8 @@ class PlayLog:
     def audiences(self, by: Sequence[str] = ()) -> DataFrame:
         """Each genre and listener once. How often a track was played does not matter, so plays are never told apart."""
         columns = [*by, "track_genre", "user_id"]
-        heard = self.rows.select(*by, "track_id", "user_id").distinct()
-        return join_users(join_songs(heard, self.songs).select(*columns).distinct(), self.users).select(*columns)
+        heard = join_songs(self.rows.select(*by, "track_id", "user_id"), self.songs, dedup=lambda rows: rows.distinct())
+        return join_users(heard.select(*columns).distinct(), self.users).select(*columns)
 
     def listener_totals(self, by: Sequence[str] = (), once_per_group: bool = False) -> DataFrame:
         """``plays`` and ``user_total`` per genre and listener, with the listener's columns.

@@ -174,3 +174,8 @@ def test_compaction_keeps_enough_files_open_to_write_a_week_unsorted(spark, tmp_
 def test_valid_plays_gather_no_hit_in_one_task(with_hit, busiest_tasks):
     playlog.PlayLog.of(with_hit.streams, with_hit.users, with_hit.songs).valid()
     assert max(busiest_tasks) < 40_000
+
+
+def test_audiences_gather_no_hit_in_one_task(with_hit, busiest_tasks):
+    playlog.PlayLog.of(with_hit.streams, with_hit.users, with_hit.songs).audiences(["listen_date"])
+    assert max(busiest_tasks) < 40_000
