@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from spintally.folders import Folder, OwnFolder
 from spintally.functions.names import quoted
+from spintally.session import compact_writer
 from spintally.sources.parquet import no_rows
 
 # How partition folders spell a null value, and the characters that they percent-encode.
@@ -89,11 +90,11 @@ class Table:
         return reader.parquet(*map(self.root.at, names)).select(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame) -> None:
-        self.clustered(rows).write.partitionBy(self.partition_by).parquet(self.root.path, mode="append")
+        compact_writer(self.clustered(rows)).partitionBy(self.partition_by).parquet(self.root.path, mode="append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace a table without partitions. ``rows`` must not read from it."""
-        rows.write.parquet(self.root.path, mode="overwrite")
+        compact_writer(rows).parquet(self.root.path, mode="overwrite")
 
     def replace_partition(self, rows: DataFrame, partition: object, *figures: Column) -> dict:
         """Make ``rows`` the whole content of one partition, without a shuffle. No rows leave no partition.
@@ -190,7 +191,7 @@ class Table:
 
 def _observed_writer(rows: DataFrame, *figures: Column) -> tuple[DataFrameWriter, Observation]:
     watch = Observation()
-    return rows.observe(watch, F.count("*").alias("rows"), *figures).write, watch
+    return compact_writer(rows.observe(watch, F.count("*").alias("rows"), *figures)), watch
 
 
 def _contents(folder: Folder) -> tuple[int, str | None]:

@@ -16,8 +16,10 @@ from spintally.operators.graph import page_rank
 from spintally.operators.joins import join_songs
 from spintally.operators.numbering import TrackNumbers
 from spintally.operators.validation import validate
+from spintally.plans.archive import run_archive
 from spintally.plans.backfill import run_backfill
 from spintally.plans.compaction import compact_by_listen_date
+from spintally.plans.validation import run_validation
 from spintally.session import scoped_settings
 from spintally.sinks import ledger
 from spintally.sinks.table import Table
@@ -179,3 +181,15 @@ def test_valid_plays_gather_no_hit_in_one_task(with_hit, busiest_tasks):
 def test_audiences_gather_no_hit_in_one_task(with_hit, busiest_tasks):
     playlog.PlayLog.of(with_hit.streams, with_hit.users, with_hit.songs).audiences(["listen_date"])
     assert max(busiest_tasks) < 40_000
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_stored_plays_use_zstandard_unless_the_session_names_a_codec(spark, raw, outputs, settings, codec):
+    def codecs(table: Table) -> set[str]:
+        return {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(table.root.path)}
+
+    with scoped_settings(spark, settings):
+        run_validation(raw, outputs, date(2025, 6, 3))
+        assert codecs(outputs.validated) == {codec}
+        run_archive(outputs, date(2025, 6, 3))
+        assert codecs(outputs.archive) == {codec}
