@@ -20,6 +20,7 @@ from spintally.plans.archive import run_archive
 from spintally.plans.backfill import run_backfill
 from spintally.plans.compaction import compact_by_listen_date
 from spintally.plans.validation import run_validation
+from spintally.reports import tracks
 from spintally.session import scoped_settings
 from spintally.sinks import ledger
 from spintally.sinks.table import Table
@@ -193,3 +194,16 @@ def test_stored_plays_use_zstandard_unless_the_session_names_a_codec(spark, raw,
         assert codecs(outputs.validated) == {codec}
         run_archive(outputs, date(2025, 6, 3))
         assert codecs(outputs.archive) == {codec}
+
+
+def test_audiences_are_compared_by_track_number_and_reported_by_id(spark, monkeypatch):
+    rows = [(track, user) for track in ("b", "a", "a") for user in range(5)] + [("b", 5), ("c", 0)]
+    kinds, similar_sets = [], tracks.similar_sets
+
+    def noting(memberships, *limits):
+        kinds.append(dict(memberships.dtypes)["set_id"])
+        return similar_sets(memberships, *limits)
+
+    monkeypatch.setattr(tracks, "similar_sets", noting)
+    assert_rows(tracks.similar_audiences(frame(spark, rows, "track_id string, user_id bigint")), [("a", "b", 5, 5 / 6)])
+    assert kinds == ["bigint"]
