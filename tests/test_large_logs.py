@@ -1,9 +1,11 @@
 """The ways in which large logs are matched and stored, taken here by small ones."""
 
 import re
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from spintally.plans.validation import quarantine_rejects, validate_and_enrich
 from spintally.session import scoped_settings
 from spintally.sources.inputs import RawInputs
 from spintally.sqltext import load_sql
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_files, rows_of
 
 DAY = date(2025, 6, 25)
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -96,3 +98,20 @@ def test_a_rerun_from_buckets_replaces_its_date_without_staging_valid_plays(raw,
     assert validation.run_validation(raw, outputs, DAY) == first
     assert_rows(outputs.validated.read(), plays)
     assert plays and staged == ["incomplete", "nonpositive"]
+
+
+def test_a_run_that_ends_first_leaves_the_settings_of_one_beside_it(spark):
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    with ExitStack() as first:
+        first.enter_context(scoped_settings(spark, {key: "false"}))
+        with scoped_settings(spark, {key: "false"}):
+            first.close()
+            assert spark.conf.get(key, None) == "false"
+    assert spark.conf.get(key, None) is None
+
+
+def test_validated_plays_are_stored_in_the_order_that_compresses_them(skewed, outputs):
+    assert validation.run_validation(skewed, outputs, DAY).row_count
+    for file in data_files(outputs.validated.root.path):
+        plays = pq.read_table(file, columns=["track_id", "user_id", "listen_time"])
+        assert plays.equals(plays.sort_by([(column, "ascending") for column in plays.column_names]))
