@@ -11,7 +11,7 @@ from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,18 +102,18 @@ class Table:
         Returns the number of ``rows`` and the aggregates ``figures``, all measured while writing.
         """
         (column,), folder = self.partition_by, self.folder_of(partition)
-        values = rows.drop(column)
+        values, watch = _observed(rows.drop(column), *figures)
         if self.root.has(folder):
-            filed = values.withColumn(column, F.lit(None if partition is None else str(partition)).cast("string"))
-            measured = self._overwrite_touched(filed, *figures)
-            if measured["rows"]:
+            # Spark sorts all rows by a partition column unless it sees a constant, which an observation would hide.
+            value = F.lit(None if partition is None else str(partition)).cast("string")
+            self._overwrite_touched(values.withColumn(column, value))
+            if (measured := watch.get)["rows"]:
                 self._note_own(OwnFolder.written_anew(self.root, folder), values.schema)
             else:
                 self._replace_with_nothing(folder)
             return measured
         with self.staging() as staging:
-            writer, watch = _observed_writer(values, *figures)
-            writer.parquet(staging.at("rows"))
+            compact_writer(values).parquet(staging.at("rows"))
             if (measured := watch.get)["rows"]:
                 self.move_in(staging, "rows", values.schema, partition)
         return measured
@@ -126,7 +126,9 @@ class Table:
         stale = set(self._existing(partitions))
         values = F.struct(*(F.col(column).cast("string") for column in self.partition_by))
         figures = [F.collect_set(values).alias("filled")] if stale else []
-        measured = self._overwrite_touched(self.clustered(rows) if cluster else rows, *figures, **options)
+        observed, watch = _observed(self.clustered(rows) if cluster else rows, *figures)
+        self._overwrite_touched(observed, **options)
+        measured = watch.get
         for folder in stale - set(map(self.folder_of, measured.get("filled", ()))):
             self._replace_with_nothing(folder)
         return measured["rows"]
@@ -149,11 +151,9 @@ class Table:
         """``rows`` gathered by partition. Spark merges small partitions into one task and spreads a large one."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _overwrite_touched(self, rows: DataFrame, *figures: Column, **options: object) -> dict:
-        writer, watch = _observed_writer(rows, *figures)
-        writer.options(partitionOverwriteMode="dynamic", **options)
+    def _overwrite_touched(self, rows: DataFrame, **options: object) -> None:
+        writer = compact_writer(rows).options(partitionOverwriteMode="dynamic", **options)
         writer.partitionBy(self.partition_by).parquet(self.root.path, mode="overwrite")
-        return watch.get
 
     def _replace_with_nothing(self, folder: str) -> None:
         """Write the empty result of a rerun, which dynamic overwrite would ignore. A partitioned write has no file."""
@@ -189,9 +189,9 @@ class Table:
             return self._declared
 
 
-def _observed_writer(rows: DataFrame, *figures: Column) -> tuple[DataFrameWriter, Observation]:
+def _observed(rows: DataFrame, *figures: Column) -> tuple[DataFrame, Observation]:
     watch = Observation()
-    return compact_writer(rows.observe(watch, F.count("*").alias("rows"), *figures)), watch
+    return rows.observe(watch, F.count("*").alias("rows"), *figures), watch
 
 
 def _contents(folder: Folder) -> tuple[int, str | None]:

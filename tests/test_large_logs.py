@@ -14,7 +14,8 @@ from spintally.operators import matching
 from spintally.operators.matching import bucket_space, match_plays
 from spintally.plans import validation
 from spintally.plans.validation import quarantine_rejects, validate_and_enrich
-from spintally.session import scoped_settings
+from spintally.session import compact_writer, scoped_settings
+from spintally.sinks import table
 from spintally.sources.inputs import RawInputs
 from spintally.sqltext import load_sql
 from tests.support import assert_matches_sql, assert_rows, data_files, rows_of
@@ -115,3 +116,13 @@ def test_validated_plays_are_stored_in_the_order_that_compresses_them(skewed, ou
     for file in data_files(outputs.validated.root.path):
         plays = pq.read_table(file, columns=["track_id", "user_id", "listen_time"])
         assert plays.equals(plays.sort_by([(column, "ascending") for column in plays.column_names]))
+
+
+def test_a_partition_is_written_again_without_sorting_its_rows(spark, tmp_path, monkeypatch, plan_of):
+    days, written = table.Table(spark, str(tmp_path), "day"), []
+    days.replace_partition(spark.range(3), DAY)
+    monkeypatch.setattr(table, "compact_writer", lambda rows: written.append(rows) or compact_writer(rows))
+
+    assert days.replace_partition(spark.range(2), DAY) == {"rows": 2}
+    assert_rows(days.read(), [(0, DAY), (1, DAY)])
+    assert "Sort" not in plan_of(written[0].sortWithinPartitions("day"))
