@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spintally.operators import matching
 from spintally.operators.matching import bucket_space, match_plays
-from spintally.plans import validation
+from spintally.plans import corrections, validation
 from spintally.plans.validation import quarantine_rejects, validate_and_enrich
 from spintally.session import compact_writer, scoped_settings
 from spintally.sinks import table
@@ -126,3 +126,18 @@ def test_a_partition_is_written_again_without_sorting_its_rows(spark, tmp_path,
     assert days.replace_partition(spark.range(2), DAY) == {"rows": 2}
     assert_rows(days.read(), [(0, DAY), (1, DAY)])
     assert "Sort" not in plan_of(written[0].sortWithinPartitions("day"))
+
+
+def test_a_replay_moves_only_the_affected_plays(spark, data_dir, bucketed, monkeypatch, plan_of):
+    plans, lookup = [], corrections.lookup
+
+    def explaining(*arguments, **options):
+        plans.append(plan_of(marked := lookup(*arguments, **options)))
+        return marked
+
+    monkeypatch.setattr(corrections, "lookup", explaining)
+    with scoped_settings(spark, dict.fromkeys(NO_BROADCASTS, "1")):
+        changes = corrections.replay_after_corrections(spark, data_dir)
+    assert_matches_sql(changes, load_sql("plans/replay_after_corrections"), data_dir)
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+    assert sum("listen_time" in columns for columns in bucketed) == 2
