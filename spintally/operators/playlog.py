@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spintally.folders import OwnFolder
 from spintally.functions.times import listen_date
 from spintally.operators.dedup import dedup_events, usable_rows
 from spintally.operators.joins import join_songs, join_users
+from spintally.operators.matching import match_plays
 from spintally.operators.metrics import genre_metrics_of_totals, user_genre_totals
 from spintally.operators.quality import drop_null_rows
 from spintally.schemas import PLAY_KEY, SONGS, USERS
@@ -44,6 +46,11 @@ class PlayLog:
         """Each valid play once, with its song and its user."""
         return join_users(join_songs(self.rows, self.songs, dedup=_dated_plays), self.users)
 
+    def valid_in(self, space: OwnFolder) -> DataFrame:
+        """The same plays for a job that stores all their columns. A large log is matched in the bucket ``space``."""
+        matched = match_plays(self.rows.drop("listen_date"), self.users, self.songs, space=space)
+        return matched.withColumn("listen_date", listen_date())
+
     def audiences(self, by: Sequence[str] = ()) -> DataFrame:
         """Each genre and listener once. How often a track was played does not matter, so plays are never told apart."""
         columns = [*by, "track_genre", "user_id"]
