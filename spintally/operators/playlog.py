@@ -4,8 +4,9 @@ When users and songs are too large to broadcast, each join shuffles its whole in
 or by song, so they aggregate between the two joins and only the totals pass through the second one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from spintally.folders import OwnFolder
 from spintally.functions.times import listen_date
 from spintally.operators.dedup import dedup_events, usable_rows
-from spintally.operators.joins import join_songs, join_users
+from spintally.operators.joins import join_songs, join_users, join_users_in_parts
 from spintally.operators.matching import match_plays
 from spintally.operators.metrics import genre_metrics_of_totals, user_genre_totals
 from spintally.operators.quality import drop_null_rows
+from spintally.operators.spread import Spread
 from spintally.schemas import PLAY_KEY, SONGS, USERS
 
 
@@ -51,6 +53,15 @@ class PlayLog:
         matched = match_plays(self.rows.drop("listen_date"), self.users, self.songs, space=space)
         return matched.withColumn("listen_date", listen_date())
 
+    def per_listener_day(self, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A summary of the valid plays whose groups each lie within one listener's day.
+
+        It is computed in the tasks of the user join, which hold a bounded number of plays however large the log is.
+        """
+        heard = join_songs(self.rows, self.songs, dedup=_dated_plays)
+        parts = join_users_in_parts(heard, self.users, Spread.of(self.rows, "user_id"), listen_date())
+        return reduce(DataFrame.unionByName, map(summarize, parts))
+
     def audiences(self, by: Sequence[str] = ()) -> DataFrame:
         """Each genre and listener once. How often a track was played does not matter, so plays are never told apart."""
         columns = [*by, "track_genre", "user_id"]

@@ -13,8 +13,9 @@ from spintally.operators.joins import lookup
 from spintally.operators.quality import drop_null_rows
 from spintally.operators.ranking import most_frequent, top_k, with_overall_rank
 from spintally.operators.sequences import SESSION_GAP, session_extent, session_fragments, with_session_no, with_streak
-from spintally.scratch import materialize
-from spintally.sources.dataset import read_complete_rows, read_table, read_valid_plays
+from spintally.operators.spread import tasks_for
+from spintally.scratch import materialize, save
+from spintally.sources.dataset import read_complete_rows, read_play_log, read_table, read_valid_plays
 
 DAY_MS = 86_400_000
 LOOPING_PLAYS = 50
@@ -116,10 +117,14 @@ def implausible_days(track_totals: DataFrame, looping_plays: int = LOOPING_PLAYS
     )
 
 
-def inflation_by_genre(valid: DataFrame) -> DataFrame:
-    """The plays and share of time that each genre owes to implausible days, and its rank with and without them."""
-    totals = materialize(daily_track_totals(valid), "track-totals")
-    flagged = materialize(implausible_days(totals).select("user_id", "listen_date"), "implausible-days")
+def inflation_by_genre(track_totals: DataFrame) -> DataFrame:
+    """The plays and share of time that each genre owes to implausible days, and its rank with and without them.
+
+    ``track_totals`` are those of :func:`daily_track_totals`.
+    """
+    totals = save(track_totals, "track-totals")
+    by_day = totals.rows.repartition(tasks_for(track_totals.sparkSession, totals.row_count), "user_id", "listen_date")
+    flagged = materialize(implausible_days(by_day).select("user_id", "listen_date"), "implausible-days")
 
     def suspect(measure: str) -> Column:
         return F.sum(F.when(F.col("suspect"), F.col(measure)).otherwise(0))
@@ -128,7 +133,7 @@ def inflation_by_genre(valid: DataFrame) -> DataFrame:
         return F.row_number().over(Window.orderBy(count.desc(), "track_genre"))
 
     genres = (
-        lookup(totals, flagged.withColumn("suspect", F.lit(True)), ["user_id", "listen_date"], "left")
+        lookup(totals.rows, flagged.withColumn("suspect", F.lit(True)), ["user_id", "listen_date"], "left")
         .groupBy("track_genre")
         .agg(
             F.sum("plays").alias("listen_count"),
@@ -167,7 +172,7 @@ def implausible_listener_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far implausible listener days inflate each genre and move it in the chart."""
-    return inflation_by_genre(read_valid_plays(spark, data_dir))
+    return inflation_by_genre(read_play_log(spark, data_dir).per_listener_day(daily_track_totals))
 
 
 def _summed() -> list[Column]:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from spintally.operators import matching
 from spintally.operators.matching import bucket_space, match_plays
+from spintally.operators.playlog import PlayLog
 from spintally.plans import corrections, validation
 from spintally.plans.validation import quarantine_rejects, validate_and_enrich
+from spintally.reports.listeners import daily_track_totals
 from spintally.session import compact_writer, scoped_settings
 from spintally.sinks import table
 from spintally.sources.inputs import RawInputs
@@ -141,3 +143,13 @@ def test_a_replay_moves_only_the_affected_plays(spark, data_dir, bucketed, monke
     assert_matches_sql(changes, load_sql("plans/replay_after_corrections"), data_dir)
     assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
     assert sum("listen_time" in columns for columns in bucketed) == 2
+
+
+def test_daily_totals_are_summed_where_users_are_joined_and_a_busy_account_is_cut_by_day(spark, skewed, plan_of):
+    log = PlayLog.of(skewed.streams, skewed.users, skewed.songs)
+    with scoped_settings(spark, dict.fromkeys(NO_BROADCASTS, "1")):
+        totals = log.per_listener_day(daily_track_totals)
+        assert not re.search(r"Exchange hashpartitioning\(.*track_genre", plan_of(totals))
+        placed = totals.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(placed.drop_columns("task"), rows_of(daily_track_totals(log.valid())))
+    assert len({task for user, task in rows_of(placed.select(["user_id", "task"])) if user == 0}) > 1
