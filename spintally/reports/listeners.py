@@ -167,7 +167,7 @@ def listener_recap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_listener_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an account was credited over 24 hours, or played one track at least 50 times."""
-    return implausible_days(daily_track_totals(read_valid_plays(spark, data_dir)))
+    return read_play_log(spark, data_dir).per_listener_day(lambda valid: implausible_days(daily_track_totals(valid)))
 
 
 def genre_inflation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from spintally.operators.matching import bucket_space, match_plays
 from spintally.operators.playlog import PlayLog
 from spintally.plans import corrections, validation
 from spintally.plans.validation import quarantine_rejects, validate_and_enrich
-from spintally.reports.listeners import daily_track_totals
+from spintally.reports.listeners import daily_track_totals, implausible_listener_days
 from spintally.session import compact_writer, scoped_settings
 from spintally.sinks import table
 from spintally.sources.inputs import RawInputs
@@ -153,3 +153,10 @@ def test_daily_totals_are_summed_where_users_are_joined_and_a_busy_account_is_cu
         placed = totals.withColumn("task", F.spark_partition_id()).toArrow()
     assert_rows(placed.drop_columns("task"), rows_of(daily_track_totals(log.valid())))
     assert len({task for user, task in rows_of(placed.select(["user_id", "task"])) if user == 0}) > 1
+
+
+def test_implausible_days_are_found_in_tasks_that_are_sized_by_their_plays(spark, small_dir, capsys):
+    with scoped_settings(spark, NO_BROADCASTS):
+        implausible_listener_days(spark, small_dir).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*listen_(?:time|date).*\n(.*)", capsys.readouterr().out)
+    assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
