@@ -43,8 +43,12 @@ def usable_rows(rows: DataFrame, spec: InputSpec) -> DataFrame:
 
 
 def unusable_rows(rows: DataFrame, spec: InputSpec) -> DataFrame:
-    """The rows that are quarantined: the least one of each key that has no complete row."""
-    return reject_null_rows(dedup_dimension(rows, spec), spec.mandatory)
+    """The rows that are quarantined: the least one of each key that has no complete row.
+
+    Of the complete rows, only the keys are shuffled.
+    """
+    usable_keys = drop_null_rows(rows, spec.mandatory).select(*spec.key).distinct()
+    return dedup_dimension(reject_null_rows(rows, spec.mandatory), spec).join(usable_keys, list(spec.key), "left_anti")
 
 
 def dedup_events(streams: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,17 +10,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spintally.operators import matching
+from spintally.operators import dedup, matching
 from spintally.operators.matching import bucket_space, match_plays
 from spintally.operators.playlog import PlayLog
 from spintally.plans import corrections, validation
 from spintally.plans.validation import quarantine_rejects, validate_and_enrich
 from spintally.reports.listeners import daily_track_totals, implausible_listener_days
+from spintally.schemas import SONGS
 from spintally.session import compact_writer, scoped_settings
 from spintally.sinks import table
 from spintally.sources.inputs import RawInputs
 from spintally.sqltext import load_sql
-from tests.support import assert_matches_sql, assert_rows, data_files, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, rows_of
 
 DAY = date(2025, 6, 25)
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -160,3 +161,14 @@ def test_implausible_days_are_found_in_tasks_that_are_sized_by_their_plays(spark
         implausible_listener_days(spark, small_dir).explain("formatted")
     shuffles = re.findall(r"\) Exchange\nInput .*listen_(?:time|date).*\n(.*)", capsys.readouterr().out)
     assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+
+
+def test_only_incomplete_songs_are_compared_to_find_the_unusable_ones(spark, monkeypatch):
+    unusable = [("b", "A", None, 1), (None, "A", "pop", 1)]
+    outranked = [("a", "A", None, 1), ("b", "B", "pop", None), (None, "B", "pop", 1)]
+    songs = frame(spark, [("a", "Z", "pop", 1), ("c", None, "pop", 1), *outranked, *unusable], SONGS.ddl)
+    compared, least = [], dedup.dedup_dimension
+    monkeypatch.setattr(dedup, "dedup_dimension", lambda rows, spec: compared.append(rows.count()) or least(rows, spec))
+
+    assert_rows(dedup.unusable_rows(songs, SONGS), unusable)
+    assert compared == [5]
